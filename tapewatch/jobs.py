@@ -17,16 +17,16 @@ from tapewatch.operators.alerts import (
     gross_notional_alerts,
 )
 from tapewatch.operators.decode import decode_messages
-from tapewatch.operators.envelopes import log_line, split_log_line
+from tapewatch.operators.envelopes import distinct_messages, log_line, split_log_line
 from tapewatch.operators.generate import check_runs, synthetic_orders
 from tapewatch.operators.rows import compute_once
-from tapewatch.operators.sessions import session_log_lines, session_stats, unplaceable_reason
+from tapewatch.operators.sessions import place_in_sessions, session_log_lines, session_stats
 from tapewatch.operators.symbols import listed_tickers
 from tapewatch.schemas import PIECES
 from tapewatch.sources.logs import LINES_PER_FILE, log_file_name, scan_log_files, sink_log_files
 from tapewatch.sources.named_files import write_named_files
 from tapewatch.sources.records import scan_envelope_json, sink_json_records
-from tapewatch.sources.storage import write_table
+from tapewatch.sources.storage import materialize, write_table
 
 log = logging.getLogger(__name__)
 
@@ -91,13 +91,9 @@ def rebuild_logs(
 
     Writes under `target`: `logs`, one per session, and `quarantine`, the unplaceable messages.
     """
-
-    def distinct(deliveries: DataFrame) -> DataFrame:
-        return deliveries.groupBy(*PIECES).agg(F.min("record_id").alias("record_id"))
-
-    unplaceable = distinct(envelopes.where(unplaceable_reason().isNotNull()))
-    write_table(unplaceable.withColumn("reason", unplaceable_reason()), f"{target}/quarantine")
-    lines = session_log_lines(distinct(envelopes))
+    placed = materialize(place_in_sessions(distinct_messages(envelopes)))
+    write_table(placed.where(F.isnotnull("reason")).drop("ms"), f"{target}/quarantine")
+    lines = session_log_lines(placed)
     sink_log_files(lines, target, lines_per_file)
     return lines
 

@@ -17,7 +17,6 @@ from tapewatch.operators.alerts import (
     new_orders,
     trailing_notional,
 )
-from tapewatch.operators.decode import first_copies
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.graphs import connected_components
 from tapewatch.operators.rows import join_null_safe, named
@@ -138,7 +137,11 @@ def alert_restatement(envelopes: DataFrame, rule: AlertRule = BILLION_A_MINUTE)
     sum breaches, and `missed` if only the restated one does.
     """
     deliveries = materialize(new_orders(envelopes, "arrived_ms", "digest", timed=False))
-    orders = materialize(first_copies(deliveries.where(F.col("ms").isNotNull())))
+    orders = materialize(
+        deliveries.dropna(subset=["ms"])
+        .groupBy("digest", "symbol", "ms", "notional")
+        .agg(*named(record_id=F.min("record_id"), arrived_ms=F.min_by("arrived_ms", "record_id")))
+    )
 
     def sums(rows: DataFrame, clock: str, name: str) -> DataFrame:
         totals = trailing_notional(rows.withColumn("ms", F.col(clock)), rule.window_ms)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
 from tapewatch.functions.layouts import NEW_ORDER, TYPE_NAMES
-from tapewatch.operators.envelopes import log_ms, message_digest
+from tapewatch.operators.envelopes import distinct_messages, log_ms, message_digest
 from tapewatch.operators.rows import compute_once, named
 
 # What `read_messages` can provide by name, each as a function of the message text.
@@ -70,15 +70,15 @@ def read_messages(
 ) -> DataFrame:
     """Narrow typed rows for an analysis: `record_id`, the log time `ms`, and what it asks for.
 
-    Only the requested fields are decoded, each once, and the message text is left behind before
-    anything is shuffled.
+    Only the requested fields are decoded, each once, after unwanted types and copies are gone.
 
     Args:
         fields: names of decoded fields, or of input columns to pass through.
         types: values of tag 35 to keep; all messages by default.
         required: more fields; rows where one of them is null are left out.
         timed: leave out rows whose log time is unreadable.
-        distinct: of the copies of a message, keep only that with the lowest `record_id`.
+        distinct: of the copies of a message, keep only that with the lowest `record_id`. Only
+            the three pieces are then left to take fields from.
         resends: keep messages that the sender marked as possible duplicates.
         derived: further columns, computed from the three pieces.
     """
@@ -87,21 +87,11 @@ def read_messages(
         envelopes = envelopes.where(fix.type_code(message).isin(*types))
     if not resends:
         envelopes = envelopes.where(~fix.is_resend(message))
-    names = [*required, *fields, *(["digest"] if distinct else [])]
+    if distinct:
+        envelopes = distinct_messages(envelopes)
+    names = [*required, *fields]
     columns = {name: _FIELDS[name](message) if name in _FIELDS else F.col(name) for name in names}
     rows = compute_once(envelopes.select("record_id", *named(ms=log_ms(), **columns, **derived)))
     for name in [*required, *(["ms"] if timed else [])]:
         rows = rows.where(F.col(name).isNotNull())
-    return first_copies(rows) if distinct else rows
-
-
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Of the rows that share a `digest`, keep the delivery with the lowest `record_id`.
-
-    This is an aggregation rather than a window, so a flood of copies shrinks on the map side.
-    """
-    delivery = {"record_id": F.min("record_id")}
-    if "arrived_ms" in messages.columns:
-        delivery["arrived_ms"] = F.min_by("arrived_ms", "record_id")
-    content = [name for name in messages.columns if name not in delivery]
-    return messages.groupBy(*content).agg(*named(**delivery)).drop("digest")
+    return rows

@@ -18,6 +18,19 @@ EXECUTION_MS = 5
 # A reject draw is one of 0 to 100, so a reject rate r rejects r orders in 101.
 REJECT_DRAWS = 101
 
+# The column of `print_values` that fills each variable tag, other than sender and receiver.
+_TAG_COLUMNS = {
+    **dict.fromkeys((34, 45), "seq_text"),
+    **dict.fromkeys((11, 17, 37, 41), "id_text"),
+    **dict.fromkeys((14, 32, 38), "quantity_text"),
+    **dict.fromkeys((6, 31, 44), "price_text"),
+    52: "fixlog_timestamp",
+    54: "side_code_text",
+    55: "symbol",
+    60: "transacted",
+}
+_ID_DIGITS = 10
+
 _YEAR_3000_MS = 32_503_680_000_000
 _TEXT_COLUMNS = ("pid", "host", "symbol")
 _NUMBER_COLUMNS = ("order_id", "order_ms", "quantity", "price", "side_code", "reject_draw")
@@ -49,7 +62,7 @@ def session_sequence(orders: DataFrame) -> DataFrame:
 
     Both sides send one message per order, so it serves as every sequence number and id.
     """
-    return number_rows(orders, ["pid", "host"], ["order_ms", "order_id"], "seq")
+    return number_rows(orders, ["pid", "host"], ["order_ms", "order_id"], "seq", stored=True)
 
 
 def session_identity(orders: DataFrame, trim_host: bool = False) -> DataFrame:
@@ -70,41 +83,33 @@ def flag_rejects(orders: DataFrame, rate: Column | int = 0) -> DataFrame:
     return orders.withColumn("rejected", F.col("reject_draw") < rate)
 
 
-def _payload(type_code: str, sender: str, receiver: str, transacted: Column, sent: Column) -> Column:
-    """Header and body for a row with an order's terms, its `seq` and its `session_identity`."""
-    seq = F.col("seq").cast("string")
-    padded_seq = F.lpad(seq, F.greatest(F.octet_length(seq), F.lit(10)), "0")
-    values = {
-        35: type_code,
-        49: F.col(sender),
-        56: F.col(receiver),
-        52: sent,
-        60: transacted,
-        54: F.col("side_code").cast("string"),
-        55: F.col("symbol"),
-        **dict.fromkeys((34, 45), seq),
-        **dict.fromkeys((11, 17, 37, 41), padded_seq),
-        **dict.fromkeys((14, 32, 38), F.col("quantity").cast("string")),
-        **dict.fromkeys((6, 31, 44), F.col("price").cast("string")),
-        **layouts.FIXED_VALUES[type_code],
-    }
-    tags = layouts.HEADER_TAGS + layouts.BODY_TAGS[type_code]
-    return F.concat(*(F.lit(part) for tag in tags for part in (f"{tag}=", values[tag], "|")))
+def _payload(type_code: str, sender: str, receiver: str) -> Column:
+    """Header and body of one message type, for a row of `print_values`."""
+    fixed = {35: type_code, **layouts.FIXED_VALUES[type_code]}
+    columns = {49: sender, 56: receiver, **_TAG_COLUMNS}
+    parts, text = [], ""
+    for tag in layouts.HEADER_TAGS + layouts.BODY_TAGS[type_code]:
+        if tag in fixed:
+            text += f"{tag}={fixed[tag]}|"
+        else:
+            parts += [F.lit(f"{text}{tag}="), columns[tag]]
+            text = "|"
+    return F.concat(*parts, F.lit(text))
 
 
-def encode_new_order(transacted: Column, sent: Column) -> Column:
+def encode_new_order() -> Column:
     """Payload of the client's limit order."""
-    return _payload(layouts.NEW_ORDER, "client", "broker", transacted, sent)
+    return _payload(layouts.NEW_ORDER, "client", "broker")
 
 
-def encode_execution(transacted: Column, sent: Column) -> Column:
+def encode_execution() -> Column:
     """Payload of the broker's fill, in full and at the order's price."""
-    return _payload(layouts.FILL, "broker", "client", transacted, sent)
+    return _payload(layouts.FILL, "broker", "client")
 
 
-def encode_reject(transacted: Column, sent: Column) -> Column:
+def encode_reject() -> Column:
     """Payload of the business reject that the broker sends instead of a fill."""
-    return _payload(layouts.REJECT, "broker", "client", transacted, sent)
+    return _payload(layouts.REJECT, "broker", "client")
 
 
 def frame_message(payload: Column) -> Column:
@@ -127,24 +132,30 @@ def order_legs(
     )
 
 
+def print_values(legs: DataFrame) -> DataFrame:
+    """Add, as text, every value that a leg's message can hold."""
+    width = F.greatest(F.octet_length("seq_text"), F.lit(_ID_DIGITS))
+    printed = {
+        "fixlog_timestamp": format_log_time(F.col("sent_ms")),
+        "transacted": format_log_time(F.col("transact_ms")),
+        **{f"{n}_text": F.col(n).cast("string") for n in ("seq", "quantity", "price", "side_code")},
+    }
+    padded = F.lpad("seq_text", width, "0")
+    return session_identity(legs).withColumns(printed).withColumn("id_text", padded)
+
+
 def render_legs(legs: DataFrame) -> DataFrame:
     """Add `payload` and the envelope to legs whose orders have `seq` and `rejected`.
 
     This is where rows grow wide, so shuffle and sort before it.
     """
-    times = F.col("transacted"), F.col("fixlog_timestamp")
     payload = (
-        F.when(F.col("leg") == "order", encode_new_order(*times))
-        .when(F.col("rejected"), encode_reject(*times))
-        .otherwise(encode_execution(*times))
-    )
-    return (
-        session_identity(legs)
-        .withColumn("transacted", format_log_time(F.col("transact_ms")))
-        .withColumn("fixlog_timestamp", format_log_time(F.col("sent_ms")))
-        .withColumn("payload", payload)
-        .withColumn("fixlog_message", frame_message(F.col("payload")))
+        F.when(F.col("leg") == "order", encode_new_order())
+        .when(F.col("rejected"), encode_reject())
+        .otherwise(encode_execution())
     )
+    encoded = print_values(legs).withColumn("payload", payload)
+    return encoded.withColumn("fixlog_message", frame_message(F.col("payload")))
 
 
 def ticket_legs(

@@ -35,6 +35,14 @@ def message_digest() -> Column:
     return digest(*map(F.col, PIECES))
 
 
+def distinct_messages(envelopes: DataFrame) -> DataFrame:
+    """The three pieces of every different message, under the lowest `record_id` of its copies.
+
+    This is an aggregation rather than a window, so a flood of copies shrinks on the map side.
+    """
+    return envelopes.groupBy(*PIECES).agg(F.min("record_id").alias("record_id"))
+
+
 def split_log_line(
     lines: DataFrame, names: Sequence[str] = PIECES, delimiter: str = " "
 ) -> DataFrame:

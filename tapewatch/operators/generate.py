@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import draw, quotient
@@ -30,6 +31,29 @@ HIGHEST_CENTS = 1_000_099
 _LONGEST_RUN_MINUTES = 1_440
 
 
+def launch_settings(
+    spark: SparkSession,
+    sessions: int,
+    start_ms: int,
+    symbols: Sequence[str] = (),
+    **settings: int | None,
+) -> DataFrame:
+    """Runs for `sessions` processes that start together, each on a host of its own.
+
+    `settings` may give any of `DEFAULT_SETTINGS`.
+    """
+    if unknown := settings.keys() - DEFAULT_SETTINGS.keys():
+        raise ValueError(f"unknown launch settings: {sorted(unknown)}")
+    return spark.range(1, sessions + 1).select(
+        F.col("id").alias("run_id"),
+        F.col("id").cast("string").alias("pid"),
+        F.format_string("vm-host-%d.test.invalid", "id").alias("node_name"),
+        F.timestamp_millis(F.lit(start_ms)).alias("started_at"),
+        *(F.lit(settings.get(name)).cast("int").alias(name) for name in DEFAULT_SETTINGS),
+        F.lit(list(symbols)).cast("array<string>").alias("symbols"),
+    )
+
+
 def check_runs(runs: DataFrame, ticker_count: int) -> DataFrame:
     """Fill in default settings and add `reason`, which is null for runs that can be played."""
     own_symbols = F.coalesce(F.array_compact("symbols"), F.array())
@@ -76,10 +100,10 @@ def synthetic_orders(
         uniform(REJECT_DRAWS, "reject").cast("int").alias("reject_draw"),
         "reject_rate",
     )
-    numbered = number_rows(tickers, [], ["line_no"], "ticker_no").select("ticker_no", "symbol")
+    numbered = number_rows(tickers, [], ["line_no"], "ticker_no", stored=True)
     return (
         flag_rejects(orders, F.col("reject_rate"))
-        .join(numbered, "ticker_no", "left")
+        .join(numbered.select("ticker_no", "symbol"), "ticker_no", "left")
         .withColumn("symbol", F.coalesce("own_symbol", "symbol"))
         .drop("ticker_no", "own_symbol", "reject_rate")
     )

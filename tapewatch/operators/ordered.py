@@ -1,22 +1,31 @@
 """Running sums, row numbers and previous values over a key's whole history.
 
-A window over a key sorts that key in one task. Here the rows are instead range-partitioned by
-key and order into even *slices*, so a large key spreads over as many tasks as its size calls
-for, even if all its rows share one millisecond. Each slice is computed on its own and then
-corrected by what the key's other slices add.
+A window over a key sorts that key in one task. Here a sample first finds the keys that are too
+large for that, and cuts each into *slices* of about equal size along its order, even if all its
+rows share one millisecond. The window then runs per slice, and each slice is corrected by what
+the key's other slices add. The sample only balances the work; it never affects the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import or_zero
 from tapewatch.operators.rows import join_null_safe
+from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
+# A session setting: keys with fewer rows than this are never worth cutting.
+MIN_SLICE_ROWS = "spark.tapewatch.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = 25_000
+
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 32
+
 
 def running(
     rows: DataFrame,
@@ -25,6 +34,7 @@ def running(
     sums: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the other rows of the same key. Null is a key like any other.
 
@@ -34,29 +44,23 @@ def running(
         totals: for each new column, what to sum over all the key's rows. Nulls count as 0.
         previous: for each new column, the value to take from the nearest earlier row where it
             is not null. Over a union of two tables, this is an as-of join.
+        stored: the rows come straight from a table, so they are cheap to read several times.
     """
     sums = {name: or_zero(value) for name, value in (sums or {}).items()}
     totals = {name: or_zero(value) for name, value in (totals or {}).items()}
     previous = previous or {}
+    rows = rows if stored else materialize(rows)
 
-    # Range bounds come from sampling, so the slices are stored before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    through_row = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_row = within.rowsBetween(Window.unboundedPreceding, -1)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
-        "*",
-        *(F.sum(value).over(through_row).alias(name) for name, value in sums.items()),
-        *(F.sum(value).over(whole_slice).alias(name) for name, value in totals.items()),
-        *(F.last(value, True).over(before_row).alias(name) for name, value in previous.items()),
-    )
+    cuts = _choose_cuts(rows, keys, order)
+    if cuts is None:
+        return _within(rows, keys, order, sums, totals, previous)
 
-    # Only a slice's first and last key can reach into another slice: two rows per slice at most.
-    carried = F.broadcast(_from_other_slices(sliced, keys, order, sums, totals, previous))
-    return join_null_safe(local, carried, [*keys, "_slice"], "left").select(
+    # Both broadcasts have a few rows per task, however large the input is.
+    sliced = _with_slice(rows, cuts, keys, order)
+    piece = [*keys, "_slice"]
+    carried = _from_other_slices(sliced.dropna(subset="_slice"), keys, order, sums, totals, previous)
+    local = _within(sliced, piece, order, sums, totals, previous)
+    return join_null_safe(local, F.broadcast(carried), piece, "left").select(
         *rows.columns,
         *((F.col(name) + or_zero(f"_{name}")).alias(name) for name in sums),
         *(F.coalesce(f"_{name}", name).alias(name) for name in totals),
@@ -64,6 +68,76 @@ def running(
     )
 
 
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, stored: bool = False
+) -> DataFrame:
+    """Number each key's rows from 1, without gaps, in a new bigint column."""
+    return running(rows, keys, order, sums={name: F.lit(1)}, stored=stored)
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """For each large key, `_cuts`: the ascending places where its slices start. None if none is.
+
+    The cuts are fetched, so that every use of them and every retried task sees the same ones.
+    """
+    spark = rows.sparkSession
+    count = rows.count()
+    least = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    if count <= least:
+        return None
+    slice_rows = max(count // (_SLICES_PER_TASK * parallelism(spark)), least)
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    cuts = (
+        rows.select(*keys, F.struct(*order).alias("_place"))
+        .sample(samples / slice_rows, seed=0)
+        .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+        .where(F.col("_number") % samples == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .toArrow()
+    )
+    return cuts if len(cuts) else None
+
+
+def _with_slice(
+    rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add `_slice`, the number of the key's cuts at or before the row; null for an uncut key."""
+    key_cuts = rows.sparkSession.createDataFrame(cuts)
+    if keys:
+        sliced = join_null_safe(rows, F.broadcast(key_cuts), keys, "left")
+    else:
+        sliced = rows.withColumn("_cuts", key_cuts.scalar())
+    sliced = sliced.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    # A binary search, unrolled so that it stays inside generated code.
+    for bit in reversed(range(max(len(each) for each in cuts["_cuts"]).bit_length())):
+        further = F.col("_slice") + 2**bit
+        reached = F.get("_cuts", further - 1) <= F.struct(*order)
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return sliced.drop("_cuts")
+
+
+def _within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """The plain window version, for keys that are known to be small."""
+    key = Window.partitionBy(*keys).orderBy(*order)
+    through_row = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = key.rowsBetween(Window.unboundedPreceding, -1)
+    all_rows = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(value).over(through_row).alias(name) for name, value in sums.items()),
+        *(F.sum(value).over(all_rows).alias(name) for name, value in totals.items()),
+        *(F.last(value, True).over(before_row).alias(name) for name, value in previous.items()),
+    )
+
+
 def _from_other_slices(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -72,7 +146,7 @@ def _from_other_slices(
     totals: Mapping[str, Column],
     previous: Mapping[str, Column],
 ) -> DataFrame:
-    """For each slice of a key that has several, `_<name>`: what the slice cannot see itself."""
+    """One row per slice with `_<name>` for each new column: what the slice cannot see itself."""
     place = F.struct(*order)
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
@@ -87,13 +161,7 @@ def _from_other_slices(
     return summaries.select(
         *keys,
         "_slice",
-        F.count("*").over(every).alias("_slices"),
         *(F.sum(name).over(earlier).alias(f"_{name}") for name in sums),
         *(F.sum(name).over(every).alias(f"_{name}") for name in totals),
         *(F.last(name, True).over(earlier).alias(f"_{name}") for name in previous),
-    ).where(F.col("_slices") > 1)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1, without gaps, in a new bigint column."""
-    return running(rows, keys, order, sums={name: F.lit(1)})
+    )

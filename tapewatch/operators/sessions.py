@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
@@ -128,22 +128,21 @@ def run_audit(runs: DataFrame, envelopes: DataFrame) -> DataFrame:
     )
 
 
-def unplaceable_reason() -> Column:
-    """Why an envelope has no place in a session's log file; null if it has one."""
+def place_in_sessions(envelopes: DataFrame) -> DataFrame:
+    """Add the log time `ms`, and `reason`: why the envelope fits in no session's log, or null."""
     session, message = F.col("fixlog_session"), F.col("fixlog_message")
     text = F.concat(session, message)
-    return (
-        F.when(log_ms().isNull(), "bad_time")
+    reason = (
+        F.when(F.isnull("ms"), "bad_time")
         .when(session.isNull() | (session == ""), "no_session")
         .when(message.isNull(), "no_message")
         .when(text.contains("\n") | text.contains("\r"), "line_break")
     )
+    return envelopes.withColumn("ms", log_ms()).withColumn("reason", reason)
 
 
-def session_log_lines(envelopes: DataFrame) -> DataFrame:
-    """Each session's placeable envelopes as `log_line`, numbered by log time, then `record_id`."""
-    lines = envelopes.where(unplaceable_reason().isNull()).select(
-        "fixlog_session", "record_id", *named(ms=log_ms(), log_line=log_line())
-    )
-    numbered = number_rows(lines, ["fixlog_session"], ["ms", "record_id"], "line_no")
-    return numbered.select("fixlog_session", "line_no", "log_line")
+def session_log_lines(placed: DataFrame) -> DataFrame:
+    """From stored `place_in_sessions` rows, each session's lines by log time, then `record_id`."""
+    lines = placed.where(F.isnull("reason"))
+    numbered = number_rows(lines, ["fixlog_session"], ["ms", "record_id"], "line_no", stored=True)
+    return numbered.select("fixlog_session", "line_no", log_line().alias("log_line"))

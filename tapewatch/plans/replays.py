@@ -18,6 +18,7 @@ from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
 from tapewatch.operators.envelopes import parse_records, split_log_line
 from tapewatch.schemas import PIECES, SHORT_PIECES
+from tapewatch.session import listing_settings, temporary_settings
 from tapewatch.sources import tables
 from tapewatch.sources.logs import watch_log_files
 from tapewatch.sources.replay import replay_stream, restore_log_folders
@@ -31,10 +32,6 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_stream(tables.envelopes(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_stream(tables.shipped_records(spark, data_dir))
-
-
 def _log_files(spark: SparkSession, data_dir: str, pattern: str = LOG_FILES) -> DataFrame:
     folder = restore_log_folders(tables.log_lines(spark, data_dir, pattern))
     return watch_log_files(spark, folder, pattern)
@@ -42,8 +39,10 @@ def _log_files(spark: SparkSession, data_dir: str, pattern: str = LOG_FILES) ->
 
 def _play(start: Callable[..., LiveJob], stream: DataFrame, output: str, **options) -> DataFrame:
     """Run a job over a finite stream without pausing between batches, and read one output."""
-    target = scratch_folder(stream.sparkSession, "live")
-    return start(stream, target=target, flush_ms=0, **options).finish().read(output)
+    spark = stream.sparkSession
+    with temporary_settings(spark, listing_settings(spark)):
+        job = start(stream, target=scratch_folder(spark, "live"), flush_ms=0, **options)
+        return job.finish().read(output)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +72,20 @@ def ship_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_log_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured shipping flow, and list what each made of each line."""
     flows = shipping.read_flows(tables.shipper_flows(spark, data_dir))
-    lines = replay_stream(tables.log_lines(spark, data_dir), order=["line_id"], min_batches=1)
+    lines = tables.as_stream(spark, data_dir, "fix_log_lines")
     return _play(shipping.route_flows, lines, "journal", flows=flows, journal_by=["line_id"])
 
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving envelopes into a table that other jobs can read as a stream."""
-    return _play(decoding.decode_stream, _envelopes(spark, data_dir), "decoded")
+    envelopes = tables.as_stream(spark, data_dir, "fix_envelopes")
+    return _play(decoding.decode_stream, envelopes, "decoded")
 
 
 def stream_decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving JSON records, quarantining malformed ones."""
-    return _play(decoding.decode_records, _records(spark, data_dir), "decoded", keep=["record_id"])
+    records = tables.as_stream(spark, data_dir, "shipped_records")
+    return _play(decoding.decode_records, records, "decoded", keep=["record_id"])
 
 
 def stream_decode_and_alert(
@@ -135,7 +136,8 @@ def stream_missing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep net positions from arriving JSON records, booking each execution once."""
-    envelopes = parse_records(_records(spark, data_dir)).select("record_id", *PIECES)
+    records = replay_stream(tables.shipped_records(spark, data_dir))
+    envelopes = parse_records(records).select("record_id", *PIECES)
     return _play(maintain, envelopes, "table", open_table=PositionTable)
 
 

@@ -14,7 +14,7 @@ from tapewatch.plans.exports import REJECT_RATE
 from tapewatch.schemas import PIECES
 from tapewatch.sources import logs, records, tables
 from tapewatch.sources.replay import restore_log_folders
-from tapewatch.sources.storage import output_folder
+from tapewatch.sources.storage import materialize, output_folder
 
 # From orders to log lines
 
@@ -97,8 +97,8 @@ def orders_to_log(spark: SparkSession, data_dir: str, reject_rate: int = 0) -> D
 
 def sink_log_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every placeable delivery to its session's file in `logs`, and read the files back."""
-    lines = sessions.session_log_lines(tables.envelopes(spark, data_dir))
-    folder = logs.sink_log_files(lines, output_folder(spark, target))
+    placed = materialize(sessions.place_in_sessions(tables.envelopes(spark, data_dir)))
+    folder = logs.sink_log_files(sessions.session_log_lines(placed), output_folder(spark, target))
     return logs.scan_log_files(spark, folder).select("log_line")
 
 

@@ -30,8 +30,18 @@ def build_session(
 
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that Spark cannot size itself: as configured, else one per core."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    context, partitions = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return partitions
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    # A cluster may still be waiting for most of its executors.
+    return max(context.defaultParallelism, partitions)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many small files: list them in a few tasks, not in one task each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import quotient
 from tapewatch.functions.text import LOG_FILES, LOG_PREFIX, safe_file_name
 from tapewatch.operators.ordered import number_rows
+from tapewatch.session import listing_settings, temporary_settings
 from tapewatch.sources.named_files import write_named_files
 
 # About 600 MB. A longer log continues in further files, so no task writes a giant session alone.
@@ -35,7 +36,8 @@ def _with_file_name(text: DataFrame) -> DataFrame:
 
 def scan_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES) -> DataFrame:
     """`file_name` and `log_line` for every line of the matching files in or below `folder`."""
-    return _with_file_name(spark.read.options(**_reader_options(pattern)).text(folder))
+    with temporary_settings(spark, listing_settings(spark)):
+        return _with_file_name(spark.read.options(**_reader_options(pattern)).text(folder))
 
 
 def watch_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES) -> DataFrame:

@@ -22,9 +22,16 @@ def scan_envelope_json(spark: SparkSession, path: str, sharded: bool = False) ->
 
 
 def watch_records(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the `payload` of every record delivered to `path`, and when it `arrived_at`."""
+    """A stream of the records delivered to `path`: `record_id`, `arrived_at` and `payload`.
+
+    A record arrives when its file is written, so every reader and every restart agrees on when.
+    """
     records = spark.readStream.schema(RECORD_LINES).text(path)
-    return records.select("payload", F.current_timestamp().alias("arrived_at"))
+    return records.select(
+        F.xxhash64("_metadata.file_path", "payload").alias("record_id"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "payload",
+    )
 
 
 def with_random_shard(records: DataFrame, shards: int = SHARDS) -> DataFrame:

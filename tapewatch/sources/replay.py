@@ -20,7 +20,7 @@ ARRIVAL_ORDER = ("arrived_at", "record_id")
 
 
 def replay_stream(
-    rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 3
+    rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2
 ) -> DataFrame:
     """A finite stream of `rows` whose micro-batches follow one another in `order`.
 

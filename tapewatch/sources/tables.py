@@ -7,43 +7,64 @@ from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.text import matches_glob
+from tapewatch.session import parallelism
 
+SCHEMAS = {
+    "fix_envelopes": schemas.DELIVERED_ENVELOPES,
+    "shipped_records": schemas.SHIPPED_RECORDS,
+    "fix_log_lines": schemas.LOG_LINES,
+    "order_tickets": schemas.ORDER_TICKETS,
+    "session_runs": schemas.SESSION_RUNS,
+    "symbol_lines": schemas.SYMBOL_LINES,
+    "shipper_flows": schemas.SHIPPER_FLOWS,
+}
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+_STREAMED_BYTES_PER_TASK = 128 * 1024 * 1024
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def as_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's own files as a stream, in no particular order; see `sources.replay` for order."""
+    batch_bytes = _STREAMED_BYTES_PER_TASK * parallelism(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # The braces make the path a glob, which lets the table be a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split log lines as the stream delivered them, redeliveries included."""
-    return _read(spark, data_dir, "fix_envelopes", schemas.DELIVERED_ENVELOPES)
+    return _read(spark, data_dir, "fix_envelopes")
 
 
 def shipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered JSON records that have not been parsed yet."""
-    return _read(spark, data_dir, "shipped_records", schemas.SHIPPED_RECORDS)
+    return _read(spark, data_dir, "shipped_records")
 
 
 def log_lines(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Lines of the hosts' log folders: of all files, or of those whose name fits `pattern`."""
-    lines = _read(spark, data_dir, "fix_log_lines", schemas.LOG_LINES)
+    lines = _read(spark, data_dir, "fix_log_lines")
     return lines if pattern is None else lines.where(matches_glob(F.col("file_name"), pattern))
 
 
 def order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders that have not been written as FIX logs."""
-    return _read(spark, data_dir, "order_tickets", schemas.ORDER_TICKETS)
+    return _read(spark, data_dir, "order_tickets")
 
 
 def session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch settings of the processes that write logs."""
-    return _read(spark, data_dir, "session_runs", schemas.SESSION_RUNS)
+    return _read(spark, data_dir, "session_runs")
 
 
 def symbol_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker list's CSV file, line by line."""
-    return _read(spark, data_dir, "symbol_lines", schemas.SYMBOL_LINES)
+    return _read(spark, data_dir, "symbol_lines")
 
 
 def shipper_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping configuration: which files go where, and in what form."""
-    return _read(spark, data_dir, "shipper_flows", schemas.SHIPPER_FLOWS)
+    return _read(spark, data_dir, "shipper_flows")

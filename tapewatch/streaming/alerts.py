@@ -48,8 +48,10 @@ class _AlertWriter:
         oldest_needed = earlier.agg(F.max("ms") - self._rule.window_ms).scalar()
         known = earlier.where(F.col("ms") >= oldest_needed).withColumn("fresh", F.lit(False))
         known = known.unionByName(final_ticks.withColumn("fresh", F.lit(True)))
-        totals = frame_totals(self._recent.leave(known, batch_id), self._rule.window_ms)
-        self.alerts.commit(raise_alerts(totals.where("fresh"), self._rule.threshold), batch_id)
+        known = self._recent.leave(known, batch_id)
+        if not known.where("fresh").isEmpty():
+            totals = frame_totals(known, self._rule.window_ms).where("fresh")
+            self.alerts.commit(raise_alerts(totals, self._rule.threshold), batch_id)
 
 
 def _start_alerts(job: LiveJob, orders: DataFrame, rule: AlertRule, disorder_ms: int) -> None:

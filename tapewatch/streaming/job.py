@@ -18,6 +18,19 @@ FLUSH_MS = SECOND_MS
 # Later than any log time, which has a four-digit year.
 _END_OF_TIME_MS = 300_000_000_000_000
 
+# Session windows are otherwise the one aggregation that does not start on the map side.
+_QUERY_DEFAULTS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# On a mounted file system a plain rename is atomic and Hadoop already keeps checksums, whereas
+# Spark's defaults start several operating system processes for every checkpoint file.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def is_on_time(max_lag_ms: int) -> Column:
     """Whether a message arrived within `max_lag_ms` of its log time, either way.
@@ -135,10 +148,10 @@ class LiveJob:
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         writer = writer.trigger(processingTime=f"{flush_ms} milliseconds")
         # A query copies the session's settings as it starts.
-        settings = {
-            SHUFFLE_PARTITIONS: str(parallelism(self.spark)),
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        }
+        defaults = {SHUFFLE_PARTITIONS: str(parallelism(self.spark)), **_QUERY_DEFAULTS}
+        if Folder(self.spark, self._target).is_mounted:
+            defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         try:
             with temporary_settings(self.spark, settings):
                 self.queries.append(writer.start())
