@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,13 @@ def to_record(values: Sequence[Column], names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def _quote_long_decimals(payload: Column, names: Sequence[str]) -> Column:
+    """Keep a value such as 1709562600.123 as written, where the parser would make it 1.7...E9."""
+    member = rf'"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+'
+    decimal = r"-?(?:[1-9]\d{7,}+\.\d+?|0\.000+[1-9]\d*?)"
+    return F.regexp_replace(payload, rf"({member})({decimal})0*+(?=\s*[,}}])", '$1"$2"')
+
+
 def parse_record(payload: Column, names: Sequence[str]) -> Column:
     """The named top-level members as a struct of text; null unless the payload is one object.
 
@@ -29,7 +37,8 @@ def parse_record(payload: Column, names: Sequence[str]) -> Column:
     # is parsed as the first of two array items, and the second, a seal that the payload cannot
     # contain because it is the payload's own hash, must come straight after it.
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    item = _quote_long_decimals(payload, names)
+    sealed = F.concat(F.lit('{"items":['), item, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     members = ", ".join(f"`{name}` string" for name in (*names, "seal"))
     schema = f"items array<struct<{members}>>, unreadable string"
 

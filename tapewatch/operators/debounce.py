@@ -28,7 +28,7 @@ _NEVER = -(2**62)
 
 
 def _summarise_block(block: pd.DataFrame, wait_ms: int) -> pd.DataFrame:
-    """For each notification that a block can end with, the latest first one that leads to it."""
+    """Each possible first notification and the last it leads to; of neighbours alike, the latest."""
     times = np.sort(block["ms"].to_numpy())
     following = np.searchsorted(times, times + wait_ms)
     firsts = np.arange(min(following[0] + 1, len(times)))
@@ -36,7 +36,7 @@ def _summarise_block(block: pd.DataFrame, wait_ms: int) -> pd.DataFrame:
     while (moves := following[lasts] < len(times)).any():
         lasts = np.where(moves, following[lasts], lasts)
     routes = pd.DataFrame({"first_ms": times[firsts], "last_ms": times[lasts]})
-    routes = routes.drop_duplicates("last_ms", keep="last")
+    routes = routes[np.append(lasts[:-1] != lasts[1:], True)]
     return routes.assign(symbol=block["symbol"].iat[0], block=block["block"].iat[0])
 
 

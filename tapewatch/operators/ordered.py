@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import or_zero
-from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.rows import compute_once, join_null_safe
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
@@ -58,7 +58,8 @@ def running(
     # Both broadcasts have a few rows per task, however large the input is.
     sliced = _with_slice(rows, cuts, keys, order)
     piece = [*keys, "_slice"]
-    carried = _from_other_slices(sliced.dropna(subset="_slice"), keys, order, sums, totals, previous)
+    large_keys = sliced.where(F.isnotnull("_slice"))
+    carried = _from_other_slices(large_keys, keys, order, sums, totals, previous)
     local = _within(sliced, piece, order, sums, totals, previous)
     return join_null_safe(local, F.broadcast(carried), piece, "left").select(
         *rows.columns,
@@ -114,7 +115,7 @@ def _with_slice(
         further = F.col("_slice") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    return compute_once(sliced.drop("_cuts"), "_slice")
 
 
 def _within(

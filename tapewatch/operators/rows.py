@@ -17,14 +17,16 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def compute_once(rows: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed below the columns computed so far.
+def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters on `columns`, by default all, from being pushed below this point.
 
     Catalyst pushes a filter down by copying the expressions behind its columns, which repeats
     every pattern search that the filter depends on. It pushes nothing through a generator.
-    Columns are not pruned through it either, so select what is needed first.
+    These columns are not pruned through it either, so select what is needed first.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    columns = columns or rows.columns
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def join_null_safe(

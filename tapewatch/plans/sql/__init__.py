@@ -33,7 +33,11 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete statement of a query, with the shared parts that it uses as its `WITH` list."""
-    text = _read(name)
+    """The complete statement of a query."""
+    return with_shared_parts(_read(name))
+
+
+def with_shared_parts(text: str) -> str:
+    """Put the shared parts that a statement uses in front of it, as its `WITH` list."""
     parts = ",\n".join(f"{part} AS (\n{body})" for part, body in _shared_parts(text).items())
     return f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text

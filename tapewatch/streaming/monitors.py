@@ -151,6 +151,7 @@ def symbol_dashboard(
             money_sum(F.when(kind == NEW_ORDER, notional)).alias("ordered_notional"),
             money_sum(F.when(kind == FILL, notional)).alias("filled_notional"),
         )
+        .where(F.col("new_orders") + F.col("fills") + F.col("rejects") > 0)
         .withColumn("window_start", F.col("window.start"))
     )
     table = KeyedTable(job.spark, job.path("windows"), _DASHBOARD, ["symbol", "window_start"])
