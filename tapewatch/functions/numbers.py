@@ -23,6 +23,12 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def zero_padded(number: Column, digits: int) -> Column:
+    """A number that is not negative as text of at least `digits` digits."""
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.octet_length(text), F.lit(digits)), "0")
+
+
 def percentile_rank(count: Column, percent: int) -> Column:
     """The ascending position, from 1, of a percentile among `count` values."""
     return quotient(count * percent + 99, 100)

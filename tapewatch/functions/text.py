@@ -15,6 +15,7 @@ _NODE_PREFIX_LENGTH = 3
 _NODE_DOMAIN_LENGTH = 13
 
 _LONGEST_NAME = 200
+_SPECIAL_ENDINGS = "gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_"
 
 
 def _literal_pattern(text: str) -> str:
@@ -49,10 +50,15 @@ def safe_file_name(text: Column, keep: str = "@") -> Column:
     for character in keep:
         name = F.replace(name, F.lit(f"%{ord(character):02X}"), F.lit(character))
     name = F.regexp_replace(name, r"\A_", "%5F")
-    special_endings = "gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_"
-    name = F.regexp_replace(name, rf"(?i)\A\.|\.(?=(?:{special_endings})\z)", "%2E")
+    name = F.regexp_replace(name, rf"(?i)\A\.|\.(?=(?:{_SPECIAL_ENDINGS})\z)", "%2E")
     shortened = F.concat(F.substring(name, 1, _LONGEST_NAME - 64), F.lit("-"), F.sha2(text, 256))
-    return F.when(F.octet_length(name) <= _LONGEST_NAME, name).otherwise(shortened)
+    # Nearly all names need none of this, and are told apart by one quick search.
+    plain = rf"\A[^\W_][\w.{_literal_pattern(keep)}-]{{0,{_LONGEST_NAME - 1}}}+\z"
+    return (
+        F.when(text.rlike(rf"{plain}(?i)(?<!{_SPECIAL_ENDINGS})"), text)
+        .when(F.octet_length(name) <= _LONGEST_NAME, name)
+        .otherwise(shortened)
+    )
 
 
 def node_host(node_name: Column) -> Column:

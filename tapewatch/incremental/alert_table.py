@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import DAY_MS, floor_to, utc_date
@@ -12,7 +12,8 @@ from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, new_orders
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.rows import join_null_safe
 from tapewatch.schemas import AMOUNT, TOTAL
-from tapewatch.sources.batch_tables import AppendTable, KeyedTable, on_dates_of
+from tapewatch.sources.batch_tables import AppendTable, KeyedTable, log_dates, on_dates
+from tapewatch.sources.storage import materialize
 
 _EPOCH = date(1970, 1, 1)
 
@@ -45,24 +46,21 @@ class AlertTable:
         return None if day_number is None else _EPOCH + timedelta(day_number)
 
     def refresh(self, envelopes: DataFrame, through: date | None = None) -> list[date]:
-        """Load, in order, the days of arrival after `loaded_through`, and return them.
+        """Load, in order, the days after `loaded_through` on which orders arrived; return them.
 
         A day is loaded once, so while deliveries still come in, name the last closed day.
         """
-        arrived_at = F.col("arrived_at")
-
-        def midnight(day_number: int) -> Column:
-            return F.timestamp_millis(F.lit(day_number * DAY_MS))
-
         if (last := self._alerts.last_batch()) is not None:
-            envelopes = envelopes.where(arrived_at >= midnight(last + 1))
-        arrival_days = envelopes.select(utc_date(F.unix_millis(arrived_at))).distinct()
-        days = sorted(day for (day,) in arrival_days.collect() if through is None or day <= through)
+            next_midnight = F.timestamp_millis(F.lit((last + 1) * DAY_MS))
+            envelopes = envelopes.where(F.col("arrived_at") >= next_midnight)
+        dates = {"log_date": utc_date(F.col("ms")), "arrived_on": utc_date(F.col("arrived_ms"))}
+        orders = new_orders(envelopes, "arrived_ms").withColumns(dates)
+        pending = materialize(orders, ["arrived_on"])
+        days = [day for (day,) in pending.select("arrived_on").distinct().collect()]
+        days = sorted(day for day in days if through is None or day <= through)
         for day in days:
             number = (day - _EPOCH).days
-            that_day = (arrived_at >= midnight(number)) & (arrived_at < midnight(number + 1))
-            orders = new_orders(envelopes.where(that_day))
-            fresh = self._orders.commit(orders.withColumn("log_date", utc_date(F.col("ms"))), number)
+            fresh = self._orders.commit(pending.where(F.col("arrived_on") == day), number)
             revised = self._revised_alerts(fresh, self._orders.read(before=number))
             self._alerts.upsert(revised.withColumn("settled_on", F.lit(day)), number)
         return days
@@ -75,13 +73,14 @@ class AlertTable:
         around = F.explode(F.array(interval - window_ms, interval, interval + window_ms))
         touched = fresh.select("symbol", around.alias("interval")).distinct()
         reach = F.sequence(utc_date(interval - window_ms), utc_date(interval + 2 * window_ms - 1))
-        stored = stored.where(on_dates_of(fresh.select(F.explode(reach).alias("log_date"))))
+        stored = stored.where(on_dates(log_dates(fresh.select(F.explode(reach).alias("log_date")))))
         nearby = join_null_safe(
             stored.withColumn("interval", interval), touched, touched.columns, "left_semi"
         )
-        orders = fresh.withColumn("fresh", F.lit(True)).unionByName(nearby, allowMissingColumns=True)
+        orders = nearby.unionByName(fresh.withColumn("fresh", F.lit(1)), allowMissingColumns=True)
+        sums = {"sum": F.sum("notional"), "all": F.count("*"), "new": F.count("fresh")}
         totals = trailing_sums(
-            ticks(orders, ["symbol"], sum=F.sum("notional"), all=F.count("*"), new=F.count("fresh")),
+            ticks(orders, ["symbol"], **sums),
             ["symbol"],
             gross_notional=Trailing("sum", window_ms),
             order_count=Trailing("all", window_ms),

@@ -14,10 +14,13 @@ from tapewatch.operators.envelopes import (
     split_log_line,
 )
 from tapewatch.schemas import ENVELOPE, PIECES
-from tapewatch.sources.batch_tables import AppendTable, on_dates_of
+from tapewatch.sources.batch_tables import AppendTable, log_dates, on_dates
 
 _SCHEMA = f"{ENVELOPE}, origin string, reason string, digest binary, outcome string, log_date date"
 
+# Every task writes a file for each date that it sees, so a long backfill is regrouped first.
+_MOST_DATES_PER_TASK = 32
+
 
 class MessageArchive:
     """Messages divided by log date, beside a quarantine for rows that cannot enter.
@@ -65,9 +68,9 @@ class MessageArchive:
             message_digest().alias("digest"),
             F.struct(*PIECES, "log_date", fault.alias("reason")).alias("offered"),
         )
-        last_batch = self._table.last_batch()
+        dates, last_batch = log_dates(dated), self._table.last_batch()
         if last_batch is not None:
-            held = self._table.read().where(on_dates_of(dated) | F.col("log_date").isNull())
+            held = self._table.read().where(on_dates(dates) | F.col("log_date").isNull())
             sightings = sightings.unionByName(held.select("digest"), allowMissingColumns=True)
         # One aggregation drops both the source's own repeats and what the archive already holds.
         missing = (
@@ -77,4 +80,6 @@ class MessageArchive:
             .select("offered.*", "digest", F.lit(origin).alias("origin"))
             .withColumn("outcome", F.when(F.isnull("reason"), "clean").otherwise("quarantine"))
         )
+        if len(dates) > _MOST_DATES_PER_TASK:
+            missing = missing.hint("rebalance", "log_date")
         self._table.commit(missing, 0 if last_batch is None else last_batch + 1)

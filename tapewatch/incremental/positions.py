@@ -13,7 +13,7 @@ from tapewatch.operators.decode import read_messages
 from tapewatch.operators.rows import named
 from tapewatch.operators.trades import ACCOUNT
 from tapewatch.schemas import AMOUNT, TOTAL
-from tapewatch.sources.batch_tables import AppendTable, KeyedTable, on_dates_of
+from tapewatch.sources.batch_tables import AppendTable, KeyedTable, log_dates, on_dates
 from tapewatch.sources.storage import cached
 
 # Execution ids start again with each process, so an execution is known by its terms as well.
@@ -61,7 +61,7 @@ class PositionTable:
         ).where(F.col("exec_id").isNotNull() & (notional > 0))
         dated = fills.withColumn("log_date", utc_date(F.col("ms")))
         with cached(dated.select(*_EXECUTION).distinct()) as executions:
-            booked = self._ledger.read(before=batch_id).where(on_dates_of(executions))
+            booked = self._ledger.read(before=batch_id).where(on_dates(log_dates(executions)))
             fresh = self._ledger.commit(executions.join(booked, _EXECUTION, "left_anti"), batch_id)
         changes = named(
             executions=F.lit(1),

@@ -35,6 +35,23 @@ def _net(steps: DataFrame) -> DataFrame:
     return totals.where(F.col("step") != 0)
 
 
+def _unseen_ranges(edges: DataFrame) -> DataFrame:
+    """The ranges over which the steps add up to zero."""
+    levels = running(
+        edges,
+        _SENDER_DAY,
+        ["number"],
+        sums={"sightings": F.col("step")},
+        previous={"edge_before": F.col("number")},
+        stored=True,
+    )
+    return levels.where(F.col("sightings") == F.col("step")).select(
+        *_SENDER_DAY,
+        F.coalesce("edge_before", F.lit(_BELOW_ALL)).alias("first_missing"),
+        (F.col("number") - 1).alias("last_missing"),
+    )
+
+
 class SequenceGapTable:
     """Per session, sender and log date, each run of unseen numbers between two seen ones.
 
@@ -59,21 +76,12 @@ class SequenceGapTable:
             envelopes, required=["fixlog_session", "sender", "seq"], distinct=False
         ).withColumn("log_date", utc_date(F.col("ms")))
         # The last step never comes down again; it ends the range above the greatest number.
-        with cached(_net(_steps(messages, (seq, 1), (seq + 1, -1), (F.lit(_ABOVE_ALL + 1), 1)))) as new:
+        seen = _steps(messages, (seq, 1), (seq + 1, -1), (F.lit(_ABOVE_ALL + 1), 1))
+        with cached(_net(seen)) as new:
             stored = self._table.read(before=batch_id, matching=new.select(*_SENDER_DAY).distinct())
             known = _steps(stored, (first, -(first > _BELOW_ALL).cast("int")), (last + 1, 1))
-            edges = running(
-                _net(known.unionByName(new)),
-                _SENDER_DAY,
-                ["number"],
-                sums={"sightings": F.col("step")},
-                previous={"edge_before": F.col("number")},
-            )
-            unseen = edges.where(F.col("sightings") == F.col("step")).select(
-                *_SENDER_DAY,
-                F.coalesce("edge_before", F.lit(_BELOW_ALL)).alias("first_missing"),
-                (F.col("number") - 1).alias("last_missing"),
-            )
-            compared = unseen.join(stored.withColumnRenamed("last_missing", "was"), _KEYS, "full")
-            changed = compared.where(~last.eqNullSafe(F.col("was")))
-            self._table.upsert(changed, batch_id, deleted=last.isNull())
+            with cached(_net(known.unionByName(new))) as edges:
+                before = stored.withColumnRenamed("last_missing", "was")
+                compared = _unseen_ranges(edges).join(before, _KEYS, "full")
+                changed = compared.where(~last.eqNullSafe(F.col("was")))
+                self._table.upsert(changed, batch_id, deleted=last.isNull())

@@ -9,6 +9,7 @@ from tapewatch.functions.layouts import NEW_ORDER
 from tapewatch.operators.decode import read_messages
 from tapewatch.operators.generate import LOT_SIZE
 from tapewatch.operators.percentiles import percentile, rank_histogram
+from tapewatch.operators.rows import join_null_safe
 
 
 def sized_orders(envelopes: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def size_profiles(orders: DataFrame, min_orders: int = 20) -> DataFrame:
     ranked = rank_histogram(sizes, keys, "quantity").where(F.col("population") >= min_orders)
     usual = ranked.groupBy(*keys).agg(percentile("quantity", 50).alias("usual_quantity"))
     distance = F.abs(F.col("quantity") - F.col("usual_quantity")).alias("distance")
-    distances = ranked.join(usual, keys).select(*keys, "usual_quantity", distance, "weight")
+    centred = join_null_safe(ranked, usual, keys)
+    distances = centred.select(*keys, "usual_quantity", distance, "weight")
     return (
         rank_histogram(distances, keys, "distance")
         .groupBy(*keys, "usual_quantity")

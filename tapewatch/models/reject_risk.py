@@ -35,7 +35,7 @@ _SESSIONS = "fixlog_session string, replies bigint, rejects bigint"
 
 
 def reply_examples(envelopes: DataFrame) -> DataFrame:
-    """One example per distinct reply: the order's terms, `rejected`, and whether it is `held_out`."""
+    """One example per distinct reply: the order's terms, `rejected` and `held_out`."""
     replies = read_messages(
         envelopes,
         "type",

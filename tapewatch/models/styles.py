@@ -1,4 +1,4 @@
-"""Trading styles: k-means over how much, how large, how one-sided and how narrowly sessions order."""
+"""Trading styles: k-means over sessions' activity, order size, buy share and concentration."""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ BACKTEST_THRESHOLDS = (250_000_000, 500_000_000, 1_000_000_000, 2_000_000_000, 5
 
 
 def _peak() -> Column:
-    """Aggregate over ticks: the greatest `gross_notional`, and `earliness`, minus its first time."""
+    """Aggregate: the greatest `gross_notional` and its `earliness`, minus its first time."""
     return F.max(F.struct("gross_notional", (-F.col("ms")).alias("earliness")))
 
 
@@ -172,15 +172,15 @@ def linked_alert_sessions(envelopes: DataFrame, rule: AlertRule = BILLION_A_MINU
         .agg(F.count("*").alias("alerts"))
     )
     hubs = meetings.groupBy("symbol", "minute").agg(F.min("fixlog_session").alias("hub"))
-    edges = meetings.join(hubs, ["symbol", "minute"]).select("fixlog_session", "hub")
+    edges = join_null_safe(meetings, hubs, ["symbol", "minute"]).select("fixlog_session", "hub")
     members = connected_components(edges).toDF("fixlog_session", "case_id")
     others = members.groupBy("case_id").agg(F.count("*").alias("others"))
-    return (
+    sessions = (
         meetings.groupBy("fixlog_session")
         .agg(F.sum("alerts").alias("alerts"))
         .join(members, "fixlog_session", "left")
         .withColumn("case_id", F.coalesce("case_id", "fixlog_session"))
-        .join(others, "case_id", "left")
-        .withColumn("case_sessions", or_zero("others") + 1)
-        .select("fixlog_session", "alerts", "case_id", "case_sessions")
+    )
+    return join_null_safe(sessions, others, ["case_id"], "left").select(
+        "fixlog_session", "alerts", "case_id", (or_zero("others") + 1).alias("case_sessions")
     )

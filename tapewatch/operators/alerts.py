@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.layouts import NEW_ORDER
 from tapewatch.functions.numbers import money_sum
-from tapewatch.functions.times import MINUTE_MS, format_log_time
+from tapewatch.functions.times import MINUTE_MS, SECOND_MS, floor_to, format_log_time
 from tapewatch.operators.decode import filter_new_orders, read_messages
 from tapewatch.operators.envelopes import log_ms
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
@@ -93,8 +93,10 @@ def raise_alerts(totals: DataFrame, threshold: int) -> DataFrame:
         "TotalGrossOrderCount",
         format_log_time(F.col("ms")).alias("EventTimeStamp"),
         "orders",
+        floor_to(F.col("ms"), SECOND_MS).alias("second"),
     )
-    return repeat_rows(breaches, times="orders", number="order").drop("orders", "order")
+    alerts = repeat_rows(breaches, times="orders", number="order", spread_by=F.col("second"))
+    return alerts.drop("orders", "order", "second")
 
 
 def gross_notional_alerts(orders: DataFrame, rule: AlertRule = BILLION_A_MINUTE) -> DataFrame:

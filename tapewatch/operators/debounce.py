@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, breaching_ticks, new_orders
+from tapewatch.operators.rows import join_null_safe
 from tapewatch.sources.storage import materialize
 
 _NEVER = -(2**62)
 
 
 def _summarise_block(block: pd.DataFrame, wait_ms: int) -> pd.DataFrame:
-    """Each possible first notification and the last it leads to; of neighbours alike, the latest."""
+    """For each possible first notification of a block, the last one that it leads to.
+
+    Of consecutive firsts that lead to the same last, only the latest is needed.
+    """
     times = np.sort(block["ms"].to_numpy())
     following = np.searchsorted(times, times + wait_ms)
     firsts = np.arange(min(following[0] + 1, len(times)))
@@ -57,21 +61,15 @@ def _chain_blocks(summaries: Iterator[pd.DataFrame], wait_ms: int) -> Iterator[p
 
 
 def _notify_block(block: pd.DataFrame, start: pd.DataFrame, wait_ms: int) -> pd.DataFrame:
-    """Count a block's alerts under the notification that each follows.
-
-    The first row stands for the notification before the block, which is described by its own.
-    """
+    """Count a block's alerts under the time of the notification that each is or follows."""
     block = block.sort_values("ms")
     times = block["ms"].to_numpy()
-    sent_before = start["sent_ms"].iat[0]
-    sent, index = [], np.searchsorted(times, sent_before + wait_ms)
-    while index < len(times):
-        sent.append(index)
-        index = np.searchsorted(times, times[index] + wait_ms)
+    sent = [start["sent_ms"].iat[0]]
+    while (index := np.searchsorted(times, sent[-1] + wait_ms)) < len(times):
+        sent.append(times[index])
     alerts_before = np.concatenate([[0], block["orders"].cumsum()])
-    return block.iloc[[0, *sent]].assign(
-        ms=[sent_before, *times[sent]], orders=np.diff(alerts_before[[0, *sent, len(times)]])
-    )
+    alerts = np.diff(alerts_before[[*np.searchsorted(times, sent), len(times)]])
+    return pd.DataFrame({"symbol": block["symbol"].iat[0], "ms": sent, "alerts": alerts})
 
 
 def debounced_alerts(
@@ -88,10 +86,9 @@ def debounced_alerts(
         raise ValueError(f"the wait must be at least 1 ms, got {wait_ms}")
     alerts = breaching_ticks(new_orders(envelopes), rule, record_id=F.min("record_id"))
     alerts = materialize(alerts.withColumn("block", floor_to(F.col("ms"), block_ms)))
+    blocks = alerts.select("symbol", "block", "ms", "orders").groupBy("symbol", "block")
     starts = (
-        alerts.select("symbol", "block", "ms")
-        .groupBy("symbol", "block")
-        .applyInPandas(
+        blocks.applyInPandas(
             lambda block: _summarise_block(block, wait_ms),
             "symbol string, block bigint, first_ms bigint, last_ms bigint",
         )
@@ -102,16 +99,16 @@ def debounced_alerts(
             "symbol string, block bigint, sent_ms bigint",
         )
     )
-    return (
-        alerts.groupBy("symbol", "block")
-        .cogroup(starts.groupBy("symbol", "block"))
-        .applyInPandas(lambda block, start: _notify_block(block, start, wait_ms), alerts.schema)
-        .where(F.col("orders") > 0)
-        .groupBy("symbol", F.timestamp_millis("ms").alias("log_time"))
-        .agg(
-            F.min_by("record_id", "block").alias("record_id"),
-            F.min_by("gross_notional", "block").alias("gross_notional"),
-            (F.sum("orders") - 1).alias("held_back"),
+    notifications = (
+        blocks.cogroup(starts.groupBy("symbol", "block"))
+        .applyInPandas(
+            lambda block, start: _notify_block(block, start, wait_ms),
+            "symbol string, ms bigint, alerts bigint",
         )
-        .select("record_id", "symbol", "log_time", "gross_notional", "held_back")
+        .groupBy("symbol", "ms")
+        .agg((F.sum("alerts") - 1).alias("held_back"))
+    )
+    log_time = F.timestamp_millis("ms").alias("log_time")
+    return join_null_safe(alerts, notifications, ["symbol", "ms"]).select(
+        "record_id", "symbol", log_time, "gross_notional", "held_back"
     )

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import or_zero
 from tapewatch.functions.text import LOG_FILES, matches_glob, session_host
 from tapewatch.functions.times import HOUR_MS, SECOND_MS, floor_to
 from tapewatch.operators.decode import read_messages
-from tapewatch.operators.envelopes import is_complete, log_ms, message_digest, split_log_line
+from tapewatch.operators.envelopes import (
+    is_complete,
+    log_ms,
+    message_digest,
+    parse_records,
+    split_log_line,
+)
 from tapewatch.operators.ordered import running
 from tapewatch.operators.percentiles import percentile, rank_histogram
 from tapewatch.operators.rows import named
@@ -121,3 +128,33 @@ def delivery_lag_by_host(envelopes: DataFrame) -> DataFrame:
             *(F.sum(F.when(band, weight).otherwise(0)).alias(name) for name, band in bands.items()),
         )
     )
+
+
+def sink_throughput(records: DataFrame) -> DataFrame:
+    """Per sink and hour of arrival: records, bytes, faults, and the busiest clock second.
+
+    A record that the transport handed over twice counts once; `rereads` counts the repeats.
+    """
+    keys = ["sink_name", "arrival_hour"]
+    counts = {
+        "records": F.count("*"),
+        "payload_bytes": or_zero(F.sum(F.octet_length("payload"))),
+        "rereads": F.sum(F.col("reads") - 1),
+        "malformed": F.count_if(F.col("status") == "malformed"),
+        "incomplete": F.count_if(F.col("status") == "incomplete"),
+    }
+    distinct = records.groupBy("record_id", "sink_name", "arrived_at", "payload").agg(
+        F.count("*").alias("reads")
+    )
+    return (
+        parse_records(distinct)
+        .groupBy("sink_name", floor_to(F.unix_millis("arrived_at"), SECOND_MS).alias("second"))
+        .agg(*named(**counts))
+        .withColumn("arrival_hour", F.timestamp_millis(floor_to(F.col("second"), HOUR_MS)))
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("records").alias("peak_second_records"),
+            F.max("payload_bytes").alias("peak_second_bytes"),
+        )
+    )

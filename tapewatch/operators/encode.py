@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions import layouts
+from tapewatch.functions.numbers import zero_padded
 from tapewatch.functions.text import node_host
 from tapewatch.functions.times import format_log_time
 from tapewatch.operators.ordered import number_rows
@@ -134,13 +135,12 @@ def order_legs(
 
 def print_values(legs: DataFrame) -> DataFrame:
     """Add, as text, every value that a leg's message can hold."""
-    width = F.greatest(F.octet_length("seq_text"), F.lit(_ID_DIGITS))
     printed = {
         "fixlog_timestamp": format_log_time(F.col("sent_ms")),
         "transacted": format_log_time(F.col("transact_ms")),
         **{f"{n}_text": F.col(n).cast("string") for n in ("seq", "quantity", "price", "side_code")},
     }
-    padded = F.lpad("seq_text", width, "0")
+    padded = zero_padded(F.col("seq_text"), _ID_DIGITS)
     return session_identity(legs).withColumns(printed).withColumn("id_text", padded)
 
 

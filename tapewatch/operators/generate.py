@@ -85,7 +85,7 @@ def synthetic_orders(
     own_index = uniform(F.greatest(F.size("symbols"), F.lit(1)), "symbol").cast("int")
     cents = uniform(HIGHEST_CENTS - LOWEST_CENTS + 1, "price") + LOWEST_CENTS
     started_ms = F.unix_millis("started_at")
-    orders = repeat_rows(planned, times="orders", number="seq").select(
+    orders = repeat_rows(planned, times="orders", number="seq", spread_by=F.col("run_id")).select(
         "run_id",
         "seq",
         "pid",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.operators.rows import join_null_safe
 from tapewatch.sources.storage import materialize
 
 
@@ -55,14 +56,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node next to it, or to itself."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    linked = join_null_safe(edges, least, ["low"], "left")
+    return linked.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     mover = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(mover, "least").toDF("high", "low").distinct()
+    linked = join_null_safe(edges, least, ["high"])
+    return linked.select(mover, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

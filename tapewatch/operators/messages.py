@@ -54,7 +54,8 @@ def message_fields(envelopes: DataFrame) -> DataFrame:
         .withColumn("tags", segment_tags)
         .withColumn("occurrences", F.when(repeats_a_tag, _occurrences(tags)))
         .select("*", F.posexplode(F.split(message, r"\|")).alias("place", "segment"))
-        .where(tags[place] != "")
+        # Null-safe, or Catalyst would infer a null check and repeat the search below the scan.
+        .where(~tags[place].eqNullSafe(""))
         .select(
             "record_id",
             (place + 1).alias("field_no"),

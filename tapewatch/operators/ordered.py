@@ -44,7 +44,7 @@ def running(
         totals: for each new column, what to sum over all the key's rows. Nulls count as 0.
         previous: for each new column, the value to take from the nearest earlier row where it
             is not null. Over a union of two tables, this is an as-of join.
-        stored: the rows come straight from a table, so they are cheap to read several times.
+        stored: the rows come from a table or a cache, so they are cheap to read several times.
     """
     sums = {name: or_zero(value) for name, value in (sums or {}).items()}
     totals = {name: or_zero(value) for name, value in (totals or {}).items()}
@@ -131,6 +131,9 @@ def _within(
     through_row = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = key.rowsBetween(Window.unboundedPreceding, -1)
     all_rows = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if keys:
+        # Adaptive execution would size this stage by its narrow input, not by the work after it.
+        rows = rows.repartition(parallelism(rows.sparkSession), *keys)
     return rows.select(
         "*",
         *(F.sum(value).over(through_row).alias(name) for name, value in sums.items()),

@@ -62,7 +62,8 @@ def match_orders(messages: DataFrame, timeout_ms: int = REPLY_TIMEOUT_MS) -> Dat
     )
 
     def replies_from(offset_ms: int) -> Column:
-        later = _conversation().orderBy(backward).rangeBetween(Window.unboundedPreceding, -offset_ms)
+        timeline = _conversation().orderBy(backward)
+        later = timeline.rangeBetween(Window.unboundedPreceding, -offset_ms)
         return F.count_if(~F.col("is_order")).over(later)
 
     status = (
@@ -145,9 +146,10 @@ def broker_service_levels(envelopes: DataFrame, timeout_ms: int = REPLY_TIMEOUT_
     )
     # The timeout bounds the number of different latencies.
     ranked = rank_histogram(histogram, keys, "latency_ms", small_domain=True)
+    waited_ms = F.sum(F.col("latency_ms") * F.col("weight"))
     return ranked.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("new_orders", *outcomes)),
-        F.try_divide(F.sum(F.col("latency_ms") * F.col("weight")), F.sum("weight")).alias("mean_ms"),
+        F.try_divide(waited_ms, F.sum("weight")).alias("mean_ms"),
         percentile("latency_ms", 50).alias("p50_ms"),
         percentile("latency_ms", 99).alias("p99_ms"),
         F.max("latency_ms").alias("max_ms"),

@@ -144,7 +144,7 @@ def _decide_in_legs(
     folder = scratch_folder(spark, "limit-check")
     numbered = number_rows(chained, ["chain"], ["ms", "order_id"], "place")
     by_leg = numbered.withColumn("leg", quotient(F.col("place") - 1, tickets_per_leg))
-    waiting = write_table(by_leg, f"{folder}/waiting", ["leg"])
+    waiting = materialize(by_leg, ["leg"])
     decided = None
     for leg in range(legs):
         tickets = waiting.where(F.col("leg") == leg)

@@ -32,23 +32,39 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join on `keys`, with null matching null, keeping the left side's key columns."""
+    """Equi-join on `keys`, with null matching null, keeping the left side's key columns.
+
+    Use it also to join rows to an aggregate of themselves when a key may be hot. A plain join
+    would reuse the aggregate's partitioning, and adaptive execution only splits a skewed join
+    whose sides both come straight from a shuffle, as they do here.
+    """
     renames = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renames.items()]
     return left.join(right.withColumnsRenamed(renames), matches, how).drop(*renames.values())
 
 
-def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out before costly per-row work, if its files would leave most cores idle.
+
+    That is so only for a table of a few splits. A large one needs no shuffle and a tiny one does
+    not repay it, so both are returned as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_splits = 1 < rows.rdd.getNumPartitions() <= cores // 2
+    return rows.repartition(cores, rows.columns[0]) if few_splits else rows
+
+
+def repeat_rows(rows: DataFrame, times: str, number: str, spread_by: Column) -> DataFrame:
     """Repeat each row as often as its `times` column says, numbering the repeats from 1.
 
-    Rows are first cut into chunks, which are dealt out over the cluster, so even one row with
-    billions of repeats is expanded by many tasks.
+    Rows are first cut into chunks, which are dealt out by `spread_by` and their own number, so
+    even one row with billions of repeats is expanded by many tasks.
     """
     chunk_starts = F.sequence(F.lit(1).cast("bigint"), F.col(times), F.lit(_REPEATS_PER_CHUNK))
     chunk_end = F.least(F.col("_start") + (_REPEATS_PER_CHUNK - 1), F.col(times))
     return (
         rows.withColumn("_start", F.explode(F.when(F.col(times) > 0, chunk_starts)))
-        .repartition(parallelism(rows.sparkSession))
+        .repartition(parallelism(rows.sparkSession), spread_by, "_start")
         .withColumn(number, F.explode(F.sequence("_start", chunk_end)))
         .drop("_start")
     )

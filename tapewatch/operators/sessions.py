@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
 from tapewatch.functions.layouts import FILL, NEW_ORDER, REJECT
-from tapewatch.functions.times import MINUTE_MS, SECOND_MS, format_log_time
+from tapewatch.functions.times import MINUTE_MS, SECOND_MS, format_log_time, utc_date
 from tapewatch.operators.decode import read_messages
 from tapewatch.operators.encode import REJECT_DRAWS, session_identity
 from tapewatch.operators.envelopes import log_line, log_ms
@@ -63,7 +63,7 @@ def session_peak_rate(envelopes: DataFrame) -> DataFrame:
 
 
 def sequence_breaks(envelopes: DataFrame) -> DataFrame:
-    """Messages whose number does not follow the sender's last: gaps, repeats, resets, steps back."""
+    """Messages whose number does not follow the sender's last, with the `kind` of break."""
     keys = ["fixlog_session", "sender"]
     seq, prev_seq = F.col("seq"), F.col("prev_seq")
     messages = read_messages(envelopes, required=[*keys, "seq"], resends=False)
@@ -88,6 +88,38 @@ def sequence_breaks(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def resend_audit(envelopes: DataFrame) -> DataFrame:
+    """Check each resend against the last earlier message of that day with its sequence number.
+
+    Positions leave resends out, which is only safe for a `repeat`. An `altered` one differs in
+    type or terms, and with `no_original` it is the only record of its message.
+    """
+    keys = ["fixlog_session", "sender", "seq"]
+    terms = ["type", "symbol", "quantity", "price", "sign"]
+    resend = fix.is_resend(F.col("fixlog_message"))
+    messages = read_messages(envelopes, *terms, required=keys, resend=resend).select(
+        "record_id",
+        "ms",
+        "resend",
+        *keys,
+        utc_date(F.col("ms")).alias("day"),
+        F.struct(*terms).alias("terms"),
+    )
+    original = F.when(~F.col("resend"), F.struct("record_id", "terms"))
+    verdict = (
+        F.when(F.isnull("original"), "no_original")
+        .when(F.col("original.terms") == F.col("terms"), "repeat")
+        .otherwise("altered")
+    )
+    outcome = named(original_record_id=F.col("original.record_id"), verdict=verdict)
+    order = ["ms", "resend", "record_id"]
+    return (
+        running(messages, [*keys, "day"], order, previous={"original": original})
+        .where("resend")
+        .select("record_id", *keys, *outcome)
+    )
+
+
 def run_audit(runs: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Tie each message to the latest earlier launch of its session, and check the launch settings.
 

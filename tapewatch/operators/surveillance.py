@@ -5,17 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.layouts import FILL, NEW_ORDER, REJECT, REPLIES
-from tapewatch.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from tapewatch.functions.layouts import CANCEL, FILL, NEW_ORDER, REJECT, REPLACE, REPLIES
+from tapewatch.functions.times import MINUTE_MS, SECOND_MS, floor_to, utc_date
 from tapewatch.operators.decode import read_messages
+from tapewatch.operators.encode import printable_tickets
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.ordered import running
+from tapewatch.operators.rows import join_null_safe
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
 FILLS_PER_TILE = 1_000
 
 
+def order_to_trade_ratios(envelopes: DataFrame) -> DataFrame:
+    """Per session and day, how many orders, replaces and cancels it sent for each fill.
+
+    A high `requests_per_fill` marks a session that loads the market without meaning to trade. It
+    is null on a day without fills. Copies and resends do not count.
+    """
+    requests = {"new_orders": NEW_ORDER, "replaces": REPLACE, "cancels": CANCEL}
+    counted = {**requests, "fills": FILL}
+    messages = read_messages(
+        envelopes, "type", types=[*counted.values()], required=["fixlog_session"], resends=False
+    )
+    return (
+        messages.groupBy("fixlog_session", utc_date(F.col("ms")).alias("log_date"))
+        .agg(*(F.count_if(F.col("type") == code).alias(name) for name, code in counted.items()))
+        .withColumn("requests_per_fill", F.try_divide(sum(map(F.col, requests)), "fills"))
+    )
+
+
+def double_booked_tickets(tickets: DataFrame, within_ms: int = SECOND_MS) -> DataFrame:
+    """Printable tickets that repeat the session and terms of one at most `within_ms` earlier.
+
+    Each names only the `earlier_order_id` just before it, so n bookings give n - 1 rows.
+    """
+    terms = ["pid", "host", "symbol", "quantity", "price", "side_code"]
+    order = ["order_ms", "order_id"]
+    gap_ms = F.col("order_ms") - F.col("earlier.order_ms")
+    earlier_id = F.col("earlier.order_id").alias("earlier_order_id")
+    previous = {"earlier": F.struct(*order)}
+    return (
+        running(printable_tickets(tickets), terms, order, previous=previous, stored=True)
+        .where(gap_ms <= within_ms)
+        .select("order_id", earlier_id, gap_ms.alias("gap_ms"), *terms)
+    )
+
+
 def reject_storm_alerts(
     envelopes: DataFrame,
     window_ms: int = MINUTE_MS,
@@ -109,12 +146,13 @@ def self_cross_fills(
         for side, on_side in sides.items()
     ]
     crossings = placed.groupBy(*cell).agg(*extents).where("buy.tiles > 0 and sell.tiles > 0")
-    candidates = materialize(placed.join(crossings, cell))
+    candidates = materialize(join_null_safe(placed, crossings, cell))
     tile = [*cell, "buy_tile", "sell_tile"]
 
     def tiled(side: str, other: str) -> DataFrame:
         own, opposite = F.col(side), F.col(other)
-        in_reach = candidates.where(sides[side] & ms.between(opposite["from_ms"], opposite["to_ms"]))
+        near = ms.between(opposite["from_ms"], opposite["to_ms"])
+        in_reach = candidates.where(sides[side] & near)
         return in_reach.select(
             *cell,
             F.col("record_id").alias(f"{side}_record_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch import jobs
 from tapewatch.operators.encode import session_identity
+from tapewatch.operators.rows import spread
 from tapewatch.operators.wire import wire_messages
 from tapewatch.sources import tables
 from tapewatch.sources.storage import output_folder, write_with_quarantine
@@ -46,7 +47,7 @@ def export_wire_messages(
     refused = F.col("reason").isNotNull()
     messages = tables.envelopes(spark, data_dir).select("record_id", "fixlog_message")
     original = F.when(refused, F.col("fixlog_message"))
-    converted = wire_messages(messages).withColumn("fixlog_message", original)
+    converted = wire_messages(spread(messages)).withColumn("fixlog_message", original)
     stored = write_with_quarantine(converted, f"{output_folder(spark, target)}/wire", refused)
     clean = stored.where(F.col("outcome") == "clean")
     return clean.select("record_id", "body_length", "checksum", "wire_message")

@@ -9,6 +9,7 @@ from tapewatch.functions.text import LOG_FILES
 from tapewatch.incremental.archive import MessageArchive
 from tapewatch.operators import decode, delivery, messages, sessions, symbols
 from tapewatch.operators.envelopes import parse_records
+from tapewatch.operators.rows import spread
 from tapewatch.schemas import PIECES
 from tapewatch.sources import tables
 from tapewatch.sources.storage import output_folder, write_table, write_with_quarantine
@@ -16,7 +17,7 @@ from tapewatch.sources.storage import output_folder, write_table, write_with_qua
 
 def decode_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode every stored envelope into typed columns, written to `decoded`."""
-    decoded = decode.decode_messages(tables.envelopes(spark, data_dir), keep=["record_id"])
+    decoded = decode.decode_messages(spread(tables.envelopes(spark, data_dir)), keep=["record_id"])
     return write_table(decoded, f"{output_folder(spark, target)}/decoded")
 
 
@@ -53,12 +54,12 @@ def validate_log_lines(spark: SparkSession, data_dir: str, target: str | None =
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every message into its tags and values, so that any tag can be queried."""
-    return messages.message_fields(tables.envelopes(spark, data_dir))
+    return messages.message_fields(spread(tables.envelopes(spark, data_dir)))
 
 
 def validate_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check framing, length and required tags, dividing `messages` into clean and quarantined."""
-    checked = messages.validate_messages(tables.envelopes(spark, data_dir))
+    checked = messages.validate_messages(spread(tables.envelopes(spark, data_dir)))
     path = f"{output_folder(spark, target)}/messages"
     stored = write_with_quarantine(checked, path, F.col("status") != "ok")
     return stored.select("record_id", "status", "declared_length", "actual_length", "missing_tags")
@@ -115,3 +116,13 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie messages to the launch that wrote them, and compare them with its settings."""
     runs = tables.session_runs(spark, data_dir)
     return sessions.run_audit(runs, tables.envelopes(spark, data_dir))
+
+
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every resent message repeats an original, unaltered."""
+    return sessions.resend_audit(tables.envelopes(spark, data_dir))
+
+
+def sink_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each sink's hourly records, bytes, faults and busiest second."""
+    return delivery.sink_throughput(tables.shipped_records(spark, data_dir))

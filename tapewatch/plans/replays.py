@@ -18,7 +18,7 @@ from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
 from tapewatch.operators.envelopes import parse_records, split_log_line
 from tapewatch.schemas import PIECES, SHORT_PIECES
-from tapewatch.session import listing_settings, temporary_settings
+from tapewatch.session import SHUFFLE_PARTITIONS, listing_settings, parallelism, temporary_settings
 from tapewatch.sources import tables
 from tapewatch.sources.logs import watch_log_files
 from tapewatch.sources.replay import replay_stream, restore_log_folders
@@ -40,7 +40,8 @@ def _log_files(spark: SparkSession, data_dir: str, pattern: str = LOG_FILES) ->
 def _play(start: Callable[..., LiveJob], stream: DataFrame, output: str, **options) -> DataFrame:
     """Run a job over a finite stream without pausing between batches, and read one output."""
     spark = stream.sparkSession
-    with temporary_settings(spark, listing_settings(spark)):
+    settings = {**listing_settings(spark), SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    with temporary_settings(spark, settings):
         job = start(stream, target=scratch_folder(spark, "live"), flush_ms=0, **options)
         return job.finish().read(output)
 

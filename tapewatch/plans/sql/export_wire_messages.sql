@@ -2,7 +2,8 @@
 WITH bodies AS (
     SELECT record_id, array_to_string([
                regexp_replace(
-                   field, '\A(52|60)=(\d{4})-(\d\d)-(\d\d)T(\d\d:\d\d:\d\d\.\d{3})\z', '\1=\2\3\4-\5')
+                   field, '\A(52|60)=(\d{4})-(\d\d)-(\d\d)T(\d\d:\d\d:\d\d\.\d{3})\z',
+                   '\1=\2\3\4-\5')
                FOR field IN string_split(payload, '|')
            ], chr(1)) AS body
     FROM framed WHERE NOT contains(fixlog_message, chr(1))

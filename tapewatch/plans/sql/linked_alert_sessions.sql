@@ -13,5 +13,7 @@ WITH RECURSIVE alerts AS (
 )
 SELECT *
 FROM (SELECT fixlog_session, count(*) AS alerts FROM alerts GROUP BY ALL)
-JOIN (SELECT fixlog_session, min(other) AS case_id, count(*) AS case_sessions FROM reach GROUP BY ALL)
+JOIN (
+    SELECT fixlog_session, min(other) AS case_id, count(*) AS case_sessions FROM reach GROUP BY ALL
+)
 USING (fixlog_session)

@@ -1,7 +1,8 @@
 -- uses: decoded
 WITH lines AS (
     SELECT l.*, d.log_time,
-           lag(d.log_time IGNORE NULLS) OVER (PARTITION BY host, file_name ORDER BY line_no, line_id)
+           lag(d.log_time IGNORE NULLS)
+               OVER (PARTITION BY host, file_name ORDER BY line_no, line_id)
                AS time_before
     FROM split_lines AS l JOIN decoded AS d ON d.record_id = l.line_id AND d.origin LIKE '%files'
 )

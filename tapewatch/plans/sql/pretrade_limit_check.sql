@@ -1,6 +1,7 @@
 -- Each step decides the next ticket of every symbol and carries its window's accepted tickets.
 WITH RECURSIVE tickets AS (
-    SELECT order_id, symbol, order_ms, (price::DECIMAL(28, 2) * quantity)::DECIMAL(28, 2) AS notional,
+    SELECT order_id, symbol, order_ms,
+           (price::DECIMAL(28, 2) * quantity)::DECIMAL(28, 2) AS notional,
            row_number() OVER (PARTITION BY symbol ORDER BY order_ms, order_id) AS place
     FROM order_tickets
     WHERE symbol IS NOT NULL AND order_ms IS NOT NULL AND quantity > 0 AND price > 0

@@ -1,7 +1,8 @@
 WITH routed AS (
     SELECT *, string_split(log_line, field_delimiter) AS parts, len(field_names) AS k
     FROM shipper_flows JOIN fix_log_lines ON regexp_full_match(
-        file_name, '(?s)' || array_to_string(list_transform(string_split(file_pattern, ''), lambda c:
+        file_name,
+        '(?s)' || array_to_string(list_transform(string_split(file_pattern, ''), lambda c:
             CASE c WHEN '*' THEN '.*' WHEN '?' THEN '.' ELSE regexp_escape(c) END), ''))
 )
 SELECT flow_id, line_id, sink_name,

@@ -133,7 +133,7 @@ def sink_random_key(spark: SparkSession, data_dir: str, target: str | None = Non
     """Write every stored envelope to a random shard of `records`, and read the shards back."""
     path = f"{output_folder(spark, target)}/records"
     records.sink_random_key(tables.envelopes(spark, data_dir), path)
-    return records.scan_envelope_json(spark, path, sharded=True).select("shard", *PIECES)
+    return records.scan_envelope_json(spark, path).select("shard", *PIECES)
 
 
 def sink_raw_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -87,3 +87,13 @@ def off_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_cross_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find possible wash trades: equal buys and sells of one session within five seconds."""
     return surveillance.self_cross_fills(tables.envelopes(spark, data_dir))
+
+
+def order_to_trade_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each session's daily orders, replaces and cancels against its fills."""
+    return surveillance.order_to_trade_ratios(tables.envelopes(spark, data_dir))
+
+
+def double_booked_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find tickets that repeat another's session and terms within a second."""
+    return surveillance.double_booked_tickets(tables.order_tickets(spark, data_dir))

@@ -30,13 +30,14 @@ def build_session(
 
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that Spark cannot size itself: as configured, else one per core."""
-    context, partitions = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return partitions
+    for key in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS):
+        if configured := spark.conf.get(key, None):
+            return int(configured)
+    context = spark.sparkContext
     if context.master.startswith("local"):
         return context.defaultParallelism
     # A cluster may still be waiting for most of its executors.
-    return max(context.defaultParallelism, partitions)
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

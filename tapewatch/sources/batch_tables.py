@@ -36,10 +36,14 @@ class _Span(NamedTuple):
         return self.level > other.level and self.first <= other.first and other.last <= self.last
 
 
-def on_dates_of(rows: DataFrame) -> Column:
-    """A filter that prunes a table partitioned by `log_date` to the dates found in `rows`."""
-    dates = rows.select(F.col("log_date").cast("string")).distinct().dropna().collect()
-    return F.col("log_date").isin([F.lit(date).cast("date") for (date,) in dates])
+def log_dates(rows: DataFrame) -> list[str]:
+    """The different values of `log_date`; the calendar bounds their number."""
+    return rows.agg(F.collect_set("log_date").cast("array<string>")).first()[0]
+
+
+def on_dates(dates: Sequence[str]) -> Column:
+    """A filter that prunes a table partitioned by `log_date`."""
+    return F.col("log_date").isin([F.lit(date).cast("date") for date in dates])
 
 
 class AppendTable:
@@ -93,7 +97,7 @@ class AppendTable:
         return rows
 
     def _compact(self, spans: Sequence[_Span]) -> None:
-        """Merge folders of like size, so that their number grows only with the log of the batches."""
+        """Merge folders of like size, so that their number grows only logarithmically."""
         for level in {span.level for span in spans}:
             peers = [span for span in spans if span.level == level]
             if len(peers) >= FOLDERS_PER_COMPACTION:
@@ -106,15 +110,9 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key. A batch stores only the rows it changes, and the newest wins."""
+    """A table with one row per key. A batch stores only what it changes; the newest row wins."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._keys = keys
         self._dated = "log_date" in keys
         versioned = f"{schema}, _batch bigint, _deleted boolean"
@@ -124,7 +122,7 @@ class KeyedTable(AppendTable):
         """The current rows: all, or those that agree with a row of `matching` on its columns."""
         versions = super().read(before)
         if matching is not None:
-            versions = versions.where(on_dates_of(matching)) if self._dated else versions
+            versions = versions.where(on_dates(log_dates(matching))) if self._dated else versions
             versions = join_null_safe(versions, matching, matching.columns, "left_semi")
         return self._reduce(versions).where(~F.col("_deleted")).drop("_batch", "_deleted")
 

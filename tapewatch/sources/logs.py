@@ -7,14 +7,15 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import quotient
+from tapewatch.functions.numbers import quotient, zero_padded
 from tapewatch.functions.text import LOG_FILES, LOG_PREFIX, safe_file_name
 from tapewatch.operators.ordered import number_rows
 from tapewatch.session import listing_settings, temporary_settings
 from tapewatch.sources.named_files import write_named_files
+from tapewatch.sources.storage import write_files
 
-# About 600 MB. A longer log continues in further files, so no task writes a giant session alone.
-LINES_PER_FILE = 2_000_000
+# About 150 MB. A longer log continues in further files, so no task writes a giant session alone.
+LINES_PER_FILE = 500_000
 
 
 def _reader_options(pattern: str) -> dict[str, str]:
@@ -63,7 +64,7 @@ def scan_symbol_lines(spark: SparkSession, path: str) -> DataFrame:
 def log_file_name(label: Column, number: Column, per_file: int) -> Column:
     """`fix.log.<label>` for items numbered 1 to `per_file`, then `fix.log.<label>~000001`, ..."""
     part = quotient(number - 1, per_file)
-    suffix = F.when(part > 0, F.format_string("~%06d", part)).otherwise("")
+    suffix = F.when(part > 0, F.concat(F.lit("~"), zero_padded(part, 6))).otherwise("")
     return F.concat(safe_file_name(F.concat(F.lit(LOG_PREFIX), label)), suffix)
 
 
@@ -76,7 +77,7 @@ def sink_log_files(lines: DataFrame, target: str, lines_per_file: int = LINES_PE
 
 def sink_raw_lines(lines: DataFrame, path: str) -> None:
     """Replace the text at `path` with every `log_line`, unchanged."""
-    lines.select("log_line").write.mode("overwrite").text(path)
+    write_files(lines.select("log_line"), path, file_format="text")
 
 
 def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:

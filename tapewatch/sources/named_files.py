@@ -71,7 +71,10 @@ def write_named_files(
     location = folder.arrow_location
     by_file = rows.repartition(parallelism(rows.sparkSession), "file_name")
     content = F.concat("log_line", F.lit("\n")).cast("binary").alias("content")
-    lines = render(by_file.sortWithinPartitions("file_name", *order)).select("file_name", content)
+    # Log names all begin alike, so sorting by their hash first makes most comparisons cheap.
+    in_order = by_file.withColumn("_hash", F.xxhash64("file_name"))
+    in_order = in_order.sortWithinPartitions("_hash", "file_name", *order)
+    lines = render(in_order).select("file_name", content)
     manifest = lines.mapInArrow(lambda batches: _write_files(batches, location), _MANIFEST)
     write_table(manifest, f"{target}/manifest")
     return folder.uri

@@ -6,19 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewatch.operators.envelopes import envelope_to_json, parse_records
 from tapewatch.schemas import PIECES, SHORT_PIECES
+from tapewatch.sources.storage import read_files, write_files
 
 SHARDS = 8
 
 RECORD_LINES = "payload string"
 
 
-def scan_envelope_json(spark: SparkSession, path: str, sharded: bool = False) -> DataFrame:
+def scan_envelope_json(spark: SparkSession, path: str) -> DataFrame:
     """Each record's `payload`, its pieces under either naming, its `status` and any `shard`."""
-    schema = f"{RECORD_LINES}, shard string" if sharded else RECORD_LINES
-    return parse_records(spark.read.schema(schema).text(path))
+    schema = StructType.fromDDL(f"{RECORD_LINES}, shard int")
+    return parse_records(read_files(spark, path, schema, ["shard"], "text"))
 
 
 def watch_records(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +47,7 @@ def with_random_shard(records: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def sink_json_records(envelopes: DataFrame, path: str, names: Sequence[str] = PIECES) -> None:
     """Replace the records at `path` with one per envelope."""
-    envelope_to_json(envelopes, names).select("payload").write.mode("overwrite").text(path)
+    write_files(envelope_to_json(envelopes, names).select("payload"), path, file_format="text")
 
 
 def sink_random_key(
@@ -53,5 +55,4 @@ def sink_random_key(
 ) -> None:
     """Replace the records at `path`, spreading them at random over `shard=<n>` folders."""
     records = with_random_shard(envelope_to_json(envelopes, names).select("payload"), shards)
-    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("shard").text(path)
+    write_files(records, path, ["shard"], "text")

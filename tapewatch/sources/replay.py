@@ -40,7 +40,7 @@ def replay_stream(
 
     per_batch = min(math.ceil(max(len(files), 1) / min_batches), parallelism(spark))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.option("maxFileAge", f"{len(files) + 1}s").parquet(folder.uri)
+    return reader.parquet(folder.uri)
 
 
 def restore_log_folders(lines: DataFrame) -> str:

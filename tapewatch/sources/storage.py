@@ -122,9 +122,35 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "output")
 
 
+def read_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Read a folder with exactly this schema, even if it has no partition to show yet."""
+    in_files = StructType([field for field in schema if field.name not in partition_by])
+    rows = spark.read.format(file_format).schema(in_files).load(path)
+    absent = {name: F.lit(None) for name in partition_by if name not in rows.columns}
+    return rows.withColumns(absent).select([F.col(f.name).cast(f.dataType) for f in schema])
+
+
+def write_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Write `rows` to `path` in place of an earlier output, but never over anything else."""
+    folder = Folder(rows.sparkSession, path)
+    ours = ("part-", "_", ".", *(f"{name}=" for name in partition_by))
+    if foreign := [name for name in folder.names() if not name.startswith(ours)]:
+        raise FileExistsError(f"{folder.uri} holds {foreign[0]}, which is not from an earlier run")
+    writer = rows.write.format(file_format).mode("overwrite").options(**_WHOLE_TABLE)
+    writer.partitionBy(*partition_by).save(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and return the stored table."""
-    rows.write.mode("overwrite").options(**_WHOLE_TABLE).partitionBy(*partition_by).parquet(path)
+    write_files(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -137,9 +163,9 @@ def write_with_quarantine(rows: DataFrame, path: str, faulty: Column) -> DataFra
     return write_table(rows.withColumn("outcome", outcome), path, ["outcome"])
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", partition_by)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewatch.functions.times import SECOND_MS
 from tapewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
-from tapewatch.sources.storage import Folder
+from tapewatch.sources.storage import Folder, read_files
 
 FLUSH_MS = SECOND_MS
 
@@ -78,9 +79,10 @@ class LiveJob:
         flush_within_ms: int | None = None,
     ) -> None:
         """Append a stream to files, exactly once. Other jobs can read them as a stream in turn."""
-        reader = self.spark.read.format(file_format).schema(rows.schema)
-        self._readers[name] = lambda: reader.load(self.path(name)).select(*rows.columns)
-        writer = rows.writeStream.format(file_format).option("path", self.path(name))
+        path, schema = self.path(name), rows.schema
+        read = partial(read_files, self.spark, path, schema, partition_by, file_format)
+        self._readers[name] = read
+        writer = rows.writeStream.format(file_format).option("path", path)
         self._start(name, writer.partitionBy(*partition_by), flush_within_ms)
 
     def for_each_batch(
@@ -115,6 +117,11 @@ class LiveJob:
         if self._heartbeats is not None:
             self._heartbeats.publish_text(uuid.uuid4().hex, f"{epoch_ms}\n")
 
+    def dropped_as_late(self) -> int:
+        """Groups of rows that recent micro-batches dropped for being too far out of order."""
+        batches = (batch for query in self.queries for batch in query.recentProgress)
+        return sum(step.numRowsDroppedByWatermark for b in batches for step in b.stateOperators)
+
     def catch_up(self) -> None:
         """Wait until everything that has arrived so far is processed."""
         for query in self.queries:

@@ -142,8 +142,9 @@ def symbol_dashboard(
     else:
         messages = job.with_event_time(messages.where(is_on_time(max_lag_ms)), 2 * max_lag_ms)
     kind, notional = F.col("type"), F.col("notional")
+    window = F.window("event_time", _duration(window_ms), _duration(slide_ms))
     totals = (
-        messages.groupBy("symbol", F.window("event_time", _duration(window_ms), _duration(slide_ms)))
+        messages.groupBy("symbol", window)
         .agg(
             F.count_if(kind == NEW_ORDER).alias("new_orders"),
             F.count_if(kind == FILL).alias("fills"),

@@ -80,14 +80,16 @@ def conversation(random: Random) -> list[tuple[int, str | None, str | None]]:
             52: log_time(at),
             43: mostly(random, [None], ["Y", "N"]),
         }
-        text = message({35: None, **header, **terms, **fields, 40: 2, 59: 0, 58: "Hi", 60: log_time(at)})
+        rest = {40: 2, 59: 0, 58: "Hi", 60: log_time(at)}
+        text = message({35: None, **header, **terms, **fields, **rest})
         return at, session, corrupt(random, text) if random.random() < 0.08 else text
 
     kind = mostly(random, ["D"], ["G", "G", "G", "F", "5", "0"], 0.3)
     lines = [logged(ms, "CLIENT", {35: kind, 11: order_id, 41: random.choice([None, *range(12)])})]
     for _ in range(random.choice([0, 1, 1, 1, 2])):
         delay = random.choice([-1, 0, 0, 7, 1_000, 1_001, 5_000, 5_001, 60_000, 60_001])
-        fill = {17: order_id, 39: 2, 151: 0, 14: terms[38], 32: terms[38], 6: terms[44], 31: terms[44]}
+        amounts = {14: terms[38], 32: terms[38], 6: terms[44], 31: terms[44]}
+        fill = {17: order_id, 39: 2, 151: 0, **amounts}
         slip = mostly(random, [{}], [{38: 900}, {54: 2, 55: "C"}, {39: 1}], 0.15)
         kind = random.choice(["8", "8", "8", "j"])
         lines.append(logged(ms + delay, "BROKER", {35: kind, 41: order_id, **fill, **slip}))
@@ -98,7 +100,8 @@ def deliveries(random: Random, conversations: int) -> list[dict]:
     found = []
     for ms, session, text in (line for _ in range(conversations) for line in conversation(random)):
         time = log_time(ms)
-        odd_times = [None, "", time + "Z", time + "999", time[:-2], time[:-4], "2024-02-30" + time[10:]]
+        no_such_day = "2024-02-30" + time[10:]
+        odd_times = [None, "", time + "Z", time + "999", time[:-2], time[:-4], no_such_day]
         pieces = dict(zip(PIECES, (mostly(random, [time], odd_times), session, text)))
         ms += mostly(random, [0, 500, 10_000, -10_000], [10_001, -10_001, 1_001, DAY_MS], 0.15)
         for _ in range(mostly(random, [1], [2, 3, 6], 0.15)):
@@ -112,7 +115,8 @@ def payload(random: Random, row: dict) -> str | None:
     values = [row[piece] for piece in PIECES]
     record = dict(zip(random.choice([PIECES, SHORT_PIECES]), values))
     text = json.dumps(record, ensure_ascii=random.random() < 0.5)
-    both = json.dumps({**dict(zip(SHORT_PIECES, values)), "fixlog_session": None, "x": {"session": 1}})
+    extras = {"fixlog_session": None, "x": {"session": 1}}
+    both = json.dumps({**dict(zip(SHORT_PIECES, values)), **extras})
     odd = [None, "", "{}", "7", text[:-1], f"[{text}]", f" {text}\n", text + "x", text + text, both]
     return mostly(random, [text], [*odd, json.dumps({**record, "fixlog_timestamp": 12})], 0.15)
 
@@ -213,7 +217,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     streamed[-2] |= {"fixlog_timestamp": log_time(0) + "\n"}
     pq.write_table(pa.Table.from_pylist(streamed, ENVELOPES), folder / "fix_envelopes.parquet")
 
-    records = [(n, row["arrived_at"], "s", None, payload(random, row)) for n, row in enumerate(elsewhere)]
+    records = [
+        (n, row["arrived_at"], "s", None, payload(random, row)) for n, row in enumerate(elsewhere)
+    ]
     write(
         "shipped_records",
         records + records[:40],

@@ -10,7 +10,7 @@ from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.graphs import connected_components, follow_to_roots
 from tapewatch.operators.ordered import number_rows, running
 from tapewatch.operators.percentiles import percentile, rank_histogram
-from tapewatch.operators.rows import repeat_rows
+from tapewatch.operators.rows import repeat_rows, spread
 from tapewatch.session import temporary_settings
 from tests.builders import rows
 
@@ -77,15 +77,23 @@ def test_one_key_has_its_frames_summed_by_many_tasks(spark, uncoalesced):
 
 def test_one_row_is_repeated_by_many_tasks(spark):
     source = spark.createDataFrame([(0,), (1,), (400_001,)], "times bigint")
-    repeated = repeat_rows(source, "times", "number")
-    counts = repeated.groupBy("times").agg(F.count("*"), F.count_distinct("number"), F.max("number"))
+    repeated = repeat_rows(source, "times", "number", spread_by=F.col("times"))
+    counts = repeated.groupBy("times").agg(
+        F.count("*"), F.count_distinct("number"), F.max("number")
+    )
     assert rows(counts) == [(1,) * 4, (400_001,) * 4]
     assert largest_share(repeated, "number") < 0.4
 
 
+def test_only_a_table_of_a_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [spread(spark.range(0, 99, 1, n)).rdd.getNumPartitions() for n in (1, 2, 3 * cores)]
+    assert tasks == [1, cores if cores >= 4 else 2, 3 * cores]
+
+
 @pytest.mark.parametrize("small_domain", [False, True])
 def test_percentiles_take_the_value_at_the_ceiling_position(spark, tiny_slices, small_domain):
-    histogram = spark.createDataFrame([("k", n, 2) for n in range(1, 51)], ["key", "value", "weight"])
+    histogram = spark.range(1, 51).selectExpr("'k' AS key", "id AS value", "2 AS weight")
     ranked = rank_histogram(histogram, ["key"], "value", small_domain)
     assert rows(ranked.agg(*(percentile("value", p) for p in (1, 14, 50, 51, 100)))) == [
         (1, 7, 25, 26, 50)

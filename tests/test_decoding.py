@@ -29,7 +29,7 @@ DECODER_CASES = {
         "Side": "Buy",
         "SideSign": 1,
     },
-    "8=X|35=8|44=5.|54=2|": {"MessageType": "Execution", "Price": 5, "Side": "Sell", "SideSign": -1},
+    "|35=8|44=5.|54=2|": {"MessageType": "Execution", "Price": 5, "Side": "Sell", "SideSign": -1},
     "8=X|35=j|44=.5|54=5|": {"MessageType": "BusinessReject", "Price": Decimal("0.50")},
     "8=X|35=AE|54=12|55=brk|58=two words|": {},
     "35=D|38=100|55=F": {"Quantity": 100},
@@ -54,8 +54,10 @@ RECORD_CASES = {
     '{"session":"first","session":"last"}': ("incomplete", None, "last", None),
     '{"session":"first","session":null}': ("incomplete", None, None, None),
     '{"SESSION":"s","relay":{"session":"s"}}': ("incomplete", None, None, None),
-    '{"timestamp":17,"session":true,"rawFix":{"z": [1, "é"]}}': ("ok", "17", "true", '{"z":[1,"é"]}'),
-    '{"timestamp":1709562600.123,"session":"1.5E3"}': ("incomplete", "1709562600.123", "1.5E3", None),
+    '{"timestamp":17,"session":true}': ("incomplete", "17", "true", None),
+    '{"rawFix":{"z": [1, "é"]}}': ("incomplete", None, None, '{"z":[1,"é"]}'),
+    '{"timestamp":1709562600.123}': ("incomplete", "1709562600.123", None, None),
+    '{"session":"1.5E3"}': ("incomplete", None, "1.5E3", None),
     '{"session":"\\u0041\\n","seal":1,"unreadable":2}': ("incomplete", None, "A\n", None),
 }
 
@@ -143,7 +145,8 @@ def test_host_is_the_machine_name_without_prefix_and_domain(spark):
 
 def test_digest_tells_null_from_empty_and_keeps_texts_apart(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("a b", "c"), ("a", "b c")]
-    digests = spark.createDataFrame(pairs, "x string, y string").select(digest(F.col("x"), F.col("y")))
+    texts = spark.createDataFrame(pairs, "x string, y string")
+    digests = texts.select(digest(F.col("x"), F.col("y")))
     assert digests.distinct().count() == len(pairs)
 
 

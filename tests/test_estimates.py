@@ -59,7 +59,8 @@ def test_session_counts_are_close_per_day_and_overall(spark, data):
 
 @pytest.mark.parametrize("share", [0.001, 0.01])
 def test_heavy_pairs_are_all_found_with_few_counters(spark, medium_data, share):
-    orders = brute_force(medium_data, "SELECT fixlog_session, symbol FROM deliveries WHERE kind = 'D'")
+    statement = "SELECT fixlog_session, symbol FROM deliveries WHERE kind = 'D'"
+    orders = brute_force(medium_data, statement)
     counts = orders.dropna().value_counts()
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
         source = tables.envelopes(spark, medium_data).repartition(3)
@@ -74,8 +75,10 @@ def test_heavy_pairs_are_all_found_with_few_counters(spark, medium_data, share):
 def test_screening_lies_between_the_exact_frame_and_one_a_second_wider(spark, data):
     bounds = brute_force(
         data,
-        """SELECT record_id, coalesce(sum(notional) OVER (timeline RANGE 60000 PRECEDING), 0) AS low,
-                  sum(notional) OVER (timeline RANGE BETWEEN 61000 PRECEDING AND 1000 FOLLOWING) AS high
+        """SELECT record_id,
+                  coalesce(sum(notional) OVER (timeline RANGE 60000 PRECEDING), 0) AS low,
+                  sum(notional) OVER (timeline RANGE BETWEEN 61000 PRECEDING AND 1000 FOLLOWING)
+                      AS high
            FROM deliveries WHERE kind = 'D' AND ms IS NOT NULL
            WINDOW timeline AS (PARTITION BY symbol ORDER BY ms)""",
     )
@@ -188,7 +191,10 @@ def test_forecast_is_no_worse_than_a_line_through_this_minute(spark, medium_data
     assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
     x, y = (np.log1p(result[name].astype(float)) for name in ("notional", "next_notional"))
     line = np.polyval(np.polyfit(x[~result.held_out], y[~result.held_out], 1), x)
-    error, baseline = (((p - y)[result.held_out] ** 2).mean() for p in (np.log1p(result.forecast), line))
+    error, baseline = (
+        ((predicted - y)[result.held_out] ** 2).mean()
+        for predicted in (np.log1p(result.forecast), line)
+    )
     assert error <= baseline
     reported = spark.read.parquet(str(tmp_path / "quality")).first()
     assert (reported.error, reported.baseline_error) == pytest.approx((error, baseline))

@@ -74,6 +74,9 @@ def test_alerts_appear_as_the_clock_passes_and_ties_span_batches(feed, start):
         job.catch_up()
         assert rows(job.read("alerts")) == [("AAA", 20_000, 1_200_000_000, 2, log_time(0))] * 2
         assert (job.read("decoded").count(), len(job.read("decoded").columns)) == (3, 11)
+        feed.send(delivery(-1, LARGE_ORDER))
+        job.catch_up()
+        assert (job.read("alerts").count(), job.dropped_as_late()) == (2, 1)
 
 
 def test_stray_orders_are_set_aside_and_old_ones_forgotten(spark, feed, start, tmp_path):

@@ -78,7 +78,8 @@ def test_rebuild_orders_lines_and_continues_a_long_session_in_more_files(spark,
         "fix.log.1@a": "".join(f"{log_time(ms)} 1@a m{ms}\n" for ms in (0, 1, 2)),
         "fix.log.1@a~000001": "".join(f"{log_time(ms)} 1@a m{ms}\n" for ms in (3, 4)),
     }
-    assert rows(stored(spark, tmp_path, "quarantine"), "reason") == [("line_break",), ("no_session",)]
+    reasons = rows(stored(spark, tmp_path, "quarantine"), "reason")
+    assert reasons == [("line_break",), ("no_session",)]
 
 
 def test_generated_logs_hold_exactly_the_planned_orders(spark, awkward_data, tmp_path):
@@ -87,7 +88,8 @@ def test_generated_logs_hold_exactly_the_planned_orders(spark, awkward_data, tmp
     planned, choices, skipped = [], {}, []
     for run in tables.session_runs(spark, awkward_data).toArrow().to_pylist():
         minutes = 10 if run["run_minutes"] is None else run["run_minutes"]
-        if not (0 <= minutes <= 1440 and 0 <= (run["reject_rate"] or 0) <= 100 and run["spacing_ms"]):
+        rate = run["reject_rate"] or 0
+        if not (0 <= minutes <= 1440 and 0 <= rate <= 100 and run["spacing_ms"] >= 1):
             skipped.append((run["run_id"],))
             continue
         start = START_MS + (run["started_at"] - instant(0)) // (instant(1) - instant(0))
@@ -104,7 +106,10 @@ def test_generated_logs_hold_exactly_the_planned_orders(spark, awkward_data, tmp
     assert rows(decoded, "MessageType", "fixlog_timestamp", "Quantity", "Price") == sorted(
         (kind, log_time(row.order_ms - START_MS + delay), row.quantity, row.price)
         for row in orders
-        for kind, delay in [("NewOrderSingle", 1), ("BusinessReject" if row.rejected else "Execution", 7)]
+        for kind, delay in [
+            ("NewOrderSingle", 1),
+            ("BusinessReject" if row.rejected else "Execution", 7),
+        ]
     )
 
     reports = {row.run_id: row for row in stored(spark, tmp_path, "report").collect()}
@@ -123,7 +128,8 @@ def test_draws_are_uniform_independent_and_repeatable(spark):
     runs = check_runs(launch_settings(spark, 2, START_MS, run_minutes=5, reject_rate=100), 3)
 
     def drawn(seed):
-        orders = synthetic_orders(runs, tickers, 3, seed).withColumn("price", F.expr("double(price)"))
+        orders = synthetic_orders(runs, tickers, 3, seed)
+        orders = orders.withColumn("price", F.col("price").cast("double"))
         return orders.toArrow().to_pandas().sort_values(["run_id", "seq"], ignore_index=True)
 
     orders = drawn(seed=1)

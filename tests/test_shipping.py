@@ -48,7 +48,10 @@ def test_a_restart_neither_loses_nor_repeats_a_line(spark, logs, target, ship, o
 
 @pytest.mark.parametrize(
     ("query", "unsharded"),
-    [(replays.ship_logs_to_shards, "ship_logs_as_json"), (steps.sink_random_key, "sink_json_records")],
+    [
+        (replays.ship_logs_to_shards, "ship_logs_as_json"),
+        (steps.sink_random_key, "sink_json_records"),
+    ],
 )
 def test_shards_share_even_the_busiest_session_evenly(spark, awkward_data, query, unsharded):
     records = query(spark, awkward_data).toDF("shard", *PIECES)

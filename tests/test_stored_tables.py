@@ -14,7 +14,7 @@ from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.plans import intake
 from tapewatch.sources import batch_tables, tables
 from tapewatch.sources.batch_tables import AppendTable, KeyedTable
-from tapewatch.sources.storage import Workspace, scratch_folder, small_table
+from tapewatch.sources.storage import Workspace, scratch_folder, small_table, write_table
 from tests.builders import delivery, envelopes, log_time, message, order, reply, rows
 
 SCHEMA = "key string, value int"
@@ -56,6 +56,13 @@ def test_a_workspace_removes_only_what_it_made(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
+def test_a_table_is_not_written_over_somebody_elses_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
