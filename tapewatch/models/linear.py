@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tapewatch.sources.storage import small_table, write_table
 
 _SCHEMA = "intercept double, features array<string>, weights array<double>"
 
+# The last bits of a fit depend on the order in which tasks finish; without them it is repeatable.
+_DECIMALS = 8
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -27,7 +31,8 @@ class LinearModel:
         """Fit one of MLlib's linear estimators to at least one row."""
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = estimator.fit(assembler.transform(rows))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        numbers = np.around([fitted.intercept, *fitted.coefficients], _DECIMALS).tolist()
+        return cls(numbers[0], dict(zip(features, numbers[1:])))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

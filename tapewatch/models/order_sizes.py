@@ -10,6 +10,7 @@ from tapewatch.operators.decode import read_messages
 from tapewatch.operators.generate import LOT_SIZE
 from tapewatch.operators.percentiles import percentile, rank_histogram
 from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.skew import salted_join
 
 
 def sized_orders(envelopes: DataFrame) -> DataFrame:
@@ -39,10 +40,10 @@ def size_profiles(orders: DataFrame, min_orders: int = 20) -> DataFrame:
 
 
 def unusual_orders(orders: DataFrame, profiles: DataFrame, max_score: float = 6) -> DataFrame:
-    """The orders that lie more than `max_score` spreads from their session's usual quantity."""
+    """The stored orders more than `max_score` spreads from their session's usual quantity."""
     score = (F.col("quantity") - F.col("usual_quantity")) / F.col("spread")
     return (
-        orders.join(profiles, "fixlog_session")
+        salted_join(orders, profiles, ["fixlog_session"])
         .select("record_id", "fixlog_session", "quantity", "usual_quantity", "spread")
         .withColumn("score", score)
         .where(F.abs("score") > max_score)

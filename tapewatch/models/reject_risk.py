@@ -17,6 +17,7 @@ from tapewatch.functions.numbers import or_zero
 from tapewatch.models.linear import LinearModel
 from tapewatch.operators.decode import read_messages
 from tapewatch.operators.rows import named
+from tapewatch.operators.skew import salted_join
 from tapewatch.sources.storage import cached, write_table
 
 TERMS = ("log_quantity", "log_price", "side")
@@ -65,7 +66,7 @@ def _with_session_record(examples: DataFrame, sessions: DataFrame) -> DataFrame:
     replies, rejects = or_zero("replies"), or_zero("rejects")
     odds = (rejects + _PRIOR_REPLIES * prior) / (replies - rejects + _PRIOR_REPLIES * (1 - prior))
     baseline = F.coalesce(F.col("rejects") / F.col("replies"), F.lit(overall))
-    joined = examples.join(sessions, "fixlog_session", "left")
+    joined = salted_join(examples, sessions, ["fixlog_session"], "left")
     return joined.select(*examples.columns, *named(log_odds=F.log(odds), baseline=baseline))
 
 

@@ -16,7 +16,7 @@ from tapewatch.functions.times import utc_date
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, trailing_notional
 from tapewatch.operators.decode import read_messages
 from tapewatch.operators.ordered import running
-from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import TOTAL
 from tapewatch.sources.storage import materialize
 
@@ -90,7 +90,7 @@ def learned_symbol_limits(
         return F.sum(F.when(gross > limit, F.col("orders")).otherwise(0))
 
     return (
-        join_null_safe(frames, _learn_limits(frames, percent, min_orders), _SYMBOL_DAY, "left")
+        salted_join(frames, _learn_limits(frames, percent, min_orders), _SYMBOL_DAY, "left")
         .withColumn("notional_limit", F.coalesce("learned", F.lit(rule.threshold)).cast(TOTAL))
         .groupBy(*_SYMBOL_DAY, "notional_limit")
         .agg(

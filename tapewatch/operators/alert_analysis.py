@@ -20,6 +20,7 @@ from tapewatch.operators.alerts import (
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.graphs import connected_components
 from tapewatch.operators.rows import join_null_safe, named
+from tapewatch.operators.skew import salted_join
 from tapewatch.sources.storage import materialize
 
 BACKTEST_WINDOWS_MS = (10_000, 60_000, 300_000)
@@ -78,7 +79,7 @@ def peak_exposure_contributors(
     placed = orders.withColumn("interval", floor_to(ms, window_ms))
     peak_time = F.timestamp_millis(peak_ms).alias("peak_time")
     return (
-        join_null_safe(placed, peaks, ["symbol", "interval"])
+        salted_join(placed, peaks, ["symbol", "interval"])
         .where(ms.between(peak_ms - window_ms, peak_ms))
         .groupBy("symbol", peak_time, "fixlog_session", "peak_notional")
         .agg(*named(new_orders=F.count("*"), notional=money_sum("notional")))
@@ -148,7 +149,7 @@ def alert_restatement(envelopes: DataFrame, rule: AlertRule = BILLION_A_MINUTE)
         return totals.select("symbol", "ms", or_zero("gross_notional")).toDF("symbol", clock, name)
 
     live_sums = sums(deliveries, "arrived_ms", "live_notional")
-    judged = join_null_safe(orders, live_sums, ["symbol", "arrived_ms"])
+    judged = salted_join(orders, live_sums, ["symbol", "arrived_ms"])
     judged = join_null_safe(judged, sums(orders, "ms", "restated_notional"), ["symbol", "ms"])
     live = F.col("live_notional") > rule.threshold
     restated = F.col("restated_notional") > rule.threshold
@@ -166,8 +167,8 @@ def linked_alert_sessions(envelopes: DataFrame, rule: AlertRule = BILLION_A_MINU
     """
     orders = materialize(new_orders(envelopes, "fixlog_session").dropna(subset=["symbol"]))
     meetings = materialize(
-        orders.dropna(subset=["fixlog_session"])
-        .join(breaching_ticks(orders, rule), ["symbol", "ms"], "left_semi")
+        salted_join(orders, breaching_ticks(orders, rule), ["symbol", "ms"], "left_semi")
+        .dropna(subset=["fixlog_session"])
         .groupBy("symbol", floor_to(F.col("ms"), MINUTE_MS).alias("minute"), "fixlog_session")
         .agg(F.count("*").alias("alerts"))
     )

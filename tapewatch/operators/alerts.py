@@ -18,7 +18,8 @@ from tapewatch.functions.times import MINUTE_MS, SECOND_MS, floor_to, format_log
 from tapewatch.operators.decode import filter_new_orders, read_messages
 from tapewatch.operators.envelopes import log_ms
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
-from tapewatch.operators.rows import compute_once, join_null_safe, repeat_rows
+from tapewatch.operators.rows import compute_once, repeat_rows
+from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import TOTAL
 from tapewatch.sources.storage import materialize
 
@@ -123,7 +124,7 @@ def rolling_symbol_totals(envelopes: DataFrame, window_ms: int = MINUTE_MS) -> D
     """Every timed new order with the totals of its frame, whether or not it breaches."""
     orders = materialize(new_orders(envelopes, "quantity"))
     totals = frame_totals(order_ticks(orders), window_ms)
-    return join_null_safe(orders, totals, ["symbol", "ms"]).select(
+    return salted_join(orders, totals, ["symbol", "ms"]).select(
         "record_id",
         F.col("symbol").alias("Symbol"),
         F.timestamp_millis("ms").alias("log_time"),
@@ -149,7 +150,7 @@ def net_notional_alerts(envelopes: DataFrame, rule: AlertRule = BILLION_A_MINUTE
         sell_notional=Trailing("sold", rule.window_ms),
     ).withColumn("net_notional", F.col("buy_notional") - F.col("sell_notional"))
     breaches = totals.where(F.abs("net_notional") > rule.threshold)
-    return join_null_safe(orders, breaches, ["symbol", "ms"]).select(
+    return salted_join(orders, breaches, ["symbol", "ms"]).select(
         "record_id",
         "symbol",
         F.timestamp_millis("ms").alias("log_time"),

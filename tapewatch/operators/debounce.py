@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, breaching_ticks, new_orders
 from tapewatch.operators.rows import join_null_safe
+from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
 _NEVER = -(2**62)
@@ -86,7 +87,11 @@ def debounced_alerts(
         raise ValueError(f"the wait must be at least 1 ms, got {wait_ms}")
     alerts = breaching_ticks(new_orders(envelopes), rule, record_id=F.min("record_id"))
     alerts = materialize(alerts.withColumn("block", floor_to(F.col("ms"), block_ms)))
-    blocks = alerts.select("symbol", "block", "ms", "orders").groupBy("symbol", "block")
+    blocks = (
+        alerts.select("symbol", "block", "ms", "orders")
+        .repartition(parallelism(envelopes.sparkSession), "symbol", "block")
+        .groupBy("symbol", "block")
+    )
     starts = (
         blocks.applyInPandas(
             lambda block: _summarise_block(block, wait_ms),

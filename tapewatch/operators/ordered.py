@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import or_zero
 from tapewatch.operators.rows import compute_once, join_null_safe
+from tapewatch.operators.skew import sample_for_skew
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
-# A session setting: keys with fewer rows than this are never worth cutting.
-MIN_SLICE_ROWS = "spark.tapewatch.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 25_000
-
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
-
 
 def running(
     rows: DataFrame,
@@ -81,18 +75,12 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The cuts are fetched, so that every use of them and every retried task sees the same ones.
     """
-    spark = rows.sparkSession
-    count = rows.count()
-    least = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    if count <= least:
+    if (sample := sample_for_skew(rows)) is None:
         return None
-    slice_rows = max(count // (_SLICES_PER_TASK * parallelism(spark)), least)
-    samples = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.select(*keys, F.struct(*order).alias("_place"))
-        .sample(samples / slice_rows, seed=0)
+        sample.rows.select(*keys, F.struct(*order).alias("_place"))
         .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
-        .where(F.col("_number") % samples == 0)
+        .where(F.col("_number") % sample.per_slice == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         .toArrow()

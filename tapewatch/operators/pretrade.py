@@ -20,6 +20,7 @@ from tapewatch.functions.numbers import money_sum, quotient
 from tapewatch.functions.times import floor_to
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
 from tapewatch.operators.ordered import number_rows
+from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import TOTAL
 from tapewatch.sources.storage import materialize, scratch_folder, write_table
 
@@ -58,7 +59,7 @@ def pretrade_limit_check(
         )
     )
     chains = materialize(_plan_chains(usable, rule))
-    chained = usable.join(chains, ["symbol", "interval"]).drop("interval", "tickets")
+    chained = salted_join(usable, chains, ["symbol", "interval"]).drop("interval", "tickets")
     lengths = chains.groupBy("chain").agg(F.sum("tickets").alias("tickets"))
     longest = lengths.agg(F.max("tickets")).first()[0] or 0
     if longest <= tickets_per_leg:

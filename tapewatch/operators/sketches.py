@@ -16,7 +16,7 @@ from tapewatch.functions.numbers import draw
 from tapewatch.functions.times import SECOND_MS, floor_to, utc_date
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, breaching_ticks, new_orders
 from tapewatch.operators.decode import read_messages
-from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import AMOUNT, PIECES, TOTAL
 from tapewatch.sources.storage import materialize
 
@@ -132,7 +132,7 @@ def approx_rolling_alerts(
         {"log_time": F.timestamp_millis("ms"), "ms": floor_to(F.col("ms"), blur_ms)}
     )
     widened = AlertRule(math.ceil(rule.window_ms / blur_ms) * blur_ms, rule.threshold)
-    return join_null_safe(orders, breaching_ticks(orders, widened), ["symbol", "ms"]).select(
+    return salted_join(orders, breaching_ticks(orders, widened), ["symbol", "ms"]).select(
         "record_id", "symbol", "log_time", F.col("gross_notional").alias("estimated_notional")
     )
 

@@ -11,7 +11,7 @@ from tapewatch.operators.decode import read_messages
 from tapewatch.operators.encode import printable_tickets
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.ordered import running
-from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.skew import salted_join
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
@@ -76,11 +76,8 @@ def reject_storm_alerts(
         & (F.col("rejects") * 100 > F.col("replies") * tolerated_percent)
     )
     log_time = F.timestamp_millis("ms").alias("log_time")
-    return (
-        replies.where(rejected)
-        .join(storms, [*keys, "ms"])
-        .select("record_id", *keys, log_time, "replies", "rejects")
-    )
+    alerts = salted_join(replies.where(rejected), storms, [*keys, "ms"])
+    return alerts.select("record_id", *keys, log_time, "replies", "rejects")
 
 
 def off_market_orders(
@@ -146,7 +143,7 @@ def self_cross_fills(
         for side, on_side in sides.items()
     ]
     crossings = placed.groupBy(*cell).agg(*extents).where("buy.tiles > 0 and sell.tiles > 0")
-    candidates = materialize(join_null_safe(placed, crossings, cell))
+    candidates = materialize(salted_join(placed, crossings, cell))
     tile = [*cell, "buy_tile", "sell_tile"]
 
     def tiled(side: str, other: str) -> DataFrame:

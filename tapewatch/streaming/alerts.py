@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions import fix
+from tapewatch.functions.layouts import NEW_ORDER
 from tapewatch.operators.alerts import (
     BILLION_A_MINUTE,
     AlertRule,
@@ -23,7 +25,8 @@ from tapewatch.operators.alerts import (
 )
 from tapewatch.operators.decode import decode_messages
 from tapewatch.operators.delivery import BUFFER_MS, LATE_MS
-from tapewatch.schemas import PIECES, TOTAL
+from tapewatch.operators.envelopes import log_ms
+from tapewatch.schemas import TOTAL
 from tapewatch.sources.batch_tables import AppendTable, Handover
 from tapewatch.streaming.decoding import decode_stream
 from tapewatch.streaming.job import FLUSH_MS, LiveJob, is_on_time
@@ -106,14 +109,13 @@ def event_time_alerts(
     orders = new_orders(envelopes, "quantity", "arrived_ms").where(is_on_time(max_lag_ms))
     _start_alerts(job, orders, rule, disorder_ms=2 * max_lag_ms)
 
-    reason = (
-        F.when(F.col("ms").isNull(), "untimed")
-        .when(F.col("arrived_ms") > F.col("ms"), "late")
-        .otherwise("early")
+    lag_ms = F.col("lag_ms")
+    reason = F.when(lag_ms.isNull(), "untimed").when(lag_ms > 0, "late").otherwise("early")
+    lagged = envelopes.withColumn("lag_ms", F.unix_millis("arrived_at") - log_ms())
+    strays = lagged.where(fix.type_code(F.col("fixlog_message")) == NEW_ORDER).where(
+        F.coalesce(F.abs(lag_ms) > max_lag_ms, F.lit(True))
     )
-    strays = new_orders(envelopes, "arrived_ms", "arrived_at", *PIECES, timed=False)
-    strays = strays.where(~is_on_time(max_lag_ms).eqNullSafe(True)).withColumn("reason", reason)
-    job.append("set_aside", strays.drop("ms", "arrived_ms"))
+    job.append("set_aside", strays.withColumn("reason", reason))
     return job
 
 

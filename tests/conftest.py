@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tapewatch.operators.ordered import MIN_SLICE_ROWS
+from tapewatch.operators.skew import MIN_SLICE_ROWS
 from tapewatch.session import build_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables
 

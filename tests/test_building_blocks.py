@@ -10,7 +10,8 @@ from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.graphs import connected_components, follow_to_roots
 from tapewatch.operators.ordered import number_rows, running
 from tapewatch.operators.percentiles import percentile, rank_histogram
-from tapewatch.operators.rows import repeat_rows, spread
+from tapewatch.operators.rows import join_null_safe, repeat_rows, spread
+from tapewatch.operators.skew import salted_join
 from tapewatch.session import temporary_settings
 from tests.builders import rows
 
@@ -75,6 +76,16 @@ def test_one_key_has_its_frames_summed_by_many_tasks(spark, uncoalesced):
     assert largest_share(summed, "total") < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_joined_by_many_tasks(spark, tiny_slices, uncoalesced, how):
+    source = spark.range(5_000).selectExpr("id", "if(id % 10 = 0, id, NULL) AS key")
+    table = spark.range(100).selectExpr("nullif(id, 0) AS key", "id AS value")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(source, table, ["key"], how)
+        assert rows(joined) == rows(join_null_safe(source, table, ["key"], how))
+        assert largest_share(joined, joined.columns[-1]) < 0.4
+
+
 def test_one_row_is_repeated_by_many_tasks(spark):
     source = spark.createDataFrame([(0,), (1,), (400_001,)], "times bigint")
     repeated = repeat_rows(source, "times", "number", spread_by=F.col("times"))
