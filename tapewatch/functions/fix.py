@@ -25,7 +25,15 @@ QUANTITY_VALUE = "[0-9]++"
 PRICE_VALUE = "[0-9]*+[.]*+[0-9]*+"
 SIDE_VALUE = "[0-9A-Z]"
 
-_FRAME = r"(?s)\A8=[^|]++\|9=([0-9]{1,9})\|(.*\|)10=[0-9]{3}\|\z"
+# The frame around a payload. The trailer's first bar is also the payload's last character.
+_OPENING = r"\A8=[^|]++\|9=([0-9]{1,9})\|"
+TRAILER_PATTERN = r"\|10=[0-9]{3}\|"
+_TRAILER_BYTES = 8
+
+
+def _bytes_of(text: Column, start: Column | int, count: Column | int) -> Column:
+    """A substring by bytes, which unlike one by characters needs no scan of the text."""
+    return F.substring(text.cast("binary"), start, count).cast("string")
 
 
 def _value_or_empty(message: Column, tag: int, pattern: str) -> Column:
@@ -123,10 +131,18 @@ def message_size(message: Column) -> Column:
 
 
 def declared_length(message: Column) -> Column:
-    """Tag 9 of a framed message, which is `8=V|9=N|`, a payload and `10=CCC|`; else null."""
-    return F.nullif(F.regexp_extract(message, _FRAME, 1), F.lit("")).cast("int")
+    """N, if the message opens with `8=V|9=N|`; else null."""
+    return F.nullif(F.regexp_extract(message, _OPENING, 1), F.lit("")).cast("int")
+
+
+def ends_with_trailer(message: Column) -> Column:
+    """Whether the message ends in `|10=CCC|`."""
+    return _bytes_of(message, -_TRAILER_BYTES, _TRAILER_BYTES).rlike(TRAILER_PATTERN)
 
 
 def framed_payload(message: Column) -> Column:
-    """Header and body of a framed message; null if it is not framed."""
-    return F.nullif(F.regexp_extract(message, _FRAME, 2), F.lit(""))
+    """What stands between the opening and `10=CCC|`; null unless both are there around it."""
+    opening = F.octet_length(F.regexp_extract(message, _OPENING, 0))
+    size = F.octet_length(message) - opening - (_TRAILER_BYTES - 1)
+    is_framed = (opening > 0) & (size > 0) & ends_with_trailer(message)
+    return F.when(is_framed, _bytes_of(message, opening + 1, size))

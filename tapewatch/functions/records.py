@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,30 +20,37 @@ def to_record(values: Sequence[Column], names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _quote_long_decimals(payload: Column, names: Sequence[str]) -> Column:
-    """Keep a value such as 1709562600.123 as written, where the parser would make it 1.7...E9."""
-    member = rf'"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+'
-    decimal = r"-?(?:[1-9]\d{7,}+\.\d+?|0\.000+[1-9]\d*?)"
-    return F.regexp_replace(payload, rf"({member})({decimal})0*+(?=\s*[,}}])", '$1"$2"')
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
 
-def parse_record(payload: Column, names: Sequence[str]) -> Column:
-    """The named top-level members as a struct of text; null unless the payload is one object.
+def parse_sealed(payload: Column, names: Sequence[str]) -> Column:
+    """Parse a payload for `only_object`, which is separate so that a caller can parse just once.
 
-    Of a repeated member the last counts, and a value that is no string gives its compact JSON.
+    `from_json` stops after the first value and would accept `{} junk`. So the payload is parsed
+    as the first of two array items. The second is a seal that must come straight after it, and
+    that the payload cannot contain because it is the payload's own hash.
     """
-    # `from_json` stops reading after the first value and would accept `{} junk`. So the payload
-    # is parsed as the first of two array items, and the second, a seal that the payload cannot
-    # contain because it is the payload's own hash, must come straight after it.
-    seal = F.xxhash64(payload).cast("string")
-    item = _quote_long_decimals(payload, names)
-    sealed = F.concat(F.lit('{"items":['), item, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parts = ('{"items":[', payload, ',{"seal":"', _seal(payload), '"}]}')
     members = ", ".join(f"`{name}` string" for name in (*names, "seal"))
     schema = f"items array<struct<{members}>>, unreadable string"
+    return F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON)
+
 
-    def only_object(parsed: Column) -> Column:
-        intact = parsed["unreadable"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
-        return F.when(intact, F.get(parsed["items"], 0).dropFields("seal"))
+def only_object(parsed: Column, payload: Column) -> Column:
+    """The payload's top-level members as a struct of text; null unless it is one JSON object.
 
-    # Passing the parsed value to a lambda makes Spark parse once instead of once per use.
-    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), only_object)[0]
+    Of a repeated member the last counts, and a value that is no string gives its compact JSON.
+    """
+    items = parsed["items"]
+    intact = parsed["unreadable"].isNull() & (F.get(items, 1)["seal"] == _seal(payload))
+    return F.when(intact, F.get(items, 0))
+
+
+def without_exponent(member: Column, payload: Column) -> Column:
+    """Give back a number such as 1709562600.123, which the parser prints as 1.709562600123E9."""
+    has_exponent = member.rlike(r"\A-?\d\.\d++E(?:-4|[7-9]|1[0-5])\z")
+    was_text = payload.contains(F.concat(F.lit('"'), member, F.lit('"')))
+    digits = member.cast("decimal(38,20)").cast("string")
+    plain = F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")
+    return F.when(has_exponent & ~was_text, plain).otherwise(member)

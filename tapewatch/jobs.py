@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.layouts import MESSAGE_OVERHEAD
 from tapewatch.functions.text import LOG_FILES
 from tapewatch.functions.times import format_log_time
 from tapewatch.operators import encode
@@ -20,7 +21,7 @@ from tapewatch.operators.decode import decode_messages
 from tapewatch.operators.envelopes import distinct_messages, log_line, split_log_line
 from tapewatch.operators.generate import check_runs, synthetic_orders
 from tapewatch.operators.rows import compute_once
-from tapewatch.operators.sessions import place_in_sessions, session_log_lines, session_stats
+from tapewatch.operators.sessions import closing_figures, place_in_sessions, session_log_lines
 from tapewatch.operators.symbols import listed_tickers
 from tapewatch.schemas import PIECES
 from tapewatch.sources.logs import LINES_PER_FILE, log_file_name, scan_log_files, sink_log_files
@@ -35,11 +36,26 @@ def _as_log_lines(legs: DataFrame) -> DataFrame:
     return encode.render_legs(legs).withColumn("log_line", log_line())
 
 
-def _write_logs(legs: DataFrame, label: Column, target: str, lines_per_file: int) -> None:
-    """Write one time-ordered log per `label`. An order and its reply always share a file."""
+def _filed_legs(orders: DataFrame, label: Column, lines_per_file: int) -> DataFrame:
+    """The orders' legs, each with the name of its log. An order and its reply share a file."""
     name = log_file_name(label, F.col("seq"), per_file=max(lines_per_file // 2, 1))
-    filed = legs.withColumn("file_name", name)
-    write_named_files(filed, target, ["sent_ms", "seq", "leg"], render=_as_log_lines)
+    return encode.order_legs(encode.session_identity(orders).withColumn("file_name", name))
+
+
+def _write_logs(legs: DataFrame, target: str) -> DataFrame:
+    return write_named_files(legs, target, ["sent_ms", "seq", "leg"], render=_as_log_lines)
+
+
+def _run_reports(legs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each run's closing figures, from the lines and characters that were really written."""
+    run = ["run_id", "fixlog_session"]
+    files = legs.groupBy(*run, "file_name").agg(
+        F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms")
+    )
+    empty_line = F.concat_ws(" ", format_log_time(F.col("first_ms")), "fixlog_session", F.lit("\n"))
+    size = F.col("characters") + F.col("lines") * (MESSAGE_OVERHEAD - F.length(empty_line))
+    figures = closing_figures(F.min("first_ms"), F.max("last_ms"), F.sum("lines"), F.sum(size))
+    return files.join(manifest, "file_name").groupBy(*run).agg(*figures)
 
 
 def generate_logs(
@@ -63,10 +79,10 @@ def generate_logs(
     orders = synthetic_orders(checked.where(F.isnull("reason")), tickers, ticker_count, seed)
     orders = write_table(orders, f"{target}/orders")
 
-    legs = encode.order_legs(orders)
     started = F.replace(format_log_time(F.col("started_ms")), F.lit(":"), F.lit(""))
-    _write_logs(legs, F.concat_ws("-", started, "run_id"), target, lines_per_file)
-    report = session_stats(encode.render_legs(legs), ["run_id", "fixlog_session"])
+    labelled = orders.withColumn("label", F.concat_ws("-", started, "run_id"))
+    legs = _filed_legs(labelled, F.col("label"), lines_per_file)
+    report = _run_reports(legs, _write_logs(legs, target))
     write_table(report.withColumn("tickers_loaded", F.lit(ticker_count)), f"{target}/report")
     return orders
 
@@ -79,8 +95,9 @@ def export_orders(
     Writes under `target`: `logs`, one per session, and `quarantine`, the unprintable tickets.
     """
     write_table(encode.unprintable_tickets(tickets), f"{target}/quarantine")
-    legs = encode.session_identity(encode.ticket_legs(tickets, reject_rate))
-    _write_logs(legs, F.col("fixlog_session"), target, lines_per_file)
+    orders = encode.decided_orders(tickets, reject_rate)
+    legs = _filed_legs(orders, F.col("fixlog_session"), lines_per_file)
+    _write_logs(legs, target)
     return encode.render_legs(legs).select("order_id", "leg", *PIECES)
 
 
@@ -124,6 +141,7 @@ def alerts_from_orders(
     Writes under `target`: `alerts`, and `quarantine`, the unprintable tickets.
     """
     write_table(encode.unprintable_tickets(tickets), f"{target}/quarantine")
-    lines = _as_log_lines(encode.ticket_legs(tickets, reject_rate)).select("log_line")
+    legs = encode.order_legs(encode.decided_orders(tickets, reject_rate))
+    lines = _as_log_lines(legs).select("log_line")
     decoded = decode_messages(compute_once(split_log_line(lines).select(*PIECES)))
     return write_table(gross_notional_alerts(decoded_orders(decoded), rule), f"{target}/alerts")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions import fix
 from tapewatch.functions.numbers import or_zero
 from tapewatch.functions.text import LOG_FILES, matches_glob, session_host
 from tapewatch.functions.times import HOUR_MS, SECOND_MS, floor_to
@@ -24,8 +25,6 @@ from tapewatch.operators.rows import named
 BUFFER_MS = SECOND_MS
 LATE_MS = 10 * SECOND_MS
 
-_TRAILER = r"\|10=[0-9]{3}\|"
-
 
 def log_file_inventory(lines: DataFrame, shipped_pattern: str = LOG_FILES) -> DataFrame:
     """Describe every file: its size, sessions, time range, and how often time steps backward."""
@@ -64,8 +63,8 @@ def validate_log_lines(lines: DataFrame) -> DataFrame:
         .when(log_ms().isNull(), "bad_time")
         .when(~F.col("fixlog_session").rlike(r"(?s)\A[0-9]++@."), "bad_session")
         .when(~message.startswith("8="), "bad_start")
-        .when(~message.rlike(rf"{_TRAILER}\z"), "bad_end")
-        .when(message.rlike(rf"(?s){_TRAILER}."), "glued")
+        .when(~fix.ends_with_trailer(message), "bad_end")
+        .when(message.rlike(rf"(?s){fix.TRAILER_PATTERN}."), "glued")
     )
     return split_log_line(lines).withColumn("reason", reason)
 

@@ -158,15 +158,9 @@ def render_legs(legs: DataFrame) -> DataFrame:
     return encoded.withColumn("fixlog_message", frame_message(F.col("payload")))
 
 
-def ticket_legs(
-    tickets: DataFrame,
-    reject_rate: int = 0,
-    engine_ms: int = ENGINE_MS,
-    execution_ms: int = EXECUTION_MS,
-) -> DataFrame:
-    """Number the printable tickets, decide their fate and give each its two legs."""
-    orders = flag_rejects(session_sequence(printable_tickets(tickets)), reject_rate)
-    return order_legs(orders, engine_ms, execution_ms)
+def decided_orders(tickets: DataFrame, reject_rate: int = 0) -> DataFrame:
+    """The printable tickets with `seq` and `rejected`, ready to be given their legs."""
+    return flag_rejects(session_sequence(printable_tickets(tickets)), reject_rate)
 
 
 def orders_to_log(
@@ -176,5 +170,5 @@ def orders_to_log(
     execution_ms: int = EXECUTION_MS,
 ) -> DataFrame:
     """Two envelopes per printable ticket, with `order_id` and `leg`."""
-    legs = ticket_legs(tickets, reject_rate, engine_ms, execution_ms)
+    legs = order_legs(decided_orders(tickets, reject_rate), engine_ms, execution_ms)
     return render_legs(legs).select("order_id", "leg", *PIECES)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.records import parse_record, to_record
+from tapewatch.functions.records import only_object, parse_sealed, to_record, without_exponent
 from tapewatch.functions.text import cut, digest
 from tapewatch.functions.times import parse_log_time
 from tapewatch.operators.rows import compute_once
@@ -62,10 +62,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     The status is `malformed` unless the payload is one JSON object, `incomplete` if a piece is
     missing, and `ok` otherwise.
     """
-    record = F.col("_record")
-    parsed = records.withColumn("_record", parse_record(F.col("payload"), PIECES + SHORT_PIECES))
+    payload, record = F.col("payload"), F.col("_record")
+    parsed = records.withColumn("_record", parse_sealed(payload, PIECES + SHORT_PIECES))
     pieces = {
-        name: F.coalesce(record[name], record[short]) for name, short in zip(PIECES, SHORT_PIECES)
+        name: without_exponent(F.coalesce(record[name], record[short]), payload)
+        for name, short in zip(PIECES, SHORT_PIECES)
     }
     status = F.when(record.isNull(), "malformed").when(is_complete(), "ok").otherwise("incomplete")
-    return compute_once(parsed).withColumns(pieces).withColumn("status", status).drop("_record")
+    read = (
+        compute_once(parsed, "_record")
+        .withColumn("_record", only_object(record, payload))
+        .withColumns(pieces)
+        .withColumn("status", status)
+        .drop("_record")
+    )
+    return compute_once(read, *PIECES, "status")

@@ -66,6 +66,20 @@ def message_fields(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _missing_tags(message: Column, type_code: Column) -> Column:
+    """The tags of its layout that a message lacks, joined by commas; null for other types."""
+    present = F.regexp_extract_all(message, F.lit(rf"\|([0-9]++)={fix.ANY_VALUE}(?=\|)"), 1)
+    missing = F.lit(None)
+    for code, body in layouts.BODY_TAGS.items():
+        tags = [str(tag) for tag in layouts.HEADER_TAGS + body]
+        lacking = F.array_join(F.array_except(F.lit(tags), present), ",")
+        # Most messages follow the layout exactly, which one search shows without listing tags.
+        in_layout = message.rlike("".join(rf"\|{tag}={fix.ANY_VALUE}" for tag in tags) + r"\|")
+        of_type = F.when(in_layout, "").otherwise(lacking)
+        missing = F.when(type_code == code, of_type).otherwise(missing)
+    return missing
+
+
 def validate_messages(envelopes: DataFrame) -> DataFrame:
     """Add `declared_length`, `actual_length`, `missing_tags` and a `status` to every envelope.
 
@@ -73,12 +87,7 @@ def validate_messages(envelopes: DataFrame) -> DataFrame:
     Orders, fills and rejects must carry every tag of their layout; other types need none.
     """
     message, declared, actual = map(F.col, ("fixlog_message", "declared_length", "actual_length"))
-    required = F.lit(None)
-    for code, body in layouts.BODY_TAGS.items():
-        tags = F.lit([str(tag) for tag in layouts.HEADER_TAGS + body])
-        required = F.when(F.col("type") == code, tags).otherwise(required)
-    present = F.regexp_extract_all(message, F.lit(r"\|([0-9]++)=[^|]++(?=\|)"), 1)
-    missing = F.when(declared.isNotNull(), F.array_join(F.array_except(required, present), ","))
+    missing = F.when(declared.isNotNull(), _missing_tags(message, F.col("type")))
     status = (
         F.when(declared.isNull(), "unframed")
         .when(declared != actual, "bad_length")
@@ -87,8 +96,8 @@ def validate_messages(envelopes: DataFrame) -> DataFrame:
     )
     return (
         envelopes.withColumn("type", fix.type_code(message))
-        .withColumn("declared_length", fix.declared_length(message))
         .withColumn("actual_length", F.length(fix.framed_payload(message)))
+        .withColumn("declared_length", F.when(actual.isNotNull(), fix.declared_length(message)))
         .withColumn("missing_tags", F.nullif(missing, F.lit("")))
         .withColumn("status", status)
         .drop("type")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
@@ -19,26 +17,30 @@ from tapewatch.operators.ordered import number_rows, running
 from tapewatch.operators.rows import named
 
 
-def session_stats(envelopes: DataFrame, keys: Sequence[str] = ("fixlog_session",)) -> DataFrame:
+def closing_figures(first_ms: Column, last_ms: Column, count: Column, size: Column) -> list[Column]:
+    """The columns of a closing report on `count` messages of total `size`."""
+    seconds = (last_ms - first_ms) / SECOND_MS
+    return named(
+        start_time=format_log_time(first_ms),
+        end_time=format_log_time(last_ms),
+        total_msgs=count,
+        total_seconds=seconds,
+        msgs_per_sec=F.try_divide(count, seconds),
+        total_bytes=size,
+        avg_msg_size=size / count,
+    )
+
+
+def session_stats(envelopes: DataFrame) -> DataFrame:
     """The closing report of every session. All rows count, whether or not their time is readable.
 
     Bytes are those that `message_size` charges, not the size of any file.
     """
     size = fix.message_size(F.col("fixlog_message"))
-    first, last, messages, total_bytes = F.min("ms"), F.max("ms"), F.count("*"), F.sum("size")
-    seconds = (last - first) / SECOND_MS
     return (
-        envelopes.select(*keys, *named(ms=log_ms(), size=size))
-        .groupBy(*keys)
-        .agg(
-            format_log_time(first).alias("start_time"),
-            format_log_time(last).alias("end_time"),
-            messages.alias("total_msgs"),
-            seconds.alias("total_seconds"),
-            F.try_divide(messages, seconds).alias("msgs_per_sec"),
-            total_bytes.alias("total_bytes"),
-            (total_bytes / messages).alias("avg_msg_size"),
-        )
+        envelopes.select("fixlog_session", *named(ms=log_ms(), size=size))
+        .groupBy("fixlog_session")
+        .agg(*closing_figures(F.min("ms"), F.max("ms"), F.count("*"), F.sum("size")))
     )
 
 

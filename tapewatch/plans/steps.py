@@ -60,8 +60,8 @@ def flag_rejects(spark: SparkSession, data_dir: str, reject_rate: int = REJECT_R
 
 
 def _rendered(spark: SparkSession, data_dir: str, reject_rate: int) -> DataFrame:
-    legs = encode.ticket_legs(tables.order_tickets(spark, data_dir), reject_rate)
-    return encode.render_legs(legs)
+    orders = encode.decided_orders(tables.order_tickets(spark, data_dir), reject_rate)
+    return encode.render_legs(encode.order_legs(orders))
 
 
 def encode_new_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def sink_log_files(lines: DataFrame, target: str, lines_per_file: int = LINES_PE
     """Write one log per `fixlog_session`, in `line_no` order, and return their folder."""
     name = log_file_name(F.col("fixlog_session"), F.col("line_no"), lines_per_file)
     filed = lines.select(name.alias("file_name"), "line_no", "log_line")
-    return write_named_files(filed, target, ["line_no"])
+    write_named_files(filed, target, ["line_no"])
+    return f"{target}/logs"
 
 
 def sink_raw_lines(lines: DataFrame, path: str) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import Folder, write_table
 
-_MANIFEST = "file_name string, lines bigint, bytes bigint"
+_MANIFEST = "file_name string, lines bigint, characters bigint, bytes bigint"
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
@@ -33,6 +33,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Arra
             yield name, batch["content"][start:end]
 
 
+def _joined(lines: pa.Array) -> pa.Buffer:
+    """The UTF-8 bytes of all lines, one after another."""
+    as_one_list = pa.ListArray.from_arrays([0, len(lines)], lines)
+    return pc.binary_join(as_one_list, pa.scalar("", lines.type))[0].as_buffer()
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then move it, so a retried task does no harm."""
     fs, folder = FileSystem.from_uri(location)
@@ -41,11 +47,12 @@ def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[p
         path = f"{folder}/{name}"
         draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
         fs.create_dir(posixpath.dirname(path))
-        entry = {"file_name": name, "lines": 0, "bytes": 0}
+        entry = {"file_name": name, "lines": 0, "characters": 0, "bytes": 0}
         with fs.open_output_stream(draft) as stream:
             for _, lines in stretches:
                 entry["lines"] += len(lines)
-                entry["bytes"] += stream.write(b"".join(lines.to_numpy(zero_copy_only=False)))
+                entry["characters"] += pc.sum(pc.utf8_length(lines)).as_py()
+                entry["bytes"] += stream.write(_joined(lines))
         fs.move(draft, path)
         written.append(entry)
     if written:
@@ -57,24 +64,23 @@ def write_named_files(
     target: str,
     order: Sequence[str],
     render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> str:
+) -> DataFrame:
     """Write each row's `log_line` to `<target>/logs/<file_name>`, sorted by `order`.
 
     One task writes a whole file, so callers bound the size of a file through its name. Files of
     the same name are replaced and any others left alone; `<target>/manifest` lists the files of
     this run. `render` may make the lines after the shuffle, which then moves only narrow rows.
 
-    Returns the folder that holds the files.
+    Returns the manifest.
     """
     folder = Folder(rows.sparkSession, f"{target}/logs")
     folder.create()
     location = folder.arrow_location
     by_file = rows.repartition(parallelism(rows.sparkSession), "file_name")
-    content = F.concat("log_line", F.lit("\n")).cast("binary").alias("content")
+    content = F.concat("log_line", F.lit("\n")).alias("content")
     # Log names all begin alike, so sorting by their hash first makes most comparisons cheap.
     in_order = by_file.withColumn("_hash", F.xxhash64("file_name"))
     in_order = in_order.sortWithinPartitions("_hash", "file_name", *order)
     lines = render(in_order).select("file_name", content)
     manifest = lines.mapInArrow(lambda batches: _write_files(batches, location), _MANIFEST)
-    write_table(manifest, f"{target}/manifest")
-    return folder.uri
+    return write_table(manifest, f"{target}/manifest")

@@ -36,6 +36,15 @@ def watch_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def records_from_bus(messages: DataFrame) -> DataFrame:
+    """Give the rows of a Kafka-style source the columns of `watch_records`."""
+    return messages.select(
+        F.xxhash64("topic", "partition", "offset").alias("record_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def with_random_shard(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add a `shard` that ignores the content, so that a busy session overloads none.
 

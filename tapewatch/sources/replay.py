@@ -55,4 +55,5 @@ def restore_log_folders(lines: DataFrame) -> str:
     # HDFS forbids colons in names.
     name = safe_file_name(F.col("file_name"), keep="@:" if target.is_mounted else "@")
     filed = lines.select(F.concat_ws("/", folder, name).alias("file_name"), "line_no", "log_line")
-    return write_named_files(filed, target.uri, ["line_no"])
+    write_named_files(filed, target.uri, ["line_no"])
+    return f"{target.uri}/logs"

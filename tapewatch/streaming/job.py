@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +85,10 @@ class LiveJob:
         writer = rows.writeStream.format(file_format).option("path", path)
         self._start(name, writer.partitionBy(*partition_by), flush_within_ms)
 
+    def send(self, name: str, rows: DataFrame, sink: str, options: Mapping[str, str]) -> None:
+        """Write a stream to any sink format, with whatever delivery guarantee that sink gives."""
+        self._start(name, rows.writeStream.format(sink).options(**options))
+
     def for_each_batch(
         self,
         name: str,

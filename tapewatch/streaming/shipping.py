@@ -6,7 +6,7 @@ complete, or `tail_log_files` for files that still grow. None of these jobs shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -52,6 +52,23 @@ def ship_to_shards(
     return job
 
 
+def ship_to_bus(
+    lines: DataFrame,
+    target: str,
+    options: Mapping[str, str],
+    sink: str = "kafka",
+    flush_ms: int = FLUSH_MS,
+) -> LiveJob:
+    """Deliver every line to a message bus as a JSON `value` under a random `key`.
+
+    Only the checkpoint goes to `target`. A bus may get a line twice after a failure.
+    """
+    job = LiveJob(lines.sparkSession, target, flush_ms)
+    messages = _records(lines, SHORT_PIECES).select(F.uuid(), "payload").toDF("key", "value")
+    job.send("bus", messages, sink, options)
+    return job
+
+
 def ship_raw(lines: DataFrame, target: str, flush_ms: int = FLUSH_MS) -> LiveJob:
     """Deliver every line to `archive` as text, unchanged."""
     job = LiveJob(lines.sparkSession, target, flush_ms)

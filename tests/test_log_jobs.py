@@ -55,7 +55,8 @@ def test_export_writes_exact_bytes_and_a_rerun_doubles_nothing(spark, tmp_path):
     for _ in range(2):
         jobs.export_orders(tickets, str(tmp_path), reject_rate=10)
     assert files(tmp_path) == {"fix.log.18000@h": SESSION_LOG}
-    assert rows(stored(spark, tmp_path, "manifest")) == [("fix.log.18000@h", 4, len(SESSION_LOG))]
+    size = len(SESSION_LOG)
+    assert rows(stored(spark, tmp_path, "manifest")) == [("fix.log.18000@h", 4, size, size)]
     assert rows(stored(spark, tmp_path, "quarantine"), "order_id", "reason") == [
         (8, "bad_host"),
         (9, "time_out_of_range"),

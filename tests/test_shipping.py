@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 
+from tapewatch.operators.envelopes import parse_records
 from tapewatch.plans import replays, sql, steps
 from tapewatch.schemas import PIECES
 from tapewatch.sources.logs import watch_log_files
+from tapewatch.sources.records import records_from_bus
 from tapewatch.sources.tail import tail_log_files
 from tapewatch.streaming import shipping
 from tapewatch.streaming.shipping import Flow
@@ -82,6 +84,18 @@ def test_a_file_feeds_every_flow_it_matches_and_each_resumes_alone(spark, logs,
     assert job.read(idle.output).isEmpty()
 
 
+def test_lines_survive_a_message_bus(spark, logs, target, tmp_path):
+    (logs / "fix.log.1").write_text("a b c d\n" * 2)
+    topic = {"path": str(tmp_path / "topic")}
+    shipping.ship_to_bus(watch_log_files(spark, str(logs)), target, topic, "parquet", 0).finish()
+    # A Parquet folder stands in for the topic, and these columns for what the bus adds.
+    added = ("'t' AS topic", "0 AS partition", "hash(key) AS offset", "now() AS timestamp")
+    messages = spark.read.parquet(topic["path"]).selectExpr("binary(value) AS value", *added)
+    records = parse_records(records_from_bus(messages))
+    assert rows(records, *PIECES) == [("a", "b", "c d")] * 2
+    assert len(set(rows(records, "record_id"))) == 2
+
+
 def test_flows_cannot_share_an_id(spark, logs, target):
     with pytest.raises(ValueError, match="id of its own"):
         shipping.route_flows(watch_log_files(spark, str(logs)), [Flow(1, "*", "s")] * 2, target)
