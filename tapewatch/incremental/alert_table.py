@@ -11,6 +11,7 @@ from tapewatch.functions.times import DAY_MS, floor_to, utc_date
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, new_orders
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.rows import join_null_safe
+from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import AMOUNT, TOTAL
 from tapewatch.sources.batch_tables import AppendTable, KeyedTable, log_dates, on_dates
 from tapewatch.sources.storage import materialize
@@ -77,7 +78,8 @@ class AlertTable:
         nearby = join_null_safe(
             stored.withColumn("interval", interval), touched, touched.columns, "left_semi"
         )
-        orders = nearby.unionByName(fresh.withColumn("fresh", F.lit(1)), allowMissingColumns=True)
+        marked = fresh.withColumn("fresh", F.lit(True))
+        orders = materialize(nearby.unionByName(marked, allowMissingColumns=True))
         sums = {"sum": F.sum("notional"), "all": F.count("*"), "new": F.count("fresh")}
         totals = trailing_sums(
             ticks(orders, ["symbol"], **sums),
@@ -87,7 +89,7 @@ class AlertTable:
             fresh_count=Trailing("new", window_ms),
         )
         revised = (F.col("fresh_count") > 0) & (F.col("gross_notional") > self._rule.threshold)
-        return join_null_safe(orders, totals.where(revised), ["symbol", "ms"]).select(
+        return salted_join(orders, totals.where(revised), ["symbol", "ms"]).select(
             "record_id",
             "symbol",
             F.timestamp_millis("ms").alias("log_time"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import money_sum, quotient
-from tapewatch.functions.times import floor_to
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
 from tapewatch.operators.ordered import number_rows
 from tapewatch.operators.skew import salted_join
@@ -45,14 +44,17 @@ def pretrade_limit_check(
     """
     limit_cents = rule.threshold * 100
     notional = (F.col("quantity") * F.col("price")).cast(TOTAL)
+    ms = F.col("order_ms")
+    # Tickets may carry any time at all, and unlike an interval's start its number cannot overflow.
+    interval = quotient(ms, rule.window_ms) - (ms % rule.window_ms < 0).cast("int")
     usable = (
         tickets.dropna(subset=["symbol", "order_ms"])
         .where((F.col("quantity") > 0) & (F.col("price") > 0))
         .select(
             "order_id",
             "symbol",
-            F.col("order_ms").alias("ms"),
-            floor_to(F.col("order_ms"), rule.window_ms).alias("interval"),
+            ms.alias("ms"),
+            interval.alias("interval"),
             notional.alias("notional"),
             # All amounts over the limit are blocked alike, so capping them changes no decision.
             F.least(notional * 100, F.lit(limit_cents + 1)).cast("bigint").alias("cents"),
@@ -89,9 +91,9 @@ def _plan_chains(tickets: DataFrame, rule: AlertRule) -> DataFrame:
         F.min("order_id").alias("first_id"),
         money_sum(F.when(F.col("notional") <= rule.threshold, F.col("notional"))).alias("load"),
     )
-    adjoins = (F.lag("interval").over(timeline) + rule.window_ms).eqNullSafe(interval)
+    adjoins = (F.lag("interval").over(timeline) + 1).eqNullSafe(interval)
     load_before = F.when(adjoins, F.lag("load").over(timeline)).otherwise(0)
-    may_cut = F.pmod(interval, F.lit(rule.window_ms * _INTERVALS_PER_CUT)) == 0
+    may_cut = interval % _INTERVALS_PER_CUT == 0
     starts = ~F.col("adjoins") | (may_cut & F.lag("calm").over(timeline))
     starting_id = F.when(F.col("starts"), F.col("first_id"))
     return (

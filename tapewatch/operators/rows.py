@@ -43,15 +43,22 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renames), matches, how).drop(*renames.values())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table out before costly per-row work, if its files would leave most cores idle.
+def useful_tasks(table: DataFrame) -> int:
+    """How many tasks should share costly per-row work on a stored table.
 
-    That is so only for a table of a few splits. A large one needs no shuffle and a tiny one does
-    not repay it, so both are returned as they are.
+    That is one per split, except where a few splits would leave most cores idle. A table that
+    fits a single split is too small to repay a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = 1 < rows.rdd.getNumPartitions() <= cores // 2
-    return rows.repartition(cores, rows.columns[0]) if few_splits else rows
+    splits, cores = table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism
+    return cores if 1 < splits <= cores // 2 else max(splits, 1)
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a stored table out to its `useful_tasks`. No large table is shuffled by this."""
+    tasks = useful_tasks(table)
+    if tasks <= table.rdd.getNumPartitions():
+        return table
+    return table.repartition(tasks, table.columns[0])
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str, spread_by: Column) -> DataFrame:

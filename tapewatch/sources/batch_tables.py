@@ -1,4 +1,4 @@
-"""Plain Parquet tables that are changed one numbered batch at a time.
+"""Parquet tables that are changed one numbered batch at a time.
 
 Each batch writes a folder of its own, which counts once Spark has marked it complete. A job
 reads only what came before its batch and overwrites only that batch's folder, so repeating the
@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapewatch.operators.rows import join_null_safe
-from tapewatch.sources.storage import Workspace, cached, small_table, write_table
+from tapewatch.sources.storage import (
+    Folder,
+    Workspace,
+    cached,
+    read_files,
+    small_table,
+    write_files,
+    write_table,
+)
 
 FOLDERS_PER_COMPACTION = 16
 
@@ -46,8 +54,29 @@ def on_dates(dates: Sequence[str]) -> Column:
     return F.col("log_date").isin([F.lit(date).cast("date") for date in dates])
 
 
+class BatchOutput:
+    """Rows that a stream only ever appends: an ordinary Parquet table, partitioned by `batch`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        Folder(spark, path).create()
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return read_files(self._spark, self._path, self._schema)
+
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of any earlier attempt."""
+        write_files(rows, f"{self._path}/batch={batch_id}")
+
+
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A growing table that later batches read again, so its folders are compacted as they pile up.
+
+    Read it through this class: a folder that has been compacted stays on disk for a while.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import quotient
 from tapewatch.functions.text import safe_file_name
+from tapewatch.operators.rows import useful_tasks
 from tapewatch.session import parallelism
 from tapewatch.sources.logs import LINES_PER_FILE
 from tapewatch.sources.named_files import write_named_files
@@ -29,7 +30,8 @@ def replay_stream(
     """
     spark = rows.sparkSession
     folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/rows")
-    ranges = min_batches * max(rows.rdd.getNumPartitions(), 1)
+    tasks = useful_tasks(rows)
+    ranges = max(tasks, min_batches * min(tasks, parallelism(spark)))
     rows.repartitionByRange(ranges, *order).write.parquet(folder.uri)
 
     # A file stream takes the oldest files first, and `part-<n>-...` holds the n-th range.

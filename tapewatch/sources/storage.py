@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ _WHOLE_TABLE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A location on any file system that the session is configured for."""
@@ -105,16 +108,35 @@ class Workspace(Folder):
             self._fs.delete(self._child(name), True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the cluster's `spark.checkpoint.dir`, kept until the application ends."""
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tapewatch-")
-        context.setCheckpointDir(shared)
-    return Folder(spark, shared).create_temporary_child(f"tapewatch-{purpose}")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
+    return shared or context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the cluster's `spark.checkpoint.dir`, kept until the application ends."""
+    parent = _scope.get() or _shared_folder(spark)
+    return Folder(spark, parent).create_temporary_child(f"tapewatch-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made in a `with` block; for long-lived sessions.
+
+    DataFrames built in the block may read those folders, so use them up inside it.
+    """
+    workspace, name = Workspace(spark, _shared_folder(spark)), f"tapewatch-{uuid.uuid4().hex}"
+    outer = _scope.set(workspace.claim(name))
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        workspace.release(name)
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:

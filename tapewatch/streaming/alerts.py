@@ -27,7 +27,7 @@ from tapewatch.operators.decode import decode_messages
 from tapewatch.operators.delivery import BUFFER_MS, LATE_MS
 from tapewatch.operators.envelopes import log_ms
 from tapewatch.schemas import TOTAL
-from tapewatch.sources.batch_tables import AppendTable, Handover
+from tapewatch.sources.batch_tables import BatchOutput, Handover
 from tapewatch.streaming.decoding import decode_stream
 from tapewatch.streaming.job import FLUSH_MS, LiveJob, is_on_time
 
@@ -44,7 +44,7 @@ class _AlertWriter:
     def __init__(self, job: LiveJob, rule: AlertRule):
         self._rule = rule
         self._recent = Handover(job.spark, job.path("recent_ticks"), _TICKS)
-        self.alerts = AppendTable(job.spark, job.path("alerts"), _ALERTS)
+        self.alerts = BatchOutput(job.spark, job.path("alerts"), _ALERTS)
 
     def apply(self, final_ticks: DataFrame, batch_id: int) -> None:
         earlier = self._recent.receive(batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import MINUTE_MS, floor_to
 from tapewatch.operators.envelopes import message_digest
 from tapewatch.schemas import DELIVERED_ENVELOPES, PIECES
-from tapewatch.sources.batch_tables import AppendTable, Handover
+from tapewatch.sources.batch_tables import BatchOutput, Handover
 from tapewatch.sources.storage import cached
 from tapewatch.streaming.job import LiveJob
 
@@ -25,7 +25,7 @@ def dedupe_records(
     job = LiveJob(envelopes.sparkSession, target, flush_ms)
     memory_us = memory_ms * 1000
     recent = Handover(job.spark, job.path("recent_messages"), "digest binary, seen_us bigint")
-    passed = AppendTable(job.spark, job.path("passed"), DELIVERED_ENVELOPES)
+    passed = BatchOutput(job.spark, job.path("passed"), DELIVERED_ENVELOPES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
@@ -120,6 +120,11 @@ def session_activity(
     return job
 
 
+def dashboard_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The `windows` table of `symbol_dashboard`, for the job and for whoever displays it."""
+    return KeyedTable(spark, path, _DASHBOARD, ["symbol", "window_start"])
+
+
 def symbol_dashboard(
     envelopes: DataFrame,
     target: str,
@@ -155,6 +160,6 @@ def symbol_dashboard(
         .where(F.col("new_orders") + F.col("fills") + F.col("rejects") > 0)
         .withColumn("window_start", F.col("window.start"))
     )
-    table = KeyedTable(job.spark, job.path("windows"), _DASHBOARD, ["symbol", "window_start"])
+    table = dashboard_table(job.spark, job.path("windows"))
     job.for_each_batch("windows", totals, table.upsert, table.read, mode="update")
     return job

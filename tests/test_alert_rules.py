@@ -95,6 +95,7 @@ def test_limit_check_equals_deciding_ticket_by_ticket(spark, tickets_per_leg):
         for symbol, (count, span, largest) in flows.items()
         for _ in range(count)
     ]
+    drawn += [("far out", ms, 60, Decimal(1)) for ms in (-(2**63), 2**63 - 1) * 2]
     tickets = [(order_id, *ticket) for order_id, ticket in enumerate(drawn)]
     expected, accepted = [], []
     for order_id, symbol, ms, amount, _ in sorted(tickets, key=lambda t: (t[2], t[0])):

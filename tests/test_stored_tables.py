@@ -1,6 +1,7 @@
 """Tables that change batch by batch: repeats, half-written batches, compaction and tidying."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,13 @@ from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.plans import intake
 from tapewatch.sources import batch_tables, tables
 from tapewatch.sources.batch_tables import AppendTable, KeyedTable
-from tapewatch.sources.storage import Workspace, scratch_folder, small_table, write_table
+from tapewatch.sources.storage import (
+    Workspace,
+    scratch_folder,
+    scratch_scope,
+    small_table,
+    write_table,
+)
 from tests.builders import delivery, envelopes, log_time, message, order, reply, rows
 
 SCHEMA = "key string, value int"
@@ -69,6 +76,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert first != second and shared in first
 
 
+def test_a_scope_removes_its_own_scratch_space_only(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope(spark):
+        inside = scratch_folder(spark, "test")
+    assert [Path(uri.removeprefix("file:")).exists() for uri in (outside, inside)] == [True, False]
+
+
 def test_a_late_order_revises_only_the_alerts_it_touches(spark, tmp_path):
     large = order(quantity=10_000, price=60_000)
     other = order("BBB", 10_000, 200_000)
