@@ -9,6 +9,7 @@ bounded size, each starting from the stored end of the one before.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
 
@@ -61,13 +62,19 @@ def pretrade_limit_check(
         )
     )
     chains = materialize(_plan_chains(usable, rule))
-    chained = salted_join(usable, chains, ["symbol", "interval"]).drop("interval", "tickets")
+
+    def tickets_of(some_chains: DataFrame) -> DataFrame:
+        return salted_join(usable, some_chains, ["symbol", "interval"]).drop("interval", "tickets")
+
     lengths = chains.groupBy("chain").agg(F.sum("tickets").alias("tickets"))
     longest = lengths.agg(F.max("tickets")).first()[0] or 0
     if longest <= tickets_per_leg:
-        decided = _decide(chained, rule)
+        decided = _decide(tickets_of(chains), rule)
     else:
-        decided = _decide_in_legs(chained, rule, tickets_per_leg, -(-longest // tickets_per_leg))
+        too_long = lengths.where(F.col("tickets") > tickets_per_leg)
+        short, long = (tickets_of(chains.join(too_long, "chain", how)) for how in ("anti", "semi"))
+        legs = math.ceil(longest / tickets_per_leg)
+        decided = _decide(short, rule).union(_decide_in_legs(long, rule, tickets_per_leg, legs))
     return decided.where(~F.col("lead_in")).select(
         "order_id",
         "symbol",
@@ -152,10 +159,11 @@ def _decide_in_legs(
     for leg in range(legs):
         tickets = waiting.where(F.col("leg") == leg)
         if decided is not None:
-            lead_in = _open_window(decided.join(tickets, "chain", "left_semi"), rule)
+            going_on = tickets.select("chain").distinct()
+            lead_in = _open_window(decided, rule).join(going_on, "chain")
             tickets = tickets.unionByName(lead_in, allowMissingColumns=True)
         decided = write_table(_decide(tickets, rule), f"{folder}/decided/leg={leg}")
-    return spark.read.schema(_DECIDED).parquet(f"{folder}/decided")
+    return spark.read.schema(_DECIDED).parquet(f"{folder}/decided").drop("leg")
 
 
 def _open_window(decided: DataFrame, rule: AlertRule) -> DataFrame:

@@ -6,6 +6,7 @@ groups and sorts the lines, and each task streams its share into the files that
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tapewatch.session import parallelism
 from tapewatch.sources.storage import Folder, write_table
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "file_name string, lines bigint, characters bigint, bytes bigint"
 
 
@@ -74,6 +77,8 @@ def write_named_files(
     Returns the manifest.
     """
     folder = Folder(rows.sparkSession, f"{target}/logs")
+    if folder.contains("."):
+        log.warning("%s exists; its files are replaced by name, and none is removed", folder.uri)
     folder.create()
     location = folder.arrow_location
     by_file = rows.repartition(parallelism(rows.sparkSession), "file_name")

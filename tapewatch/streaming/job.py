@@ -163,6 +163,9 @@ class LiveJob:
         if Folder(self.spark, self._target).is_mounted:
             defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
         settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        if self._heartbeats is not None:
+            # What a heartbeat releases comes out in a batch without data.
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
         try:
             with temporary_settings(self.spark, settings):
                 self.queries.append(writer.start())
