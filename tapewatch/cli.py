@@ -24,7 +24,7 @@ from tapewatch.plans.catalog import queries
 from tapewatch.session import build_session, listing_settings, temporary_settings
 from tapewatch.sources.logs import scan_symbol_lines, watch_log_files
 from tapewatch.sources.records import watch_records
-from tapewatch.sources.storage import small_table
+from tapewatch.sources.storage import file_stream, small_table
 from tapewatch.sources.tail import tail_log_files
 from tapewatch.streaming import alerts, decoding, dedupe, monitors, shipping
 from tapewatch.streaming.job import LiveJob
@@ -117,7 +117,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
     if args.records:
         stream = parse_records(watch_records(spark, args.records)).where("status != 'malformed'")
     else:
-        stream = spark.readStream.schema(schemas.DELIVERED_ENVELOPES).parquet(args.envelopes)
+        stream = file_stream(spark).schema(schemas.DELIVERED_ENVELOPES).parquet(args.envelopes)
     start = LIVE_JOBS[args.name]
     _run_live(start(stream, **_options(start, args)), args)
 

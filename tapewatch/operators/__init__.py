@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
-`rows`, `frames`, `ordered`, `percentiles` and `graphs` know nothing about FIX: they are the
-building blocks that keep work spread out when one key holds much of the data. The other modules
-compose them into the analyses.
+`rows`, `skew`, `frames`, `ordered`, `percentiles` and `graphs` know nothing about FIX: they are
+the building blocks that keep work spread out when one key holds much of the data. The other
+modules compose them into the analyses.
 """

@@ -12,7 +12,7 @@ from tapewatch.functions.text import LOG_FILES, LOG_PREFIX, safe_file_name
 from tapewatch.operators.ordered import number_rows
 from tapewatch.session import listing_settings, temporary_settings
 from tapewatch.sources.named_files import write_named_files
-from tapewatch.sources.storage import write_files
+from tapewatch.sources.storage import file_stream, write_files
 
 # About 150 MB. A longer log continues in further files, so no task writes a giant session alone.
 LINES_PER_FILE = 500_000
@@ -47,7 +47,7 @@ def watch_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES)
     Files must arrive complete. For files that still grow, see `sources.tail`.
     """
     with temporary_settings(spark, listing_settings(spark)):
-        return _with_file_name(spark.readStream.options(**_reader_options(pattern)).text(folder))
+        return _with_file_name(file_stream(spark).options(**_reader_options(pattern)).text(folder))
 
 
 def scan_symbol_lines(spark: SparkSession, path: str) -> DataFrame:

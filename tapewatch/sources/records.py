@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tapewatch.operators.envelopes import envelope_to_json, parse_records
 from tapewatch.schemas import PIECES, SHORT_PIECES
-from tapewatch.sources.storage import read_files, write_files
+from tapewatch.sources.storage import file_stream, read_files, write_files
 
 SHARDS = 8
 
@@ -28,7 +28,7 @@ def watch_records(spark: SparkSession, path: str) -> DataFrame:
 
     A record arrives when its file is written, so every reader and every restart agrees on when.
     """
-    records = spark.readStream.schema(RECORD_LINES).text(path)
+    records = file_stream(spark).schema(RECORD_LINES).text(path)
     return records.select(
         F.xxhash64("_metadata.file_path", "payload").alias("record_id"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -12,8 +12,13 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
+from tapewatch.session import parallelism
+
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 # Whatever the session's defaults: replace all partitions, and mark the table when it is complete.
 _WHOLE_TABLE = {
     "partitionOverwriteMode": "static",
@@ -144,6 +149,11 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "output")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that works off a backlog in batches of about one split per task."""
+    return spark.readStream.option("maxBytesPerTrigger", _SPLIT_BYTES * parallelism(spark))
+
+
 def read_files(
     spark: SparkSession,
     path: str,

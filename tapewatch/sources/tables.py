@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.text import matches_glob
-from tapewatch.session import parallelism
+from tapewatch.sources.storage import file_stream
 
 SCHEMAS = {
     "fix_envelopes": schemas.DELIVERED_ENVELOPES,
@@ -19,8 +19,6 @@ SCHEMAS = {
     "shipper_flows": schemas.SHIPPER_FLOWS,
 }
 
-_STREAMED_BYTES_PER_TASK = 128 * 1024 * 1024
-
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -28,10 +26,8 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def as_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's own files as a stream, in no particular order; see `sources.replay` for order."""
-    batch_bytes = _STREAMED_BYTES_PER_TASK * parallelism(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a glob, which lets the table be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

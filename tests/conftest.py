@@ -13,7 +13,10 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session in a zone with daylight saving time, which no result may depend on.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -22,7 +25,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

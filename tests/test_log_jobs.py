@@ -4,6 +4,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tapewatch import jobs, schemas
@@ -15,6 +16,7 @@ from tapewatch.plans import exports
 from tapewatch.session import SHUFFLE_PARTITIONS, temporary_settings
 from tapewatch.sources import tables
 from tapewatch.sources.logs import scan_log_files, scan_symbol_lines
+from tapewatch.sources.named_files import write_named_files
 from tests.builders import START_MS, delivery, envelopes, instant, log_time, order, rows
 
 TICKETS = [
@@ -64,6 +66,22 @@ def test_export_writes_exact_bytes_and_a_rerun_doubles_nothing(spark, tmp_path):
     ]
 
 
+def test_a_task_that_dies_in_mid_file_leaves_no_torn_or_doubled_log(spark, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    def render(lines):
+        return lines.mapInArrow(die_once, lines.schema)
+
+    lines = spark.range(50_000).selectExpr("'fix.log.1' AS file_name", "id", "string(id) log_line")
+    write_named_files(lines, str(tmp_path), ["id"], render)
+    assert scan_log_files(spark, str(tmp_path / "logs"), "*").count() == 50_000
+    assert files(tmp_path)["fix.log.1"].split() == [str(n) for n in range(50_000)]
+
+
 def test_ids_longer_than_their_padding_are_not_cut(spark):
     ticket = spark.createDataFrame(TICKETS[:1], schemas.ORDER_TICKETS)
     legs = encode.order_legs(encode.flag_rejects(ticket.withColumn("seq", F.lit(12_345_678_901))))

@@ -1,9 +1,13 @@
 """Every query with an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tapewatch.operators.skew import MIN_SLICE_ROWS
 from tapewatch.plans import sql
 from tapewatch.plans.catalog import queries
+from tapewatch.session import temporary_settings
 from tests.comparison import assert_same_result, run_sql
 
 QUERIES = queries()
@@ -18,11 +22,27 @@ MAIN_CHAIN = [
 ]
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_data, request):
+    """The outcome of each selected query, with even small keys split as large ones would be.
+
+    The queries run side by side, because on so few rows each leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if "awkward_results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in tests]
+
+    def run(name):
+        return QUERIES[name](spark, awkward_data).toArrow()
+
+    with temporary_settings(spark, {MIN_SLICE_ROWS: "5"}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_on_awkward_tables(spark, awkward_data, tiny_slices, name):
+def test_on_awkward_tables(awkward_data, awkward_results, name):
     expected = run_sql(sql.statement(name), awkward_data)
     assert len(expected) > 0
-    assert_same_result(QUERIES[name](spark, awkward_data), expected)
+    assert_same_result(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", MAIN_CHAIN)

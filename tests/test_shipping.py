@@ -126,3 +126,5 @@ def test_growing_files_give_each_whole_line_once(spark, logs, target):
     append("b", b"\n")
     with start() as job:
         assert read(job)[4:] == [("a", 31, "half and rest"), ("b", 0, "no end yet")]
+        (logs / "b" / "fix.log.00:00").write_text("restart\n")
+        assert read(job)[6:] == [("b", 0, "restart")]
