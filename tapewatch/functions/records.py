@@ -51,6 +51,6 @@ def without_exponent(member: Column, payload: Column) -> Column:
     """Give back a number such as 1709562600.123, which the parser prints as 1.709562600123E9."""
     has_exponent = member.rlike(r"\A-?\d\.\d++E(?:-4|[7-9]|1[0-5])\z")
     was_text = payload.contains(F.concat(F.lit('"'), member, F.lit('"')))
-    digits = member.cast("decimal(38,20)").cast("string")
+    digits = member.try_cast("decimal(38,20)").cast("string")
     plain = F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")
     return F.when(has_exponent & ~was_text, plain).otherwise(member)

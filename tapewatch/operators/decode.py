@@ -90,8 +90,12 @@ def read_messages(
     if distinct:
         envelopes = distinct_messages(envelopes)
     names = [*required, *fields]
-    columns = {name: _FIELDS[name](message) if name in _FIELDS else F.col(name) for name in names}
-    rows = compute_once(envelopes.select("record_id", *named(ms=log_ms(), **columns, **derived)))
-    for name in [*required, *(["ms"] if timed else [])]:
+    passed = [name for name in names if name not in _FIELDS]
+    decoded = {name: _FIELDS[name](message) for name in names if name in _FIELDS} | derived
+    rows = envelopes.select("record_id", *passed, *named(ms=log_ms(), **decoded))
+    # Whatever stays outside `compute_once` is still pruned if the analysis never uses it.
+    time = ["ms"] if timed else []
+    rows = compute_once(rows, *time, *decoded)
+    for name in [*required, *time]:
         rows = rows.where(F.col(name).isNotNull())
     return rows

@@ -59,7 +59,7 @@ def message_fields(envelopes: DataFrame) -> DataFrame:
         .select(
             "record_id",
             (place + 1).alias("field_no"),
-            tags[place].cast("int").alias("tag"),
+            tags[place].try_cast("int").alias("tag"),
             F.substr(segment, F.instr(segment, "=") + 1).alias("field_value"),
             F.coalesce(F.col("occurrences")[place], F.lit(1)).alias("occurrence"),
         )

@@ -156,6 +156,11 @@ def test_a_huge_message_gives_all_its_fields(spark):
     assert fields.where("occurrence != (field_no + 1) div 2").isEmpty()
 
 
+def test_fields_can_be_filtered_by_tag_among_segments_that_are_no_fields(spark):
+    fields = message_fields(envelopes(spark, [delivery(0, "55=A||x|=|055=B=C|1234567890=D")]))
+    assert rows(fields.where("tag = 55")) == [(1, 1, 55, "A", 1), (1, 5, 55, "B=C", 2)]
+
+
 def test_wire_message_has_true_length_and_checksum(spark):
     logged = message({35: "D", 52: "2024-01-02T03:04:05.678", 58: "é"})
     head = "8=FIX.4.4|9=36|35=D|52=20240102-03:04:05.678|58=é|".replace("|", "\x01")

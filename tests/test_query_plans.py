@@ -22,7 +22,13 @@ def test_alerts_aggregate_before_their_first_shuffle_and_stay_in_the_jvm(spark,
     text = plan(alerts.gross_notional_alerts(orders))
     assert "partial_sum" in text.rsplit("Exchange ", 1)[1]
     assert text.count("Window ") == text.count("Sort ") == 1
-    assert "Python" not in text and "Join" not in text and "arrived_at" not in text
+    assert "Python" not in text and "Join" not in text
+    assert "ReadSchema: struct<fixlog_timestamp:string,fixlog_message:string>" in text
+
+
+def test_an_analysis_without_a_clock_reads_only_the_message(spark, small_data):
+    text = plan(estimates.approx_notional_quantiles(spark, small_data))
+    assert "ReadSchema: struct<fixlog_message:string>" in text
 
 
 def test_filters_on_decoded_fields_do_not_repeat_the_search(spark, small_data):
