@@ -60,7 +60,9 @@ class _TailReader(DataSourceStreamReader):
         return {
             posixpath.relpath(entry.path, root): entry.size
             for entry in sorted(entries, key=lambda entry: entry.path)
-            if entry.is_file and fnmatchcase(entry.base_name, self.pattern)
+            if entry.is_file
+            and fnmatchcase(entry.base_name, self.pattern)
+            and not entry.base_name.startswith((".", "_"))
         }
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Ranges]:
@@ -116,6 +118,7 @@ def tail_log_files(
     """A stream of `host`, `file_name`, `byte_offset` and `log_line` from `<folder>/<host>/<file>`.
 
     A file that shrinks is taken to have been started afresh and is read from its beginning.
+    Hidden files are skipped, as Spark's own sources skip them.
     """
     spark.dataSource.register(_TailSource)
     location = Folder(spark, folder).arrow_location

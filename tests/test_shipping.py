@@ -108,13 +108,14 @@ def test_growing_files_give_each_whole_line_once(spark, logs, target):
             file.write(data)
 
     def start():
-        lines = tail_log_files(spark, str(logs), bytes_per_task=7)
+        lines = tail_log_files(spark, str(logs), "*", bytes_per_task=7)
         return shipping.ingest_lines(lines, target, flush_ms=0)
 
     def read(job):
         job.catch_up()
         return rows(job.read("lines"), "host", "byte_offset", "log_line")
 
+    (logs / ".draft").write_text("hidden\n")
     accent = "é".encode()
     append("a", b"first line\n\ntorn " + accent[:1])
     append("b", b"no end yet")
