@@ -18,7 +18,7 @@ from tapewatch.incremental.order_status import OrderStatusTable
 from tapewatch.incremental.positions import PositionTable
 from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
-from tapewatch.operators.envelopes import parse_records
+from tapewatch.operators.envelopes import envelope_to_json, parse_records
 from tapewatch.operators.generate import DEFAULT_SETTINGS, PRESET_SYMBOLS, launch_settings
 from tapewatch.plans.catalog import queries
 from tapewatch.session import build_session, listing_settings, temporary_settings
@@ -27,7 +27,7 @@ from tapewatch.sources.records import watch_records
 from tapewatch.sources.storage import file_stream, small_table
 from tapewatch.sources.tail import tail_log_files
 from tapewatch.streaming import alerts, decoding, dedupe, monitors, shipping
-from tapewatch.streaming.job import LiveJob
+from tapewatch.streaming.job import HEARTBEAT_MS, LiveJob
 from tapewatch.streaming.maintain import maintain
 
 SHIPPERS = {
@@ -40,6 +40,7 @@ SHIPPERS = {
 LIVE_JOBS = {
     "decode": decoding.decode_stream,
     "decode-and-alert": alerts.decode_and_alert,
+    "alerts-on-arrival": alerts.alerts_on_arrival,
     "event-time-alerts": alerts.event_time_alerts,
     "wall-clock-alerts": alerts.wall_clock_alerts,
     "dedupe": dedupe.dedupe_records,
@@ -66,12 +67,15 @@ def _options(function: Callable, args: Namespace) -> dict[str, object]:
 
 
 def _run_live(job: LiveJob, args: Namespace) -> None:
+    wait = partial(job.wait, args.heartbeat_ms or None)
     with job, temporary_settings(job.spark, listing_settings(job.spark)):
-        {"stopped": job.wait, "caught-up": job.catch_up, "finished": job.finish}[args.until]()
+        {"stopped": wait, "caught-up": job.catch_up, "finished": job.finish}[args.until]()
 
 
-def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return (tail_log_files if args.growing else watch_log_files)(spark, args.logs, args.pattern)
+def _lines(spark: SparkSession, args: Namespace, exact: bool) -> DataFrame:
+    if args.growing:
+        return tail_log_files(spark, args.logs, f"{args.target}/offsets", args.pattern)
+    return watch_log_files(spark, args.logs, args.pattern, exact)
 
 
 def generate(spark: SparkSession, args: Namespace) -> None:
@@ -103,22 +107,26 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 
 def ship(spark: SparkSession, args: Namespace) -> None:
     """Deliver log lines continuously."""
-    _run_live(SHIPPERS[args.form](_lines(spark, args), args.target), args)
+    lines = _lines(spark, args, exact=args.form == "raw")
+    _run_live(SHIPPERS[args.form](lines, args.target), args)
 
 
 def route(spark: SparkSession, args: Namespace) -> None:
     """Deliver log lines continuously through a list of flows."""
     flows = [shipping.Flow(**flow) for flow in json.loads(Path(args.flows).read_text("utf-8"))]
-    _run_live(shipping.route_flows(_lines(spark, args), flows, args.target), args)
+    _run_live(shipping.route_flows(_lines(spark, args, exact=True), flows, args.target), args)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run a continuous job on delivered records or envelopes."""
+    start = LIVE_JOBS[args.name]
+    takes_records = "records" in inspect.signature(start).parameters
     if args.records:
-        stream = parse_records(watch_records(spark, args.records)).where("status != 'malformed'")
+        stream = watch_records(spark, args.records, log_clock=args.clock == "log")
+        stream = stream if takes_records else parse_records(stream).where("status != 'malformed'")
     else:
         stream = file_stream(spark).schema(schemas.DELIVERED_ENVELOPES).parquet(args.envelopes)
-    start = LIVE_JOBS[args.name]
+        stream = envelope_to_json(stream) if takes_records else stream
     _run_live(start(stream, **_options(start, args)), args)
 
 
@@ -144,6 +152,12 @@ def _add_until(command: ArgumentParser) -> None:
         default="stopped",
         help="caught-up can be resumed later; finished also settles whatever is still open",
     )
+    command.add_argument(
+        "--heartbeat-ms",
+        type=int,
+        default=HEARTBEAT_MS,
+        help="silence after which the clock moves on to the time of day; 0 for old data",
+    )
 
 
 def _add_watched_logs(command: ArgumentParser, pattern: str) -> None:
@@ -196,6 +210,12 @@ def build_parser() -> ArgumentParser:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--records", help="folder of JSON records, as `ship` writes it")
     source.add_argument("--envelopes", help="folder of Parquet files with delivered envelopes")
+    command.add_argument(
+        "--clock",
+        choices=["log", "file"],
+        default="log",
+        help="when a record of --records counts as having arrived: as logged, or with its file",
+    )
     _add_rule(command)
     _add_until(command)
 

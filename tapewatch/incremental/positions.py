@@ -36,11 +36,15 @@ def _add_up(positions: DataFrame) -> DataFrame:
 
 
 class PositionTable:
-    """One position per session and symbol, and the ledger of the executions booked into them."""
+    """One position per session and symbol, and the ledger of the executions booked into them.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A batch reads the ledger of its own dates, and only those `parts` of the positions that hold
+    its sessions. The number of parts must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parts: int = 32):
         self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER, ["log_date"])
-        self._positions = KeyedTable(spark, f"{path}/positions", _POSITIONS, ACCOUNT)
+        self._positions = KeyedTable(spark, f"{path}/positions", _POSITIONS, ACCOUNT, parts)
 
     def read(self) -> DataFrame:
         """The current positions, flat ones included."""

@@ -24,7 +24,7 @@ from tapewatch.operators.rows import compute_once
 from tapewatch.operators.sessions import closing_figures, place_in_sessions, session_log_lines
 from tapewatch.operators.symbols import listed_tickers
 from tapewatch.schemas import PIECES
-from tapewatch.sources.logs import LINES_PER_FILE, log_file_name, scan_log_files, sink_log_files
+from tapewatch.sources.logs import log_file_name, scan_log_files, sink_log_files
 from tapewatch.sources.named_files import write_named_files
 from tapewatch.sources.records import scan_envelope_json, sink_json_records
 from tapewatch.sources.storage import materialize, write_table
@@ -36,34 +36,36 @@ def _as_log_lines(legs: DataFrame) -> DataFrame:
     return encode.render_legs(legs).withColumn("log_line", log_line())
 
 
-def _filed_legs(orders: DataFrame, label: Column, lines_per_file: int) -> DataFrame:
-    """The orders' legs, each with the name of its log. An order and its reply share a file."""
-    name = log_file_name(label, F.col("seq"), per_file=max(lines_per_file // 2, 1))
-    return encode.order_legs(encode.session_identity(orders).withColumn("file_name", name))
+def _filed(orders: DataFrame, label: Column) -> DataFrame:
+    """The orders with their session, and with the name of the log that `label` stands for."""
+    return encode.session_identity(orders).withColumn("file_name", log_file_name(label))
 
 
-def _write_logs(legs: DataFrame, target: str) -> DataFrame:
+def _write_logs(orders: DataFrame, target: str) -> DataFrame:
+    legs = encode.order_legs(orders)
     return write_named_files(legs, target, ["sent_ms", "seq", "leg"], render=_as_log_lines)
 
 
-def _run_reports(legs: DataFrame, manifest: DataFrame) -> DataFrame:
+def _run_label() -> Column:
+    started = F.replace(format_log_time(F.col("started_ms")), F.lit(":"), F.lit(""))
+    return F.concat_ws("-", started, "run_id")
+
+
+def _run_reports(orders: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each run's closing figures, from the lines and characters that were really written."""
-    run = ["run_id", "fixlog_session"]
-    files = legs.groupBy(*run, "file_name").agg(
-        F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms")
+    runs = orders.groupBy("run_id", "pid", "host", "started_ms").agg(
+        (F.min("order_ms") + encode.ENGINE_MS).alias("first_ms"),
+        (F.max("order_ms") + 2 * encode.ENGINE_MS + encode.EXECUTION_MS).alias("last_ms"),
     )
     empty_line = F.concat_ws(" ", format_log_time(F.col("first_ms")), "fixlog_session", F.lit("\n"))
     size = F.col("characters") + F.col("lines") * (MESSAGE_OVERHEAD - F.length(empty_line))
-    figures = closing_figures(F.min("first_ms"), F.max("last_ms"), F.sum("lines"), F.sum(size))
-    return files.join(manifest, "file_name").groupBy(*run).agg(*figures)
+    figures = closing_figures(F.col("first_ms"), F.col("last_ms"), F.col("lines"), size)
+    files = _filed(runs, _run_label()).join(manifest, "file_name")
+    return files.select("run_id", "fixlog_session", *figures)
 
 
 def generate_logs(
-    runs: DataFrame,
-    symbol_lines: DataFrame,
-    target: str,
-    seed: int = 0,
-    lines_per_file: int = LINES_PER_FILE,
+    runs: DataFrame, symbol_lines: DataFrame, target: str, seed: int = 0
 ) -> DataFrame:
     """Play launch settings into synthetic FIX logs, and return the orders behind them.
 
@@ -79,39 +81,31 @@ def generate_logs(
     orders = synthetic_orders(checked.where(F.isnull("reason")), tickers, ticker_count, seed)
     orders = write_table(orders, f"{target}/orders")
 
-    started = F.replace(format_log_time(F.col("started_ms")), F.lit(":"), F.lit(""))
-    labelled = orders.withColumn("label", F.concat_ws("-", started, "run_id"))
-    legs = _filed_legs(labelled, F.col("label"), lines_per_file)
-    report = _run_reports(legs, _write_logs(legs, target))
+    report = _run_reports(orders, _write_logs(_filed(orders, _run_label()), target))
     write_table(report.withColumn("tickers_loaded", F.lit(ticker_count)), f"{target}/report")
     return orders
 
 
-def export_orders(
-    tickets: DataFrame, target: str, reject_rate: int = 0, lines_per_file: int = LINES_PER_FILE
-) -> DataFrame:
+def export_orders(tickets: DataFrame, target: str, reject_rate: int = 0) -> DataFrame:
     """Write an order table as FIX logs, and return their envelopes with `order_id` and `leg`.
 
     Writes under `target`: `logs`, one per session, and `quarantine`, the unprintable tickets.
     """
     write_table(encode.unprintable_tickets(tickets), f"{target}/quarantine")
-    orders = encode.decided_orders(tickets, reject_rate)
-    legs = _filed_legs(orders, F.col("fixlog_session"), lines_per_file)
-    _write_logs(legs, target)
-    return encode.render_legs(legs).select("order_id", "leg", *PIECES)
+    orders = materialize(encode.decided_orders(tickets, reject_rate))
+    _write_logs(_filed(orders, F.col("fixlog_session")), target)
+    return encode.render_legs(encode.order_legs(orders)).select("order_id", "leg", *PIECES)
 
 
-def rebuild_logs(
-    envelopes: DataFrame, target: str, lines_per_file: int = LINES_PER_FILE
-) -> DataFrame:
+def rebuild_logs(envelopes: DataFrame, target: str) -> DataFrame:
     """Restore the sessions' logs from shuffled, repeated deliveries, and return their lines.
 
     Writes under `target`: `logs`, one per session, and `quarantine`, the unplaceable messages.
     """
     placed = materialize(place_in_sessions(distinct_messages(envelopes)))
     write_table(placed.where(F.isnotnull("reason")).drop("ms"), f"{target}/quarantine")
-    lines = session_log_lines(placed)
-    sink_log_files(lines, target, lines_per_file)
+    lines = materialize(session_log_lines(placed))
+    sink_log_files(lines, target)
     return lines
 
 

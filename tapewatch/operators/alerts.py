@@ -85,17 +85,21 @@ def filter_threshold(totals: DataFrame, threshold: int = BILLION_A_MINUTE.thresh
     return totals.where(F.col("TotalGrossNotional") > threshold)
 
 
-def raise_alerts(totals: DataFrame, threshold: int) -> DataFrame:
-    """Turn `frame_totals` into the alert table, with one row for each order of a breaching tick."""
-    breaches = filter_threshold(totals, threshold).select(
+def alert_columns() -> list[Column]:
+    """The columns of an alert, for a row with `symbol`, `ms` and the totals of its frame."""
+    return [
         F.col("symbol").alias("TotalGrossNotionalSymbol"),
-        "TotalGrossQuantity",
-        "TotalGrossNotional",
-        "TotalGrossOrderCount",
+        F.col("TotalGrossQuantity"),
+        F.col("TotalGrossNotional").cast(TOTAL),
+        F.col("TotalGrossOrderCount"),
         format_log_time(F.col("ms")).alias("EventTimeStamp"),
-        "orders",
-        floor_to(F.col("ms"), SECOND_MS).alias("second"),
-    )
+    ]
+
+
+def raise_alerts(totals: DataFrame, threshold: int) -> DataFrame:
+    """Turn `frame_totals` into the alert table, with one row for each order of a breaching tick."""
+    second = floor_to(F.col("ms"), SECOND_MS).alias("second")
+    breaches = filter_threshold(totals, threshold).select(*alert_columns(), "orders", second)
     alerts = repeat_rows(breaches, times="orders", number="order", spread_by=F.col("second"))
     return alerts.drop("orders", "order", "second")
 

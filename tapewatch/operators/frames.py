@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import or_zero
 from tapewatch.functions.times import MINUTE_MS, floor_to
+from tapewatch.operators.ordered import running
 from tapewatch.operators.rows import named
 
 
@@ -74,3 +75,22 @@ def trailing_sums(key_ticks: DataFrame, keys: Sequence[str], **sums: Trailing) -
         .where(~F.col("lead_in"))
         .drop("bucket", "lead_in")
     )
+
+
+def trailing_sums_in_order(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], window_ms: int, **sums: Column
+) -> DataFrame:
+    """Add to stored rows sums from `window_ms` before each through the row itself, but no further.
+
+    The `ties` columns order the rows of a millisecond. Each row is taken back just after its
+    window has passed, which turns the frame into a running sum. Nulls count as 0.
+    """
+    stay_ms = F.when(F.col("_sign") < 0, window_ms + 1).otherwise(0)
+    changes = (
+        rows.withColumn("_sign", F.explode(F.lit([1, -1])))
+        .withColumn("_at", F.try_add("ms", stay_ms))
+        .where(F.isnotnull("_at"))
+    )
+    signed = {name: value * F.col("_sign") for name, value in sums.items()}
+    summed = running(changes, keys, ["_at", "_sign", *ties], sums=signed, stored=True)
+    return summed.where(F.col("_sign") > 0).drop("_sign", "_at")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.operators.rows import join_null_safe
-from tapewatch.sources.storage import materialize
+from tapewatch.sources.storage import Iterations
 
 
 def follow_to_roots(links: DataFrame, inherited: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +20,8 @@ def follow_to_roots(links: DataFrame, inherited: Sequence[str] = ()) -> DataFram
     """
     moving = ["ancestor", "at_root", *inherited]
     staying = [name for name in links.columns if name not in ("depth", *moving)]
-    links = materialize(links)
+    iterations = Iterations(links.sparkSession)
+    links = iterations.store(links)
     while not (climbing := links.where(~F.col("at_root"))).isEmpty():
         moved = (
             climbing.alias("below")
@@ -31,7 +32,7 @@ def follow_to_roots(links: DataFrame, inherited: Sequence[str] = ()) -> DataFram
                 *(f"above.{name}" for name in moving),
             )
         )
-        links = materialize(links.where("at_root").unionByName(moved))
+        links = iterations.store(links.where("at_root").unionByName(moved))
     return links
 
 
@@ -45,11 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). The number of edges never grows, and a node's
     neighbours are only ever reduced to their minimum, never gathered.
     """
-    ends = edges.columns
+    ends, iterations = edges.columns, Iterations(edges.sparkSession)
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = iterations.store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = iterations.store(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 

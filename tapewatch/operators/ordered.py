@@ -45,12 +45,11 @@ def running(
     previous = previous or {}
     rows = rows if stored else materialize(rows)
 
-    cuts = _choose_cuts(rows, keys, order)
-    if cuts is None:
+    sliced = slice_large_keys(rows, keys, order)
+    if sliced is None:
         return _within(rows, keys, order, sums, totals, previous)
 
     # Both broadcasts have a few rows per task, however large the input is.
-    sliced = _with_slice(rows, cuts, keys, order)
     piece = [*keys, "_slice"]
     large_keys = sliced.where(F.isnotnull("_slice"))
     carried = _from_other_slices(large_keys, keys, order, sums, totals, previous)
@@ -70,6 +69,17 @@ def number_rows(
     return running(rows, keys, order, sums={name: F.lit(1)}, stored=stored)
 
 
+def slice_large_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """Add `_slice` to stored rows: it rises along a large key's order, and is null for other keys.
+
+    Returns None if no key is large.
+    """
+    cuts = _choose_cuts(rows, keys, order)
+    return None if cuts is None else _with_slice(rows, cuts, keys, order)
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """For each large key, `_cuts`: the ascending places where its slices start. None if none is.
 

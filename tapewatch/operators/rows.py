@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, whose columns are matched by position."""
+    return reduce(lambda united, table: united.union(table), tables)
+
+
 def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on `columns`, by default all, from being pushed below this point.
 

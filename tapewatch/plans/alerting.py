@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch import jobs
+from tapewatch.functions.text import LOG_FILES
 from tapewatch.incremental.alert_table import AlertTable
 from tapewatch.operators import alert_analysis, alerts, debounce, pretrade
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
@@ -39,7 +40,7 @@ def logs_to_alerts(
     rule: AlertRule = BILLION_A_MINUTE,
 ) -> DataFrame:
     """Run the whole chain on the stored log folders: ship as JSON, decode, and alert."""
-    folder = restore_log_folders(tables.log_lines(spark, data_dir))
+    folder = restore_log_folders(tables.log_lines(spark, data_dir, LOG_FILES))
     return jobs.alerts_from_logs(spark, folder, output_folder(spark, target), rule)
 
 
@@ -60,7 +61,7 @@ def incremental_alert_refresh(
     target: str | None = None,
     rule: AlertRule = BILLION_A_MINUTE,
 ) -> DataFrame:
-    """Load each day of deliveries that the stored alert table lacks, revising past minutes."""
+    """Load, day by day, the deliveries that the stored alert table lacks, revising the past."""
     table = AlertTable(spark, output_folder(spark, target), rule)
     table.refresh(tables.envelopes(spark, data_dir))
     return table.read()

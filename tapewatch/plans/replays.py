@@ -6,7 +6,9 @@ always writes to scratch space; to keep a job's output, start it from `tapewatch
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,29 +23,47 @@ from tapewatch.schemas import PIECES, SHORT_PIECES
 from tapewatch.session import SHUFFLE_PARTITIONS, listing_settings, parallelism, temporary_settings
 from tapewatch.sources import tables
 from tapewatch.sources.logs import watch_log_files
-from tapewatch.sources.replay import replay_stream, restore_log_folders
+from tapewatch.sources.replay import replay_steps, restore_log_folders
 from tapewatch.sources.storage import scratch_folder
 from tapewatch.streaming import alerts, decoding, dedupe, monitors, shipping
 from tapewatch.streaming.job import LiveJob
 from tapewatch.streaming.maintain import maintain
 
+_Feed = DataFrame | Iterable[DataFrame]
 
-def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_stream(tables.envelopes(spark, data_dir))
 
+def _arrivals(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return replay_steps(tables.envelopes(spark, data_dir))
 
-def _log_files(spark: SparkSession, data_dir: str, pattern: str = LOG_FILES) -> DataFrame:
+
+def _log_files(
+    spark: SparkSession, data_dir: str, pattern: str = LOG_FILES, exact: bool = False
+) -> DataFrame:
     folder = restore_log_folders(tables.log_lines(spark, data_dir, pattern))
-    return watch_log_files(spark, folder, pattern)
+    return watch_log_files(spark, folder, pattern, exact)
+
+
+def _run(start: Callable[..., LiveJob], feed: _Feed, **options) -> LiveJob:
+    """Run a job to the end of a finite stream, or of a replay's steps, without pausing."""
+    *earlier, last = [feed] if isinstance(feed, DataFrame) else feed
+    spark = last.sparkSession
+    start = partial(start, target=scratch_folder(spark, "live"), flush_ms=0, **options)
+    with temporary_settings(spark, _settings(spark)):
+        for stream in earlier:
+            with start(stream) as job:
+                job.catch_up()
+        return start(last).finish()
 
 
-def _play(start: Callable[..., LiveJob], stream: DataFrame, output: str, **options) -> DataFrame:
-    """Run a job over a finite stream without pausing between batches, and read one output."""
-    spark = stream.sparkSession
-    settings = {**listing_settings(spark), SHUFFLE_PARTITIONS: str(parallelism(spark))}
-    with temporary_settings(spark, settings):
-        job = start(stream, target=scratch_folder(spark, "live"), flush_ms=0, **options)
-        return job.finish().read(output)
+def _play(start: Callable[..., LiveJob], feed: _Feed, output: str, **options) -> DataFrame:
+    """Run a job to its end, and read one of its outputs."""
+    job = _run(start, feed, **options)
+    with temporary_settings(job.spark, _settings(job.spark)):
+        return job.read(output)
+
+
+def _settings(spark: SparkSession) -> dict[str, str]:
+    return {**listing_settings(spark), SHUFFLE_PARTITIONS: str(parallelism(spark))}
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +87,8 @@ def ship_logs_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ship_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the lines of specially named log files to an archive, unchanged."""
-    return _play(shipping.ship_raw, _log_files(spark, data_dir, ARCHIVED_LOG_FILES), "archive")
+    lines = _log_files(spark, data_dir, ARCHIVED_LOG_FILES, exact=True)
+    return _play(shipping.ship_raw, lines, "archive")
 
 
 def route_log_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +98,16 @@ def route_log_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _play(shipping.route_flows, lines, "journal", flows=flows, journal_by=["line_id"])
 
 
+def deliver_flows_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send randomly keyed flows to record streams and others to files; count what each holds."""
+    flows = [
+        replace(flow, kind=shipping.RECORD_STREAM) if flow.random_key else flow
+        for flow in shipping.read_flows(tables.shipper_flows(spark, data_dir))
+    ]
+    lines = tables.as_stream(spark, data_dir, "fix_log_lines")
+    return shipping.receipts(_run(shipping.route_flows, lines, flows=flows), flows)
+
+
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving envelopes into a table that other jobs can read as a stream."""
     envelopes = tables.as_stream(spark, data_dir, "fix_envelopes")
@@ -93,55 +124,65 @@ def stream_decode_and_alert(
     spark: SparkSession, data_dir: str, rule: AlertRule = BILLION_A_MINUTE
 ) -> DataFrame:
     """Run the live application: decode every message, and alert by arrival time."""
-    return _play(alerts.decode_and_alert, _envelopes(spark, data_dir), "alerts", rule=rule)
+    return _play(alerts.decode_and_alert, _arrivals(spark, data_dir), "alerts", rule=rule)
 
 
 def stream_event_time_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = BILLION_A_MINUTE
 ) -> DataFrame:
     """Alert by log time, tolerating ten seconds of lag and setting other orders aside."""
-    return _play(alerts.event_time_alerts, _envelopes(spark, data_dir), "alerts", rule=rule)
+    return _play(alerts.event_time_alerts, _arrivals(spark, data_dir), "alerts", rule=rule)
+
+
+def stream_alerts_on_arrival(
+    spark: SparkSession, data_dir: str, rule: AlertRule = BILLION_A_MINUTE
+) -> DataFrame:
+    """Decode arriving JSON records, and judge each order at once by its own arrival time."""
+    records = replay_steps(tables.shipped_records(spark, data_dir))
+    return _play(alerts.alerts_on_arrival, records, "alerts", rule=rule)
 
 
 def stream_wall_clock_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = BILLION_A_MINUTE
 ) -> DataFrame:
     """Alert by the job's own clock; a replay outruns the market, so most orders breach."""
-    return _play(alerts.wall_clock_alerts, _envelopes(spark, data_dir), "alerts", rule=rule)
+    return _play(alerts.wall_clock_alerts, _arrivals(spark, data_dir), "alerts", rule=rule)
 
 
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered messages, remembering each for ten minutes."""
-    return _play(dedupe.dedupe_records, _envelopes(spark, data_dir), "passed")
+    return _play(dedupe.dedupe_records, _arrivals(spark, data_dir), "passed")
 
 
 def stream_unanswered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an order gets no fill or reject within five seconds."""
-    return _play(monitors.unanswered_orders, _envelopes(spark, data_dir), "timeouts")
+    return _play(monitors.unanswered_orders, _arrivals(spark, data_dir), "timeouts")
 
 
 def stream_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a closing report whenever a session falls silent for over thirty seconds."""
-    return _play(monitors.session_activity, _envelopes(spark, data_dir), "stretches")
+    return _play(monitors.session_activity, _arrivals(spark, data_dir), "stretches")
 
 
 def stream_symbol_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute totals per symbol, advancing every minute and corrected by late rows."""
-    return _play(monitors.symbol_dashboard, _envelopes(spark, data_dir), "windows")
+    envelopes = tables.as_stream(spark, data_dir, "fix_envelopes")
+    return _play(monitors.symbol_dashboard, envelopes, "windows")
 
 
 def stream_missing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranges of sequence numbers still to be resent, closing them as messages arrive."""
-    return _play(maintain, _envelopes(spark, data_dir), "table", open_table=SequenceGapTable)
+    envelopes = tables.as_stream(spark, data_dir, "fix_envelopes")
+    return _play(maintain, envelopes, "table", open_table=SequenceGapTable)
 
 
 def stream_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep net positions from arriving JSON records, booking each execution once."""
-    records = replay_stream(tables.shipped_records(spark, data_dir))
+    records = tables.as_stream(spark, data_dir, "shipped_records")
     envelopes = parse_records(records).select("record_id", *PIECES)
     return _play(maintain, envelopes, "table", open_table=PositionTable)
 
 
 def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day order's current status from batches that are late, repeated and unordered."""
-    return _play(maintain, _envelopes(spark, data_dir), "table", open_table=OrderStatusTable)
+    return _play(maintain, _arrivals(spark, data_dir), "table", open_table=OrderStatusTable)

@@ -1,13 +1,7 @@
-WITH routed AS (
-    SELECT *, string_split(log_line, field_delimiter) AS parts, len(field_names) AS k
-    FROM shipper_flows JOIN fix_log_lines ON regexp_full_match(
-        file_name,
-        '(?s)' || array_to_string(list_transform(string_split(file_pattern, ''), lambda c:
-            CASE c WHEN '*' THEN '.*' WHEN '?' THEN '.' ELSE regexp_escape(c) END), ''))
-)
+-- uses: routed
 SELECT flow_id, line_id, sink_name,
        CASE WHEN k > 0 AND field_delimiter <> ''
             THEN list_append(list_resize(parts, k - 1), CASE WHEN len(parts) >= k THEN list_reduce(
                      parts[k:], lambda rest, part: rest || field_delimiter || part) END)
             ELSE [log_line] END AS pieces
-FROM routed
+FROM (SELECT *, string_split(log_line, field_delimiter) AS parts, len(field_names) AS k FROM routed)

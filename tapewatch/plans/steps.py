@@ -98,7 +98,8 @@ def orders_to_log(spark: SparkSession, data_dir: str, reject_rate: int = 0) -> D
 def sink_log_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every placeable delivery to its session's file in `logs`, and read the files back."""
     placed = materialize(sessions.place_in_sessions(tables.envelopes(spark, data_dir)))
-    folder = logs.sink_log_files(sessions.session_log_lines(placed), output_folder(spark, target))
+    lines = materialize(sessions.session_log_lines(placed))
+    folder = logs.sink_log_files(lines, output_folder(spark, target))
     return logs.scan_log_files(spark, folder).select("log_line")
 
 

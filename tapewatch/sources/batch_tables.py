@@ -139,26 +139,34 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key. A batch stores only what it changes; the newest row wins."""
+    """A table with one row per key. A batch stores only what it changes; the newest row wins.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    So that a batch need not read all of it, it is divided by `log_date` if that is a key, or else
+    into a fixed number of `parts` by a hash of the first key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], parts: int = 1
+    ):
         self._keys = keys
         self._dated = "log_date" in keys
-        versioned = f"{schema}, _batch bigint, _deleted boolean"
-        super().__init__(spark, path, versioned, ["log_date"] if self._dated else [])
+        self._part = F.pmod(F.xxhash64(keys[0]), F.lit(parts)).cast("int")
+        versioned = f"{schema}, _batch bigint, _deleted boolean, part int"
+        super().__init__(spark, path, versioned, ["log_date" if self._dated else "part"])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of `matching` on its columns."""
         versions = super().read(before)
         if matching is not None:
-            versions = versions.where(on_dates(log_dates(matching))) if self._dated else versions
+            versions = versions.where(self._touched_by(matching))
             versions = join_null_safe(versions, matching, matching.columns, "left_semi")
-        return self._reduce(versions).where(~F.col("_deleted")).drop("_batch", "_deleted")
+        return self._reduce(versions).where(~F.col("_deleted")).drop("_batch", "_deleted", "part")
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> None:
         """Insert or replace one row per key, or remove the key where `deleted` holds."""
         version = {"_batch": F.lit(batch_id).cast("bigint"), "_deleted": F.lit(deleted)}
-        self.commit(rows.withColumns(version), batch_id)
+        versions = rows.withColumns({**version, "part": self._part})
+        self.commit(versions if self._dated else versions.hint("rebalance", "part"), batch_id)
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -168,6 +176,11 @@ class KeyedTable(AppendTable):
             stored = self.read(before=batch_id, matching=changes.select(*self._keys))
             self.upsert(combine(stored.unionByName(changes)), batch_id)
 
+    def _touched_by(self, rows: DataFrame) -> Column:
+        if self._dated:
+            return on_dates(log_dates(rows))
+        return F.col("part").isin(rows.agg(F.collect_set(self._part)).first()[0])
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
@@ -194,3 +207,15 @@ class Handover:
         stored = write_table(rows, self._folder.claim(f"batch-{batch_id}"))
         self._folder.release(f"batch-{batch_id - 2}")
         return stored
+
+    def leave_mark(self, mark: int, batch_id: int) -> None:
+        """Put one number, such as a point in time, with the rows that this batch has left."""
+        Folder(self._spark, f"{self._folder.uri}/batch-{batch_id}").publish_text(f"_mark{mark}", "")
+
+    def receive_mark(self, batch_id: int, initial: int) -> int:
+        """The number that the batch before this one left; `initial` for the first batch."""
+        if batch_id == 0:
+            return initial
+        names = Folder(self._spark, f"{self._folder.uri}/batch-{batch_id - 1}").names()
+        (mark,) = (name.removeprefix("_mark") for name in names if name.startswith("_mark"))
+        return int(mark)

@@ -7,16 +7,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import quotient, zero_padded
 from tapewatch.functions.text import LOG_FILES, LOG_PREFIX, safe_file_name
 from tapewatch.operators.ordered import number_rows
 from tapewatch.session import listing_settings, temporary_settings
+from tapewatch.sources.exact_text import exact_lines
 from tapewatch.sources.named_files import write_named_files
 from tapewatch.sources.storage import file_stream, write_files
 
-# About 150 MB. A longer log continues in further files, so no task writes a giant session alone.
-LINES_PER_FILE = 500_000
-
 
 def _reader_options(pattern: str) -> dict[str, str]:
     return {
@@ -29,10 +26,12 @@ def _reader_options(pattern: str) -> dict[str, str]:
     }
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
+def _with_file_name(text: DataFrame, exact: bool = False) -> DataFrame:
     # Spark reports the name as in a URI, where a plus sign stands for itself.
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(escaped).alias("file_name"), F.col("value").alias("log_line"))
+    name = F.url_decode(escaped).alias("file_name")
+    lines = exact_lines(text, name) if exact else text.select("value", name)
+    return lines.select("file_name", F.col("value").alias("log_line"))
 
 
 def scan_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES) -> DataFrame:
@@ -41,13 +40,17 @@ def scan_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES) -
         return _with_file_name(spark.read.options(**_reader_options(pattern)).text(folder))
 
 
-def watch_log_files(spark: SparkSession, folder: str, pattern: str = LOG_FILES) -> DataFrame:
+def watch_log_files(
+    spark: SparkSession, folder: str, pattern: str = LOG_FILES, exact: bool = False
+) -> DataFrame:
     """`scan_log_files` as a stream that reads each file once, when it appears.
 
-    Files must arrive complete. For files that still grow, see `sources.tail`.
+    Files must arrive complete. For files that still grow, see `sources.tail`. A byte order mark
+    that starts a file is part of its first line only if `exact` is set.
     """
     with temporary_settings(spark, listing_settings(spark)):
-        return _with_file_name(file_stream(spark).options(**_reader_options(pattern)).text(folder))
+        text = file_stream(spark).options(**_reader_options(pattern)).text(folder)
+        return _with_file_name(text, exact)
 
 
 def scan_symbol_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,16 +65,14 @@ def scan_symbol_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_no", "csv_line")
 
 
-def log_file_name(label: Column, number: Column, per_file: int) -> Column:
-    """`fix.log.<label>` for items numbered 1 to `per_file`, then `fix.log.<label>~000001`, ..."""
-    part = quotient(number - 1, per_file)
-    suffix = F.when(part > 0, F.concat(F.lit("~"), zero_padded(part, 6))).otherwise("")
-    return F.concat(safe_file_name(F.concat(F.lit(LOG_PREFIX), label)), suffix)
+def log_file_name(label: Column) -> Column:
+    """`fix.log.<label>`, made safe for any file system."""
+    return safe_file_name(F.concat(F.lit(LOG_PREFIX), label))
 
 
-def sink_log_files(lines: DataFrame, target: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Write one log per `fixlog_session`, in `line_no` order, and return their folder."""
-    name = log_file_name(F.col("fixlog_session"), F.col("line_no"), lines_per_file)
+def sink_log_files(lines: DataFrame, target: str) -> str:
+    """Write stored lines to one log per `fixlog_session`, by `line_no`, and return the folder."""
+    name = log_file_name(F.col("fixlog_session"))
     filed = lines.select(name.alias("file_name"), "line_no", "log_line")
     write_named_files(filed, target, ["line_no"])
     return f"{target}/logs"
@@ -84,4 +85,4 @@ def sink_raw_lines(lines: DataFrame, path: str) -> None:
 
 def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `log_line` of an archive of unchanged lines."""
-    return spark.read.schema("log_line string").text(path)
+    return exact_lines(spark.read.text(path)).select(F.col("value").alias("log_line"))

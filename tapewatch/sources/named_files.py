@@ -1,36 +1,113 @@
 """Writing text files whose names and line order matter.
 
 Spark's own writers choose their file names, but the shippers find logs by name. Here Spark
-groups and sorts the lines, and each task streams its share into the files that they name.
+groups and sorts the lines, and each task streams its share into the files that they name. A file
+too large for one task is sorted and rendered in parts by many, and only their finished bytes are
+copied together.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import zero_padded
+from tapewatch.operators.ordered import slice_large_keys
 from tapewatch.session import parallelism
-from tapewatch.sources.storage import Folder, write_table
+from tapewatch.sources.storage import (
+    Folder,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
+_SIZES = ("lines", "characters", "bytes")
 _MANIFEST = "file_name string, lines bigint, characters bigint, bytes bigint"
 
+# A part is called `<file name>|<number>`. No file name holds a bar.
+_PART_MARK = "|"
+_COPY_BYTES = 8 * 1024 * 1024
+
+
+def write_named_files(
+    rows: DataFrame,
+    target: str,
+    order: Sequence[str],
+    render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    line_end: str = "\n",
+) -> DataFrame:
+    """Write each row's `log_line` to `<target>/logs/<file_name>`, sorted by `order`.
+
+    The rows should be cheap to read several times, and their names come from `safe_file_name`.
+    `render` may make the lines after the shuffle, which then moves only narrow rows.
+
+    Files of the same name are replaced, and `<target>/manifest` lists the files of this run. No
+    file is ever removed: those that only earlier runs wrote are listed in `<target>/outdated`.
+
+    Returns the manifest.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{target}/logs")
+    folder.create()
+    with scratch_scope(spark):
+        earlier = _earlier_files(spark, Folder(spark, target))
+        parts = Folder(spark, scratch_folder(spark, "parts"))
+        locations = folder.arrow_location, parts.arrow_location
+        sliced = slice_large_keys(rows, ["file_name"], order)
+        number = [] if sliced is None else [zero_padded(F.col("_slice"), 9)]
+        # Log names all begin alike, so sorting by their hash first makes most comparisons cheap.
+        in_order = (
+            (sliced or rows)
+            .withColumn("_piece", F.concat_ws(_PART_MARK, "file_name", *number))
+            .repartition(parallelism(spark), "_piece")
+            .withColumn("_hash", F.xxhash64("_piece"))
+            .sortWithinPartitions("_hash", "_piece", *order)
+        )
+        content = F.concat("log_line", F.lit(line_end)).alias("content")
+        lines = render(in_order).select("_piece", content)
+        written = lines.mapInArrow(partial(_write_pieces, *locations), _MANIFEST)
+        if sliced is not None:
+            file = F.substring_index("file_name", _PART_MARK, 1)
+            by_file = written.repartition(parallelism(spark), file)
+            pieces = by_file.sortWithinPartitions(file, "file_name")
+            written = pieces.mapInArrow(partial(_join_parts, *locations), _MANIFEST)
+        manifest = write_table(written, f"{target}/manifest")
+        if earlier is not None:
+            outdated = earlier.join(manifest, "file_name", "anti")
+            if count := write_table(outdated, f"{target}/outdated").count():
+                log.warning("%d files of earlier runs are listed in %s/outdated", count, target)
+    return manifest
+
+
+def _earlier_files(spark: SparkSession, target: Folder) -> DataFrame | None:
+    """A copy of the names that earlier runs on this target recorded; None if there were none."""
+    tables = [name for name in ("manifest", "outdated") if target.contains(name)]
+    if not tables:
+        return None
+    reader = spark.read.schema("file_name string")
+    return materialize(reader.parquet(*(f"{target.uri}/{name}" for name in tables)).distinct())
+
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """Runs of consecutive lines that belong to the same file."""
+    """Runs of consecutive lines that belong to the same file or part."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["file_name"])
+        runs = pc.run_end_encode(batch["_piece"])
         ends = runs.run_ends.to_pylist()
         for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
             yield name, batch["content"][start:end]
@@ -42,50 +119,48 @@ def _joined(lines: pa.Array) -> pa.Buffer:
     return pc.binary_join(as_one_list, pa.scalar("", lines.type))[0].as_buffer()
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name and then move it, so a retried task does no harm."""
-    fs, folder = FileSystem.from_uri(location)
+@contextmanager
+def _publishing(fs: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and then move it, so a retried task does no harm."""
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    fs.create_dir(posixpath.dirname(path))
+    with fs.open_output_stream(draft) as stream:
+        yield stream
+    fs.move(draft, path)
+
+
+def _write_pieces(
+    files: str, parts: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    places = FileSystem.from_uri(files), FileSystem.from_uri(parts)
     written = []
     for name, stretches in groupby(_stretches(batches), key=itemgetter(0)):
-        path = f"{folder}/{name}"
-        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-        fs.create_dir(posixpath.dirname(path))
-        entry = {"file_name": name, "lines": 0, "characters": 0, "bytes": 0}
-        with fs.open_output_stream(draft) as stream:
+        fs, folder = places[_PART_MARK in name]
+        entry = {"file_name": name, **dict.fromkeys(_SIZES, 0)}
+        with _publishing(fs, f"{folder}/{name}") as stream:
             for _, lines in stretches:
                 entry["lines"] += len(lines)
                 entry["characters"] += pc.sum(pc.utf8_length(lines)).as_py()
                 entry["bytes"] += stream.write(_joined(lines))
-        fs.move(draft, path)
         written.append(entry)
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
 
-def write_named_files(
-    rows: DataFrame,
-    target: str,
-    order: Sequence[str],
-    render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Write each row's `log_line` to `<target>/logs/<file_name>`, sorted by `order`.
-
-    One task writes a whole file, so callers bound the size of a file through its name. Files of
-    the same name are replaced and any others left alone; `<target>/manifest` lists the files of
-    this run. `render` may make the lines after the shuffle, which then moves only narrow rows.
-
-    Returns the manifest.
-    """
-    folder = Folder(rows.sparkSession, f"{target}/logs")
-    if folder.contains("."):
-        log.warning("%s exists; its files are replaced by name, and none is removed", folder.uri)
-    folder.create()
-    location = folder.arrow_location
-    by_file = rows.repartition(parallelism(rows.sparkSession), "file_name")
-    content = F.concat("log_line", F.lit("\n")).alias("content")
-    # Log names all begin alike, so sorting by their hash first makes most comparisons cheap.
-    in_order = by_file.withColumn("_hash", F.xxhash64("file_name"))
-    in_order = in_order.sortWithinPartitions("_hash", "file_name", *order)
-    lines = render(in_order).select("file_name", content)
-    manifest = lines.mapInArrow(lambda batches: _write_files(batches, location), _MANIFEST)
-    return write_table(manifest, f"{target}/manifest")
+def _join_parts(
+    files: str, parts: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (fs, folder), (parts_fs, parts_folder) = FileSystem.from_uri(files), FileSystem.from_uri(parts)
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    joined = []
+    for name, group in groupby(entries, lambda entry: entry["file_name"].split(_PART_MARK)[0]):
+        pieces = list(group)
+        if pieces[0]["file_name"] != name:
+            with _publishing(fs, f"{folder}/{name}") as stream:
+                for piece in pieces:
+                    with parts_fs.open_input_file(f"{parts_folder}/{piece['file_name']}") as part:
+                        shutil.copyfileobj(part, stream, _COPY_BYTES)
+        sizes = {size: sum(piece[size] for piece in pieces) for size in _SIZES}
+        joined.append({"file_name": name, **sizes})
+    if joined:
+        yield pa.RecordBatch.from_pylist(joined)

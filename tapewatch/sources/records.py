@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewatch.operators.envelopes import envelope_to_json, parse_records
+from tapewatch.operators.envelopes import envelope_to_json, log_ms, parse_records
 from tapewatch.schemas import PIECES, SHORT_PIECES
+from tapewatch.sources.exact_text import exact_lines
 from tapewatch.sources.storage import file_stream, read_files, write_files
 
 SHARDS = 8
@@ -23,17 +24,20 @@ def scan_envelope_json(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(read_files(spark, path, schema, ["shard"], "text"))
 
 
-def watch_records(spark: SparkSession, path: str) -> DataFrame:
+def watch_records(spark: SparkSession, path: str, log_clock: bool = True) -> DataFrame:
     """A stream of the records delivered to `path`: `record_id`, `arrived_at` and `payload`.
 
-    A record arrives when its file is written, so every reader and every restart agrees on when.
+    A file has one time for all its records, and after a backlog these may span hours. So a record
+    counts as having arrived at its own log time, if that is readable and before the file was
+    written. Without `log_clock`, it always gets the file's time.
     """
-    records = file_stream(spark).schema(RECORD_LINES).text(path)
-    return records.select(
-        F.xxhash64("_metadata.file_path", "payload").alias("record_id"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        "payload",
-    )
+    text = file_stream(spark).schema(RECORD_LINES).text(path)
+    written_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    records = exact_lines(text, written_at).withColumnRenamed("value", "payload")
+    if log_clock:
+        earlier = F.least("arrived_at", F.timestamp_millis(log_ms()))
+        records = parse_records(records).withColumn("arrived_at", earlier)
+    return records.select(F.xxhash64("place").alias("record_id"), "arrived_at", "payload")
 
 
 def records_from_bus(messages: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,47 +11,40 @@ from tapewatch.functions.numbers import quotient
 from tapewatch.functions.text import safe_file_name
 from tapewatch.operators.rows import useful_tasks
 from tapewatch.session import parallelism
-from tapewatch.sources.logs import LINES_PER_FILE
 from tapewatch.sources.named_files import write_named_files
 from tapewatch.sources.storage import Folder, scratch_folder
 
 ARRIVAL_ORDER = ("arrived_at", "record_id")
 
 
-def replay_stream(
-    rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2
-) -> DataFrame:
-    """A finite stream of `rows` whose micro-batches follow one another in `order`.
+def replay_steps(
+    rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_steps: int = 2
+) -> Iterator[DataFrame]:
+    """`rows` as successive streams that follow one another in `order`; there is at least one.
 
-    The rows are cut into consecutive ranges, one file each. A batch takes no more files than
-    there are tasks to read them, so a longer history gives more batches, not larger ones.
+    Start a job on each in turn, always with the same target, and let it catch up. Each is one
+    micro-batch of at most a file per task, so a longer history gives more steps, not larger ones.
+    A step is a partition folder that is read by name, so any file system will do.
     """
     spark = rows.sparkSession
     folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/rows")
     tasks = useful_tasks(rows)
-    ranges = max(tasks, min_batches * min(tasks, parallelism(spark)))
-    rows.repartitionByRange(ranges, *order).write.parquet(folder.uri)
+    per_step = min(tasks, parallelism(spark))
+    ranges = rows.repartitionByRange(max(tasks, min_steps * per_step), *order)
+    numbered = ranges.withColumn("step", quotient(F.spark_partition_id(), per_step))
+    numbered.write.partitionBy("step").parquet(folder.uri)
 
-    # A file stream takes the oldest files first, and `part-<n>-...` holds the n-th range.
-    files = [name for name in folder.names() if name.startswith("part-")]
-    files.sort(key=lambda name: (int(name.split("-")[1]), name))
-    for second, name in enumerate(files, start=int(time.time()) - len(files)):
-        folder.set_modified(name, second * 1000)
-
-    per_batch = min(math.ceil(max(len(files), 1) / min_batches), parallelism(spark))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder.uri)
+    steps = [int(name.split("=")[1]) for name in folder.names() if name.startswith("step=")]
+    for step in sorted(steps) or [0]:
+        # The braces make the path a glob, without which a resumed job would insist on its old one.
+        yield spark.readStream.schema(rows.schema).parquet(f"{folder.uri}/{{step={step}}}")
 
 
 def restore_log_folders(lines: DataFrame) -> str:
-    """Write stored log lines back into files, under their own names, and return the top folder.
-
-    Each host gets a folder, and further ones for the rest of any very long file.
-    """
+    """Write stored log lines back into their files, a folder per host, and return the top one."""
     spark = lines.sparkSession
     target = Folder(spark, scratch_folder(spark, "log-folders"))
-    part = quotient(F.col("line_no") - 1, LINES_PER_FILE).cast("string")
-    folder = F.concat(safe_file_name(F.col("host")), F.lit("~"), part)
+    folder = safe_file_name(F.concat(F.lit("host-"), "host"))
     # HDFS forbids colons in names.
     name = safe_file_name(F.col("file_name"), keep="@:" if target.is_mounted else "@")
     filed = lines.select(F.concat_ws("/", folder, name).alias("file_name"), "line_no", "log_line")

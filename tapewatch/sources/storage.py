@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import quote
@@ -85,13 +85,6 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not publish {name} in {self.uri}")
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        """Set a file's modification time, failing where the file system would ignore it."""
-        child = self._child(name)
-        self._fs.setTimes(child, epoch_ms, -1)
-        if self._fs.getFileStatus(child).getModificationTime() != epoch_ms:
-            raise OSError(f"{self.uri} does not let modification times be set")
-
 
 class Workspace(Folder):
     """A folder in which a job tidies up after itself, and after nobody else."""
@@ -160,16 +153,21 @@ def read_files(
     schema: StructType,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a folder with exactly this schema, even if it has no partition to show yet."""
     in_files = StructType([field for field in schema if field.name not in partition_by])
-    rows = spark.read.format(file_format).schema(in_files).load(path)
+    rows = spark.read.format(file_format).schema(in_files).options(**options or {}).load(path)
     absent = {name: F.lit(None) for name in partition_by if name not in rows.columns}
     return rows.withColumns(absent).select([F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def write_files(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write `rows` to `path` in place of an earlier output, but never over anything else."""
     folder = Folder(rows.sparkSession, path)
@@ -177,7 +175,7 @@ def write_files(
     if foreign := [name for name in folder.names() if not name.startswith(ours)]:
         raise FileExistsError(f"{folder.uri} holds {foreign[0]}, which is not from an earlier run")
     writer = rows.write.format(file_format).mode("overwrite").options(**_WHOLE_TABLE)
-    writer.partitionBy(*partition_by).save(path)
+    writer.options(**options or {}).partitionBy(*partition_by).save(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -200,6 +198,21 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", partition_by)
 
 
+class Iterations:
+    """Stores the results of a loop, each made from the one before, and keeps only the last."""
+
+    def __init__(self, spark: SparkSession):
+        self._workspace = Workspace(spark, scratch_folder(spark, "loop"))
+        self._count = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, after which the previous result can no longer be read."""
+        self._count += 1
+        stored = write_table(rows, self._workspace.claim(str(self._count)))
+        self._workspace.release(str(self._count - 1))
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of a `with` block."""

@@ -1,30 +1,47 @@
 """A stream source for log files that are still being appended to.
 
-Spark's file source reads a file once and never looks at it again. This source instead records
-each file's size as its offset, which Spark keeps in the query's checkpoint. The bytes added since
-the last batch are cut into ranges for the executors. A line belongs to the range that holds its
-line feed, so ranges need not respect lines, and a half-written line waits for its end.
+Spark's file source reads a file once and never looks at it again. This source keeps a table of
+how far each file is read, with a version for every batch; the query's checkpoint holds only the
+version's name. The bytes added since the last batch are cut into ranges for the executors. A line
+belongs to the range that holds its line feed, so ranges need not respect lines, and a half-written
+line waits for its end.
 """
 
 from __future__ import annotations
 
 import posixpath
+import random
+import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from tapewatch.functions.text import LOG_FILES
+from tapewatch.session import parallelism
 from tapewatch.sources.storage import Folder
 
 BYTES_PER_TASK = 32 * 1024 * 1024
 
 _LOOK_BACK_BYTES = 64 * 1024
+_FINGERPRINT_BYTES = 4 * 1024
+
+
+class _Progress(NamedTuple):
+    """A file is read up to byte `end`; the batch that got there began at `first`."""
+
+    first: int = 0
+    end: int = 0
+    fingerprint: int = 0
+    modified_ns: int = 0
 
 
 @dataclass
@@ -46,40 +63,98 @@ def _line_start(file: pa.NativeFile, position: int) -> int:
 
 
 class _TailReader(DataSourceStreamReader):
-    def __init__(self, location: str, pattern: str, bytes_per_task: int):
-        self.location = location
+    def __init__(self, logs: str, offsets: str, pattern: str, task_bytes: int, batch_bytes: int):
+        self.location = logs
+        self.offsets = offsets
         self.pattern = pattern.replace("[", "[[]")
-        self.bytes_per_task = bytes_per_task
-
-    def initialOffset(self) -> dict[str, int]:
-        return {}
-
-    def latestOffset(self) -> dict[str, int]:
-        fs, root = FileSystem.from_uri(self.location)
-        entries = fs.get_file_info(FileSelector(root, recursive=True))
-        return {
-            posixpath.relpath(entry.path, root): entry.size
-            for entry in sorted(entries, key=lambda entry: entry.path)
-            if entry.is_file
-            and fnmatchcase(entry.base_name, self.pattern)
-            and not entry.base_name.startswith((".", "_"))
-        }
-
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Ranges]:
-        tasks, room = [_Ranges([])], self.bytes_per_task
-        for path, size in end.items():
-            position = start.get(path, 0)
-            if size < position:
-                position = 0
-            while position < size:
+        self.task_bytes = task_bytes
+        self.batch_bytes = batch_bytes
+        self._newest: str | None = None
+        self._written: list[str] = []
+
+    def initialOffset(self) -> dict[str, str]:
+        return {"version": ""}
+
+    def latestOffset(self) -> dict[str, str]:
+        """A new name if there may be work. What the version holds is settled in `partitions`."""
+        if self._newest is not None and not any(self._changed(self._load(self._newest))):
+            return {"version": self._newest}
+        return {"version": uuid.uuid4().hex}
+
+    def partitions(self, start: dict[str, str], end: dict[str, str]) -> list[_Ranges]:
+        self._newest = end["version"]
+        fs, folder = FileSystem.from_uri(self.offsets)
+        if not fs.get_file_info(f"{folder}/{self._newest}.parquet").is_file:
+            self._store(self._newest, self._advance(self._load(start["version"])))
+
+        tasks, room = [_Ranges([])], self.task_bytes
+        for path, (position, last, *_) in self._load(self._newest).items() if start != end else ():
+            while position < last:
                 if room == 0:
                     tasks.append(_Ranges([]))
-                    room = self.bytes_per_task
-                taken = min(size - position, room)
+                    room = self.task_bytes
+                taken = min(last - position, room)
                 tasks[-1].ranges.append((path, position, position + taken))
                 position, room = position + taken, room - taken
         return tasks
 
+    def commit(self, end: dict[str, str]) -> None:
+        """Remove the versions before this one, as far as this reader wrote them."""
+        fs, folder = FileSystem.from_uri(self.offsets)
+        while end["version"] in self._written[1:]:
+            fs.delete_file(f"{folder}/{self._written.pop(0)}.parquet")
+
+    def _changed(self, known: dict[str, _Progress]) -> Iterator[tuple[str, FileInfo]]:
+        """Files that differ from what is read of them. Folders are listed only as far as needed."""
+        fs, root = FileSystem.from_uri(self.location)
+        folders = [root]
+        while folders:
+            entries = fs.get_file_info(FileSelector(folders.pop(), allow_not_found=True))
+            # In random order, so that a backlog in one place cannot starve the others.
+            for entry in random.sample(entries, len(entries)):
+                if entry.base_name.startswith((".", "_")):
+                    continue
+                if not entry.is_file:
+                    folders.append(entry.path)
+                elif fnmatchcase(entry.base_name, self.pattern):
+                    path = posixpath.relpath(entry.path, root)
+                    read = known.get(path, _Progress())
+                    if (entry.size, entry.mtime_ns) != (read.end, read.modified_ns):
+                        yield path, entry
+
+    def _advance(self, known: dict[str, _Progress]) -> dict[str, _Progress]:
+        """The next version: up to `batch_bytes` further, leaving the rest for later batches."""
+        fs, _ = FileSystem.from_uri(self.location)
+        advanced = {path: read._replace(first=read.end) for path, read in known.items()}
+        room = self.batch_bytes
+        for path, entry in self._changed(known):
+            read = known.get(path, _Progress())
+            with fs.open_input_file(entry.path) as file:
+                head = file.read(_FINGERPRINT_BYTES)
+            same_file = entry.size >= read.end and zlib.crc32(head[: read.end]) == read.fingerprint
+            first = read.end if same_file else 0
+            end = min(entry.size, first + room)
+            advanced[path] = _Progress(first, end, zlib.crc32(head[:end]), entry.mtime_ns)
+            room -= end - first
+            if room == 0:
+                break
+        return advanced
+
+    def _load(self, version: str) -> dict[str, _Progress]:
+        if not version:
+            return {}
+        fs, folder = FileSystem.from_uri(self.offsets)
+        table = pq.ParquetFile(f"{folder}/{version}.parquet", filesystem=fs).read()
+        return {row.pop("path"): _Progress(**row) for row in table.to_pylist()}
+
+    def _store(self, version: str, files: dict[str, _Progress]) -> None:
+        fs, folder = FileSystem.from_uri(self.offsets)
+        rows = [{"path": path, **read._asdict()} for path, read in files.items()]
+        fs.create_dir(folder)
+        pq.write_table(pa.Table.from_pylist(rows), f"{folder}/.{version}", filesystem=fs)
+        fs.move(f"{folder}/.{version}", f"{folder}/{version}.parquet")
+        self._written.append(version)
+
     def read(self, partition: _Ranges) -> Iterator[pa.RecordBatch]:
         fs, root = FileSystem.from_uri(self.location)
         for path, first, end in partition.ranges:
@@ -108,19 +183,30 @@ class _TailSource(DataSource):
         return "host string, file_name string, byte_offset bigint, log_line string"
 
     def streamReader(self, schema) -> _TailReader:
-        options = self.options
-        return _TailReader(options["location"], options["pattern"], int(options["bytesPerTask"]))
+        places = (self.options[name] for name in ("logs", "offsets", "pattern"))
+        sizes = (int(self.options[name]) for name in ("taskBytes", "batchBytes"))
+        return _TailReader(*places, *sizes)
 
 
 def tail_log_files(
-    spark: SparkSession, folder: str, pattern: str = LOG_FILES, bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession,
+    folder: str,
+    offsets: str,
+    pattern: str = LOG_FILES,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """A stream of `host`, `file_name`, `byte_offset` and `log_line` from `<folder>/<host>/<file>`.
 
-    A file that shrinks is taken to have been started afresh and is read from its beginning.
-    Hidden files are skipped, as Spark's own sources skip them.
+    The folder `offsets` holds how far each file is read; keep it as long as the checkpoint. A batch
+    takes at most `bytes_per_task` for each task. A file that shrinks, or whose first bytes change,
+    has been replaced and is read from its beginning. Hidden files are skipped, as Spark's own
+    sources skip them.
     """
     spark.dataSource.register(_TailSource)
-    location = Folder(spark, folder).arrow_location
-    reader = spark.readStream.format(_TailSource.name())
-    return reader.load(location=location, pattern=pattern, bytesPerTask=bytes_per_task)
+    return spark.readStream.format(_TailSource.name()).load(
+        logs=Folder(spark, folder).arrow_location,
+        offsets=Folder(spark, offsets).arrow_location,
+        pattern=pattern,
+        taskBytes=bytes_per_task,
+        batchBytes=bytes_per_task * parallelism(spark),
+    )

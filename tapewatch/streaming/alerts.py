@@ -1,15 +1,13 @@
 """The gross notional rule on a live stream, by any of three clocks.
 
-Spark has no per-row sliding frame on streams, and a sliding `window` would hold alerts back until
-it closed. So the work is split. A watermarked aggregation sums orders per symbol and millisecond
-and releases each such tick once, as soon as it is final. Every micro-batch then runs the batch
-rule over its ticks and the last window of earlier ones. State never exceeds one row per symbol
-and millisecond, however many orders a symbol gets.
+Spark has no per-row sliding frame on streams, a sliding `window` would hold alerts back until it
+closed, and a watermark would drop late orders without a trace. So every micro-batch runs the batch
+rule over its own orders and the last window of earlier ones, which the batch before hands over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
@@ -17,61 +15,137 @@ from tapewatch.functions.layouts import NEW_ORDER
 from tapewatch.operators.alerts import (
     BILLION_A_MINUTE,
     AlertRule,
-    decoded_orders,
+    alert_columns,
+    filter_threshold,
     frame_totals,
     new_orders,
-    order_ticks,
     raise_alerts,
 )
-from tapewatch.operators.decode import decode_messages
 from tapewatch.operators.delivery import BUFFER_MS, LATE_MS
-from tapewatch.operators.envelopes import log_ms
-from tapewatch.schemas import TOTAL
+from tapewatch.operators.envelopes import log_ms, parse_records
+from tapewatch.operators.frames import trailing_sums_in_order
+from tapewatch.operators.rows import named
+from tapewatch.schemas import AMOUNT, TOTAL
 from tapewatch.sources.batch_tables import BatchOutput, Handover
-from tapewatch.streaming.decoding import decode_stream
-from tapewatch.streaming.job import FLUSH_MS, LiveJob, is_on_time
+from tapewatch.streaming.decoding import decode_records, decode_stream
+from tapewatch.streaming.job import FLUSH_MS, LiveJob
 
 _TICKS = f"symbol string, ms bigint, quantity bigint, notional {TOTAL}, orders bigint"
+_ORDERS = (
+    "record_id bigint, arrived_at timestamp, symbol string, ms bigint, quantity int, "
+    f"notional {AMOUNT}"
+)
 _ALERTS = (
     f"TotalGrossNotionalSymbol string, TotalGrossQuantity bigint, TotalGrossNotional {TOTAL}, "
     "TotalGrossOrderCount bigint, EventTimeStamp string"
 )
 
+# Earlier than any time with a four-digit year.
+_DAWN_MS = -(10**15)
 
-class _AlertWriter:
-    """Judges batches of ticks, each no earlier than the one before, and appends the alerts."""
 
-    def __init__(self, job: LiveJob, rule: AlertRule):
+class _TickJudge:
+    """Judges all orders of a symbol and millisecond alike, once the clock has passed them.
+
+    It remembers one row per symbol and millisecond, however many orders a symbol gets.
+    """
+
+    def __init__(self, job: LiveJob, rule: AlertRule, disorder_ms: int):
         self._rule = rule
+        self._disorder_ms = disorder_ms
         self._recent = Handover(job.spark, job.path("recent_ticks"), _TICKS)
         self.alerts = BatchOutput(job.spark, job.path("alerts"), _ALERTS)
-
-    def apply(self, final_ticks: DataFrame, batch_id: int) -> None:
-        earlier = self._recent.receive(batch_id)
-        oldest_needed = earlier.agg(F.max("ms") - self._rule.window_ms).scalar()
-        known = earlier.where(F.col("ms") >= oldest_needed).withColumn("fresh", F.lit(False))
-        known = known.unionByName(final_ticks.withColumn("fresh", F.lit(True)))
-        known = self._recent.leave(known, batch_id)
-        if not known.where("fresh").isEmpty():
-            totals = frame_totals(known, self._rule.window_ms).where("fresh")
+        self.late = BatchOutput(job.spark, job.path("late_orders"), _ORDERS)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Take rows with `clock_ms`, of which the orders also have `ms` and their terms."""
+        ms, window_ms = F.col("ms"), self._rule.window_ms
+        was_settled = self._recent.receive_mark(batch_id, _DAWN_MS)
+        fresh = rows.groupBy("symbol", "ms").agg(
+            *named(quantity=F.sum("quantity"), notional=F.sum("notional"), orders=F.count("ms")),
+            *named(clock_ms=F.max("clock_ms"), waiting=F.count("ms") > 0),
+        )
+        earlier = self._recent.receive(batch_id).where(ms > was_settled - window_ms)
+        known = earlier.withColumn("waiting", ms > was_settled).unionByName(fresh, True)
+        seen = Observation()
+        figures = named(clock_ms=F.max("clock_ms"), first_ms=F.min(F.when(F.col("waiting"), ms)))
+        known = self._recent.leave(known.observe(seen, *figures), batch_id)
+
+        clock_ms, first_ms = seen.get["clock_ms"], seen.get["first_ms"]
+        settled = was_settled
+        if clock_ms is not None:
+            settled = max(settled, clock_ms - self._disorder_ms - 1)
+        self._recent.leave_mark(settled, batch_id)
+        if first_ms is not None and first_ms <= settled:
+            totals = frame_totals(known.where(ms <= settled), window_ms).where("waiting")
             self.alerts.commit(raise_alerts(totals, self._rule.threshold), batch_id)
+        if first_ms is not None and first_ms <= was_settled:
+            self.late.commit(rows.where(ms <= was_settled).drop("clock_ms"), batch_id)
 
 
-def _start_alerts(job: LiveJob, orders: DataFrame, rule: AlertRule, disorder_ms: int) -> None:
-    final_ticks = (
-        job.with_event_time(orders.withColumn("is_order", F.lit(True)), disorder_ms)
-        .groupBy("symbol", "event_time")
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum("notional").alias("notional"),
-            F.count("is_order").alias("orders"),
-        )
-        .where(F.col("orders") > 0)
-        .withColumn("ms", F.unix_millis("event_time"))
-        .drop("event_time")
+class _OrderJudge:
+    """Judges each order in the micro-batch that reads it, by the orders before it alone."""
+
+    def __init__(self, job: LiveJob, rule: AlertRule):
+        self._rule = rule
+        self._recent = Handover(job.spark, job.path("recent_orders"), _ORDERS)
+        self.alerts = BatchOutput(job.spark, job.path("alerts"), f"record_id bigint, {_ALERTS}")
+
+    def apply(self, orders: DataFrame, batch_id: int) -> None:
+        """Take orders whose clock is `ms`. A row that is read again counts once."""
+        window_ms = self._rule.window_ms
+        newest_ms = self._recent.receive_mark(batch_id, _DAWN_MS)
+        earlier = self._recent.receive(batch_id).where(F.col("ms") >= newest_ms - window_ms)
+        fresh = orders.select(*earlier.columns).withColumn("fresh", F.lit(True))
+        known = earlier.withColumn("fresh", F.lit(False)).union(fresh)
+        known = known.groupBy(*earlier.columns).agg(F.bool_and("fresh").alias("fresh"))
+        seen = Observation()
+        figures = named(newest_ms=F.max("ms"), fresh=F.count_if("fresh"))
+        known = self._recent.leave(known.observe(seen, *figures), batch_id)
+        self._recent.leave_mark(seen.get["newest_ms"] if seen.get["fresh"] else newest_ms, batch_id)
+        if seen.get["fresh"]:
+            totals = trailing_sums_in_order(
+                known,
+                ["symbol"],
+                ["fresh", "arrived_at", "record_id"],
+                window_ms,
+                TotalGrossQuantity=F.col("quantity"),
+                TotalGrossNotional=F.col("notional"),
+                TotalGrossOrderCount=F.lit(1),
+            )
+            breaches = filter_threshold(totals.where("fresh"), self._rule.threshold)
+            self.alerts.commit(breaches.select("record_id", *alert_columns()), batch_id)
+
+
+def _is_new_order() -> Column:
+    return fix.type_code(F.col("fixlog_message")) == NEW_ORDER
+
+
+def _judge_ticks(
+    job: LiveJob, envelopes: DataFrame, order_ms: Column, rule: AlertRule, disorder_ms: int
+) -> None:
+    """Judge the new orders that have an `order_ms`. Every arrival and heartbeat moves the clock."""
+    message, counts = F.col("fixlog_message"), F.isnotnull("ms")
+    rows = envelopes.withColumn("ms", F.when(_is_new_order(), order_ms)).select(
+        "record_id",
+        "arrived_at",
+        "ms",
+        F.when(counts, fix.decode_symbol(message)).alias("symbol"),
+        F.when(counts, fix.decode_quantity(message)).alias("quantity"),
+        F.when(counts, fix.decode_notional(message)).alias("notional"),
+        F.unix_millis("arrived_at").alias("clock_ms"),
     )
-    writer = _AlertWriter(job, rule)
-    job.for_each_batch("alerts", final_ticks, writer.apply, writer.alerts.read)
+    rows = rows.unionByName(job.heartbeats().toDF("clock_ms"), allowMissingColumns=True)
+    judge = _TickJudge(job, rule, disorder_ms)
+    job.offer("late_orders", judge.late.read)
+    job.for_each_batch("alerts", rows, judge.apply, judge.alerts.read)
+
+
+def _judge_orders(job: LiveJob, envelopes: DataFrame, clock: Column, rule: AlertRule) -> None:
+    orders = new_orders(envelopes, "quantity", "arrived_at", timed=False)
+    judge = _OrderJudge(job, rule)
+    clocked = orders.withColumn("ms", F.unix_millis(clock))
+    job.for_each_batch("alerts", clocked, judge.apply, judge.alerts.read)
 
 
 def decode_and_alert(
@@ -83,12 +157,13 @@ def decode_and_alert(
 ) -> LiveJob:
     """The live application: append every message to `decoded`, and breaches to `alerts`.
 
-    The clock is `arrived_at`, so wrong clocks on the logging hosts do no harm. The stream may be
-    out of arrival order by `disorder_ms`.
+    The clock is `arrived_at`, so wrong clocks on the logging hosts do no harm. An order is judged
+    once any message or heartbeat is more than `disorder_ms` after it. One that is read later still
+    is judged at once and counts in later frames. It is also listed in `late_orders`, because its
+    own frame may be partly forgotten, and frames already judged lacked it.
     """
     job = decode_stream(envelopes, target, flush_ms=flush_ms)
-    decoded = decode_messages(envelopes, keep=["arrived_at"])
-    _start_alerts(job, decoded_orders(decoded, "arrived_at"), rule, disorder_ms)
+    _judge_ticks(job, envelopes, F.unix_millis("arrived_at"), rule, disorder_ms)
     return job
 
 
@@ -102,20 +177,31 @@ def event_time_alerts(
     """Append breaches by log time to `alerts`, from a stream in order of arrival.
 
     Orders that arrive more than `max_lag_ms` from their log time, or have none, go to `set_aside`
-    as `late`, `early` or `untimed`. That is decided per row, so batching changes nothing and a
-    clock that is far ahead cannot drag the watermark along.
+    as `late`, `early` or `untimed`. That is decided per row, so batching changes nothing. Orders
+    read out of arrival order are treated as in `decode_and_alert`.
     """
     job = LiveJob(envelopes.sparkSession, target, flush_ms)
-    orders = new_orders(envelopes, "quantity", "arrived_ms").where(is_on_time(max_lag_ms))
-    _start_alerts(job, orders, rule, disorder_ms=2 * max_lag_ms)
-
     lag_ms = F.col("lag_ms")
-    reason = F.when(lag_ms.isNull(), "untimed").when(lag_ms > 0, "late").otherwise("early")
     lagged = envelopes.withColumn("lag_ms", F.unix_millis("arrived_at") - log_ms())
-    strays = lagged.where(fix.type_code(F.col("fixlog_message")) == NEW_ORDER).where(
-        F.coalesce(F.abs(lag_ms) > max_lag_ms, F.lit(True))
-    )
-    job.append("set_aside", strays.withColumn("reason", reason))
+    on_time = (F.abs(lag_ms) <= max_lag_ms).eqNullSafe(True)
+    order_ms = F.when(on_time, F.unix_millis("arrived_at") - lag_ms)
+    _judge_ticks(job, lagged, order_ms, rule, disorder_ms=max_lag_ms + BUFFER_MS)
+
+    reason = F.when(lag_ms.isNull(), "untimed").when(lag_ms > 0, "late").otherwise("early")
+    job.append("set_aside", lagged.where(_is_new_order() & ~on_time).withColumn("reason", reason))
+    return job
+
+
+def alerts_on_arrival(
+    records: DataFrame, target: str, rule: AlertRule = BILLION_A_MINUTE, flush_ms: int = FLUSH_MS
+) -> LiveJob:
+    """Decode JSON records as `decode_records` does, and append each breach to `alerts` at once.
+
+    An order's frame ends with the order itself, by `arrived_at` and then `record_id`, so no alert
+    waits for anything, and a backlog read in one go gives the same alerts as a prompt reading.
+    """
+    job = decode_records(records, target, ["record_id"], flush_ms)
+    _judge_orders(job, parse_records(records), F.col("arrived_at"), rule)
     return job
 
 
@@ -125,15 +211,9 @@ def wall_clock_alerts(
     """Append breaches to `alerts` in the very micro-batch that reads the order.
 
     The clock is the job's own. All orders of a micro-batch get its start time, which Spark keeps
-    in the checkpoint, so a batch that is repeated after a failure gives the same alerts.
+    in the checkpoint, so a batch that is repeated after a failure gives the same alerts. Within
+    a batch, an order's frame holds only those that arrived before it.
     """
     job = LiveJob(envelopes.sparkSession, target, flush_ms)
-    decoded = decode_messages(envelopes).withColumn("processed_at", F.current_timestamp())
-    writer = _AlertWriter(job, rule)
-    job.for_each_batch(
-        "alerts",
-        decoded_orders(decoded, "processed_at"),
-        lambda orders, batch_id: writer.apply(order_ticks(orders), batch_id),
-        writer.alerts.read,
-    )
+    _judge_orders(job, envelopes, F.current_timestamp(), rule)
     return job

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewatch.functions.times import SECOND_MS
 from tapewatch.session import SHUFFLE_PARTITIONS, parallelism, temporary_settings
-from tapewatch.sources.storage import Folder, read_files
+from tapewatch.sources.storage import Folder, Workspace, read_files
 
 FLUSH_MS = SECOND_MS
+HEARTBEAT_MS = 2 * SECOND_MS
 
 # Later than any log time, which has a four-digit year.
 _END_OF_TIME_MS = 300_000_000_000_000
@@ -41,6 +43,12 @@ def is_on_time(max_lag_ms: int) -> Column:
     return F.abs(F.col("arrived_ms") - F.col("ms")) <= max_lag_ms
 
 
+def _is_idle(query: StreamingQuery) -> bool:
+    """Whether the query has looked for input, and found none the last time."""
+    status = query.status
+    return not (status["isDataAvailable"] or status["message"].startswith("Initializing"))
+
+
 class LiveJob:
     """Streaming queries that write under one target folder and are managed together.
 
@@ -54,7 +62,8 @@ class LiveJob:
         self._target = target
         self._flush_ms = flush_ms
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self._heartbeats: Folder | None = None
+        self._heartbeats: Workspace | None = None
+        self._last_heartbeat = ""
 
     def __enter__(self) -> LiveJob:
         return self
@@ -70,6 +79,10 @@ class LiveJob:
         """What an output holds at this moment."""
         return self._readers[name]()
 
+    def offer(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Say how `read` gets an output."""
+        self._readers[name] = read
+
     def append(
         self,
         name: str,
@@ -77,49 +90,59 @@ class LiveJob:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         flush_within_ms: int | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
-        """Append a stream to files, exactly once. Other jobs can read them as a stream in turn."""
+        """Append a stream to files, exactly once. Other jobs can read them as a stream in turn.
+
+        A format that is not one of files gives its own delivery guarantee, and cannot be `read`.
+        """
         path, schema = self.path(name), rows.schema
-        read = partial(read_files, self.spark, path, schema, partition_by, file_format)
-        self._readers[name] = read
-        writer = rows.writeStream.format(file_format).option("path", path)
+        read = partial(read_files, self.spark, path, schema, partition_by, file_format, options)
+        self.offer(name, read)
+        writer = rows.writeStream.format(file_format).options(**options or {}).option("path", path)
         self._start(name, writer.partitionBy(*partition_by), flush_within_ms)
 
-    def send(self, name: str, rows: DataFrame, sink: str, options: Mapping[str, str]) -> None:
-        """Write a stream to any sink format, with whatever delivery guarantee that sink gives."""
-        self._start(name, rows.writeStream.format(sink).options(**options))
-
     def for_each_batch(
         self,
         name: str,
         rows: DataFrame,
         apply: Callable[[DataFrame, int], None],
         read: Callable[[], DataFrame],
-        mode: str = "append",
+        flush_within_ms: int | None = None,
     ) -> None:
         """Hand each micro-batch and its number to `apply`, which may see the last one twice."""
-        self._readers[name] = read
-        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(apply))
+        self.offer(name, read)
+        self._start(name, rows.writeStream.foreachBatch(apply), flush_within_ms)
+
+    def heartbeats(self) -> DataFrame:
+        """The job's heartbeats as a stream of `ms`."""
+        self._heartbeats = self._heartbeats or Workspace(self.spark, self.path("heartbeats"))
+        self._heartbeats.create()
+        reader = self.spark.readStream.schema("ms bigint").option("ignoreMissingFiles", True)
+        return reader.csv(self._heartbeats.uri)
 
     def with_event_time(self, rows: DataFrame, disorder_ms: int) -> DataFrame:
         """Add `event_time` from `ms`, with a watermark that lets rows be `disorder_ms` behind.
 
         The stream also gains the job's heartbeats: rows in which all other columns are null.
         """
-        self._heartbeats = Folder(self.spark, self.path("heartbeats"))
-        self._heartbeats.create()
-        beats = self.spark.readStream.schema("ms bigint").csv(self._heartbeats.uri)
         # Spark treats a row exactly on the watermark as late, hence the extra millisecond.
         return (
-            rows.unionByName(beats, allowMissingColumns=True)
+            rows.unionByName(self.heartbeats(), allowMissingColumns=True)
             .withColumn("event_time", F.timestamp_millis("ms"))
             .withWatermark("event_time", f"{disorder_ms + 1} milliseconds")
         )
 
     def heartbeat(self, epoch_ms: int) -> None:
-        """Move the event clock on while the feed is quiet, releasing results that wait for it."""
+        """Move the event clock on while the feed is quiet, releasing results that wait for it.
+
+        A heartbeat takes the place of the one that this job sent before.
+        """
         if self._heartbeats is not None:
-            self._heartbeats.publish_text(uuid.uuid4().hex, f"{epoch_ms}\n")
+            previous, self._last_heartbeat = self._last_heartbeat, uuid.uuid4().hex
+            self._heartbeats.claim(self._last_heartbeat)
+            self._heartbeats.publish_text(self._last_heartbeat, f"{epoch_ms}\n")
+            self._heartbeats.release(previous)
 
     def dropped_as_late(self) -> int:
         """Groups of rows that recent micro-batches dropped for being too far out of order."""
@@ -131,11 +154,20 @@ class LiveJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Run until a query ends or fails, then stop the others."""
+    def wait(self, heartbeat_ms: int | None = HEARTBEAT_MS) -> None:
+        """Run until a query ends or fails, then stop the others.
+
+        While there is nothing to read, the time of day is sent as a heartbeat every `heartbeat_ms`,
+        so that the last results before a silence come out. Pass None for a feed of old data.
+        """
+        quiet_since = time.time()
         with self:
-            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-                pass
+            while self.queries and not any(query.awaitTermination(0.2) for query in self.queries):
+                if not all(map(_is_idle, self.queries)):
+                    quiet_since = time.time()
+                elif heartbeat_ms is not None and time.time() - quiet_since >= heartbeat_ms / 1000:
+                    self.heartbeat(int(quiet_since * 1000))
+                    quiet_since = time.time()
 
     def stop(self) -> None:
         """Stop now, keeping whatever is still open for the next start."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
 from tapewatch.functions.layouts import FILL, LOGOUT, NEW_ORDER, ORDERS_AND_REPLIES, REJECT
 from tapewatch.functions.numbers import money_sum
-from tapewatch.functions.times import MINUTE_MS, SECOND_MS
+from tapewatch.functions.times import MINUTE_MS, SECOND_MS, utc_date
 from tapewatch.operators.decode import read_messages
 from tapewatch.operators.delivery import LATE_MS
 from tapewatch.operators.orders import is_order
@@ -18,8 +20,9 @@ from tapewatch.streaming.job import FLUSH_MS, LiveJob, is_on_time
 
 _DASHBOARD = (
     "symbol string, window_start timestamp, new_orders bigint, fills bigint, rejects bigint, "
-    f"ordered_notional {TOTAL}, filled_notional {TOTAL}"
+    f"ordered_notional {TOTAL}, filled_notional {TOTAL}, log_date date"
 )
+_WINDOW = ["symbol", "window_start", "log_date"]
 
 
 def _duration(ms: int) -> str:
@@ -120,9 +123,20 @@ def session_activity(
     return job
 
 
-def dashboard_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The `windows` table of `symbol_dashboard`, for the job and for whoever displays it."""
-    return KeyedTable(spark, path, _DASHBOARD, ["symbol", "window_start"])
+def _dashboard(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _DASHBOARD, _WINDOW)
+
+
+def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """The `windows` table of `symbol_dashboard` as it stands, for whoever displays it."""
+    return _dashboard(spark, path).read().drop("log_date")
+
+
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_WINDOW).agg(
+        *(F.sum(name).alias(name) for name in ("new_orders", "fills", "rejects")),
+        *(money_sum(name).alias(name) for name in ("ordered_notional", "filled_notional")),
+    )
 
 
 def symbol_dashboard(
@@ -135,31 +149,27 @@ def symbol_dashboard(
 ) -> LiveJob:
     """Keep each symbol's totals per sliding window in `windows`, upserting those that change.
 
-    By default no row is too late to correct its windows, so the state keeps one small row per
-    window, as the table does. With `max_lag_ms`, only messages that are on time count and closed
-    windows leave the state.
+    The stream has no state: a batch adds its own sums to the stored windows of the dates that it
+    touches, so no row is too late. With `max_lag_ms`, only messages that are on time count.
     """
     job = LiveJob(envelopes.sparkSession, target, flush_ms)
     fields = ("type", "symbol", "notional", "arrived_ms")
     messages = read_messages(envelopes, *fields, types=ORDERS_AND_REPLIES, distinct=False)
-    if max_lag_ms is None:
-        messages = messages.withColumn("event_time", F.timestamp_millis("ms"))
-    else:
-        messages = job.with_event_time(messages.where(is_on_time(max_lag_ms)), 2 * max_lag_ms)
+    if max_lag_ms is not None:
+        messages = messages.where(is_on_time(max_lag_ms))
     kind, notional = F.col("type"), F.col("notional")
-    window = F.window("event_time", _duration(window_ms), _duration(slide_ms))
-    totals = (
-        messages.groupBy("symbol", window)
-        .agg(
-            F.count_if(kind == NEW_ORDER).alias("new_orders"),
-            F.count_if(kind == FILL).alias("fills"),
-            F.count_if(kind == REJECT).alias("rejects"),
-            money_sum(F.when(kind == NEW_ORDER, notional)).alias("ordered_notional"),
-            money_sum(F.when(kind == FILL, notional)).alias("filled_notional"),
-        )
-        .where(F.col("new_orders") + F.col("fills") + F.col("rejects") > 0)
-        .withColumn("window_start", F.col("window.start"))
+    window = F.window(F.timestamp_millis("ms"), _duration(window_ms), _duration(slide_ms))
+    changes = messages.select("*", window).select(
+        "symbol",
+        F.col("window.start").alias("window_start"),
+        utc_date(F.unix_millis("window.start")).alias("log_date"),
+        (kind == NEW_ORDER).cast("int").alias("new_orders"),
+        (kind == FILL).cast("int").alias("fills"),
+        (kind == REJECT).cast("int").alias("rejects"),
+        F.when(kind == NEW_ORDER, notional).alias("ordered_notional"),
+        F.when(kind == FILL, notional).alias("filled_notional"),
     )
-    table = dashboard_table(job.spark, job.path("windows"))
-    job.for_each_batch("windows", totals, table.upsert, table.read, mode="update")
+    path = job.path("windows")
+    merge = partial(_dashboard(job.spark, path).merge, combine=_add_up_windows)
+    job.for_each_batch("windows", changes, merge, partial(read_dashboard, job.spark, path))
     return job

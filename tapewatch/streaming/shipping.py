@@ -8,20 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import or_zero
 from tapewatch.functions.records import to_record
-from tapewatch.functions.text import cut, matches_glob
+from tapewatch.functions.text import cut, digest, matches_glob
 from tapewatch.operators.envelopes import envelope_to_json, split_log_line
+from tapewatch.operators.rows import named, union_all
 from tapewatch.schemas import PIECES, SHORT_PIECES
+from tapewatch.sources.logs import scan_raw_lines
 from tapewatch.sources.records import SHARDS, with_random_shard
+from tapewatch.sources.storage import Folder, read_files, small_table, write_files
 from tapewatch.streaming.job import FLUSH_MS, LiveJob
 
-# Every flow is a streaming query of its own, so a configuration is necessarily short.
-MOST_FLOWS = 1_000
+# The kinds of destination, and the format of each unless a flow names another.
+RECORD_STREAM, FILE_DELIVERY = "record_stream", "file_delivery"
+_DEFAULT_FORMATS = {RECORD_STREAM: "parquet", FILE_DELIVERY: "text"}
+
+_RECEIPTS = (
+    "flow_id bigint, sink_name string, kind string, records bigint, keyed_records bigint, "
+    "different_lines bigint, line_bytes bigint"
+)
 
 
 def _records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -52,27 +63,11 @@ def ship_to_shards(
     return job
 
 
-def ship_to_bus(
-    lines: DataFrame,
-    target: str,
-    options: Mapping[str, str],
-    sink: str = "kafka",
-    flush_ms: int = FLUSH_MS,
-) -> LiveJob:
-    """Deliver every line to a message bus as a JSON `value` under a random `key`.
-
-    Only the checkpoint goes to `target`. A bus may get a line twice after a failure.
-    """
-    job = LiveJob(lines.sparkSession, target, flush_ms)
-    messages = _records(lines, SHORT_PIECES).select(F.uuid(), "payload").toDF("key", "value")
-    job.send("bus", messages, sink, options)
-    return job
-
-
 def ship_raw(lines: DataFrame, target: str, flush_ms: int = FLUSH_MS) -> LiveJob:
     """Deliver every line to `archive` as text, unchanged."""
     job = LiveJob(lines.sparkSession, target, flush_ms)
     job.append("archive", lines.select("log_line"), "text")
+    job.offer("archive", partial(scan_raw_lines, job.spark, job.path("archive")))
     return job
 
 
@@ -82,6 +77,10 @@ class Flow:
 
     With `field_names` and a `field_delimiter`, a line is cut into that many values and sent as a
     JSON object; otherwise it is sent unchanged.
+
+    A destination of the `kind` `file_delivery` gets one payload per line, spread over shard folders
+    if `random_key` is set. A `record_stream` gets each payload as a `value` under a random `key`,
+    in any Spark `format` with its `options`: Parquet by default, or `kafka` for a message bus.
     """
 
     flow_id: int
@@ -91,6 +90,13 @@ class Flow:
     max_buffer_ms: int | None = None
     field_names: Sequence[str] | None = None
     field_delimiter: str | None = None
+    kind: str = FILE_DELIVERY
+    format: str | None = None
+    options: Mapping[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.kind not in _DEFAULT_FORMATS:
+            raise ValueError(f"flow {self.flow_id} has the unknown kind {self.kind!r}")
 
     @property
     def converts(self) -> bool:
@@ -113,12 +119,30 @@ class Flow:
             return F.col("log_line")
         return to_record(self.pieces(), [name or "" for name in self.field_names])
 
+    def records(self, lines: DataFrame) -> DataFrame:
+        """The rows that the destination gets for these lines."""
+        if self.kind == RECORD_STREAM:
+            return lines.select(*named(key=F.uuid(), value=self.payload()))
+        records = lines.select(self.payload().alias("payload"))
+        return with_random_shard(records) if self.random_key else records
+
+    def layout(self) -> dict[str, object]:
+        """How the records are stored, as arguments for the library's readers and writers."""
+        return {
+            "file_format": self.format or _DEFAULT_FORMATS[self.kind],
+            "partition_by": ["shard"] if self.random_key and self.kind == FILE_DELIVERY else [],
+            "options": self.options,
+        }
+
+
+def read_flows(configuration: DataFrame, max_flows: int = 1_000) -> list[Flow]:
+    """The flows of a table whose columns are named like the fields of `Flow`.
 
-def read_flows(configuration: DataFrame) -> list[Flow]:
-    """The flows of a table whose columns are named like the fields of `Flow`."""
-    rows = configuration.take(MOST_FLOWS + 1)
-    if len(rows) > MOST_FLOWS:
-        raise ValueError(f"one job can run at most {MOST_FLOWS} flows")
+    Every flow is a streaming query of its own, so more than `max_flows` are refused.
+    """
+    rows = configuration.take(max_flows + 1)
+    if len(rows) > max_flows:
+        raise ValueError(f"one job can run at most {max_flows} flows")
     return [Flow(**row.asDict()) for row in rows]
 
 
@@ -132,31 +156,73 @@ def route_flows(
     """Run every flow as a query of its own. A file feeds all flows whose pattern it fits.
 
     A flow flushes within its `max_buffer_ms`, and within `flush_ms` in any case. Delivered text
-    does not say which line it came from; name the columns that identify a line in `journal_by` to
-    keep that in a journal beside it.
+    does not say which line it came from. For flows that write files, name the columns that
+    identify a line in `journal_by`: each batch then goes to a `batch=<n>` folder and, once it is
+    there, into the output `journal`.
     """
     if len({flow.flow_id for flow in flows}) < len(flows):
         raise ValueError("every flow needs an id of its own")
     job = LiveJob(lines.sparkSession, target, flush_ms)
+    if journal_by:
+        Folder(job.spark, job.path("journal")).create()
+        entries = _journal_entries(lines, Flow(0, "*", ""), journal_by).schema
+        job.offer("journal", partial(read_files, job.spark, job.path("journal"), entries))
     for flow in flows:
         matching = lines.where(matches_glob(F.col("file_name"), flow.file_pattern))
-        records = matching.select(flow.payload().alias("payload"))
-        records = with_random_shard(records) if flow.random_key else records
-        job.append(flow.output, records, "text", records.columns[1:], flow.max_buffer_ms)
-    if journal_by:
-        job.append("journal", _journal(lines, flows, journal_by))
+        if journal_by:
+            _deliver_with_journal(job, matching, flow, journal_by)
+        else:
+            records = flow.records(matching)
+            job.append(flow.output, records, flush_within_ms=flow.max_buffer_ms, **flow.layout())
     return job
 
 
-def _journal(lines: DataFrame, flows: Sequence[Flow], identity: Sequence[str]) -> DataFrame:
-    """One row per flow and line that it takes: `flow_id`, `identity`, `sink_name` and `pieces`."""
-    entries = [
-        F.when(
-            matches_glob(F.col("file_name"), flow.file_pattern),
-            F.struct(F.lit(flow.flow_id), F.lit(flow.sink_name), F.array(*flow.pieces())),
-        )
-        for flow in flows
-    ]
-    shape = "array<struct<flow_id bigint, sink_name string, pieces array<string>>>"
-    journal = lines.select(*identity, F.inline(F.array(*entries).cast(shape)))
-    return journal.dropna(subset=["flow_id"]).select("flow_id", *identity, "sink_name", "pieces")
+def receipts(job: LiveJob, flows: Sequence[Flow]) -> DataFrame:
+    """A row per flow of `route_flows`, counted from the files that its destination now holds.
+
+    The line of a JSON object is its values, less nulls, joined again by the flow's delimiter.
+    """
+    counted = [_receipt(job, flow) for flow in flows]
+    return union_all([small_table(job.spark, [], _RECEIPTS), *counted])
+
+
+def _journal_entries(lines: DataFrame, flow: Flow, identity: Sequence[str]) -> DataFrame:
+    return lines.select(
+        F.lit(flow.flow_id).cast("bigint").alias("flow_id"),
+        *identity,
+        F.lit(flow.sink_name).alias("sink_name"),
+        F.array(*flow.pieces()).cast("array<string>").alias("pieces"),
+    )
+
+
+def _deliver_with_journal(
+    job: LiveJob, lines: DataFrame, flow: Flow, identity: Sequence[str]
+) -> None:
+    sink, journal = job.path(flow.output), job.path(f"journal/flow={flow.flow_id}")
+    Folder(job.spark, sink).create()
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write_files(flow.records(batch), f"{sink}/batch={batch_id}", **flow.layout())
+        write_files(_journal_entries(batch, flow, identity), f"{journal}/batch={batch_id}")
+
+    read = partial(read_files, job.spark, sink, flow.records(lines).schema, **flow.layout())
+    job.for_each_batch(flow.output, lines, deliver, read, flow.max_buffer_ms)
+
+
+def _receipt(job: LiveJob, flow: Flow) -> DataFrame:
+    if flow.layout()["file_format"] == "text":
+        held = scan_raw_lines(job.spark, job.path(flow.output)).toDF("payload")
+    else:
+        held = job.read(flow.output).withColumnRenamed("value", "payload")
+    line = F.col("payload")
+    if flow.converts:
+        values = F.map_values(F.from_json("payload", "map<string, string>"))
+        line = F.array_join(values, flow.field_delimiter)
+    keyed = F.length("key") > 0 if flow.kind == RECORD_STREAM else F.lit(False)
+    return held.select(*named(line=line, keyed=keyed)).select(
+        *map(F.lit, (flow.flow_id, flow.sink_name, flow.kind)),
+        F.count("*"),
+        F.count_if("keyed"),
+        F.count_distinct(digest(F.col("line"))),
+        or_zero(F.sum(F.octet_length("line"))),
+    )

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tapewatch.cli import main
-from tests.builders import rows
+from tests.builders import log_time, order, rows
 
 
 def run(command: str) -> None:
@@ -32,6 +32,18 @@ def test_generated_logs_flow_through_the_batch_and_the_live_chain(spark, tmp_pat
     assert table("live/alerts").count() == table("batch/alerts").count() == 242
 
 
+@pytest.mark.parametrize("job", ["decode-and-alert", "alerts-on-arrival"])
+def test_a_shipped_backlog_raises_only_its_true_alerts(spark, tmp_path, job):
+    (logs := tmp_path / "logs").mkdir()
+    large = order(quantity=10_000, price=60_000)
+    times = [0, 600_000, 3_600_000, 3_660_000, 7_200_000]
+    (logs / "fix.log.1").write_text("".join(f"{log_time(ms)} 1@a {large}\n" for ms in times))
+    run(f"ship --logs {logs} --until caught-up --target {tmp_path}")
+    run(f"live {job} --records {tmp_path}/records --until caught-up --target {tmp_path}/live")
+    alerts = spark.read.parquet(f"{tmp_path}/live/alerts")
+    assert rows(alerts, "EventTimeStamp", "TotalGrossOrderCount") == [(log_time(3_660_000), 2)]
+
+
 def test_exported_logs_are_routed_by_a_flow_file(spark, small_data, tmp_path):
     flows = [{"flow_id": 1, "file_pattern": "fix.log.*", "sink_name": "all"}]
     (tmp_path / "flows.json").write_text(json.dumps(flows))

@@ -1,5 +1,8 @@
 """Continuous jobs: what they emit while running, and that batches, stops and crashes do no harm."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -8,14 +11,19 @@ import pytest
 from tapewatch.incremental.order_status import OrderStatusTable
 from tapewatch.incremental.sequence_gaps import SequenceGapTable
 from tapewatch.operators.alerts import AlertRule
+from tapewatch.operators.envelopes import envelope_to_json
 from tapewatch.plans import sql
 from tapewatch.sources.records import watch_records
+from tapewatch.sources.replay import replay_steps
 from tapewatch.streaming import alerts, decoding, dedupe, monitors
+from tapewatch.streaming.job import LiveJob
 from tapewatch.streaming.maintain import maintain
-from tests.builders import START_MS, Feed, delivery, log_time, order, reply, rows
+from tapewatch.streaming.shipping import ingest_lines
+from tests.builders import START_MS, Feed, delivery, envelope_table, log_time, order, reply, rows
 from tests.comparison import assert_same_result, run_sql
 
 LARGE_ORDER = order(quantity=10_000, price=60_000)
+HUGE_ORDER = order(quantity=10_000, price=200_000)
 
 JOBS = {
     "stream_decode_and_alert": (alerts.decode_and_alert, "alerts"),
@@ -76,7 +84,71 @@ def test_alerts_appear_as_the_clock_passes_and_ties_span_batches(feed, start):
         assert (job.read("decoded").count(), len(job.read("decoded").columns)) == (3, 11)
         feed.send(delivery(-1, LARGE_ORDER))
         job.catch_up()
-        assert (job.read("alerts").count(), job.dropped_as_late()) == (2, 1)
+        assert job.read("alerts").count() == 2
+        assert rows(job.read("late_orders"), "record_id") == [(4,)]
+
+
+def test_an_order_behind_the_clock_is_judged_listed_and_counted_later(feed, start):
+    feed.send(delivery(0, LARGE_ORDER), delivery(30_000, reply()))
+    feed.send(delivery(5, LARGE_ORDER))
+    feed.send(delivery(40_000, order()))
+    job = start(alerts.decode_and_alert).finish()
+    raised = rows(job.read("alerts"), "EventTimeStamp", "TotalGrossOrderCount")
+    assert raised == [(log_time(5), 2), (log_time(40_000), 3)]
+    assert rows(job.read("late_orders"), "record_id", "notional") == [(3, 600_000_000)]
+
+
+@pytest.mark.parametrize("alerting", [alerts.decode_and_alert, alerts.event_time_alerts])
+def test_a_breach_followed_only_by_a_reply_alerts(feed, start, alerting):
+    feed.send(delivery(0, HUGE_ORDER))
+    feed.send(delivery(3_600_000, reply()))
+    with start(alerting) as job:
+        job.catch_up()
+        assert rows(job.read("alerts"), "EventTimeStamp") == [(log_time(0),)]
+
+
+def test_a_breach_followed_by_silence_alerts(feed, start, tmp_path):
+    feed.send(delivery(int(time.time() * 1000) - START_MS, HUGE_ORDER))
+    with ThreadPoolExecutor(1) as pool, start(alerts.decode_and_alert) as job:
+        waiting = pool.submit(job.wait, heartbeat_ms=300)
+        deadline = time.time() + 60
+        while not list(tmp_path.glob("alerts/*/_SUCCESS")):
+            assert time.time() < deadline and not waiting.done()
+            time.sleep(0.1)
+    assert job.read("alerts").count() == 1
+    assert len(list(tmp_path.glob("heartbeats/[!.]*"))) == 1
+
+
+def test_orders_alert_on_arrival_by_those_before_them_alone(feed, tmp_path):
+    def run():
+        records = envelope_to_json(feed.stream())
+        with alerts.alerts_on_arrival(records, str(tmp_path), flush_ms=0) as job:
+            job.catch_up()
+            return rows(job.read("alerts"), "record_id", "TotalGrossOrderCount", "EventTimeStamp")
+
+    times = [0, 0, 60_000, 60_001, 7_200_000]
+    history = envelope_table([delivery(0, LARGE_ORDER, lag=ms) for ms in times])
+    feed.send_table(history.take([0, 0, 1]))
+    assert run() == [(2, 2, log_time(0))]
+    forget_last_commits(tmp_path)
+    feed.send_table(history[1:])
+    assert run() == [(2, 2, log_time(0)), (3, 3, log_time(60_000)), (4, 2, log_time(60_001))]
+
+
+def test_wall_clock_orders_before_the_breach_do_not_alert(feed, start):
+    feed.send(delivery(2, order()), delivery(0, LARGE_ORDER), delivery(1, LARGE_ORDER))
+    job = start(alerts.wall_clock_alerts).finish()
+    assert rows(job.read("alerts"), "record_id", "TotalGrossOrderCount") == [(1, 3), (3, 2)]
+
+
+def test_a_replay_gives_its_rows_once_in_successive_steps(spark, tmp_path):
+    batches = []
+    numbers = spark.range(0, 100, 1, 1).selectExpr("99 - id AS n")
+    for stream in replay_steps(numbers, ["n"], min_steps=3):
+        with LiveJob(spark, str(tmp_path), flush_ms=0) as job:
+            job.for_each_batch("seen", stream, lambda batch, _: batches.append(rows(batch)), None)
+            job.catch_up()
+    assert len(batches) == 3 and sum(batches, []) == [(n,) for n in range(100)]
 
 
 def test_stray_orders_are_set_aside_and_old_ones_forgotten(spark, feed, start, tmp_path):
@@ -143,6 +215,27 @@ def test_dashboard_with_a_lag_bound_counts_only_messages_on_time(feed, start):
     assert rows(job.read("windows"), "symbol", "new_orders") == [("AAA", 1)] * 5
 
 
+def test_dashboard_keeps_no_state_and_takes_a_row_that_is_days_late(feed, start):
+    feed.send(delivery(0, order()))
+    feed.send(delivery(10**9, order("BBB")))
+    feed.send(delivery(0, reply(), lag=10**9))
+    job = start(monitors.symbol_dashboard).finish()
+    totals = rows(job.read("windows"), "symbol", "new_orders", "fills", "filled_notional")
+    assert totals == [("AAA", 1, 1, 100)] * 5 + [("BBB", 1, 0, 0)] * 5
+    assert not job.queries[0].lastProgress.stateOperators
+
+
+def test_records_of_a_folder_have_their_own_ids_and_clocks(spark, tmp_path):
+    (folder := tmp_path / "records").mkdir()
+    times = [log_time(0), log_time(0), log_time(10**9), "never"]
+    (folder / "one").write_text("".join(f'{{"timestamp":"{text}"}}\n' for text in times))
+    os.utime(folder / "one", (0, START_MS / 1000 + 5))
+    job = ingest_lines(watch_records(spark, str(folder)), str(tmp_path), flush_ms=0).finish()
+    read = job.read("lines").selectExpr(f"unix_millis(arrived_at) - {START_MS}", "record_id")
+    clocks, ids = zip(*rows(read))
+    assert clocks == (0, 0, 5_000, 5_000) and len(set(ids)) == 4
+
+
 def test_decoded_records_can_be_read_on_as_a_stream(spark, tmp_path):
     (folder := tmp_path / "records").mkdir()
     for name in ("first", "second"):

@@ -17,6 +17,7 @@ from tapewatch.session import SHUFFLE_PARTITIONS, temporary_settings
 from tapewatch.sources import tables
 from tapewatch.sources.logs import scan_log_files, scan_symbol_lines
 from tapewatch.sources.named_files import write_named_files
+from tapewatch.sources.storage import small_table
 from tests.builders import START_MS, delivery, envelopes, instant, log_time, order, rows
 
 TICKETS = [
@@ -88,19 +89,51 @@ def test_ids_longer_than_their_padding_are_not_cut(spark):
     assert "|11=12345678901|" in encode.render_legs(legs).first().fixlog_message
 
 
-def test_rebuild_orders_lines_and_continues_a_long_session_in_more_files(spark, tmp_path):
+def test_rebuild_writes_one_ordered_file_per_session(spark, tmp_path):
     deliveries = [delivery(ms, f"m{ms}") for ms in (4, 2, 0, 2, 3, 1)]
     deliveries += [delivery(0, "x", "1@A"), delivery(0, "x", ""), delivery(0, "a\rb")]
-    jobs.rebuild_logs(envelopes(spark, deliveries), str(tmp_path), lines_per_file=3)
+    jobs.rebuild_logs(envelopes(spark, deliveries), str(tmp_path))
     assert files(tmp_path) == {
         "fix.log.1@A": f"{log_time(0)} 1@A x\n",
-        "fix.log.1@a": "".join(f"{log_time(ms)} 1@a m{ms}\n" for ms in (0, 1, 2)),
-        "fix.log.1@a~000001": "".join(f"{log_time(ms)} 1@a m{ms}\n" for ms in (3, 4)),
+        "fix.log.1@a": "".join(f"{log_time(ms)} 1@a m{ms}\n" for ms in range(5)),
     }
     reasons = rows(stored(spark, tmp_path, "quarantine"), "reason")
     assert reasons == [("line_break",), ("no_session",)]
 
 
+def test_many_tasks_render_a_large_file_and_it_is_still_one(spark, tiny_slices, tmp_path):
+    def render(lines):
+        return lines.withColumn("log_line", F.concat_ws(" ", "id", F.spark_partition_id()))
+
+    names = "if(id % 1000 = 0, 'fix.log.1x', 'fix.log.1') AS file_name"
+    lines = spark.range(3_000).selectExpr(names, "id")
+    manifest = write_named_files(lines, str(tmp_path), ["id"], render)
+    assert rows(manifest, "file_name", "lines") == [("fix.log.1", 2_997), ("fix.log.1x", 3)]
+    assert list(files(tmp_path)) == ["fix.log.1", "fix.log.1x"]
+    numbers, tasks = zip(*map(str.split, files(tmp_path)["fix.log.1"].splitlines()))
+    assert list(map(int, numbers)) == [n for n in range(3_000) if n % 1000] and len(set(tasks)) > 4
+
+
+def test_a_half_hour_run_gives_one_time_ordered_file(spark, tmp_path):
+    runs = launch_settings(spark, 1, START_MS, ["F"], run_minutes=30)
+    jobs.generate_logs(runs, small_table(spark, [], schemas.SYMBOL_LINES), str(tmp_path))
+    (text,) = files(tmp_path).values()
+    times = [line[:23] for line in text.splitlines()]
+    assert len(times) == 514_286 and times == sorted(times)
+
+
+def test_a_rerun_on_less_replaces_its_files_lists_the_others_and_removes_none(spark, tmp_path):
+    deliveries = [delivery(0, "a"), delivery(1, "b"), delivery(0, "c", "2@a")]
+    jobs.rebuild_logs(envelopes(spark, deliveries), str(tmp_path))
+    (tmp_path / "logs" / "fix.log.theirs").write_text("keep me")
+    for _ in range(2):
+        jobs.rebuild_logs(envelopes(spark, deliveries[:1]), str(tmp_path))
+    assert files(tmp_path)["fix.log.1@a"] == f"{log_time(0)} 1@a a\n"
+    assert list(files(tmp_path)) == ["fix.log.1@a", "fix.log.2@a", "fix.log.theirs"]
+    assert rows(stored(spark, tmp_path, "manifest"), "file_name") == [("fix.log.1@a",)]
+    assert rows(stored(spark, tmp_path, "outdated")) == [("fix.log.2@a",)]
+
+
 def test_generated_logs_hold_exactly_the_planned_orders(spark, awkward_data, tmp_path):
     orders = exports.generate_session_logs(spark, awkward_data, str(tmp_path)).collect()
 

@@ -2,13 +2,14 @@
 
 import json
 import math
+import time
 from collections import Counter
 
 import pytest
 
 from tapewatch.operators.envelopes import parse_records
 from tapewatch.plans import replays, sql, steps
-from tapewatch.schemas import PIECES
+from tapewatch.schemas import PIECES, SHORT_PIECES
 from tapewatch.sources.logs import watch_log_files
 from tapewatch.sources.records import records_from_bus
 from tapewatch.sources.tail import tail_log_files
@@ -86,16 +87,74 @@ def test_a_file_feeds_every_flow_it_matches_and_each_resumes_alone(spark, logs,
 
 def test_lines_survive_a_message_bus(spark, logs, target, tmp_path):
     (logs / "fix.log.1").write_text("a b c d\n" * 2)
-    topic = {"path": str(tmp_path / "topic")}
-    shipping.ship_to_bus(watch_log_files(spark, str(logs)), target, topic, "parquet", 0).finish()
+    flow = Flow(1, "*", "bus", True, None, SHORT_PIECES, " ", shipping.RECORD_STREAM)
+    job = shipping.route_flows(watch_log_files(spark, str(logs)), [flow], target, flush_ms=0)
     # A Parquet folder stands in for the topic, and these columns for what the bus adds.
     added = ("'t' AS topic", "0 AS partition", "hash(key) AS offset", "now() AS timestamp")
-    messages = spark.read.parquet(topic["path"]).selectExpr("binary(value) AS value", *added)
+    messages = job.finish().read(flow.output).selectExpr("binary(value) AS value", *added)
     records = parse_records(records_from_bus(messages))
     assert rows(records, *PIECES) == [("a", "b", "c d")] * 2
     assert len(set(rows(records, "record_id"))) == 2
 
 
+def test_the_journal_lists_exactly_what_the_sinks_hold(spark, logs, target):
+    flows = [Flow(1, "fix.log.*", "s", True, None, ["a", "b"], "|"), Flow(2, "*", "s")]
+    for name, text in {"fix.log.1": "x|y|z\n\n", "other": "x|y|z\n"}.items():
+        (logs / name).write_text(text)
+        lines = watch_log_files(spark, str(logs), "*")
+        job = shipping.route_flows(lines, flows, target, ["file_name"], flush_ms=0).finish()
+    objects, raw = (rows(job.read(flow.output), "payload") for flow in flows)
+    held = [(1, list(json.loads(text).values())) for (text,) in objects]
+    held += [(2, [text]) for (text,) in raw]
+    assert len(held) == 5 and rows(job.read("journal"), "flow_id", "pieces") == held
+
+
+@pytest.mark.parametrize("journal_by", [(), ["file_name"]])
+def test_a_flow_flushes_within_its_own_buffer_time(spark, logs, target, journal_by):
+    prompt, patient = Flow(1, "*", "s", max_buffer_ms=200), Flow(2, "*", "s")
+
+    def wait_for(query, batch_id):
+        deadline = time.time() + 60
+        while not any(b.batchId == batch_id and b.numInputRows for b in query.recentProgress):
+            assert time.time() < deadline
+            time.sleep(0.1)
+
+    (logs / "fix.log.1").write_text("first\n")
+    lines = watch_log_files(spark, str(logs))
+    with shipping.route_flows(lines, [prompt, patient], target, journal_by, 10**12) as job:
+        for query in job.queries:
+            wait_for(query, batch_id=0)
+        (logs / "fix.log.2").write_text("second\n")
+        wait_for(job.queries[0], batch_id=1)
+        assert [job.read(flow.output).count() for flow in (prompt, patient)] == [2, 1]
+
+
+def test_receipts_count_what_each_kind_of_destination_holds(spark, logs, target, tmp_path):
+    flows = [
+        Flow(1, "*", "s", True, None, ["a", "a", "b"], "--", "record_stream"),
+        Flow(2, "*", "s", kind="record_stream", format="json", options={"compression": "gzip"}),
+        Flow(3, "*", "s"),
+        Flow(4, "nothing", "s"),
+    ]
+    (logs / "fix.log.1").write_text("\ufeffé--\n\nx--y--z--\nx--y--z--\n", encoding="utf-8")
+    lines = watch_log_files(spark, str(logs), exact=True)
+    job = shipping.route_flows(lines, flows, target, flush_ms=0).finish()
+    assert rows(shipping.receipts(job, flows)) == [
+        (1, "s", "record_stream", 4, 4, 3, 25),
+        (2, "s", "record_stream", 4, 4, 3, 25),
+        (3, "s", "file_delivery", 4, 0, 3, 25),
+        (4, "s", "file_delivery", 0, 0, 0, 0),
+    ]
+    assert list(tmp_path.glob("target/*/flow-2/*.json.gz"))
+
+
+def test_a_byte_order_mark_reaches_the_archive_and_comes_back(spark, logs, target):
+    (logs / "fix.log.0:0 é%41").write_text("\ufeffa\n\ufeffb\n", encoding="utf-8")
+    (logs / "fix.log.1").write_text("\ufeff\nc\n", encoding="utf-8")
+    job = shipping.ship_raw(watch_log_files(spark, str(logs), exact=True), target, flush_ms=0)
+    assert rows(job.finish().read("archive")) == [("c",), ("\ufeff",), ("\ufeffa",), ("\ufeffb",)]
+
+
 def test_flows_cannot_share_an_id(spark, logs, target):
     with pytest.raises(ValueError, match="id of its own"):
         shipping.route_flows(watch_log_files(spark, str(logs)), [Flow(1, "*", "s")] * 2, target)
@@ -108,7 +167,7 @@ def test_growing_files_give_each_whole_line_once(spark, logs, target):
             file.write(data)
 
     def start():
-        lines = tail_log_files(spark, str(logs), "*", bytes_per_task=7)
+        lines = tail_log_files(spark, str(logs), f"{target}/offsets", "*", bytes_per_task=7)
         return shipping.ingest_lines(lines, target, flush_ms=0)
 
     def read(job):
@@ -129,3 +188,16 @@ def test_growing_files_give_each_whole_line_once(spark, logs, target):
         assert read(job)[4:] == [("a", 31, "half and rest"), ("b", 0, "no end yet")]
         (logs / "b" / "fix.log.00:00").write_text("restart\n")
         assert read(job)[6:] == [("b", 0, "restart")]
+
+
+def test_a_backlog_comes_in_bounded_batches_and_a_replaced_file_in_full(spark, logs, tmp_path):
+    old, new = ([f"{age}{n:02}" for n in range(count)] for age, count in [("old", 30), ("new", 31)])
+    lines = tail_log_files(spark, str(logs), str(tmp_path / "offsets"), bytes_per_task=9)
+    with shipping.ingest_lines(lines, str(tmp_path), flush_ms=0) as job:
+        for content in (old, new):
+            (logs / ".draft").write_text("".join(f"{line}\n" for line in content))
+            (logs / ".draft").replace(logs / "fix.log.1")
+            job.catch_up()
+    assert rows(job.read("lines"), "log_line") == [(line,) for line in new + old]
+    assert max(batch.numInputRows for batch in job.queries[0].recentProgress) == 12
+    assert len(list((tmp_path / "offsets").iterdir())) == 2
