@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +14,29 @@ from tapewatch.operators.rows import join_null_safe
 from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import AMOUNT, TOTAL
 from tapewatch.sources.batch_tables import AppendTable, KeyedTable, log_dates, on_dates
-from tapewatch.sources.storage import materialize
+from tapewatch.sources.storage import materialize, small_table
 
-_EPOCH = date(1970, 1, 1)
-
-_ORDERS = f"record_id bigint, symbol string, ms bigint, notional {AMOUNT}, log_date date"
+_ORDERS = (
+    f"record_id bigint, symbol string, ms bigint, notional {AMOUNT}, arrived_on date, log_date date"
+)
 _ALERTS = (
     f"record_id bigint, symbol string, log_time timestamp, gross_notional {TOTAL}, "
     "order_count bigint, settled_on date"
 )
+_INCREMENTS = "arrived_on date"
 
 
 class AlertTable:
     """Alerts by log time, loaded one UTC day of arrivals at a time.
 
-    After each day the table equals one run over everything loaded so far. `settled_on` is the
-    day that last changed an alert. Notional is never negative, so no alert is ever withdrawn.
+    After each increment the table equals one run over everything loaded so far. `settled_on` is the
+    latest arrival date in an alert's frame. Notional is never negative, so no alert is withdrawn.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = BILLION_A_MINUTE):
+        self._spark = spark
         self._rule = rule
+        self._increments = AppendTable(spark, f"{path}/increments", _INCREMENTS)
         self._orders = AppendTable(spark, f"{path}/orders", _ORDERS, ["log_date"])
         self._alerts = KeyedTable(spark, f"{path}/alerts", _ALERTS, ["record_id"])
 
@@ -42,32 +45,52 @@ class AlertTable:
         return self._alerts.read()
 
     def loaded_through(self) -> date | None:
-        """The last day that was loaded completely."""
-        day_number = self._alerts.last_batch()
-        return None if day_number is None else _EPOCH + timedelta(day_number)
+        """The newest arrival date of which anything is loaded."""
+        return self._increments.read().agg(F.max("arrived_on")).first()[0]
 
-    def refresh(self, envelopes: DataFrame, through: date | None = None) -> list[date]:
-        """Load, in order, the days after `loaded_through` on which orders arrived; return them.
+    def refresh(
+        self, envelopes: DataFrame, through: date | None = None, reread_days: int = 1
+    ) -> list[date]:
+        """Load the orders that the table lacks, an arrival date at a time; return those dates.
 
-        A day is loaded once, so while deliveries still come in, name the last closed day.
+        A day may have been loaded while it was still open. So the newest loaded day, and the
+        `reread_days` before it, are read again, and orders already stored are told by their id.
         """
-        if (last := self._alerts.last_batch()) is not None:
-            next_midnight = F.timestamp_millis(F.lit((last + 1) * DAY_MS))
-            envelopes = envelopes.where(F.col("arrived_at") >= next_midnight)
+        newest = self.loaded_through()
         dates = {"log_date": utc_date(F.col("ms")), "arrived_on": utc_date(F.col("arrived_ms"))}
-        orders = new_orders(envelopes, "arrived_ms").withColumns(dates)
-        pending = materialize(orders, ["arrived_on"])
+        if newest is None:
+            orders = new_orders(envelopes, "arrived_ms")
+        else:
+            since = newest - timedelta(reread_days)
+            recent = F.col("arrived_at") >= datetime.combine(since, time(), timezone.utc)
+            stored = self._orders.read(before=self._next_number())
+            known = stored.where(F.col("arrived_on") >= since)
+            orders = new_orders(envelopes.where(recent), "arrived_ms")
+            orders = orders.join(known, "record_id", "left_anti")
+        pending = materialize(orders.withColumns(dates), ["arrived_on"])
         days = [day for (day,) in pending.select("arrived_on").distinct().collect()]
         days = sorted(day for day in days if through is None or day <= through)
         for day in days:
-            number = (day - _EPOCH).days
-            fresh = self._orders.commit(pending.where(F.col("arrived_on") == day), number)
-            revised = self._revised_alerts(fresh, self._orders.read(before=number))
-            self._alerts.upsert(revised.withColumn("settled_on", F.lit(day)), number)
+            self._load(pending.where(F.col("arrived_on") == day), day, newest or day)
         return days
 
-    def _revised_alerts(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """The alerts whose frame holds a fresh order."""
+    def _next_number(self) -> int:
+        last = self._increments.last_batch()
+        return 0 if last is None else last + 1
+
+    def _load(self, orders: DataFrame, day: date, newest: date) -> None:
+        """Apply one increment. It counts as loaded only once it is listed, which comes last."""
+        number = self._next_number()
+        fresh = self._orders.commit(orders, number)
+        later_days = [day + timedelta(n + 1) for n in range((newest - day).days)]
+        stored = self._orders.read(before=number)
+        self._alerts.upsert(self._revised_alerts(fresh, stored, day, later_days), number)
+        self._increments.commit(small_table(self._spark, [(day,)], _INCREMENTS), number)
+
+    def _revised_alerts(
+        self, fresh: DataFrame, stored: DataFrame, day: date, later_days: list[date]
+    ) -> DataFrame:
+        """The alerts whose frame holds a fresh order. Stored ones may be from `later_days`."""
         window_ms = self._rule.window_ms
         interval = floor_to(F.col("ms"), window_ms)
         # A fresh order changes frames up to a window later, and those reach a window back.
@@ -81,12 +104,16 @@ class AlertTable:
         marked = fresh.withColumn("fresh", F.lit(True))
         orders = materialize(nearby.unionByName(marked, allowMissingColumns=True))
         sums = {"sum": F.sum("notional"), "all": F.count("*"), "new": F.count("fresh")}
+        later = {f"on_{each:%Y%m%d}": each for each in reversed(later_days)}
+        sums |= {name: F.count_if(F.col("arrived_on") == each) for name, each in later.items()}
+        settled_on = [F.when(F.col(name) > 0, each) for name, each in later.items()]
         totals = trailing_sums(
             ticks(orders, ["symbol"], **sums),
             ["symbol"],
             gross_notional=Trailing("sum", window_ms),
             order_count=Trailing("all", window_ms),
             fresh_count=Trailing("new", window_ms),
+            **{name: Trailing(name, window_ms) for name in later},
         )
         revised = (F.col("fresh_count") > 0) & (F.col("gross_notional") > self._rule.threshold)
         return salted_join(orders, totals.where(revised), ["symbol", "ms"]).select(
@@ -95,4 +122,5 @@ class AlertTable:
             F.timestamp_millis("ms").alias("log_time"),
             F.col("gross_notional").cast(TOTAL),
             "order_count",
+            F.coalesce(*settled_on, F.lit(day)).alias("settled_on"),
         )

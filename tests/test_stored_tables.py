@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tapewatch.plans import intake
 from tapewatch.sources import batch_tables, tables
 from tapewatch.sources.batch_tables import AppendTable, KeyedTable
 from tapewatch.sources.storage import (
+    Iterations,
     Workspace,
     scratch_folder,
     scratch_scope,
@@ -97,7 +99,8 @@ def test_a_late_order_revises_only_the_alerts_it_touches(spark, tmp_path):
     assert rows(table.read(), "record_id") == [(2,)]
     assert table.refresh(history) == [date(2024, 1, 3)]
     # A stop after the day's orders were stored, but before its alerts were.
-    (max((tmp_path / "alerts").iterdir()) / "_SUCCESS").unlink()
+    for name in ("alerts", "increments"):
+        (max((tmp_path / name).iterdir()) / "_SUCCESS").unlink()
     assert table.refresh(history) == [table.loaded_through()]
     assert table.refresh(history) == []
     assert rows(table.read(), "record_id", "order_count", "settled_on") == [
@@ -107,6 +110,42 @@ def test_a_late_order_revises_only_the_alerts_it_touches(spark, tmp_path):
     assert spark.read.parquet(str(max((tmp_path / "alerts").iterdir()))).count() == 1
 
 
+def test_days_loaded_while_still_open_are_completed_later(spark, tmp_path):
+    large = order(quantity=10_000, price=60_000)
+    times = [0, 1_000, 2_000, DAY_MS, DAY_MS - 1]
+    history = envelopes(spark, [delivery(ms, large) for ms in times])
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    for last_id, days in [(2, [first]), (4, [first, second]), (5, [first]), (5, [])]:
+        so_far = history.where(F.col("record_id") <= last_id)
+        assert AlertTable(spark, str(tmp_path)).refresh(so_far) == days
+    alerts = AlertTable(spark, str(tmp_path)).read()
+    assert rows(alerts, "record_id", "order_count", "settled_on") == [
+        (2, 2, first),
+        (3, 3, first),
+        (4, 2, second),
+    ]
+
+
+def test_a_batch_reads_only_the_parts_that_hold_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=8)
+    table.upsert(small_table(spark, [(str(n), n) for n in range(40)], SCHEMA), 0)
+    # Every other part is damaged on purpose, so that reading it would fail.
+    others = [f for f in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(f)[1].to_pylist()]
+    for path in others:
+        path.write_text("made-up damage")
+    found = table.read(matching=small_table(spark, [("7",)], "key string"))
+    assert len(others) == 7 and rows(found) == [("7", 7)]
+
+
+def test_a_loop_keeps_only_its_last_result(spark):
+    iterations, numbers, files = Iterations(spark), spark.range(0, 1, 1, 1), []
+    for _ in range(3):
+        numbers = iterations.store(numbers.selectExpr("id + 1 AS id"))
+        files += numbers.inputFiles()
+    assert rows(numbers) == [(3,)]
+    assert [Path(uri.removeprefix("file:")).exists() for uri in files] == [False, False, True]
+
+
 def test_merging_a_source_again_changes_neither_archive_nor_quarantine(spark, tmp_path):
     archive = MessageArchive(spark, str(tmp_path))
     stream = envelopes(spark, [delivery(0, "a"), delivery(0, "a"), delivery(0, None)])
