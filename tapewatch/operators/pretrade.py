@@ -1,86 +1,91 @@
 """Enforcing the notional limit: block each order that would breach it.
 
 Blocked orders use no room, so every decision depends on the earlier ones and no window function
-can express it. Spark finds the places where that dependence breaks and cuts each symbol into
-independent *chains* there. Chains are decided side by side, each by a single scan that keeps
-one window of accepted amounts in memory. A chain too long for one task is decided in *legs* of
-bounded size, each starting from the stored end of the one before.
+can express it. All that can be done side by side is:
+
+1. Tickets above the limit are set aside, and each symbol is cut into independent *chains* wherever
+   the dependence breaks.
+2. The chains are sorted and packed into *blocks*, each summarised by its sum and least amount.
+3. Only the walk along a chain's blocks is serial. It accepts or skips a whole block by its summary,
+   and in a mixed one looks only at the tickets that could still fit.
+4. The room that each ticket saw is a distributed running sum over the accepted ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import money_sum, quotient
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule
+from tapewatch.operators.frames import trailing_sums_in_order
 from tapewatch.operators.ordered import number_rows
+from tapewatch.operators.rows import named
 from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import TOTAL
-from tapewatch.sources.storage import materialize, scratch_folder, write_table
-
-TICKETS_PER_LEG = 2_000_000
+from tapewatch.sources.storage import materialize
 
 # Cutting after a calm interval copies that interval, so only every tenth is considered.
 _INTERVALS_PER_CUT = 10
 
-_DECIDED = (
-    f"chain bigint, ms bigint, order_id bigint, symbol string, notional {TOTAL}, "
-    "cents bigint, lead_in boolean, used_cents bigint"
-)
-
 
 def pretrade_limit_check(
-    tickets: DataFrame, rule: AlertRule = BILLION_A_MINUTE, tickets_per_leg: int = TICKETS_PER_LEG
+    tickets: DataFrame, rule: AlertRule = BILLION_A_MINUTE, block_tickets: int = 1_024
 ) -> DataFrame:
     """Decide each symbol's tickets in order of time and id.
 
     A ticket is accepted if its notional, with that accepted in the window before it, stays within
     the threshold. Tickets lacking a symbol, a time, or a positive quantity and price are left out.
+    `block_tickets` does not affect the result.
     """
-    limit_cents = rule.threshold * 100
-    notional = (F.col("quantity") * F.col("price")).cast(TOTAL)
-    ms = F.col("order_ms")
+    notional, ms = (F.col("quantity") * F.col("price")).cast(TOTAL), F.col("order_ms")
     # Tickets may carry any time at all, and unlike an interval's start its number cannot overflow.
     interval = quotient(ms, rule.window_ms) - (ms % rule.window_ms < 0).cast("int")
     usable = (
         tickets.dropna(subset=["symbol", "order_ms"])
         .where((F.col("quantity") > 0) & (F.col("price") > 0))
-        .select(
-            "order_id",
-            "symbol",
-            ms.alias("ms"),
-            interval.alias("interval"),
-            notional.alias("notional"),
-            # All amounts over the limit are blocked alike, so capping them changes no decision.
-            F.least(notional * 100, F.lit(limit_cents + 1)).cast("bigint").alias("cents"),
-        )
+        .select("order_id", "symbol", *named(ms=ms, interval=interval, notional=notional))
     )
-    chains = materialize(_plan_chains(usable, rule))
-
-    def tickets_of(some_chains: DataFrame) -> DataFrame:
-        return salted_join(usable, some_chains, ["symbol", "interval"]).drop("interval", "tickets")
-
-    lengths = chains.groupBy("chain").agg(F.sum("tickets").alias("tickets"))
-    longest = lengths.agg(F.max("tickets")).first()[0] or 0
-    if longest <= tickets_per_leg:
-        decided = _decide(tickets_of(chains), rule)
-    else:
-        too_long = lengths.where(F.col("tickets") > tickets_per_leg)
-        short, long = (tickets_of(chains.join(too_long, "chain", how)) for how in ("anti", "semi"))
-        legs = math.ceil(longest / tickets_per_leg)
-        decided = _decide(short, rule).union(_decide_in_legs(long, rule, tickets_per_leg, legs))
-    return decided.where(~F.col("lead_in")).select(
-        "order_id",
-        "symbol",
-        "notional",
-        (F.col("used_cents").cast(TOTAL) / 100).cast(TOTAL).alias("used_notional"),
-        (F.col("used_cents") + F.col("cents") <= limit_cents).alias("accepted"),
+    possible = F.col("notional") <= rule.threshold
+    too_large = usable.where(~possible).drop("interval").withColumn("accepted", F.lit(False))
+    decided = materialize(_decide(usable.where(possible), rule, block_tickets).union(too_large))
+
+    own = F.when(F.col("accepted"), F.col("notional")).otherwise(0)
+    summed = trailing_sums_in_order(decided, ["symbol"], ["order_id"], rule.window_ms, used=own)
+    used_before = (F.col("used").cast(TOTAL) - own).cast(TOTAL).alias("used_notional")
+    return summed.select("order_id", "symbol", "notional", used_before, "accepted")
+
+
+def _decide(tickets: DataFrame, rule: AlertRule, block_tickets: int) -> DataFrame:
+    chained = salted_join(tickets, _plan_chains(tickets, rule), ["symbol", "interval"])
+    place = F.col("number") - 1
+    placed = materialize(
+        number_rows(chained.drop("interval"), ["chain"], ["ms", "order_id"], "number")
+        .withColumn("block", quotient(place, block_tickets))
+        .withColumn("number", (place % block_tickets).cast("int"))
+    )
+    cents = (F.col("notional") * 100).cast("bigint").alias("cents")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "ms", cents)))
+    blocks = (
+        placed.groupBy("chain", "block")
+        .agg(*named(total=F.sum(cents), least=F.min(cents), tickets=in_order))
+        .select("chain", "block", "total", "least", "tickets.ms", "tickets.cents")
+        .repartition("chain")
+        .sortWithinPartitions("chain", "block")
+    )
+    walk = partial(_walk_chains, rule.window_ms, rule.threshold * 100)
+    verdicts = blocks.mapInArrow(walk, "chain bigint, block bigint, verdicts array<boolean>")
+    return (
+        placed.where(~F.col("lead_in"))
+        .join(verdicts, ["chain", "block"])
+        .withColumn("accepted", F.get("verdicts", "number"))
+        .select("order_id", "symbol", "ms", "notional", "accepted")
     )
 
 
@@ -94,9 +99,8 @@ def _plan_chains(tickets: DataFrame, rule: AlertRule) -> DataFrame:
     interval = F.col("interval")
     timeline = Window.partitionBy("symbol").orderBy("interval")
     intervals = tickets.groupBy("symbol", "interval").agg(
-        F.count("*").alias("tickets"),
         F.min("order_id").alias("first_id"),
-        money_sum(F.when(F.col("notional") <= rule.threshold, F.col("notional"))).alias("load"),
+        money_sum("notional").alias("load"),
     )
     adjoins = (F.lag("interval").over(timeline) + 1).eqNullSafe(interval)
     load_before = F.when(adjoins, F.lag("load").over(timeline)).otherwise(0)
@@ -109,71 +113,76 @@ def _plan_chains(tickets: DataFrame, rule: AlertRule) -> DataFrame:
         .withColumn("starts", starts)
         .withColumn("own", F.last(starting_id, ignorenulls=True).over(timeline))
         .withColumn("next", F.lead(F.when(F.col("adjoins"), starting_id)).over(timeline))
-        .unpivot(["symbol", "interval", "tickets"], ["own", "next"], "role", "chain")
+        .unpivot(["symbol", "interval"], ["own", "next"], "role", "chain")
         .dropna(subset=["chain"])
         .withColumn("lead_in", F.col("role") == "next")
         .drop("role")
     )
 
 
-def _scan_chains(
-    batches: Iterator[pa.RecordBatch], window_ms: int, limit_cents: int
+class _Ledger:
+    """What a chain has accepted lately: the times, and the running sum up to each of them."""
+
+    def __init__(self, window_ms: int, limit: int):
+        self._window_ms = window_ms
+        self._limit = limit
+        self._times = np.zeros(0, np.int64)
+        self._sums = np.zeros(1, np.int64)
+
+    def decide(self, ms: np.ndarray, cents: np.ndarray, total: int, least: int) -> np.ndarray:
+        """Which tickets of the next block are accepted."""
+        first_room, last_room = self._room(ms[[0, -1]])
+        if least > last_room:
+            return np.zeros(len(ms), bool)
+        accepted = np.ones(len(ms), bool) if total <= first_room else self._pick(ms, cents)
+        self._book(ms[accepted], cents[accepted])
+        return accepted
+
+    def _frame_start(self, ms: np.ndarray) -> np.ndarray:
+        return np.maximum(ms, np.iinfo(np.int64).min + self._window_ms) - self._window_ms
+
+    def _room(self, ms: np.ndarray) -> np.ndarray:
+        """What the earlier blocks leave of the limit at these times."""
+        expired = self._sums[np.searchsorted(self._times, self._frame_start(ms))]
+        return self._limit - (self._sums[-1] - expired)
+
+    def _pick(self, ms: np.ndarray, cents: np.ndarray) -> np.ndarray:
+        slack = self._room(ms) - cents
+        fitting = np.flatnonzero(slack >= 0)
+        accepted, taken, used = np.zeros(len(ms), bool), deque(), 0
+        columns = (fitting, ms[fitting], cents[fitting], slack[fitting])
+        for place, at, amount, spare in zip(*(column.tolist() for column in columns)):
+            while taken and taken[0][0] < at - self._window_ms:
+                used -= taken.popleft()[1]
+            if used <= spare:
+                accepted[place] = True
+                taken.append((at, amount))
+                used += amount
+        return accepted
+
+    def _book(self, ms: np.ndarray, cents: np.ndarray) -> None:
+        """Add accepted tickets, one entry per millisecond, and forget those that have expired."""
+        if len(ms):
+            last_of_tick = np.append(ms[1:] != ms[:-1], True)
+            oldest, end = np.searchsorted(self._times, [self._frame_start(ms[0]), ms[0]])
+            added = self._sums[-1] + np.cumsum(cents)[last_of_tick]
+            self._times = np.concatenate([self._times[oldest:end], ms[last_of_tick]])
+            self._sums = np.concatenate([self._sums[oldest : end + 1], added]) - self._sums[oldest]
+
+
+def _walk_chains(
+    window_ms: int, limit_cents: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Append to tickets, sorted by chain and time, the accepted cents in the window before each."""
-    current, accepted, used = None, deque(), 0
+    """Give blocks, sorted by chain and number, a verdict for each of their tickets."""
+    current = ledger = None
     for batch in batches:
-        used_before = []
-        columns = (batch[name].to_numpy().tolist() for name in ("chain", "ms", "cents"))
-        for chain, ms, cents in zip(*columns):
+        ms, cents = (batch[name].flatten().to_numpy() for name in ("ms", "cents"))
+        bounds = np.append(0, np.cumsum(batch["ms"].value_lengths())).tolist()
+        summaries = (batch[name].to_pylist() for name in ("chain", "total", "least"))
+        accepted = np.zeros(len(ms), bool)
+        for block, chain, total, least in zip(map(slice, bounds, bounds[1:]), *summaries):
             if chain != current:
-                current, accepted, used = chain, deque(), 0
-            while accepted and accepted[0][0] < ms - window_ms:
-                used -= accepted.popleft()[1]
-            used_before.append(used)
-            if used + cents <= limit_cents:
-                accepted.append((ms, cents))
-                used += cents
-        yield batch.append_column("used_cents", pa.array(used_before, pa.int64()))
-
-
-def _decide(chained: DataFrame, rule: AlertRule) -> DataFrame:
-    window_ms, limit_cents = rule.window_ms, rule.threshold * 100
-    return (
-        chained.select("chain", "ms", "order_id", "symbol", "notional", "cents", "lead_in")
-        .repartition("chain")
-        .sortWithinPartitions("chain", "ms", "order_id")
-        .mapInArrow(lambda batches: _scan_chains(batches, window_ms, limit_cents), _DECIDED)
-    )
-
-
-def _decide_in_legs(
-    chained: DataFrame, rule: AlertRule, tickets_per_leg: int, legs: int
-) -> DataFrame:
-    """Decide the first leg of all chains at once, then the second of those that have one, ..."""
-    spark = chained.sparkSession
-    folder = scratch_folder(spark, "limit-check")
-    numbered = number_rows(chained, ["chain"], ["ms", "order_id"], "place")
-    by_leg = numbered.withColumn("leg", quotient(F.col("place") - 1, tickets_per_leg))
-    waiting = materialize(by_leg, ["leg"])
-    decided = None
-    for leg in range(legs):
-        tickets = waiting.where(F.col("leg") == leg)
-        if decided is not None:
-            going_on = tickets.select("chain").distinct()
-            lead_in = _open_window(decided, rule).join(going_on, "chain")
-            tickets = tickets.unionByName(lead_in, allowMissingColumns=True)
-        decided = write_table(_decide(tickets, rule), f"{folder}/decided/leg={leg}")
-    return spark.read.schema(_DECIDED).parquet(f"{folder}/decided").drop("leg")
-
-
-def _open_window(decided: DataFrame, rule: AlertRule) -> DataFrame:
-    """What each chain accepted in its last window, as lead-in tickets that will pass again."""
-    last_ms = F.max("ms").over(Window.partitionBy("chain"))
-    return (
-        decided.where(F.col("used_cents") + F.col("cents") <= rule.threshold * 100)
-        .groupBy("chain", "ms")
-        .agg(F.sum("cents").alias("cents"))
-        .withColumn("age_ms", last_ms - F.col("ms"))
-        .where(F.col("age_ms") <= rule.window_ms)
-        .select("chain", "ms", "cents", F.lit(True).alias("lead_in"))
-    )
+                current, ledger = chain, _Ledger(window_ms, limit_cents)
+            accepted[block] = ledger.decide(ms[block], cents[block], total, least)
+        verdicts = pa.ListArray.from_arrays(bounds, accepted)
+        yield batch.select(["chain", "block"]).append_column("verdicts", verdicts)

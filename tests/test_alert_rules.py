@@ -86,8 +86,8 @@ def test_debouncing_does_not_depend_on_the_blocks(spark, block_ms):
     assert rows(actual, "record_id", "held_back") == sorted(sent.items())
 
 
-@pytest.mark.parametrize("tickets_per_leg", [150, 1_000_000])
-def test_limit_check_equals_deciding_ticket_by_ticket(spark, tickets_per_leg):
+@pytest.mark.parametrize("block_tickets", [3, 150, 1_000_000])
+def test_limit_check_equals_deciding_ticket_by_ticket(spark, block_tickets):
     random, rule = Random(0), AlertRule(window_ms=100, threshold=100)
     flows = {"saturated": (500, 300, 120), "mostly calm": (900, 3_000, 30), "instant": (400, 1, 9)}
     drawn = [
@@ -103,7 +103,7 @@ def test_limit_check_equals_deciding_ticket_by_ticket(spark, tickets_per_leg):
         expected.append((order_id, used, used + amount <= rule.threshold))
         accepted += [(symbol, ms, amount)] if expected[-1][2] else []
     schema = "order_id bigint, symbol string, order_ms bigint, quantity int, price decimal(18,2)"
-    actual = pretrade_limit_check(spark.createDataFrame(tickets, schema), rule, tickets_per_leg)
+    actual = pretrade_limit_check(spark.createDataFrame(tickets, schema), rule, block_tickets)
     assert rows(actual, "order_id", "used_notional", "accepted") == sorted(expected)
 
 
