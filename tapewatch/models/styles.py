@@ -15,8 +15,6 @@ from tapewatch.sources.storage import small_table, write_table
 
 FEATURES = ("log_orders", "log_quantity", "buy_share", "top_symbol_share")
 
-_MOST_ITERATIONS = 300
-_MOST_ATTEMPTS = 10
 _SCHEMA = "scales array<double>, centres array<array<double>>"
 
 
@@ -55,8 +53,18 @@ class StyleModel:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, sessions: DataFrame, styles: int = 4, seed: int = 0) -> StyleModel:
-        """Cluster until no centre moves. There are fewer styles only if sessions are too alike."""
+    def fit(
+        cls,
+        sessions: DataFrame,
+        styles: int = 4,
+        seed: int = 0,
+        attempts: int = 10,
+        iterations: int = 300,
+    ) -> StyleModel:
+        """Cluster until no centre moves. There are fewer styles only if sessions are too alike.
+
+        It is an error if none of the `attempts` settles within `iterations` with no empty cluster.
+        """
         spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
         different, *deviations = sessions.agg(F.count_distinct(*FEATURES), *spreads).first()
         scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
@@ -64,14 +72,14 @@ class StyleModel:
             return cls(scales, [[0.0] * len(FEATURES)])
         points = sessions.select(array_to_vector(F.array(*_scaled(scales))).alias("features"))
         wanted = min(styles, different)
-        # An unlucky start can leave a cluster empty.
-        for attempt in range(_MOST_ATTEMPTS):
-            means = KMeans(
-                k=wanted, maxIter=_MOST_ITERATIONS, initSteps=2 + attempt, seed=seed + attempt
-            ).fit(points)
-            if all(means.summary.clusterSizes):
-                break
-        return cls(scales, sorted(centre.tolist() for centre in means.clusterCenters()))
+        # An unlucky start can leave a cluster empty, or take too long to settle.
+        for attempt in range(attempts):
+            means = KMeans(k=wanted, maxIter=iterations, initSteps=2 + attempt, seed=seed + attempt)
+            fitted = means.fit(points)
+            sizes = fitted.summary.clusterSizes
+            if len(sizes) == wanted and all(sizes) and fitted.summary.numIter < iterations:
+                return cls(scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+        raise RuntimeError(f"{attempts} attempts gave no {wanted} settled, occupied clusters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StyleModel:

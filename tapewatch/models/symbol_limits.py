@@ -1,8 +1,9 @@
 """An alert limit per symbol and day: a high percentile of its trailing notional on earlier days.
 
-Giving every day a copy of all earlier orders would cost the square of the history. Amounts are
-instead counted in narrow bands. The counts show which band holds a day's percentile, and only
-the orders of that band are ranked, which still gives the exact value.
+Giving every day a copy of all earlier orders would cost the square of the history. A symbol's
+amounts are instead numbered once, in ascending order, and each day narrows down the number of its
+percentile with one histogram per digit. Days meet only counts, never the amounts behind them, so
+the work is in proportion to the history, and the result is exact.
 """
 
 from __future__ import annotations
@@ -15,53 +16,59 @@ from tapewatch.functions.numbers import or_zero, percentile_rank
 from tapewatch.functions.times import utc_date
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, trailing_notional
 from tapewatch.operators.decode import read_messages
-from tapewatch.operators.ordered import running
+from tapewatch.operators.ordered import number_rows
+from tapewatch.operators.rows import named
 from tapewatch.operators.skew import salted_join
 from tapewatch.schemas import TOTAL
 from tapewatch.sources.storage import materialize
 
-# Bands are 1.6% wide, and fewer than 4,000 of them cover every possible amount.
-_BANDS_PER_E_FOLD = 64
+# A histogram has up to 2**10 bins, so two of them cover a million amounts and four a trillion.
+_DIGIT_BITS = 10
 
 _SYMBOL_DAY = ["symbol", "log_date"]
 
 
 def _on_earlier_days(count: str, *keys: str) -> Column:
-    days = Window.partitionBy(*keys).orderBy("log_date")
-    return or_zero(F.sum(count).over(days.rowsBetween(Window.unboundedPreceding, -1)))
+    days = Window.partitionBy(*keys).orderBy(F.unix_date("log_date"))
+    return or_zero(F.sum(count).over(days.rangeBetween(Window.unboundedPreceding, -1)))
 
 
-def _locate_percentiles(frames: DataFrame, percent: int, min_orders: int) -> DataFrame:
-    """Per symbol and day, the `band` that holds the percentile and its `rank_in_band`."""
-    counts = materialize(frames.groupBy(*_SYMBOL_DAY, "band").agg(F.sum("orders").alias("orders")))
-    bands = counts.groupBy("symbol").agg(F.collect_set("band").alias("bands"))
-    days = counts.select(*_SYMBOL_DAY).distinct().join(bands, "symbol")
-    day = Window.partitionBy(*_SYMBOL_DAY)
+def _narrow(searches: DataFrame, amounts: DataFrame, shift: int) -> DataFrame:
+    """Add a digit to each day's `prefix`, the known start of its percentile's `place`.
+
+    `rank` says which of the earlier days' orders with that prefix is sought.
+    """
+    counts = amounts.groupBy(*_SYMBOL_DAY, F.shiftright("place", shift).alias("prefix"))
+    first = F.shiftleft("prefix", _DIGIT_BITS)
+    last = F.least(first + (2**_DIGIT_BITS - 1), F.shiftright("last_place", shift))
+    bins = searches.withColumn("prefix", F.explode(F.sequence(first, last)))
     earlier = F.col("earlier")
-    in_lower_bands = F.sum(earlier).over(day.orderBy("band")) - earlier
+    below = F.sum(earlier).over(Window.partitionBy(*_SYMBOL_DAY).orderBy("prefix")) - earlier
     return (
-        days.select(*_SYMBOL_DAY, F.explode("bands").alias("band"))
-        .join(counts, [*_SYMBOL_DAY, "band"], "left")
-        .withColumn("earlier", _on_earlier_days("orders", "symbol", "band"))
-        .withColumn("history", F.sum(earlier).over(day))
-        .withColumn("rank_in_band", percentile_rank(F.col("history"), percent) - in_lower_bands)
-        .where((F.col("history") >= min_orders) & F.col("rank_in_band").between(1, earlier))
-        .select(*_SYMBOL_DAY, "band", "rank_in_band")
+        bins.unionByName(counts.agg(F.sum("orders").alias("orders")), allowMissingColumns=True)
+        .withColumn("earlier", _on_earlier_days("orders", "symbol", "prefix"))
+        .where(F.isnotnull("rank") & (earlier > 0))
+        .withColumn("rank", F.col("rank") - below)
+        .where(F.col("rank").between(1, earlier))
+        .select(*searches.columns)
     )
 
 
 def _learn_limits(frames: DataFrame, percent: int, min_orders: int) -> DataFrame:
-    candidates = (
-        frames.withColumnRenamed("log_date", "seen_on")
-        .join(_locate_percentiles(frames, percent, min_orders), ["symbol", "band"])
-        .where(F.col("seen_on") < F.col("log_date"))
-    )
-    return (
-        running(candidates, _SYMBOL_DAY, ["gross_notional"], sums={"rank": F.col("orders")})
-        .where(F.col("rank") >= F.col("rank_in_band"))
-        .groupBy(*_SYMBOL_DAY)
-        .agg(F.min("gross_notional").alias("learned"))
+    amounts = materialize(number_rows(frames, ["symbol"], ["gross_notional"], "place", stored=True))
+    days = amounts.groupBy(*_SYMBOL_DAY).agg(*named(orders=F.sum("orders"), place=F.max("place")))
+    searches = (
+        days.withColumn("history", _on_earlier_days("orders", "symbol"))
+        .withColumn("last_place", F.max("place").over(Window.partitionBy("symbol")))
+        .where(F.col("history") >= min_orders)
+        .withColumn("rank", percentile_rank(F.col("history"), percent))
+        .select(*_SYMBOL_DAY, "last_place", "rank", F.lit(0).cast("bigint").alias("prefix"))
     )
+    bits = (amounts.agg(F.max("place")).first()[0] or 1).bit_length()
+    for shift in reversed(range(0, bits, _DIGIT_BITS)):
+        searches = _narrow(searches, amounts, shift)
+    found = amounts.select("symbol", *named(prefix=F.col("place"), learned=F.col("gross_notional")))
+    return searches.join(found, ["symbol", "prefix"]).select(*_SYMBOL_DAY, "learned")
 
 
 def learned_symbol_limits(
@@ -80,7 +87,6 @@ def learned_symbol_limits(
         trailing_notional(orders, rule.window_ms).select(
             "symbol",
             utc_date(F.col("ms")).alias("log_date"),
-            F.floor(F.log1p(gross) * _BANDS_PER_E_FOLD).alias("band"),
             gross,
             "orders",
         )

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tapewatch.models import forecast, styles
+from tapewatch.functions.times import DAY_MS
+from tapewatch.models import forecast, styles, symbol_limits
 from tapewatch.models.reject_risk import RejectRiskModel, reply_examples
 from tapewatch.operators import sketches
 from tapewatch.plans import estimates, sql
@@ -174,6 +175,35 @@ def test_four_different_sessions_among_many_alike_give_four_styles(spark):
     assert assigned.select("cluster_id").distinct().count() == 4
 
 
+def test_clustering_that_does_not_settle_is_an_error(spark):
+    sessions = spark.createDataFrame([(n**0.5, 0.1, 0.5, 1.0) for n in range(99)], styles.FEATURES)
+    with pytest.raises(RuntimeError, match="no 4 settled"):
+        styles.StyleModel.fit(sessions, attempts=1, iterations=1)
+
+
+def test_learned_limits_are_exact_and_their_work_grows_with_the_days(spark, monkeypatch):
+    monkeypatch.setattr(symbol_limits, "_DIGIT_BITS", 6)
+    executors = spark._jsc.sc().statusStore().executorList
+    written = []
+
+    def shuffled_bytes():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return executors(True).head().totalShuffleWrite()
+
+    for days in (10, 40):
+        prices = np.random.default_rng(days).integers(10_000, 10_100, (days, 100))
+        steady = [
+            delivery(day * DAY_MS + n * 120_000, order(quantity=1, price=price))
+            for (day, n), price in np.ndenumerate(prices)
+        ]
+        before = shuffled_bytes()
+        limits = symbol_limits.learned_symbol_limits(envelopes(spark, steady), percent=90)
+        learned = [float(limit) for _, limit in rows(limits, "log_date", "notional_limit")]
+        written.append(shuffled_bytes() - before)
+        assert learned[1:] == [np.sort(prices[:day], None)[90 * day - 1] for day in range(1, days)]
+    assert written[1] < 4.5 * written[0]
+
+
 def test_forecast_is_no_worse_than_a_line_through_this_minute(spark, medium_data, tmp_path):
     expected = brute_force(
         medium_data,
