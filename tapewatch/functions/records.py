@@ -13,6 +13,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Whatever lies before the next number outside of strings, then that number if it ends a value.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 
 def to_record(values: Sequence[Column], names: Sequence[str]) -> Column:
     """A one-line JSON object with exactly these members, nulls written out."""
@@ -30,8 +36,13 @@ def parse_sealed(payload: Column, names: Sequence[str]) -> Column:
     `from_json` stops after the first value and would accept `{} junk`. So the payload is parsed
     as the first of two array items. The second is a seal that must come straight after it, and
     that the payload cannot contain because it is the payload's own hash.
+
+    The parser would also round numbers to doubles, so each is wrapped, between seals, in a string.
     """
-    parts = ('{"items":[', payload, ',{"seal":"', _seal(payload), '"}]}')
+    seal = _seal(payload)
+    wrapped = F.concat(F.lit('$1"<'), seal, F.lit("<$2>"), seal, F.lit('>"'))
+    without_numbers = F.regexp_replace(payload, F.lit(_NEXT_NUMBER), wrapped)
+    parts = ('{"items":[', without_numbers, ',{"seal":"', seal, '"}]}')
     members = ", ".join(f"`{name}` string" for name in (*names, "seal"))
     schema = f"items array<struct<{members}>>, unreadable string"
     return F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON)
@@ -47,10 +58,8 @@ def only_object(parsed: Column, payload: Column) -> Column:
     return F.when(intact, F.get(items, 0))
 
 
-def without_exponent(member: Column, payload: Column) -> Column:
-    """Give back a number such as 1709562600.123, which the parser prints as 1.709562600123E9."""
-    has_exponent = member.rlike(r"\A-?\d\.\d++E(?:-4|[7-9]|1[0-5])\z")
-    was_text = payload.contains(F.concat(F.lit('"'), member, F.lit('"')))
-    digits = member.try_cast("decimal(38,20)").cast("string")
-    plain = F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")
-    return F.when(has_exponent & ~was_text, plain).otherwise(member)
+def as_written(member: Column, payload: Column) -> Column:
+    """A member of `only_object` with every number in it exactly as the payload wrote it."""
+    seal = _seal(payload)
+    wrapping = F.concat(F.lit('"?<'), seal, F.lit("<|>"), seal, F.lit('>"?'))
+    return F.when(member.contains("<"), F.regexp_replace(member, wrapping, "")).otherwise(member)

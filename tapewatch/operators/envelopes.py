@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.records import only_object, parse_sealed, to_record, without_exponent
+from tapewatch.functions.records import as_written, only_object, parse_sealed, to_record
 from tapewatch.functions.text import cut, digest
 from tapewatch.functions.times import parse_log_time
 from tapewatch.operators.rows import compute_once
@@ -65,7 +65,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     payload, record = F.col("payload"), F.col("_record")
     parsed = records.withColumn("_record", parse_sealed(payload, PIECES + SHORT_PIECES))
     pieces = {
-        name: without_exponent(F.coalesce(record[name], record[short]), payload)
+        name: as_written(F.coalesce(record[name], record[short]), payload)
         for name, short in zip(PIECES, SHORT_PIECES)
     }
     status = F.when(record.isNull(), "malformed").when(is_complete(), "ok").otherwise("incomplete")

@@ -116,6 +116,18 @@ def test_a_record_must_be_exactly_one_json_object(spark):
     assert {payload: tuple(rest) for payload, *rest in parsed} == expected
 
 
+def test_members_that_are_no_strings_keep_their_numbers_as_written(spark):
+    compact = ["20240304143000.123456", "1e400", "-0", "1.50", "[1709562600.123]", "true"]
+    expected = dict(zip(compact, compact)) | {
+        '{ "a 1": [ 1E+2 , "2.0\\"" ] }': '{"a 1":[1E+2,"2.0\\""]}',
+        '"<1.0E7, 5]"': "<1.0E7, 5]",
+        **dict.fromkeys(["01", "1.", "-", "{1:2}", "[1 2]"]),
+    }
+    records = [(source, f'{{"n":-1.5,"timestamp": {source} }}') for source in expected]
+    parsed = parse_records(spark.createDataFrame(records, "source string, payload string"))
+    assert dict(rows(parsed, "source", "fixlog_timestamp")) == expected
+
+
 @pytest.mark.parametrize("names", [PIECES, SHORT_PIECES])
 def test_any_text_survives_being_a_record(spark, names):
     pieces = (None, "", '"quoted" \\ \x00\x01\t\n é😀 ')
