@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
 from tapewatch.functions.layouts import NEW_ORDER, TYPE_NAMES
-from tapewatch.operators.envelopes import distinct_messages, log_ms, message_digest
+from tapewatch.operators.envelopes import log_ms, message_digest
 from tapewatch.operators.rows import compute_once, named
 
 # What `read_messages` can provide by name, each as a function of the message text.
@@ -70,15 +70,15 @@ def read_messages(
 ) -> DataFrame:
     """Narrow typed rows for an analysis: `record_id`, the log time `ms`, and what it asks for.
 
-    Only the requested fields are decoded, each once, after unwanted types and copies are gone.
+    Only the requested fields are decoded, each once, after unwanted types are gone.
 
     Args:
         fields: names of decoded fields, or of input columns to pass through.
         types: values of tag 35 to keep; all messages by default.
         required: more fields; rows where one of them is null are left out.
         timed: leave out rows whose log time is unreadable.
-        distinct: of the copies of a message, keep only that with the lowest `record_id`. Only
-            the three pieces are then left to take fields from.
+        distinct: of the copies of a message, keep only that with the lowest `record_id`. All
+            fields must then come from the three pieces.
         resends: keep messages that the sender marked as possible duplicates.
         derived: further columns, computed from the three pieces.
     """
@@ -87,15 +87,17 @@ def read_messages(
         envelopes = envelopes.where(fix.type_code(message).isin(*types))
     if not resends:
         envelopes = envelopes.where(~fix.is_resend(message))
-    if distinct:
-        envelopes = distinct_messages(envelopes)
     names = [*required, *fields]
     passed = [name for name in names if name not in _FIELDS]
     decoded = {name: _FIELDS[name](message) for name in names if name in _FIELDS} | derived
-    rows = envelopes.select("record_id", *passed, *named(ms=log_ms(), **decoded))
+    columns = named(ms=log_ms(), **decoded, _digest=message_digest())
     # Whatever stays outside `compute_once` is still pruned if the analysis never uses it.
     time = ["ms"] if timed else []
-    rows = compute_once(rows, *time, *decoded)
+    rows = compute_once(envelopes.select("record_id", *passed, *columns), *time, *decoded)
     for name in [*required, *time]:
         rows = rows.where(F.col(name).isNotNull())
-    return rows
+    if distinct:
+        # Copies agree in every field, and their digest spares the shuffle their text.
+        first = rows.groupBy(*rows.columns[1:]).agg(F.min("record_id").alias("record_id"))
+        rows = first.select(*rows.columns)
+    return rows.drop("_digest")

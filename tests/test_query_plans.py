@@ -53,6 +53,14 @@ def test_number_of_shuffles(spark, small_data, query, expected):
     assert shuffles(query(spark, small_data)) == expected
 
 
+@pytest.mark.parametrize("query", [trading.minute_bars, trading.order_lifecycle])
+def test_copies_are_removed_without_shuffling_their_text(spark, small_data, query):
+    result = query(spark, small_data)
+    text = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", text)
+    assert shuffled and not any("fixlog_message" in columns for columns in shuffled)
+
+
 def test_the_file_name_filter_reaches_the_scan(spark, small_data):
     assert "StringStartsWith(file_name,fix.log.)" in plan(steps.split_log_line(spark, small_data))
 
