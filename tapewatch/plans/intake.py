@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.text import LOG_FILES
 from tapewatch.incremental.archive import MessageArchive
-from tapewatch.operators import decode, delivery, messages, sessions, symbols
+from tapewatch.operators import decode, delivery, messages, recovery, sessions, symbols
 from tapewatch.operators.envelopes import parse_records
 from tapewatch.operators.rows import spread
 from tapewatch.schemas import PIECES
@@ -52,6 +52,14 @@ def validate_log_lines(spark: SparkSession, data_dir: str, target: str | None =
     return quarantined.select("line_id", "host", "file_name", "line_no", "reason")
 
 
+def recover_log_entries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the intact and the repairable entries of log lines to `envelopes`, and list them."""
+    entries = recovery.recover_entries(spread(tables.log_lines(spark, data_dir, LOG_FILES)))
+    path = f"{output_folder(spark, target)}/envelopes"
+    clean = write_with_quarantine(entries, path, F.isnotnull("reason")).where("outcome = 'clean'")
+    return clean.select("line_id", "entry_no", *PIECES, "repaired")
+
+
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every message into its tags and values, so that any tag can be queried."""
     return messages.message_fields(spread(tables.envelopes(spark, data_dir)))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.operators import market, orders, surveillance, symbols, trades
+from tapewatch.operators import closing, market, orders, surveillance, symbols, trades
 from tapewatch.sources import tables
-from tapewatch.sources.storage import output_folder, write_table
+from tapewatch.sources.storage import materialize, output_folder, write_table
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,14 @@ def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.fifo_realized_pnl(tables.envelopes(spark, data_dir))
 
 
+def end_of_day_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write `closing_prices`, and `statements` of each session's daily position and profit."""
+    target = output_folder(spark, target)
+    flows = materialize(closing.daily_flows(tables.envelopes(spark, data_dir)))
+    prices = write_table(closing.closing_prices(flows), f"{target}/closing_prices")
+    return write_table(closing.daily_statements(flows, prices), f"{target}/statements")
+
+
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one-minute price bars with volume and volume-weighted price."""
     return market.minute_bars(tables.envelopes(spark, data_dir))
