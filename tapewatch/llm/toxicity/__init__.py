@@ -1,6 +1,6 @@
 """Scoring texts for toxicity with a weighted finite-state grammar of clauses.
 
 `lexicon` turns words into symbols, the transducers of `grammar` turn clauses of symbols into
-patterns, `scoring` weighs the patterns of each document, and `training` adapts terms and weights
-to labelled documents.
+patterns, `scoring` weighs the patterns of each document, and `training` and `weights` adapt the
+model to labelled documents.
 """

@@ -41,11 +41,13 @@ class ToxicityModel:
         terms: weights of words and stems. Those that the lexicon lacks are added as insults.
         labels: the weight of each label that a pattern can have.
         background: the weight of a document in which no clause matches.
+        steepness: above 1, several clauses count for more than the sum of what each does alone.
     """
 
     terms: Mapping[str, float] = field(default_factory=dict)
     labels: Mapping[str, float] = field(default_factory=LABEL_WEIGHTS.copy)
     background: float = 0.01
+    steepness: float = 1.0
 
 
 class ClauseMatcher:
@@ -91,11 +93,12 @@ def matched_clauses(text: Column | str, model: ToxicityModel) -> Column:
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Score every row from its whole text alone; ids are passed on and other columns ignored.
 
-    Each clause is an independent chance that the document is toxic, so the `score` is
-    `1 - exp(-weight)` for the sum of all weights. An empty text scores only the background.
+    The `score` is `1 - exp(-background - weight ** steepness)` for the sum of the clauses' weights.
+    An empty text scores only the background.
 
     Returns `doc_id`, `score` and the `clauses` of `matched_clauses`.
     """
     matched = documents.select("doc_id", matched_clauses("text", model).alias("clauses"))
-    weight = F.aggregate("clauses.weight", F.lit(float(model.background)), lambda a, b: a + b)
-    return matched.select("doc_id", (-F.expm1(-weight)).alias("score"), "clauses")
+    weight = F.aggregate("clauses.weight", F.lit(0.0), lambda a, b: a + b)
+    score = -F.expm1(-model.background - weight**model.steepness)
+    return matched.select("doc_id", score.alias("score"), "clauses")

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm.text import or_empty, windows
-from tapewatch.llm.toxicity.grammar import ABUSE
 from tapewatch.llm.toxicity.lexicon import KNOWN, STEM_LENGTHS, STEM_MARK
 from tapewatch.llm.toxicity.scoring import TERM_WEIGHT, ToxicityModel, matched_clauses
+from tapewatch.llm.toxicity.weights import fit_weights
 from tapewatch.operators.rows import named
 from tapewatch.sources.storage import materialize, scratch_scope
 
 _COPY_SHINGLE_WORDS, _COPY_SIGNATURES = 5, 3
 _LEAST_TOXIC_SHARE = 0.6
 
-# An initial weight counts for as much as this many matches.
-_TERM_PRIOR, _LABEL_PRIOR = 0.5, 5.0
-_ITERATIONS = 200
-
 
 def train_toxicity_model(
     documents: DataFrame,
@@ -56,7 +50,7 @@ def train_toxicity_model(
         uses = clauses.select("doc_id", "toxic", pattern, F.explode("terms").alias("term"))
         matches = uses.groupBy(*uses.columns).count().toArrow()
     order = [(name, "ascending") for name in ("doc_id", "pattern", "term")]
-    return _fit_weights(initial, matches.sort_by(order), sizes[True], sizes[False])
+    return fit_weights(initial, matches.sort_by(order), sizes[True], sizes[False])
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -74,6 +68,31 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples
 
 
+def _totals() -> list[Column]:
+    """Documents with a term, the toxic ones among them, and the range of these ones' ids."""
+    return named(hits=F.sum("hits"), uses=F.sum("uses"), first=F.min("first"), last=F.max("last"))
+
+
+def _forking_stems(by_word: DataFrame) -> DataFrame:
+    """The totals of the stems that stay mostly toxic without their most toxic next letter.
+
+    Any other stem only rides on a longer one, as `wor` does on `worthless`.
+    """
+    length = F.explode(F.lit(list(STEM_LENGTHS))).alias("length")
+    stem = F.concat(F.left("term", "length"), F.lit(STEM_MARK)).alias("term")
+    other_hits, other_uses = (F.col(name) - F.col("best")[name] for name in ("hits", "uses"))
+    return (
+        by_word.select("*", length)
+        .where(F.length("term") >= F.col("length"))
+        .groupBy(stem, F.substring("term", F.col("length") + 1, 1))
+        .agg(*_totals())
+        .groupBy("term")
+        .agg(*_totals(), F.max(F.struct("hits", "uses")).alias("best"))
+        .where((other_hits > 1) & (other_hits > _LEAST_TOXIC_SHARE * other_uses))
+        .drop("best")
+    )
+
+
 def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
     """The words and stems that lie in toxic documents far more often than chance explains."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
@@ -85,72 +104,20 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
         F.lit(1).alias("uses"),
         *(F.when(F.col("toxic"), F.col("doc_id")).alias(end) for end in ("first", "last")),
     )
-    totals = named(hits=F.sum("hits"), uses=F.sum("uses"), first=F.min("first"), last=F.max("last"))
-    by_word = materialize(uses.groupBy("term").agg(*totals))
+    by_word = materialize(uses.groupBy("term").agg(*_totals()))
     chance = by_word.agg(F.try_divide(F.sum("hits"), F.sum("uses"))).first()[0]
     if not chance or chance == 1:
         return []
 
-    stems = [
-        F.when(F.length("term") >= n, F.concat(F.left("term", F.lit(n)), F.lit(STEM_MARK)))
-        for n in STEM_LENGTHS
-    ]
-    by_stem = by_word.withColumn("term", F.explode(F.array(*stems))).groupBy("term").agg(*totals)
-
     def surprise(count: Column, expected: float) -> Column:
         return F.when(count > 0, count * F.log(count / (F.col("uses") * expected))).otherwise(0)
 
     hits, misses = F.col("hits"), F.col("uses") - F.col("hits")
     evidence = surprise(hits, chance) + surprise(misses, 1 - chance)
-    telling = by_word.unionByName(by_stem).where(
+    telling = by_word.unionByName(_forking_stems(by_word)).where(
         ~F.col("term").isin(*KNOWN)
         & (F.col("first") < F.col("last"))
         & (hits > max(_LEAST_TOXIC_SHARE, chance) * F.col("uses"))
         & (evidence >= min_evidence)
     )
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
-
-
-def _fit_weights(
-    initial: ToxicityModel, matches: pa.Table, n_toxic: int, n_clean: int
-) -> ToxicityModel:
-    """The weights that explain the labels best, by expectation maximisation.
-
-    A match causes a Poisson number of offences with its weight as the mean, and a document is
-    toxic if it has any. A weight about which the examples say nothing keeps its initial value.
-    """
-    (_, document), (terms, term), (patterns, pattern) = (
-        np.unique(matches[name].to_numpy(), return_inverse=True)
-        for name in ("doc_id", "term", "pattern")
-    )
-    count, toxic = matches["count"].to_numpy(), matches["toxic"].to_numpy()
-    toxic_documents = np.unique(document[toxic])
-    term_weights = np.full(len(terms), TERM_WEIGHT)
-    label_weights = dict(initial.labels)
-    background = initial.background
-    has = {
-        label: np.array([label in each.split() for each in patterns], bool)[pattern]
-        for label in label_weights
-    }
-
-    def exposure() -> np.ndarray:
-        factors = [np.where(has[label], weight, 1) for label, weight in label_weights.items()]
-        return count * np.prod(factors, axis=0)
-
-    for _ in range(_ITERATIONS):
-        weight = exposure() * term_weights[term]
-        likelihood = -np.expm1(-background - np.bincount(document, weight))
-        offences = toxic * weight / likelihood[document]
-        term_weights = (_TERM_PRIOR * TERM_WEIGHT + np.bincount(term, offences)) / (
-            _TERM_PRIOR + np.bincount(term, exposure())
-        )
-        for label in sorted(label_weights.keys() - ABUSE):
-            unlabelled = (exposure() * term_weights[term])[has[label]].sum() / label_weights[label]
-            seen = _LABEL_PRIOR * initial.labels[label] + offences[has[label]].sum()
-            label_weights[label] = float(seen / (_LABEL_PRIOR + unlabelled))
-        unmatched = (n_toxic - len(toxic_documents)) / -np.expm1(-background)
-        unexplained = background * (unmatched + (1 / likelihood[toxic_documents]).sum())
-        background = (initial.background + unexplained) / (1 + n_toxic + n_clean)
-
-    fitted = dict(zip(terms, term_weights.tolist()))
-    return ToxicityModel({**initial.terms, **fitted}, label_weights, float(background))

@@ -61,7 +61,7 @@ def test_training_learns_stems_unlearns_harmless_words_and_ignores_copies(spark)
     labels = spark.createDataFrame([(n, int(n < 70)) for n in range(470)], LABELS)
     model = train_toxicity_model(frame(spark, numbered(*toxic, *clean)), labels)
 
-    unseen = numbered("a zorkish thing", "not zorkish", "the trash", "a rareword", "a moron")
+    unseen = numbered("a zorkish thing", "not zorkish", "the trash", "a rareword idiom", "a moron")
     scored = rows(score_toxicity(frame(spark, unseen), model), "doc_id", "score")
     assert [score >= 0.3 for _, score in scored] == [True, False, False, False, True]
 
