@@ -1,5 +1,6 @@
 """The clause grammar and its training. All abuse here is made up, and aimed at nobody."""
 
+import math
 from random import Random
 
 import pytest
@@ -70,7 +71,10 @@ def test_odd_rows_and_odd_labels(spark, odd_documents):
     labels = [(None, 1), (0, None), (1, 0), (1, 1), *((n, 0) for n in range(2, 22))]
     model = train_toxicity_model(odd_documents, spark.createDataFrame(labels, LABELS))
     scores = rows(score_toxicity(odd_documents, model), "score")
-    assert scores == [(pytest.approx(1 / 22, rel=0.05),)] * len(ODD)
+    assert scores == [(pytest.approx(-math.expm1(-model.background)),)] * len(ODD)
+    # One toxic and twenty clean examples pull exactly as hard as the prior pulls back.
+    pull = model.background * (1 / math.expm1(model.background) - 20)
+    assert pull == pytest.approx(math.log(model.background / 0.01) / 3**2)
 
 
 def test_without_examples_the_default_model_stands(spark, no_documents):
