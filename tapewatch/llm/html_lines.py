@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements of HTML: those that begin a line, those without content, and those never shown as text.
+# Elements of HTML: those that begin a line.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Those that can hold a whole article, as opposed to one paragraph, list or section of it.
+_CONTAINERS = frozenset("article body center div main td".split())
+# Those without content, and those never shown as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
@@ -48,11 +51,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element with what it inherits. Its lines are those from `first` up to `end`."""
+    """An element, whose lines are those from `first` up to `end`, and what it inherits.
+
+    `block`, `container` and `article` are the nearest of each kind, itself included.
+    """
 
     tag: str
+    classes: str | None = None
     parent: Element | None = None
     block: Element | None = None
+    container: Element | None = None
     article: Element | None = None
     unshown: bool = False
     furniture: bool = False
@@ -95,7 +103,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self._root = self._current = Element("")
-        self._root.block = self._root
+        self._root.block = self._root.container = self._root
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = self._links = self._link_chars = 0
@@ -139,17 +147,20 @@ class _LineReader(HTMLParser):
         parent = self._current
         names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
         marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-        if parent.article:
+        if parent.article or self._open["main"]:
             # An article's own header holds its headline.
             marks.discard("header")
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        child = Element(tag, parent, parent.block, parent.article, first=len(self.lines))
+        inherited = parent, parent.block, parent.container, parent.article
+        child = Element(tag, attributes.get("class"), *inherited, first=len(self.lines))
         child.unshown = parent.unshown or tag in _UNSHOWN or bool(hidden)
         child.furniture = tag != "main" and (parent.furniture or bool(marks))
         child.link = parent.link or (tag == "a" and "href" in attributes)
         if tag in _BLOCKS and not parent.unshown:
             child.block = child
-        if tag in ("article", "main"):
+        if tag in _CONTAINERS:
+            child.container = child
+        if tag == "article":
             child.article = child
         return child
 

@@ -5,13 +5,14 @@ line gets the ratio of its text to its tags. The ratios are smoothed with a Gaus
 split into a low and a high cluster, and runs of high lines are the content regions.
 
 Ratios alone would lose an article's headline and short paragraphs, and keep a wordy footer. So
-text in links, or in markup that calls itself furniture, does not count towards a ratio, and a
-chosen region grows to the edges of the element that holds it.
+text in links, or in markup that calls itself furniture, does not count towards a ratio, and the
+strongest region grows to the edges of the element that holds it.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections import Counter
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 from tapewatch.llm.html_lines import Element, Line, read_lines
 from tapewatch.llm.text import decodable
 
-# Elements that can hold a whole article, as opposed to one paragraph, list or quotation of it.
-_CONTAINERS = frozenset(["article", "body", "center", "div", "main", "td"])
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
+# How much more text counts inside an `article` element, and again under the page's headline.
 _ARTICLE_BONUS = 4
-_LEAST_REGION_SHARE = 0.5
 _MENU_LINK_SHARE = 0.6
 _MENU_LINKS = 3
 
@@ -57,12 +56,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not ratios.any():
         return ""
     smoothed = smooth(ratios, sigma)
-    selected = np.zeros(len(lines), bool)
-    for region in _main_regions(lines, ratios, smoothed >= cluster_threshold(smoothed)):
-        holder = _holder(lines, region)
-        selected[holder.first : holder.end] = True
-    chosen = [line for line, keep in zip(lines, selected) if keep and not line.block.furniture]
-    return "\n\n".join(line.text for line in _without_menus(chosen))
+    high = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
+    high[ratios.argmax()] = True
+    article = _grow_region(lines, list(compress(lines, high)))
+    return "\n\n".join(line.text for line in _without_menus(article))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -89,35 +86,54 @@ def _text_to_tag_ratio(line: Line) -> float:
     return _content_chars(line) / max(line.tags, 1)
 
 
-def _main_regions(lines: list[Line], ratios: np.ndarray, high: np.ndarray) -> list[list[int]]:
-    """The run of high lines with the most text, and those that come near it, by line numbers."""
-    regions = []
-    for _, run in groupby(range(len(lines)), lambda at: (high[at], lines[at].block.article)):
-        run = np.fromiter(run, int)
-        if high[run[0]] and ratios[run].any():
-            # Smoothing also lifts the neighbours of dense lines, which must not widen the holder.
-            regions.append(run[ratios[run] >= ratios[run].mean() / 2].tolist())
-    regions = regions or [[int(ratios.argmax())]]
-    sizes = [sum(_content_chars(lines[at]) for at in region) for region in regions]
-    best = regions[int(np.argmax(sizes))]
-    if lines[best[0]].block.article:
-        return [best]
-    least = _LEAST_REGION_SHARE * max(sizes)
-    return [region for region, size in zip(regions, sizes) if size >= least]
-
-
-def _holder(lines: list[Line], region: list[int]) -> Element:
-    """The region's article, or else the innermost container of it with more than one line."""
-    element = lines[region[0]].block
-    if element.article:
-        return element.article
-    while element.parent and not (
-        element.tag in _CONTAINERS and element.end > max(region[-1], element.first + 1)
-    ):
-        element = element.parent
+def _holder(line: Line) -> Element:
+    """The line's article, or else its innermost container with more than one line."""
+    element = line.block.article or line.block.container
+    while element.parent and element.tag != "article" and element.end - element.first < 2:
+        element = element.parent.container
     return element
 
 
+def _alike(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+
+
+def _grow_region(lines: list[Line], content: list[Line]) -> list[Line]:
+    """All lines of the element that holds the most `content`, and of like ones that hold some."""
+    votes: Counter[Element] = Counter()
+    for line in content:
+        votes[_holder(line)] += _content_chars(line)
+
+    def standing(holder: Element) -> float:
+        top = lines[max(holder.first - 1, 0) : holder.first + 2]
+        headed = any(line.block.tag == "h1" and not line.block.furniture for line in top)
+        return votes[holder] * (_ARTICLE_BONUS if headed else 1)
+
+    best = max(votes, key=standing)
+    if best.tag == "article":
+        # An article within an article is a comment on it.
+        own = (line for line in lines[best.first : best.end] if line.block.article is best)
+        return [line for line in own if not line.block.furniture]
+
+    holders = [holder for holder in votes if _alike(holder, best)]
+    first, end = holders[0].first, holders[-1].end
+    if first and lines[first - 1].block.tag == "h1" != lines[first].block.tag:
+        first -= 1
+    grown = [line for line in lines[first:end] if not line.block.furniture]
+    return _without_boxes_at_the_ends(grown, best)
+
+
+def _without_boxes_at_the_ends(lines: list[Line], holder: Element) -> list[Line]:
+    """Drop what precedes and follows the running text in containers of another kind."""
+    usual = holder, max(lines, key=_content_chars).block.container
+    running = [
+        at
+        for at, line in enumerate(lines)
+        if line.block.tag == "h1" or any(_alike(line.block.container, each) for each in usual)
+    ]
+    return lines[running[0] : running[-1] + 1]
+
+
 def _without_menus(lines: list[Line]) -> list[Line]:
     """Drop runs of lines that are little more than several links."""
 

@@ -23,6 +23,15 @@ PAGES = {
     f"<div>{MENU}</div><div><p>Some Company</p><p>All rights kept.</p></div>",
     "table layout": f"<table><tr><td>{MENU}<td>{BODY}<td><b>Weather</b><p>Sunny</table>",
     "comments": f"<article>{BODY}</article><section id=comments><article>{CHATTER * 9}</article>",
+    "unnamed comments": f"<main><div>{BODY}</div><div>"
+    + f"<div><p><a href=u>reader</a><p>{CHATTER} {CHATTER}</div>" * 5,
+    "nested comments": f"<article>{BODY}<article><p>{CHATTER}</article></article>",
+    "flat": f"<body><div>We keep small files on your device.</div>{BODY}<div>Some Company</div>",
+    "split body": f"<div class=x>{MENU}<h1>Title</h1><div class=t><p>{FIRST}<p>Short.</div>"
+    f"<div class=t><p>{SECOND}<p>End.</div><div class=u><p>{CHATTER}<p>More</div></div>",
+    "a box per paragraph": "<div class=n>Hello</div>"
+    + BODY.replace("<p>", "<div class=p>").replace("</p>", "</div>")
+    + "<div class=f>Some Company</div>",
     "teasers": f"<article><p>Read this too.</p></article><article>{BODY}</article>",
     "clutter inside": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class=ad>{CHATTER}"
     f"</div><p>Short.<script>x = '</p>'</script><p hidden>No<p>{SECOND}<span class=ad>Buy</span>"
