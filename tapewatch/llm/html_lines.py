@@ -45,7 +45,6 @@ _FURNITURE_WORDS = frozenset(
 _MODIFIERS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -106,6 +105,7 @@ class _LineReader(HTMLParser):
         self._root.block = self._root.container = self._root
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._after_break = False
         self._tags = self._links = self._link_chars = 0
 
     def handle_starttag(self, tag, attrs):
@@ -116,7 +116,11 @@ class _LineReader(HTMLParser):
         self._tags += 1
         self._links += tag == "a"
         if tag == "br":
+            # One break is white space within a block, and two in a row part paragraphs.
+            if self._after_break:
+                self._end_line()
             self._parts.append(" ")
+            self._after_break = True
         if tag not in _VOID:
             self._current = self._child(tag, dict(attrs))
             self._open[tag] += 1
@@ -130,6 +134,7 @@ class _LineReader(HTMLParser):
         element = self._current
         if not element.unshown and element.furniture == element.block.furniture:
             self._parts.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if element.link else 0
 
     def parse_marked_section(self, i, report=1):
@@ -179,7 +184,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if not self._parts:
             return
-        text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip()
+        text = " ".join("".join(self._parts).split())
         if text:
             link_share = min(self._link_chars / len(text), 1.0)
             self.lines.append(Line(text, self._tags, self._links, link_share, self._current.block))

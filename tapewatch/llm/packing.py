@@ -103,7 +103,7 @@ def pack_documents(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per piece, with `ids_crc32`, the checksum of the ids that its sequence holds for it."""
+    """A row per piece, with the `ids` that its sequence holds for it and their `ids_crc32`."""
     ids = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
     return sequences.select("sequence_id", "size_class", "ids", F.inline("pieces")).select(
         "doc_id",
@@ -114,6 +114,7 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "size_class",
+        ids.alias("ids"),
     )
 
 

@@ -80,7 +80,7 @@ def harmonic_packing(
     """Pack the corpus into sequences of 2,048 tokens, and list where each piece went."""
     documents = read_table(spark, data_dir, "documents")
     encoder = load_encoder(PACKING_VOCABULARY, tokenizer_dir)
-    return packing.list_pieces(packing.pack_documents(documents, encoder, stored=True))
+    return packing.list_pieces(packing.pack_documents(documents, encoder, stored=True)).drop("ids")
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,13 @@ def test_the_article_is_kept_whole_and_nothing_else(name):
         ("<p> a\t\n b<br>c <b>d</b>e &amp;lt; &#233;&#x41;&copy; </p>", "a b c de &lt; éA©"),
         ("<p><b>never closed<p>cut <a href='x", "never closed\n\ncut"),
         ("<ul><li>one<li>two <a href=x>link</a></ul>", "one\n\ntwo link"),
+        ("one&nbsp; two<br> <br>three<br>four", "one two\n\nthree four"),
         ("no markup", "no markup"),
         ("<![broken[ x ]]><p>after</div></b>", "after"),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_text_and_broken_markup(html, text):
     assert main_text(html).removesuffix(" <a href='x") == text
@@ -76,7 +77,7 @@ def test_smoothing_carries_a_short_line_between_dense_ones_over_the_threshold():
 
 def test_every_row_is_kept_with_its_other_columns(spark):
     long = "word " * 400_000
-    pages = [(1, None, "x", 0), (None, "<p>é😀", "x", 0), (None, "<p>é😀", "x", 0), (2, long, "x", 0)]
+    pages = [(1, None, "x", 0), (2, long, "x", 0)] + [(None, "<p>é😀", "x", 0)] * 2
     table = spark.createDataFrame(pages, "page_id int, html string, text string, n_chars int")
     expected = [(None, "é😀", 2)] * 2 + [(1, "", 0), (2, long.strip(), len(long) - 1)]
     assert rows(extract_main_text(table)) == expected
