@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.llm import line_dedup, mixing, packing, quality, simhash
 from tapewatch.llm.queries import PACKING_VOCABULARY, SOURCE_WEIGHTS, load_encoder, read_table
-from tapewatch.sources.storage import materialize
+from tapewatch.sources.storage import Iterations
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every stored row, copies included, and list where each piece went."""
+    """Pack every stored row, copies included, and give each piece with its place and its ids."""
     sequences = packing.pack_documents(docs, load_encoder(PACKING_VOCABULARY), stored=True)
     return packing.list_pieces(sequences)
 
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Iterations(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
