@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import DAY_MS, floor_to, utc_date
+from tapewatch.functions.times import floor_to, utc_date
 from tapewatch.operators.alerts import BILLION_A_MINUTE, AlertRule, new_orders
 from tapewatch.operators.frames import Trailing, ticks, trailing_sums
 from tapewatch.operators.rows import join_null_safe

@@ -105,10 +105,21 @@ class AppendTable:
         self._compact(earlier)
         return stored
 
-    def _spans(self) -> list[_Span]:
+    def superseded(self) -> list[str]:
+        """The folders that compaction has made needless and that are still there.
+
+        A table object removes only those that it wrote itself. The others can safely be deleted.
+        """
+        needless = set(self._complete_spans()) - set(self._spans())
+        return [f"{self._folder.uri}/{span.name}" for span in sorted(needless)]
+
+    def _complete_spans(self) -> list[_Span]:
         names = (re.fullmatch(r"batches=(-?\d+)_(-?\d+)_(\d+)", n) for n in self._folder.names())
         spans = [_Span(*map(int, name.groups())) for name in names if name]
-        complete = [span for span in spans if self._folder.contains(f"{span.name}/_SUCCESS")]
+        return [span for span in spans if self._folder.contains(f"{span.name}/_SUCCESS")]
+
+    def _spans(self) -> list[_Span]:
+        complete = self._complete_spans()
         return sorted(span for span in complete if not any(s.covers(span) for s in complete))
 
     def _read(self, spans: Sequence[_Span]) -> DataFrame:

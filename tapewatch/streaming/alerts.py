@@ -7,7 +7,7 @@ rule over its own orders and the last window of earlier ones, which the batch be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions import fix
@@ -65,13 +65,13 @@ class _TickJudge:
             *named(quantity=F.sum("quantity"), notional=F.sum("notional"), orders=F.count("ms")),
             *named(clock_ms=F.max("clock_ms"), waiting=F.count("ms") > 0),
         )
-        earlier = self._recent.receive(batch_id).where(ms > was_settled - window_ms)
+        # The second window gives orders that are read up to one window late their whole frame.
+        earlier = self._recent.receive(batch_id).where(ms > was_settled - 2 * window_ms)
         known = earlier.withColumn("waiting", ms > was_settled).unionByName(fresh, True)
-        seen = Observation()
-        figures = named(clock_ms=F.max("clock_ms"), first_ms=F.min(F.when(F.col("waiting"), ms)))
-        known = self._recent.leave(known.observe(seen, *figures), batch_id)
+        known = self._recent.leave(known, batch_id)
 
-        clock_ms, first_ms = seen.get["clock_ms"], seen.get["first_ms"]
+        first_waiting = F.min(F.when(F.col("waiting"), ms))
+        clock_ms, first_ms = known.agg(F.max("clock_ms"), first_waiting).first()
         settled = was_settled
         if clock_ms is not None:
             settled = max(settled, clock_ms - self._disorder_ms - 1)
@@ -99,11 +99,10 @@ class _OrderJudge:
         fresh = orders.select(*earlier.columns).withColumn("fresh", F.lit(True))
         known = earlier.withColumn("fresh", F.lit(False)).union(fresh)
         known = known.groupBy(*earlier.columns).agg(F.bool_and("fresh").alias("fresh"))
-        seen = Observation()
-        figures = named(newest_ms=F.max("ms"), fresh=F.count_if("fresh"))
-        known = self._recent.leave(known.observe(seen, *figures), batch_id)
-        self._recent.leave_mark(seen.get["newest_ms"] if seen.get["fresh"] else newest_ms, batch_id)
-        if seen.get["fresh"]:
+        known = self._recent.leave(known, batch_id)
+        last_ms, any_fresh = known.agg(F.max("ms"), F.bool_or("fresh")).first()
+        self._recent.leave_mark(last_ms if any_fresh else newest_ms, batch_id)
+        if any_fresh:
             totals = trailing_sums_in_order(
                 known,
                 ["symbol"],

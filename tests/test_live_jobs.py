@@ -136,9 +136,10 @@ def test_orders_alert_on_arrival_by_those_before_them_alone(feed, tmp_path):
 
 
 def test_wall_clock_orders_before_the_breach_do_not_alert(feed, start):
+    feed.send(delivery(0, reply()))
     feed.send(delivery(2, order()), delivery(0, LARGE_ORDER), delivery(1, LARGE_ORDER))
     job = start(alerts.wall_clock_alerts).finish()
-    assert rows(job.read("alerts"), "record_id", "TotalGrossOrderCount") == [(1, 3), (3, 2)]
+    assert rows(job.read("alerts"), "record_id", "TotalGrossOrderCount") == [(2, 3), (4, 2)]
 
 
 def test_a_replay_gives_its_rows_once_in_successive_steps(spark, tmp_path):

@@ -53,6 +53,10 @@ def test_compaction_keeps_the_newest_rows_and_few_folders(spark, tmp_path, monke
         table.upsert(change, batch_id, deleted=F.col("value") % 5 == 0)
         assert dict(table.read(before=batch_id).collect()) == before
     assert len(list(tmp_path.iterdir())) <= 7
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    needed = {Path(uri).parents[1].name for uri in reopened.read().inputFiles()}
+    needless = {Path(uri).name for uri in reopened.superseded()}
+    assert needless and needless == {path.name for path in tmp_path.iterdir()} - needed
 
 
 def test_a_workspace_removes_only_what_it_made(spark, tmp_path):
