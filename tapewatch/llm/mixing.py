@@ -18,10 +18,10 @@ from tapewatch.functions.numbers import or_zero
 from tapewatch.llm.text import count_words
 from tapewatch.operators.ordered import number_rows
 from tapewatch.operators.rows import named
-from tapewatch.session import parallelism
 from tapewatch.sources.storage import materialize
 
-_STRATA_PER_TASK = 4
+_DOCUMENTS_PER_STRATUM = 2_048
+_MOST_STRATUM_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,10 @@ def _source_key() -> Column:
 
 def _plan(documents: DataFrame, weights: DataFrame, rule: MixRule, row: Column) -> DataFrame:
     # Draws are uniform, so their leading bits cut even a giant source into even, ordered strata.
-    stratum_bits = (_STRATA_PER_TASK * parallelism(documents.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(rule.seed), "doc_id", "text")
+    bits = min((documents.count() // _DOCUMENTS_PER_STRATUM).bit_length(), _MOST_STRATUM_BITS)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(rule.seed), "doc_id", "text"), 1)
     rows = documents.select(*named(row=row, key=_source_key(), size=count_words("text"), draw=draw))
-    rows = rows.withColumn("stratum", F.shiftright("draw", 64 - stratum_bits))
+    rows = rows.withColumn("stratum", F.shiftright("draw", 63 - bits))
     strata = materialize(rows.groupBy("key", "stratum").agg(F.sum("size").alias("stratum_size")))
 
     given = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
@@ -113,10 +113,27 @@ def _plan(documents: DataFrame, weights: DataFrame, rule: MixRule, row: Column)
     strata = strata.withColumn("before", or_zero(F.sum("stratum_size").over(earlier)))
     strata = strata.join(fill_targets(sources, rule), "key")
 
-    in_stratum = Window.partitionBy("key", "stratum").orderBy("draw")
-    through_row = in_stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.col("before") + F.sum("size").over(through_row) - F.col("size") / 2
     passes = or_zero(F.floor(F.try_divide("target", "source_size")))
-    in_partial_pass = middle < F.col("target") - passes * F.col("source_size")
-    copies = passes + in_partial_pass.cast("bigint")
-    return rows.join(strata, ["key", "stratum"]).withColumn("copies", copies)
+    room = F.col("target") - passes * F.col("source_size") - F.col("before")
+    picked = _pick_partial_pass(rows.join(strata, ["key", "stratum"]).withColumn("room", room))
+    return picked.withColumn("copies", passes + F.col("picked").cast("bigint"))
+
+
+def _pick_partial_pass(rows: DataFrame) -> DataFrame:
+    """Mark as `picked` the documents that fill the `room` which earlier strata have left.
+
+    The first sweep stops at a document that is too long. The second goes on with those that are
+    not, and the last also takes one that overshoots by less than it would leave open.
+    """
+    stratum = Window.partitionBy("key", "stratum").orderBy("draw")
+    through_row = stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_rows = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, room = F.col("size"), F.col("room")
+    rows = rows.withColumn("picked", F.lit(False))
+    for suits, overshoot in [(F.lit(True), 0), (size <= room, 0), (size < 2 * room, size / 2)]:
+        candidate = ~F.col("picked") & (room > 0) & suits
+        reached = F.sum(F.when(candidate, size)).over(through_row)
+        rows = rows.withColumn("fits", candidate & (reached <= room + overshoot))
+        rest = room - or_zero(F.sum(F.when(F.col("fits"), size)).over(all_rows))
+        rows = rows.withColumns({"room": rest, "picked": F.col("picked") | F.col("fits")})
+    return rows

@@ -56,6 +56,14 @@ def test_a_mix_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert planned(9, seed=1) == plan != planned(2, seed=2)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_short_documents_fill_the_room_that_a_long_one_cannot(spark, seed):
+    documents = [(n, "w " * (5_000 if n < 6 else 1), "a") for n in range(200)]
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    plan = plan_mix(frame(spark, documents), weights, MixRule(budget=5_150, seed=seed))
+    assert sum(taken for (taken,) in rows(plan, "taken")) == 5_150
+
+
 def test_odd_rows_are_all_planned_and_repeated_with_their_columns(odd_documents):
     weights = cyclic_weights(odd_documents, (1, 2, 3))
     assert dict(rows(weights)) == {"a": 1, "b": 2, "c": 3, "É": 1, None: 2}
