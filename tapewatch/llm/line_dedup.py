@@ -36,8 +36,8 @@ def remove_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
     untouched = F.size("removed_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
-        n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-        row = row.withField("n_chars", n_chars)
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
     staying = compute_once(_shorten(documents, width)).where(untouched | F.col("text").rlike(WORD))
     return staying.select(row.alias("row")).select("row.*")
 
