@@ -41,13 +41,15 @@ _HEADER_FORMAT = "<8s5I"
 _HEADER_BYTES = struct.calcsize(_HEADER_FORMAT)
 _CHECKSUM_BYTES = 4
 
-_TOKENS = "doc_id bigint, ids binary"
+_TOKENS = "doc_id bigint, ids binary, counts array<bigint>"
 _CODED = "part int, doc_id bigint, n_tokens bigint, checkpoints binary, payload binary"
 _FILES = "file_name string, n_documents bigint, n_tokens bigint, bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 _IDS_PER_TASK = 64 << 20
 _IDS_PER_BATCH = 1 << 20
+# Few enough that the arrays of one coding step stay in the processor's cache.
+_CODING_BYTES = 1 << 18
 
 
 def write_token_files(
@@ -73,14 +75,17 @@ def write_token_files(
     spark = documents.sparkSession
     folder = Folder(spark, f"{target}/files")
     folder.create()
+    id_type = np.min_scalar_type(encoder.highest_id)
     with scratch_scope(spark):
+        tokens = map_tokens(documents, encoder, partial(_as_rows, id_type), _TOKENS)
         with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
-            tokens = materialize(map_tokens(documents, encoder, _as_rows, _TOKENS))
+            tokens = materialize(tokens)
         counts = _count_ids(tokens)
         lengths = code_lengths(counts, max_bits)
         cuts = _id_cuts(tokens, max(parallelism(spark), math.ceil(counts.sum() / _IDS_PER_TASK)))
-        # Coding comes before the shuffle, which then moves about a third of the bytes.
-        coded = tokens.mapInArrow(partial(_encode, lengths, block_ids, cuts), _CODED)
+        # Coding comes before the shuffle, which then moves half the bytes.
+        encode = partial(_encode, id_type, lengths, block_ids, cuts)
+        coded = tokens.drop("counts").mapInArrow(encode, _CODED)
         in_order = coded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions(
             F.asc_nulls_last("doc_id"), "payload", "n_tokens"
         )
@@ -102,20 +107,23 @@ def read_token_files(spark: SparkSession, source: str) -> DataFrame:
     return files.repartition(parallelism(spark)).mapInArrow(read, _DOCUMENTS)
 
 
-def _as_rows(batches: Iterator[TokenBatch]) -> Iterator[pa.RecordBatch]:
+def _as_rows(id_type: np.dtype, batches: Iterator[TokenBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per document. The first of each batch also carries the batch's count of every id."""
     for batch in batches:
-        yield pa.record_batch({"doc_id": batch.doc_ids, "ids": to_binary(batch.ids, batch.bounds)})
+        counts = [np.bincount(batch.ids), *[None] * (len(batch.doc_ids) - 1)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch.doc_ids,
+                "ids": to_binary(batch.ids.astype(id_type), batch.bounds),
+                "counts": pa.array(counts, pa.list_(pa.int64())),
+            }
+        )
 
 
 def _count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs. The vocabulary bounds what is fetched."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, "ids", 16 * _IDS_PER_BATCH):
-            counts = np.bincount(from_binary(batch["ids"], ID_TYPE)[0])
-            yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    totals = tokens.mapInArrow(count, "id bigint, n bigint").groupBy("id").sum("n").toArrow()
+    counts = tokens.select(F.posexplode("counts").alias("id", "n")).where(F.col("n") > 0)
+    totals = counts.groupBy("id").sum("n").toArrow()
     ids, sums = (column.to_numpy() for column in totals.columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = sums
@@ -129,12 +137,16 @@ def _id_cuts(tokens: DataFrame, parts: int) -> np.ndarray:
 
 
 def _encode(
-    lengths: np.ndarray, block_ids: int, cuts: np.ndarray, batches: Iterator[pa.RecordBatch]
+    id_type: np.dtype,
+    lengths: np.ndarray,
+    block_ids: int,
+    cuts: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Code each document, with checkpoints that count from its own first bit."""
     code = CanonicalCode(lengths)
-    for batch in rebatch(batches, "ids", _IDS_PER_BATCH):
-        ids, bounds = from_binary(batch["ids"], ID_TYPE)
+    for batch in rebatch(batches, "ids", _CODING_BYTES):
+        ids, bounds = from_binary(batch["ids"], id_type)
         coded = code.encode(ids, bounds)
         blocks = cut_into_blocks(np.diff(bounds), block_ids)
         checkpoints = coded.bit_offsets[bounds[blocks.document] + blocks.start]

@@ -25,7 +25,7 @@ from tapewatch.llm.text import ids_and_texts
 
 ID_TYPE = "<u4"
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 10 << 20
 _PIECES_PER_CALL = 2_000
 
 # Has every kind of cut. A vocabulary that encodes it differently in pieces gets whole texts.
@@ -52,6 +52,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(Path(vocabulary_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.highest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._pieces = pa.array([], pa.binary())
         self._piece_ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int64)
@@ -66,6 +67,8 @@ class TextEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, piece_bounds = from_binary(self._look_up(to_binary(data, cuts)), ID_TYPE)
+        # Arrow would hold on to the look-up's large hash table, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
