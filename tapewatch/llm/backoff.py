@@ -13,29 +13,33 @@ A corpus has as many n-grams of each length as words, and a Spark row for each w
 times its size. So documents are handled in blocks, an n-gram is its 64-bit hash, and one row holds
 all of a block's n-grams for one bucket. A block sends each n-gram once, with its count, which also
 keeps frequent words and groups of copies from overloading a bucket.
+
+With millions of buckets those rows would be nearly empty. So a block is cut into a bounded number
+of coarse buckets; groups of blocks are summed up per bucket, and these sums are cut further.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import quotient
 from tapewatch.llm.arrays import pack_integers, ranges, rebatch, unpack_integers
 from tapewatch.llm.text import ids_and_texts
+from tapewatch.operators.rows import named, union_all
 from tapewatch.session import parallelism, temporary_settings
 from tapewatch.sources.storage import materialize
 
 _BLOCKS = "doc_ids array<bigint>, lengths binary, n_words bigint, vocabulary binary, words binary"
-_EXPLODED = "bucket int, block bigint, ngrams binary, counts binary"
-_COUNT_TABLE = "key int, known binary, totals binary"
+_NGRAMS = "bucket int, block bigint, ngrams binary, counts binary"
 _JOINED = "bucket int, block bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
@@ -50,6 +54,7 @@ def backoff_scores(
     alpha: float = 0.4,
     block_bytes: int = 6 << 20,
     bucket_words: int = 1 << 20,
+    fan_out: int = 512,
 ) -> DataFrame:
     """Score every document with the n-gram counts of `training`, or of all other documents.
 
@@ -59,42 +64,42 @@ def backoff_scores(
     unknown word backs off once more, to a count of 1. No n-gram spans two documents.
 
     Each row is a document of its own, whatever its id, so repeated rows support each other. Other
-    columns are ignored. `block_bytes` and `bucket_words` bound a task's memory, and do not affect
-    the result.
+    columns are ignored. `block_bytes` and `bucket_words` bound a task's memory, and `fan_out` the
+    buckets into which anything is cut at once. None of the three affects the result.
 
     Returns `doc_id`, `n_words`, `n_backoffs`, `n_unknown`, `log10_score` (summed over the words)
     and `perplexity`, which is null for a document without words.
     """
-    if order < 1 or not 0 < alpha <= 1:
-        raise ValueError("order must be at least 1, and alpha above 0 and at most 1")
+    if order < 1 or fan_out < 2 or not 0 < alpha <= 1:
+        raise ValueError("needs order >= 1, fan_out >= 2 and 0 < alpha <= 1")
     spark = documents.sparkSession
     leave_one_out = training is None
     blocks = _word_blocks(documents, block_bytes)
     counted = blocks if leave_one_out else _word_blocks(training, block_bytes)
     scored_words, total_words = _count_words(blocks), _count_words(counted)
     tasks = parallelism(spark)
-    buckets = max(tasks, math.ceil(max(scored_words, total_words) / bucket_words))
+    wanted = max(tasks, math.ceil(max(scored_words, total_words) / bucket_words))
+    buckets = min(wanted, fan_out)
+    groups = math.ceil(wanted / buckets)
+    # An n-gram that occurs once is known to no other document, so it needs no entry.
+    least = 2 if leave_one_out else 1
 
     joined = []
     for n in range(1, order + 1):
-        ngrams = _explode(blocks, n, buckets, tasks)
-        # An n-gram that occurs once is known to no other document, so it needs no entry.
-        table = (
-            _count_table(ngrams, least=2)
-            if leave_one_out
-            else _count_table(_explode(counted, n, buckets, tasks), least=1)
-        )
-        pairs = ngrams.groupBy("bucket").cogroup(table.groupBy("key"))
+        ngrams = _explode(blocks, n, buckets, counting=leave_one_out)
+        asking = counting = _grouped(ngrams, groups)
+        if not leave_one_out:
+            counting = _grouped(ngrams.union(_explode(counted, n, buckets, counting=True)), groups)
+        table = _count_table(counting, buckets, groups, fan_out, least)
         with temporary_settings(spark, _FREE_SHUFFLES):
-            counts = materialize(pairs.applyInArrow(_join_bucket, _JOINED))
+            counts = materialize(asking.cogroup(table).applyInArrow(_left_join, _JOINED))
         joined.append(counts.withColumn("n", F.lit(n)))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(_Block(block), counts, order, alpha, total_words, leave_one_out)
 
     blocks, counts = (
-        side.repartition(tasks, "block").groupBy("block")
-        for side in (blocks, reduce(lambda one, other: one.union(other), joined))
+        side.repartition(tasks, "block").groupBy("block") for side in (blocks, union_all(joined))
     )
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return blocks.cogroup(counts).applyInArrow(score, _SCORES).withColumn("perplexity", perplexity)
@@ -166,49 +171,87 @@ def _unpack_all(column: pa.ChunkedArray, unpack=unpack_integers) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *map(unpack, column.to_pylist())])
 
 
-def _explode(blocks: DataFrame, n: int, buckets: int, tasks: int) -> DataFrame:
-    """Each block's different n-grams in ascending order, with their counts, in a row per bucket."""
+def _as_rows(block: int, hashes: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """Ascending n-grams and their counts, in one row for each bucket that has any."""
+    used, firsts = np.unique((hashes >> 32) * buckets >> 32, return_index=True)
+    return pa.table(
+        {
+            "bucket": used.astype(np.int32),
+            "block": np.full(len(used), block, np.int64),
+            "ngrams": pa.array(map(_pack_sorted, np.split(hashes, firsts)[1:]), pa.binary()),
+            "counts": pa.array(map(pack_integers, np.split(counts, firsts)[1:]), pa.binary()),
+        }
+    )
+
+
+def _explode(blocks: DataFrame, n: int, buckets: int, counting: bool) -> DataFrame:
+    """Each block's different n-grams, with their counts if these are to be counted, or with 0."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
             hashes, counts = np.unique(_Block(row).ngrams(n)[1], return_counts=True)
-            used, firsts = np.unique((hashes >> 32) * buckets >> 32, return_index=True)
-            if len(used):
-                yield pa.record_batch(
-                    {
-                        "bucket": used.astype(np.int32),
-                        "block": pa.repeat(row["block"][0], len(used)),
-                        "ngrams": [_pack_sorted(part) for part in np.split(hashes, firsts[1:])],
-                        "counts": [pack_integers(part) for part in np.split(counts, firsts[1:])],
-                    }
-                )
+            rows = _as_rows(row["block"][0].as_py(), hashes, counts * counting, buckets)
+            yield from rows.to_batches()
+
+    return blocks.mapInArrow(explode, _NGRAMS)
+
 
-    return blocks.mapInArrow(explode, _EXPLODED).repartition(tasks, "bucket")
+def _grouped(ngrams: DataFrame, groups: int) -> GroupedData:
+    """Rows of n-grams by bucket and group of blocks. Uses of the result share one shuffle."""
+    rows = ngrams.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    tasks = parallelism(ngrams.sparkSession)
+    return rows.repartition(tasks, "bucket", "group").groupBy("bucket", "group")
 
 
-def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
-    """A row per bucket with the n-grams that occur at least `least` times, and their counts."""
+def _count_table(
+    ngrams: GroupedData, buckets: int, groups: int, fan_out: int, least: int
+) -> GroupedData:
+    """For each bucket and group, its n-grams with a total of at least `least`, and those totals."""
+    finer = min(groups, fan_out)
 
     def add_up(rows: pa.Table) -> pa.Table:
         hashes, place = np.unique(_unpack_all(rows["ngrams"], _unpack_sorted), return_inverse=True)
         counts = np.zeros(len(hashes), np.uint64)
         np.add.at(counts, place, _unpack_all(rows["counts"]))
-        listed = counts >= least
-        packed = [_pack_sorted(hashes[listed])], [pack_integers(counts[listed])]
-        return pa.table([rows["bucket"][:1], *packed], ["key", "known", "totals"])
-
-    return ngrams.groupBy("bucket").applyInArrow(add_up, _COUNT_TABLE)
-
-
-def _join_bucket(rows: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join: the count of each row's n-grams, or 0. Their order stands in for the hashes."""
+        listed = counts >= (least if groups == 1 else 0)
+        return _as_rows(rows["group"][0].as_py(), hashes[listed], counts[listed], buckets * finer)
+
+    table = ngrams.applyInArrow(add_up, _NGRAMS)
+    if groups > 1:
+        # These are only each group's own sums. They look up their totals as blocks do.
+        fewer = math.ceil(groups / finer)
+        sums = _grouped(table, fewer)
+        totals = _count_table(sums, buckets * finer, fewer, fan_out, least)
+        table = sums.cogroup(totals).applyInArrow(_inner_join, _NGRAMS)
+    keys = named(key=quotient(F.col("bucket"), finer).cast("int"), owner=F.col("block"))
+    entries = named(part=F.col("bucket"), known=F.col("ngrams"), totals=F.col("counts"))
+    return table.select(*keys, *entries).groupBy("key", "owner")
+
+
+def _look_up(rows: pa.Table, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's n-grams and their totals in the count table, or 0."""
+    table = table.sort_by("part")
     known = np.append(_unpack_all(table["known"], _unpack_sorted), ~np.uint64(0))
-    counts = np.append(_unpack_all(table["totals"]), np.uint64(0))
-    found = []
+    totals = np.append(_unpack_all(table["totals"]), np.uint64(0))
     for hashes in map(_unpack_sorted, rows["ngrams"].to_pylist()):
         place = np.searchsorted(known, hashes)
-        found.append(pack_integers(counts[place] * (known[place] == hashes)))
-    return rows.select(["bucket", "block"]).append_column("counts", pa.array(found, pa.binary()))
+        yield hashes, totals[place] * (known[place] == hashes)
+
+
+def _with_packed(rows: pa.Table, **packed: list[bytes]) -> pa.Table:
+    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+    return pa.table({"bucket": rows["bucket"], "block": rows["block"], **columns})
+
+
+def _inner_join(rows: pa.Table, table: pa.Table) -> pa.Table:
+    found = [(hashes[totals > 0], totals[totals > 0]) for hashes, totals in _look_up(rows, table)]
+    ngrams = [_pack_sorted(hashes) for hashes, _ in found]
+    return _with_packed(rows, ngrams=ngrams, counts=[pack_integers(totals) for _, totals in found])
+
+
+def _left_join(rows: pa.Table, table: pa.Table) -> pa.Table:
+    """The total of every n-gram. Their order stands in for the hashes, which the block has."""
+    return _with_packed(rows, counts=[pack_integers(totals) for _, totals in _look_up(rows, table)])
 
 
 def _score_block(

@@ -36,15 +36,16 @@ def test_odd_rows_are_each_scored_by_all_other_rows(odd_documents):
         own = ngram_counts([text], 3)
         *counts, score = score_directly(text, lambda ngram: everything[ngram] - own[ngram], 3)
         expected.append((doc_id, *counts, round(score, 5)))
-    scores = backoff_scores(odd_documents, block_bytes=900, bucket_words=5_000)
+    scores = backoff_scores(odd_documents, block_bytes=900, bucket_words=4_000, fan_out=3)
     actual = rows(scores, "doc_id", "n_words", "n_backoffs", "log10_score")
     assert Counter((*row[:3], round(row[3], 5)) for row in actual) == Counter(expected)
 
 
-def test_a_training_corpus_gives_hand_computed_scores(spark):
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_a_training_corpus_gives_hand_computed_scores(spark, fan_out):
     training = frame(spark, numbered("a b c", "A b d", "b"))
     documents = frame(spark, numbered("a b c", "c b d", "a z", None))
-    scores = rows(backoff_scores(documents, training))
+    scores = rows(backoff_scores(documents, training, fan_out=fan_out))
     ratios = [2 / 7 * 2 / 2 * 1 / 2, 1 / 7 * (0.4 * 3 / 7) * (0.4 * 1 / 3), 2 / 7 * (0.16 / 7), 1]
     assert [row[:4] for row in scores] == [(0, 3, 0, 0), (1, 3, 2, 0), (2, 2, 2, 1), (3, 0, 0, 0)]
     assert [10 ** row[4] for row in scores] == pytest.approx(ratios)
