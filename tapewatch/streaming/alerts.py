@@ -27,7 +27,7 @@ from tapewatch.operators.frames import trailing_sums_in_order
 from tapewatch.operators.rows import named
 from tapewatch.schemas import AMOUNT, TOTAL
 from tapewatch.sources.batch_tables import BatchOutput, Handover
-from tapewatch.streaming.decoding import decode_records, decode_stream
+from tapewatch.streaming.decoding import decode_records_once, decode_stream
 from tapewatch.streaming.job import FLUSH_MS, LiveJob
 
 _TICKS = f"symbol string, ms bigint, quantity bigint, notional {TOTAL}, orders bigint"
@@ -194,12 +194,12 @@ def event_time_alerts(
 def alerts_on_arrival(
     records: DataFrame, target: str, rule: AlertRule = BILLION_A_MINUTE, flush_ms: int = FLUSH_MS
 ) -> LiveJob:
-    """Decode JSON records as `decode_records` does, and append each breach to `alerts` at once.
+    """Append each JSON record once to `decoded`, and each breach at once to `alerts`.
 
     An order's frame ends with the order itself, by `arrived_at` and then `record_id`, so no alert
     waits for anything, and a backlog read in one go gives the same alerts as a prompt reading.
     """
-    job = decode_records(records, target, ["record_id"], flush_ms)
+    job = decode_records_once(records, target, rule.window_ms, flush_ms)
     _judge_orders(job, parse_records(records), F.col("arrived_at"), rule)
     return job
 

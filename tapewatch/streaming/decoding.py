@@ -1,4 +1,4 @@
-"""Decoding a live stream. It keeps no state, so no row is ever late."""
+"""Decoding a live stream. No row is ever too late for it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators.decode import decode_messages
 from tapewatch.operators.envelopes import parse_records
+from tapewatch.sources.batch_tables import BatchOutput, Handover
 from tapewatch.streaming.job import FLUSH_MS, LiveJob
 
 
@@ -30,3 +31,29 @@ def decode_records(
     job = decode_stream(parsed.where(~malformed), target, keep, flush_ms)
     job.append("quarantine", parsed.where(malformed).select(*keep, "payload"))
     return job
+
+
+def decode_records_once(
+    records: DataFrame, target: str, memory_ms: int, flush_ms: int = FLUSH_MS
+) -> LiveJob:
+    """Append to `decoded` one row per well-formed record, under its `record_id`.
+
+    A transport may hand a record over again, so ids are remembered for `memory_ms` of arrival time.
+    """
+    job = LiveJob(records.sparkSession, target, flush_ms)
+
+    def decode(rows: DataFrame) -> DataFrame:
+        return decode_messages(parse_records(rows).where("status != 'malformed'"), ["record_id"])
+
+    recent = Handover(job.spark, job.path("recent_ids"), "record_id bigint, ms bigint")
+    decoded = BatchOutput(job.spark, job.path("decoded"), decode(records).schema.toDDL())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        earlier = recent.receive(batch_id)
+        first_read = batch.select("record_id", "payload").join(earlier, "record_id", "left_anti")
+        decoded.commit(decode(first_read.distinct()), batch_id)
+        ids = earlier.union(batch.select("record_id", F.unix_millis("arrived_at")))
+        recent.leave(ids.where(F.col("ms") >= ids.agg(F.max("ms") - memory_ms).scalar()), batch_id)
+
+    job.for_each_batch("decoded", records, apply, decoded.read)
+    return job

@@ -119,7 +119,7 @@ def test_a_breach_followed_by_silence_alerts(feed, start, tmp_path):
     assert len(list(tmp_path.glob("heartbeats/[!.]*"))) == 1
 
 
-def test_orders_alert_on_arrival_by_those_before_them_alone(feed, tmp_path):
+def test_orders_alert_on_arrival_by_those_before_them_alone(spark, feed, tmp_path):
     def run():
         records = envelope_to_json(feed.stream())
         with alerts.alerts_on_arrival(records, str(tmp_path), flush_ms=0) as job:
@@ -133,6 +133,8 @@ def test_orders_alert_on_arrival_by_those_before_them_alone(feed, tmp_path):
     forget_last_commits(tmp_path)
     feed.send_table(history[1:])
     assert run() == [(2, 2, log_time(0)), (3, 3, log_time(60_000)), (4, 2, log_time(60_001))]
+    decoded = spark.read.parquet(str(tmp_path / "decoded"))
+    assert rows(decoded, "record_id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
 def test_wall_clock_orders_before_the_breach_do_not_alert(feed, start):
