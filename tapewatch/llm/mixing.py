@@ -20,8 +20,8 @@ from tapewatch.operators.ordered import number_rows
 from tapewatch.operators.rows import named
 from tapewatch.sources.storage import materialize
 
-_DOCUMENTS_PER_STRATUM = 2_048
-_MOST_STRATUM_BITS = 16
+# A source is not cut into strata of less than this share, or this number, of all documents.
+_STRATUM_SHARE, _STRATUM_DOCUMENTS = 1 / 65_536, 128
 
 
 @dataclass(frozen=True)
@@ -95,12 +95,20 @@ def _source_key() -> Column:
     return F.struct(F.isnull("source"), "source").cast("struct<missing: boolean, source: string>")
 
 
+def _with_strata(rows: DataFrame) -> DataFrame:
+    """Add `stratum`. Draws are uniform, so their ranges cut even a giant source evenly."""
+    per_stratum = max(rows.count() * _STRATUM_SHARE, _STRATUM_DOCUMENTS)
+    needed = rows.groupBy("key").agg(F.floor(F.count("*") / per_stratum).alias("strata"))
+    # At most 65,536 sources can each exceed that share, which bounds the broadcast.
+    large = F.broadcast(needed.where(F.col("strata") > 1))
+    stratum = F.shiftright(F.shiftright("draw", 31) * or_zero("strata"), 32)
+    return rows.join(large, "key", "left").withColumn("stratum", stratum).drop("strata")
+
+
 def _plan(documents: DataFrame, weights: DataFrame, rule: MixRule, row: Column) -> DataFrame:
-    # Draws are uniform, so their leading bits cut even a giant source into even, ordered strata.
-    bits = min((documents.count() // _DOCUMENTS_PER_STRATUM).bit_length(), _MOST_STRATUM_BITS)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(rule.seed), "doc_id", "text"), 1)
-    rows = documents.select(*named(row=row, key=_source_key(), size=count_words("text"), draw=draw))
-    rows = rows.withColumn("stratum", F.shiftright("draw", 63 - bits))
+    columns = named(row=row, key=_source_key(), size=count_words("text"), draw=draw)
+    rows = _with_strata(documents.select(*columns))
     strata = materialize(rows.groupBy("key", "stratum").agg(F.sum("size").alias("stratum_size")))
 
     given = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
