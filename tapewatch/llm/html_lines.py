@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements of HTML: those that begin a line.
@@ -14,8 +16,12 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# The headings among them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Those that can hold a whole article, as opposed to one paragraph, list or section of it.
 _CONTAINERS = frozenset("article body center div main td".split())
+# Those in which a page may be wrapped.
+_WRAPPING = _CONTAINERS | {"form", "section", "table"}
 # Those without content, and those never shown as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
@@ -41,6 +47,9 @@ _FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sidebar social sponsor sponsored subscribe".split()
 )
+# Furniture in which a headline is to be expected, and words that make a header an article's own.
+_HEADER_WORDS = frozenset("banner header masthead".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A name that starts with one of these describes its element, as `has-sidebar` does.
 _MODIFIERS = frozenset("category has no tag with without".split())
 
@@ -52,7 +61,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, whose lines are those from `first` up to `end`, and what it inherits.
 
-    `block`, `container` and `article` are the nearest of each kind, itself included.
+    `block`, `container` and `article` are the nearest of each kind, itself included. `suspect` is
+    the nearest that calls itself furniture but might wrap the whole page, and `position` the line
+    and column of the start tag.
     """
 
     tag: str
@@ -61,6 +72,8 @@ class Element:
     block: Element | None = None
     container: Element | None = None
     article: Element | None = None
+    suspect: Element | None = None
+    position: tuple[int, int] = (0, 0)
     unshown: bool = False
     furniture: bool = False
     link: bool = False
@@ -80,15 +93,49 @@ class Line(NamedTuple):
 
 def read_lines(html: str) -> list[Line]:
     """The lines of a page in order, with references decoded and white space made single spaces."""
-    reader = _LineReader()
+    lines = _read(html)
+    wrappers = _wrappers(lines)
+    return _read(html, wrappers) if wrappers else lines
+
+
+def _read(html: str, wrappers: Collection[tuple[int, int]] = ()) -> list[Line]:
+    reader = _LineReader(wrappers)
     reader.feed(html)
     reader.close()
     return reader.lines
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _running_chars(line: Line) -> float:
+    return 0.0 if line.block.tag in HEADINGS else len(line.text) * (1 - line.link_share)
+
+
+def _wrappers(lines: list[Line]) -> set[tuple[int, int]]:
+    """Where the elements start that only look like furniture, as a form around a whole page does.
+
+    They hold a headline and more text than all the rest, which has neither headline nor article.
+    """
+    free = [line for line in lines if not line.block.furniture]
+    if any(line.block.tag == "h1" or line.block.article for line in free):
+        return set()
+    before = list(accumulate(map(_running_chars, lines), initial=0.0))
+
+    def chars_in(element: Element) -> float:
+        return before[element.end] - before[element.first]
+
+    headed = filter(None, (line.block.suspect for line in lines if line.block.tag == "h1"))
+    wrapper, positions = max(headed, key=chars_in, default=None), set()
+    if wrapper and chars_in(wrapper) > sum(map(_running_chars, free)):
+        while wrapper:
+            positions.add(wrapper.position)
+            wrapper = wrapper.parent.suspect
+    return positions
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    # A heading's id is usually its own wording, as in `related-work`.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     found: set[str] = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if words and words[0] not in _MODIFIERS:
             found.update(words)
@@ -98,8 +145,9 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
 class _LineReader(HTMLParser):
     """Turns the parser's events into lines. It keeps the open elements, and builds no tree."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[tuple[int, int]]):
         super().__init__(convert_charrefs=True)
+        self._wrappers = wrappers
         self.lines: list[Line] = []
         self._root = self._current = Element("")
         self._root.block = self._root.container = self._root
@@ -148,18 +196,30 @@ class _LineReader(HTMLParser):
         self._end_line()
         self._root.end = len(self.lines)
 
-    def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent = self._current
-        names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+    def _furniture_marks(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
+        """The words by which the element that starts here calls itself furniture."""
+        if tag in ("html", "body") or self.getpos() in self._wrappers:
+            return set()
+        if tag == "span" and (self._open["pre"] or self._open["code"]):
+            # In a listing, a class such as `comment` only colours the text.
+            return set()
+        names = _name_words(tag, attributes) if attributes else set()
         marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-        if parent.article or self._open["main"]:
+        if self._current.article or self._open["main"] or names & _ARTICLE_WORDS:
             # An article's own header holds its headline.
             marks.discard("header")
+        return marks
+
+    def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        parent = self._current
+        marks = self._furniture_marks(tag, attributes)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        inherited = parent, parent.block, parent.container, parent.article
+        inherited = parent, parent.block, parent.container, parent.article, parent.suspect
         child = Element(tag, attributes.get("class"), *inherited, first=len(self.lines))
         child.unshown = parent.unshown or tag in _UNSHOWN or bool(hidden)
         child.furniture = tag != "main" and (parent.furniture or bool(marks))
+        if marks and tag in _WRAPPING and not marks & _HEADER_WORDS:
+            child.suspect, child.position = child, self.getpos()
         child.link = parent.link or (tag == "a" and "href" in attributes)
         if tag in _BLOCKS and not parent.unshown:
             child.block = child

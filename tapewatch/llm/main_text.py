@@ -19,11 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.html_lines import Element, Line, read_lines
+from tapewatch.llm.html_lines import HEADINGS, Element, Line, read_lines
 from tapewatch.llm.text import decodable
 
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-
 # How much more text counts inside an `article` element, and again under the page's headline.
 _ARTICLE_BONUS = 4
 _MENU_LINK_SHARE = 0.6
@@ -138,7 +136,7 @@ def _without_menus(lines: list[Line]) -> list[Line]:
     """Drop runs of lines that are little more than several links."""
 
     def is_mostly_links(line: Line) -> bool:
-        return line.link_share >= _MENU_LINK_SHARE and line.block.tag not in _HEADINGS
+        return line.link_share >= _MENU_LINK_SHARE and line.block.tag not in HEADINGS
 
     runs = [(mostly_links, list(run)) for mostly_links, run in groupby(lines, is_mostly_links)]
     return [

@@ -32,6 +32,15 @@ PAGES = {
     "a box per paragraph": "<div class=n>Hello</div>"
     + BODY.replace("<p>", "<div class=p>").replace("</p>", "</div>")
     + "<div class=f>Some Company</div>",
+    "a form around the page": f"<form><div class=menu>{MENU}</div><div class=ad-layout>{BODY}</div>"
+    f"<div class=footer>{CHATTER}</div></form><p>Some Company</p>",
+    "a wrapper named after its parts": f"<div class=content-sidebar-wrap><div>{BODY}</div>"
+    f"<div class=sidebar><h1>More</h1>{CHATTER}</div></div>",
+    "an article that allows comments": f"<article class='post comments-open'>{BODY}</article>"
+    f"<div id=comments>{CHATTER * 9}</div>",
+    "a menu that is never closed": f"<div class=nav>{MENU}<article>{BODY}</article>",
+    "a header of its own": "<div class=header><h1>Site</h1></div><div><div class=entry-header>"
+    + BODY.replace("</h1>", "</h1></div>"),
     "teasers": f"<article><p>Read this too.</p></article><article>{BODY}</article>",
     "clutter inside": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class=ad>{CHATTER}"
     f"</div><p>Short.<script>x = '</p>'</script><p hidden>No<p>{SECOND}<span class=ad>Buy</span>"
@@ -56,8 +65,12 @@ def test_the_article_is_kept_whole_and_nothing_else(name):
         ("<![broken[ x ]]><p>after</div></b>", "after"),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div id=header><h1>Site</h1>{CHATTER}</div><aside><h1>More</h1>{CHATTER}</aside>", ""),
+        (f"<div class=modal><h1>Join</h1><p>It is free.</div><div><p>{FIRST}</div>", FIRST),
+        ("<article><h2 id=related-work>Related work</h2><p>None.", "Related work\n\nNone."),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", "x = 1 # one"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_text_and_broken_markup(html, text):
     assert main_text(html).removesuffix(" <a href='x") == text
