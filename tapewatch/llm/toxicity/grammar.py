@@ -15,10 +15,11 @@ from typing import NamedTuple
 # Kinds of token.
 WORD, INSULT, THREAT, TARGET, INTENT = "word", "insult", "threat", "target", "intent"
 NEGATOR, REPORT, QUOTE, PAUSE, STOP = "negator", "report", "quote", "pause", "stop"
-LINE_END = "line end"
-KINDS = (WORD, INSULT, THREAT, TARGET, INTENT, NEGATOR, REPORT, QUOTE, PAUSE, STOP, LINE_END)
+LIMITER, SPEAKER, UNQUOTE, LINE_END = "limiter", "speaker", "unquote", "line end"
 ABUSE = (INSULT, THREAT)
 CLAUSE_ENDS = (PAUSE, STOP, LINE_END)
+_CONTEXT = (TARGET, INTENT, NEGATOR, LIMITER, SPEAKER, REPORT, QUOTE, UNQUOTE)
+KINDS = (WORD, *ABUSE, *_CONTEXT, *CLAUSE_ENDS)
 
 # Labels that the transducers add.
 REPORTED, NEGATED, INTENDED, AIMED = "reported", "negated", "intended", "aimed"
@@ -68,25 +69,30 @@ def tabulate(transducer: Transducer) -> list[dict[str, Arc]]:
     return table
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Labels abuse within quotation marks, or after a verb of saying in the same sentence."""
-    quoted, indirect = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Labels abuse within quotation marks, or after a verb of saying in the same sentence.
+
+    A writer who says "I told you" reports nobody else's words.
+    """
+    quoted, indirect, after_speaker = state
     kind = symbol[0]
     if kind in ABUSE and (quoted or indirect):
         symbol += (REPORTED,)
-    quoted = kind != LINE_END and quoted != (kind == QUOTE)
-    indirect = kind not in (STOP, LINE_END) and (indirect or kind == REPORT)
-    return (quoted, indirect), (symbol,)
+    quoted = kind not in (UNQUOTE, LINE_END) and quoted != (kind == QUOTE)
+    indirect = kind not in (STOP, LINE_END) and (indirect or (kind == REPORT and not after_speaker))
+    return (quoted, indirect, kind == SPEAKER), (symbol,)
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
-    """Labels abuse that follows a negator closely, in the same clause."""
+    """Labels abuse that follows a negator closely, in the same clause. "Not only" denies none."""
     kind = symbol[0]
     if kind in ABUSE:
         return reach, ((*symbol, NEGATED) if reach else symbol,)
     if kind == NEGATOR:
         return _NEGATION_REACH, ()
-    return 0 if kind in CLAUSE_ENDS else max(reach - (kind == WORD), 0), (symbol,)
+    if kind in (LIMITER, *CLAUSE_ENDS):
+        return 0, (symbol,)
+    return max(reach - (kind in (WORD, SPEAKER)), 0), (symbol,)
 
 
 def _plainest(held: Symbol | None, symbol: Symbol) -> Symbol:
@@ -131,7 +137,7 @@ def _target(aimed: bool, symbol: Symbol) -> Arc:
 def clause_grammar() -> list[dict[str, Arc]]:
     """The whole grammar as one table, which gives a clause's patterns on the token that ends it."""
     cascade = [
-        Transducer((False, False), _reported_speech),
+        Transducer((False, False, False), _reported_speech),
         Transducer(0, _negation),
         Transducer(None, _insult),
         Transducer((False, None), _threat),

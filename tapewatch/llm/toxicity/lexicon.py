@@ -10,14 +10,17 @@ from tapewatch.llm.toxicity.grammar import (
     ABUSE,
     INSULT,
     INTENT,
+    LIMITER,
     LINE_END,
     NEGATOR,
     PAUSE,
     QUOTE,
     REPORT,
+    SPEAKER,
     STOP,
     TARGET,
     THREAT,
+    UNQUOTE,
 )
 
 # A term that ends in this mark is a stem: it stands for every word that starts with it.
@@ -52,12 +55,15 @@ _TOKENS = {
         kein keine keinen nicht nie niemals
         aucun jamais ne pas
         jamás nadie ningún nunca""",
+    LIMITER: "just merely more only bloß nur seulement solamente solo sólo",
+    SPEAKER: "i we ich wir je yo",
     REPORT: """
         according accused alleged called claimed claims quoted reported said says told wrote
         behauptete nannte sagte schrieb
         disait dit écrit traité
         dice dijo escribió llamó""",
-    QUOTE: '" “ ” „ « »',
+    QUOTE: '" “ „ « »',
+    UNQUOTE: "”",
     PAUSE: ", ; : ( ) although but however aber sondern mais pero sino",
     STOP: ". ! ?",
 }

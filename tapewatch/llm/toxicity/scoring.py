@@ -20,6 +20,8 @@ from tapewatch.llm.toxicity.lexicon import Lexicon
 TERM_WEIGHT = 0.9
 
 _TOKEN = re.compile(r"""[^\W\d_]+|'(?:t|ll)\b|[\n.!?,;:()"“”„«»]""", re.IGNORECASE)
+# A straight mark that clings to a word or number, as that for inches does, opens no quotation.
+_CLOSING_MARK = re.compile(r'"(?<=\w")')
 _CLAUSES = pa.list_(
     pa.struct(
         {
@@ -64,7 +66,8 @@ class ClauseMatcher:
             return
         kinds = self._lexicon.kinds
         state, start, abuse = 0, 0, set()
-        for token in _TOKEN.finditer(text.replace("’", "'") + "\n"):
+        text = _CLOSING_MARK.sub("”", text.replace("’", "'"))
+        for token in _TOKEN.finditer(text + "\n"):
             term = self._lexicon.term(token[0].lower())
             kind = kinds.get(term, WORD)
             state, patterns = self._arcs[state][kind]

@@ -23,6 +23,14 @@ CLAUSES = [
     ("Someone said hello. Loser!", ["insult"], True),
     ('The word "idiot" is rude', ["insult reported"], False),
     ('An open " mark\nidiot', ["insult"], True),
+    ('Take a 5" nail, you idiot', ["insult aimed"], True),
+    ('It is “idiot” in "room 5" you fool', ["insult aimed"], True),
+    ("I told you that you are a moron", ["insult aimed"], True),
+    ("I was told that you are a moron", ["insult reported aimed"], False),
+    ("I said I will kill you", ["threat intended aimed"], True),
+    ("You are not only stupid", ["insult aimed"], True),
+    ("You are no more than scum", ["insult aimed"], True),
+    ("You are just not stupid", ["insult negated aimed"], False),
     ("I'll kill you", ["threat intended aimed"], True),
     ("I will never hurt you", ["threat negated intended aimed"], False),
     ("We will kill the process", ["threat intended"], False),
