@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
 from tapewatch.operators.skew import MIN_SLICE_ROWS
 from tapewatch.session import build_session, temporary_settings
+from tapewatch.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import START_MS, envelopes, rows
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +53,19 @@ def tiny_slices(spark):
     """Cut even small keys into slices, as large ones are in production."""
     with temporary_settings(spark, {MIN_SLICE_ROWS: "5"}):
         yield
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query on deliveries and other tables. Its times come back as test milliseconds."""
+
+    def plain(value):
+        return round(value.timestamp() * 1000) - START_MS if isinstance(value, datetime) else value
+
+    def run(query, deliveries=(), **tables):
+        envelopes(spark, list(deliveries)).write.parquet(str(tmp_path / "fix_envelopes.parquet"))
+        for name, table in tables.items():
+            spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+        return [tuple(map(plain, row)) for row in rows(query(spark, str(tmp_path)))]
+
+    return run

@@ -1,24 +1,11 @@
 """Small made-up histories whose results were worked out by hand, at their edges, ties and nulls."""
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from tapewatch.functions.times import DAY_MS, HOUR_MS
 from tapewatch.plans import alerting, intake, trading
-from tapewatch.sources.tables import SCHEMAS
-from tests.builders import (
-    START_MS,
-    delivery,
-    envelopes,
-    instant,
-    log_time,
-    message,
-    order,
-    reply,
-    rows,
-)
+from tests.builders import delivery, instant, log_time, message, order, reply, rows, untimed
 
 DAY_1, DAY_2, DAY_4 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 4)
 MILLION = 1_000_000
@@ -28,26 +15,6 @@ def millions(count: int, symbol: str | None = "AAA", order_id: int = 1) -> str:
     return order(symbol, quantity=count, price=MILLION, order_id=order_id)
 
 
-def untimed(row: dict) -> dict:
-    return row | {"fixlog_timestamp": "unreadable"}
-
-
-@pytest.fixture
-def answer(spark, tmp_path):
-    """Run a query on deliveries and other tables. Its times come back as test milliseconds."""
-
-    def plain(value):
-        return round(value.timestamp() * 1000) - START_MS if isinstance(value, datetime) else value
-
-    def run(query, deliveries=(), **tables):
-        envelopes(spark, list(deliveries)).write.parquet(str(tmp_path / "fix_envelopes.parquet"))
-        for name, table in tables.items():
-            spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
-        return [tuple(map(plain, row)) for row in rows(query(spark, str(tmp_path)))]
-
-    return run
-
-
 def test_session_report(answer):
     history = [delivery(2_500, "é😀"), delivery(0, None), untimed(delivery(9, "abcd"))]
     history += [delivery(7, "x", "")] * 2 + [untimed(delivery(0, "", None))]
