@@ -7,6 +7,10 @@ than the radius, in which case no pair of them can be close.
 That alone grows with the square of the corpus. So once it pays, the fingerprints are first dealt
 into pools, in such a way that any two within the radius share one, and each pool is tiled on its
 own. The links found are the same with and without pools.
+
+A tile is small enough for the processor's cache, and so too small to be worth a Spark row.
+Neighbouring tiles travel together as a block. A usual pool is one block; one that a large group of
+near copies has swollen is several, whose pairs are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, combinations_with_replacement, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +38,9 @@ from tapewatch.sources.storage import materialize
 _BITS = 64
 _SEED = 42
 _SHINGLES_PER_VOTE = 65_535
-_ROWS_PER_STRIP = 16
+
+# Shuffling and sorting a fingerprint into a pool costs about as much as this many comparisons.
+_POOLING_COST = 4_000
 
 
 @dataclass(frozen=True)
@@ -45,17 +51,21 @@ class SimHashRule:
         shingle_words: words in a shingle.
         radius: the most bits in which two linked fingerprints differ.
         tile_size: fingerprints in a tile. It never affects the result.
+        block_size: the most fingerprints in a block. It never affects the result.
         pool_size: fingerprints that a pool should hold. It never affects the result.
     """
 
     shingle_words: int = 4
     radius: int = 4
-    tile_size: int = 4096
-    pool_size: int = 65_536
+    tile_size: int = 256
+    block_size: int = 32_768
+    pool_size: int = 16_384
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.radius < _BITS:
             raise ValueError("a shingle needs a word, and the radius must be from 0 to 63")
+        if min(self.tile_size, self.block_size, self.pool_size) < 1:
+            raise ValueError("tiles, blocks and pools must hold at least one fingerprint")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -103,20 +113,27 @@ def drop_near_duplicates(documents: DataFrame, rule: SimHashRule = SimHashRule()
 def link_fingerprints(fingerprints: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
     """Links that connect all of the stored, distinct `fingerprint` values within the radius.
 
-    A pair of tiles gives a spanning forest of its close pairs, so a dense group yields a number
-    of links in proportion to its size, not to the square of it.
+    A pair of blocks gives only a spanning forest of its close pairs: fewer links than it has
+    fingerprints, however dense they lie.
     """
-    tiles = materialize(_tiles(fingerprints, rule))
-    # A tile meets the later ones that start within reach. Skipped pairs are never formed.
-    reach = F.explode(F.sequence("fewest", F.col("most") + rule.radius)).alias("fewest")
-    others = tiles.select("pool", "fewest", *named(other=F.col("tile"), right=F.col("values")))
-    pairs = (
-        tiles.select("pool", "tile", reach, F.col("values").alias("left"))
-        .join(others, ["pool", "fewest"])
-        .where(F.col("tile") <= F.col("other"))
-        .repartition(parallelism(fingerprints.sparkSession), "pool", "tile", "other")
+    blocks = materialize(_blocks(fingerprints, rule))
+    # A full block meets the later ones that start within reach. Skipped pairs are never formed.
+    reach = F.explode(F.sequence("most", F.col("most") + rule.radius)).alias("fewest")
+    later = blocks.where(F.col("block") > 0).select(
+        "pool", "fewest", *named(other=F.col("block"), right=F.col("values"))
+    )
+    own = blocks.withColumnRenamed("values", "left")
+    between = (
+        own.where(F.size("left") == rule.block_size)
+        .select("pool", "block", reach, "left")
+        .join(later, ["pool", "fewest"])
+        .where(F.col("block") < F.col("other"))
+        .drop("fewest")
     )
-    compare = partial(_compare_tile_pairs, rule.radius)
+    within = own.select("pool", "block", "left", *named(other=F.col("block"), right=F.array()))
+    tasks = parallelism(fingerprints.sparkSession)
+    pairs = between.unionByName(within).repartition(tasks, "pool", "block", "other")
+    compare = partial(_compare_block_pairs, rule)
     return pairs.select("left", "right").mapInArrow(compare, "one bigint, other bigint")
 
 
@@ -132,10 +149,11 @@ def pool_plan(count: int, rule: SimHashRule) -> tuple[list[int], int]:
         mask_bits = shared * (_BITS // max(rule.radius + shared, 1))
         return max(min(count // rule.pool_size, 2**mask_bits), 1)
 
-    def comparisons(shared: int) -> float:
-        return math.comb(rule.radius + shared, shared) / pools(shared)
+    def cost(shared: int) -> float:
+        comparisons = count / pools(shared) / 2
+        return math.comb(rule.radius + shared, shared) * (_POOLING_COST + comparisons)
 
-    shared = min(range(_BITS - rule.radius + 1), key=comparisons)
+    shared = min(range(_BITS - rule.radius + 1), key=cost)
     parts = rule.radius + shared
     groups = [sum(1 << bit for bit in range(first, _BITS, parts)) for first in range(parts)]
     masks = np.array([sum(chosen) for chosen in combinations(groups, shared)], np.uint64)
@@ -168,8 +186,8 @@ def _fingerprints_and_leaders(
     return prints, salted_join(rooted, leaders, ["root"])
 
 
-def _tiles(fingerprints: DataFrame, rule: SimHashRule) -> DataFrame:
-    """Each pool's numbered tiles, with the `fewest` and `most` set bits among their `values`."""
+def _blocks(fingerprints: DataFrame, rule: SimHashRule) -> DataFrame:
+    """Each pool's numbered blocks, with the `fewest` and `most` set bits among their `values`."""
     masks, pools = pool_plan(fingerprints.count(), rule)
 
     def pool_under(mask: Column, number: Column) -> Column:
@@ -179,35 +197,60 @@ def _tiles(fingerprints: DataFrame, rule: SimHashRule) -> DataFrame:
     pool = F.explode(F.transform(F.lit(masks).cast("array<bigint>"), pool_under))
     pooled = fingerprints.select("fingerprint", *named(ones=F.bit_count("fingerprint"), pool=pool))
     numbered = number_rows(pooled, ["pool"], ["ones", "fingerprint"], "number", stored=True)
-    tile = F.floor((F.col("number") - 1) / rule.tile_size).alias("tile")
-    return numbered.groupBy("pool", tile).agg(
+    block = F.floor((F.col("number") - 1) / rule.block_size).alias("block")
+    return numbered.groupBy("pool", block).agg(
         *named(fewest=F.min("ones"), most=F.max("ones"), values=F.collect_list("fingerprint"))
     )
 
 
-def _compare_tile_pairs(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_block_pairs(
+    rule: SimHashRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"]):
-            one, other = _compare_tiles(left.values.to_numpy(), right.values.to_numpy(), radius)
+            one, other = _compare_blocks(left.values.to_numpy(), right.values.to_numpy(), rule)
             if len(one):
                 yield pa.record_batch({"one": one, "other": other})
 
 
-def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    """Link each fingerprint to one representative of those that it is connected to here."""
-    values = np.concatenate([left, right])
+def _compare_blocks(
+    left: np.ndarray, right: np.ndarray, rule: SimHashRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Link each fingerprint to one representative of those that it is connected to here.
+
+    `right` is a later block of the same pool, or empty to compare `left` with itself.
+    """
+    values = np.concatenate([_by_population(left), _by_population(right)])
+    ones = np.bitwise_count(values).tolist()
     roots = np.arange(len(values))
-    left, right = left.view(np.uint64), right.view(np.uint64)
-    # A strip's differences fit the processor's cache.
-    for start in range(0, len(left), _ROWS_PER_STRIP):
-        distances = np.bitwise_count(left[start : start + _ROWS_PER_STRIP, None] ^ right)
-        if distances.min() <= radius:
-            rows, columns = np.nonzero((distances <= radius) & (distances > 0))
-            _unite(roots, start + rows, len(left) + columns)
+    own, later = _tiles(0, len(left), rule), _tiles(len(left), len(values), rule)
+    for one, other in product(own, later) if later else combinations_with_replacement(own, 2):
+        if ones[other.start] - ones[one.stop - 1] > rule.radius or _united(roots, one, other):
+            continue
+        distances = np.bitwise_count(values[one, None] ^ values[other])
+        if distances.min() <= rule.radius:
+            rows, columns = np.divmod(np.flatnonzero(distances <= rule.radius), distances.shape[1])
+            _unite(roots, one.start + rows, other.start + columns)
+    values = values.view(np.int64)
     linked = values != values[roots]
     return values[linked], values[roots[linked]]
 
 
+def _by_population(fingerprints: np.ndarray) -> np.ndarray:
+    unsigned = fingerprints.view(np.uint64)
+    return unsigned[np.lexsort([unsigned, np.bitwise_count(unsigned)])]
+
+
+def _tiles(start: int, end: int, rule: SimHashRule) -> list[slice]:
+    return [slice(at, min(at + rule.tile_size, end)) for at in range(start, end, rule.tile_size)]
+
+
+def _united(roots: np.ndarray, one: slice, other: slice) -> bool:
+    """Whether both tiles lie in one set already, so that no pair of them can add a link."""
+    root = roots[one.start]
+    return root == roots[other.start] and (np.append(roots[one], roots[other]) == root).all()
+
+
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Merge the sets of each pair, leaving every entry of `roots` at its set's least member."""
     while (apart := roots[ones] != roots[others]).any():

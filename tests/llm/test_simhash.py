@@ -70,17 +70,27 @@ def test_tiles_and_pools_lose_no_link_and_list_few(spark, tiny_slices, pool_size
             values.add(value - 2**63)
     values.update(123_456_789 ^ 1 << a ^ 1 << b for a, b in combinations(range(25), 2))
     fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    links = rows(link_fingerprints(fingerprints, SimHashRule(tile_size=64, pool_size=pool_size)))
+    rule = SimHashRule(tile_size=10, block_size=64, pool_size=pool_size)
+    links = rows(link_fingerprints(fingerprints, rule))
     assert groups_of(values, links) == groups_of(values, close_pairs(values))
     assert len(links) < len(close_pairs(values)) / 5
 
 
+@pytest.mark.parametrize("block_size", [1, 5, 100])
+def test_population_counts_exactly_a_radius_apart_are_not_skipped(spark, block_size):
+    chain = [2**ones - 1 for ones in range(0, 64, 4)] + [-1]
+    fingerprints = spark.createDataFrame([(value,) for value in chain], "fingerprint bigint")
+    links = rows(link_fingerprints(fingerprints, SimHashRule(tile_size=2, block_size=block_size)))
+    assert len(links) == len(chain) - 1
+    assert groups_of(chain, links)[0] == set(chain)
+
+
 def test_pools_keep_the_work_per_fingerprint_bounded():
     rule = SimHashRule()
     assert pool_plan(100_000, rule) == ([0], 1)
     for count in (10**7, 10**9, 10**11):
         masks, pools = pool_plan(count, rule)
-        assert len(masks) * count / pools < 25 * rule.pool_size
+        assert len(masks) * count / pools < 600_000
         differences = (sum(1 << n for n in Random(n).sample(range(64), 4)) for n in range(2_000))
         assert all(any(mask & difference == 0 for mask in masks) for difference in differences)
 
