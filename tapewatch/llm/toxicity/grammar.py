@@ -16,9 +16,11 @@ from typing import NamedTuple
 WORD, INSULT, THREAT, TARGET, INTENT = "word", "insult", "threat", "target", "intent"
 NEGATOR, REPORT, QUOTE, PAUSE, STOP = "negator", "report", "quote", "pause", "stop"
 LIMITER, SPEAKER, UNQUOTE, LINE_END = "limiter", "speaker", "unquote", "line end"
+ADDRESS = "address"
 ABUSE = (INSULT, THREAT)
+TARGETS = (TARGET, ADDRESS)
 CLAUSE_ENDS = (PAUSE, STOP, LINE_END)
-_CONTEXT = (TARGET, INTENT, NEGATOR, LIMITER, SPEAKER, REPORT, QUOTE, UNQUOTE)
+_CONTEXT = (*TARGETS, INTENT, NEGATOR, LIMITER, SPEAKER, REPORT, QUOTE, UNQUOTE)
 KINDS = (WORD, *ABUSE, *_CONTEXT, *CLAUSE_ENDS)
 
 # Labels that the transducers add.
@@ -83,16 +85,20 @@ def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
     return (quoted, indirect, kind == SPEAKER), (symbol,)
 
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """Labels abuse that follows a negator closely, in the same clause. "Not only" denies none."""
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """Labels abuse that follows a negator closely, in the same clause.
+
+    "Not only" denies none, and neither does a negator right before an address, as in "no you".
+    """
+    reach, after_negator = state
     kind = symbol[0]
     if kind in ABUSE:
-        return reach, ((*symbol, NEGATED) if reach else symbol,)
+        return (reach, False), ((*symbol, NEGATED) if reach else symbol,)
     if kind == NEGATOR:
-        return _NEGATION_REACH, ()
-    if kind in (LIMITER, *CLAUSE_ENDS):
-        return 0, (symbol,)
-    return max(reach - (kind in (WORD, SPEAKER)), 0), (symbol,)
+        return (_NEGATION_REACH, True), ()
+    if kind in (LIMITER, *CLAUSE_ENDS) or (kind == ADDRESS and after_negator):
+        return (0, False), (symbol,)
+    return (max(reach - (kind in (WORD, SPEAKER)), 0), False), (symbol,)
 
 
 def _plainest(held: Symbol | None, symbol: Symbol) -> Symbol:
@@ -128,7 +134,7 @@ def _target(aimed: bool, symbol: Symbol) -> Arc:
     """
     kind = symbol[0]
     if kind not in ABUSE:
-        return kind not in CLAUSE_ENDS and (aimed or kind == TARGET), ()
+        return kind not in CLAUSE_ENDS and (aimed or kind in TARGETS), ()
     if aimed:
         return aimed, ((*symbol, AIMED),)
     return aimed, (symbol,) if kind == INSULT or INTENDED in symbol else ()
@@ -138,7 +144,7 @@ def clause_grammar() -> list[dict[str, Arc]]:
     """The whole grammar as one table, which gives a clause's patterns on the token that ends it."""
     cascade = [
         Transducer((False, False, False), _reported_speech),
-        Transducer(0, _negation),
+        Transducer((0, False), _negation),
         Transducer(None, _insult),
         Transducer((False, None), _threat),
         Transducer(False, _target),

@@ -8,6 +8,7 @@ import ahocorasick
 
 from tapewatch.llm.toxicity.grammar import (
     ABUSE,
+    ADDRESS,
     INSULT,
     INTENT,
     LIMITER,
@@ -40,8 +41,9 @@ _TOKENS = {
         abstechen erschießen erwürgen töten umbringen
         buter égorger étrangler frapper tuer
         apuñalar estrangular golpear matar mataré matarte""",
+    ADDRESS: "you",
     TARGET: """
-        you your yours yourself yourselves
+        your yours yourself yourselves
         bist dein deine dich dir euch
         te toi tu votre vous
         eres tú usted vosotros""",

@@ -31,6 +31,11 @@ CLAUSES = [
     ("You are not only stupid", ["insult aimed"], True),
     ("You are no more than scum", ["insult aimed"], True),
     ("You are just not stupid", ["insult negated aimed"], False),
+    ("No you idiot", ["insult aimed"], True),
+    ("Aren't you pathetic", ["insult aimed"], True),
+    ("I don't find you stupid", ["insult negated aimed"], False),
+    ("I never called you stupid", ["insult reported negated aimed"], False),
+    ("No eres idiota", ["insult negated aimed"], False),
     ("I'll kill you", ["threat intended aimed"], True),
     ("I will never hurt you", ["threat negated intended aimed"], False),
     ("We will kill the process", ["threat intended"], False),
