@@ -50,6 +50,8 @@ _FURNITURE_WORDS = frozenset(
 # Furniture in which a headline is to be expected, and words that make a header an article's own.
 _HEADER_WORDS = frozenset("banner header masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Furniture that leads around a site. A form that holds it is more than a form.
+_MENU_WORDS = frozenset("menu nav navbar navigation".split())
 # A name that starts with one of these describes its element, as `has-sidebar` does.
 _MODIFIERS = frozenset("category has no tag with without".split())
 
@@ -61,9 +63,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, whose lines are those from `first` up to `end`, and what it inherits.
 
-    `block`, `container` and `article` are the nearest of each kind, itself included. `suspect` is
-    the nearest that calls itself furniture but might wrap the whole page, and `position` the line
-    and column of the start tag.
+    `block`, `container`, `article` and `form` are the nearest of each kind, itself included.
+    `suspect` is the nearest that calls itself furniture but might wrap the whole page, and
+    `position` the line and column of the start tag.
     """
 
     tag: str
@@ -73,9 +75,11 @@ class Element:
     container: Element | None = None
     article: Element | None = None
     suspect: Element | None = None
+    form: Element | None = None
     position: tuple[int, int] = (0, 0)
     unshown: bool = False
     furniture: bool = False
+    menu: bool = False
     link: bool = False
     first: int = 0
     end: int = 0
@@ -113,6 +117,7 @@ def _wrappers(lines: list[Line]) -> set[tuple[int, int]]:
     """Where the elements start that only look like furniture, as a form around a whole page does.
 
     They hold a headline and more text than all the rest, which has neither headline nor article.
+    Where none holds a headline, a form that holds a menu will do.
     """
     free = [line for line in lines if not line.block.furniture]
     if any(line.block.tag == "h1" or line.block.article for line in free):
@@ -122,8 +127,10 @@ def _wrappers(lines: list[Line]) -> set[tuple[int, int]]:
     def chars_in(element: Element) -> float:
         return before[element.end] - before[element.first]
 
-    headed = filter(None, (line.block.suspect for line in lines if line.block.tag == "h1"))
-    wrapper, positions = max(headed, key=chars_in, default=None), set()
+    blocks = [line.block for line in lines if line.block.suspect]
+    headed = [block.suspect for block in blocks if block.tag == "h1"]
+    forms = [block.form for block in blocks if block.form and block.menu and not block.form.menu]
+    wrapper, positions = max(headed or forms, key=chars_in, default=None), set()
     if wrapper and chars_in(wrapper) > sum(map(_running_chars, free)):
         while wrapper:
             positions.add(wrapper.position)
@@ -220,6 +227,8 @@ class _LineReader(HTMLParser):
         child.furniture = tag != "main" and (parent.furniture or bool(marks))
         if marks and tag in _WRAPPING and not marks & _HEADER_WORDS:
             child.suspect, child.position = child, self.getpos()
+        child.form = child if tag == "form" and child.suspect is child else parent.form
+        child.menu = parent.menu or bool(marks & _MENU_WORDS)
         child.link = parent.link or (tag == "a" and "href" in attributes)
         if tag in _BLOCKS and not parent.unshown:
             child.block = child

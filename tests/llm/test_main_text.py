@@ -76,6 +76,14 @@ def test_text_and_broken_markup(html, text):
     assert main_text(html).removesuffix(" <a href='x") == text
 
 
+@pytest.mark.parametrize("menu", [f"<nav>{MENU}</nav>", f"<div id=mainMenu>{MENU}</div>"], ids=len)
+def test_a_form_that_holds_the_menu_wraps_the_page_even_without_a_headline(menu):
+    body = f"<div>{BODY.replace('h1>', 'h2>')}</div>"
+    assert main_text(f"<form>{menu}{body}<footer>{CHATTER}</footer></form>") == ARTICLE
+    assert main_text(f"<form>{menu}<p>Search this site.</form>{body}") == ARTICLE
+    assert main_text(f"{menu}<form><h2>Write to us</h2><p>{CHATTER}</form>") == ""
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <b> <svg> <main> < <! & x".split())))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
