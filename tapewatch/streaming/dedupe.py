@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MINUTE_MS, floor_to
 from tapewatch.operators.envelopes import message_digest
+from tapewatch.operators.rows import compute_once, named
 from tapewatch.schemas import DELIVERED_ENVELOPES, PIECES
 from tapewatch.sources.batch_tables import BatchOutput, Handover
 from tapewatch.sources.storage import cached
 from tapewatch.streaming.job import LiveJob
 
+# The bitmap of repeated messages has at most so many 64-bit words, however large a batch is.
+_BITMAP_WORDS = 2**19
+
 
 def dedupe_records(
     envelopes: DataFrame, target: str, memory_ms: int = 10 * MINUTE_MS, flush_ms: int = MINUTE_MS
@@ -21,6 +25,8 @@ def dedupe_records(
     A dropped copy renews the memory too. `dropDuplicatesWithinWatermark` would not do that, would
     keep an arbitrary copy, and would send all copies to one task. The memory is therefore a table
     of digests that each micro-batch hands to the next.
+
+    A message that is seen only once passes where it is read, without its text being shuffled.
     """
     job = LiveJob(envelopes.sparkSession, target, flush_ms)
     memory_us = memory_ms * 1000
@@ -33,28 +39,70 @@ def dedupe_records(
             F.unix_micros("arrived_at").alias("seen_us"),
             F.struct("arrived_at", "record_id", *PIECES).alias("delivery"),
         )
-        sightings = recent.receive(batch_id).unionByName(deliveries, allowMissingColumns=True)
-        with cached(_judge(sightings, memory_us)) as slots:
-            passed.commit(slots.where("passes").select("delivery.*"), batch_id)
-            oldest_needed = slots.agg(F.max("seen_us") - memory_us).scalar()
-            remembered = slots.where(F.col("seen_us") >= oldest_needed).select("digest", "seen_us")
-            recent.leave(remembered, batch_id)
+        remembered = recent.receive(batch_id)
+        sightings = remembered.unionByName(deliveries.drop("delivery"))
+        with cached(sightings), cached(_repeat_bitmap(sightings)) as bitmap:
+            marked = _mark_repeats(deliveries, bitmap)
+            judged = _judge(remembered, marked.where("may_repeat"), memory_us)
+            seen_once = marked.where(~F.col("may_repeat")).select("delivery.*")
+            passed.commit(judged.unionByName(seen_once), batch_id)
+            recent.leave(_still_needed(sightings, memory_us), batch_id)
 
     job.for_each_batch("passed", envelopes, apply, passed.read)
     return job
 
 
-def _judge(sightings: DataFrame, memory_us: int) -> DataFrame:
-    """Reduce each message to one row per slot of `memory_us`, and say whether that row `passes`.
+def _place(hashed: str) -> list[Column]:
+    """The `word` of the bitmap that a hash falls in, and its `bit` there as a mask."""
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    return named(word=word, bit=F.expr(f"shiftleft(1L, int({hashed} & 63))"))
+
+
+def _repeat_bitmap(sightings: DataFrame) -> DataFrame:
+    """The `bits` of each `word` in which a digest with several sightings sets one."""
+    counts = sightings.groupBy(F.xxhash64("digest").alias("hash")).count()
+    places = counts.where(F.col("count") > 1).select(*_place("hash"))
+    return places.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def _mark_repeats(deliveries: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """Add `may_repeat`: whether the delivery's bit is set.
+
+    A message that only shares its bit with a repeated one is judged needlessly, and still passes.
+    """
+    placed = deliveries.withColumn("hash", F.xxhash64("digest")).select("*", *_place("hash"))
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0
+    marked = placed.join(F.broadcast(bitmap), "word", "left").withColumn("may_repeat", is_set)
+    return compute_once(marked.select(*deliveries.columns, "may_repeat"), "may_repeat")
+
+
+def _judge(remembered: DataFrame, deliveries: DataFrame, memory_us: int) -> DataFrame:
+    """The deliveries that pass, found by reducing each message to a row per slot of `memory_us`.
 
     Copies within a slot are all close enough together, so only its first can pass, and only if
     the slot holds no remembered sighting and the previous slot's last one is long enough ago.
+    Each sighting tells its time to the next slot, so that one aggregation settles both.
     """
-    slots = sightings.groupBy("digest", floor_to(F.col("seen_us"), memory_us).alias("slot")).agg(
-        F.min("delivery").alias("delivery"),
-        F.max("seen_us").alias("seen_us"),
-        F.bool_or(F.isnull("delivery")).alias("remembered"),
+    sightings = remembered.unionByName(deliveries, allowMissingColumns=True)
+    seen_us, delivery = F.col("seen_us"), F.col("delivery")
+    slot = floor_to(seen_us, memory_us)
+    own = named(slot=slot, delivery=delivery, before_us=F.when(delivery.isNull(), seen_us))
+    following = named(slot=slot + memory_us, delivery=F.lit(None), before_us=seen_us)
+    slots = (
+        sightings.select("digest", F.inline(F.array(F.struct(*own), F.struct(*following))))
+        .groupBy("digest", "slot")
+        .agg(F.min("delivery").alias("delivery"), F.max("before_us").alias("before_us"))
+    )
+    is_recent = F.unix_micros("delivery.arrived_at") - F.col("before_us") <= memory_us
+    return slots.where(delivery.isNotNull() & ~is_recent.eqNullSafe(True)).select("delivery.*")
+
+
+def _still_needed(sightings: DataFrame, memory_us: int) -> DataFrame:
+    """Each message's last sighting per slot, if it is within `memory_us` of the newest of all."""
+    oldest_needed = sightings.agg(F.max("seen_us") - memory_us).scalar()
+    return (
+        sightings.where(F.col("seen_us") >= oldest_needed)
+        .groupBy("digest", floor_to(F.col("seen_us"), memory_us).alias("slot"))
+        .agg(F.max("seen_us").alias("seen_us"))
+        .drop("slot")
     )
-    seen_before_us = F.lag("seen_us").over(Window.partitionBy("digest").orderBy("slot"))
-    is_recent = F.unix_micros("delivery.arrived_at") - seen_before_us <= memory_us
-    return slots.withColumn("passes", ~F.col("remembered") & ~is_recent.eqNullSafe(True))

@@ -1,6 +1,7 @@
 """Continuous jobs: what they emit while running, and that batches, stops and crashes do no harm."""
 
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -56,6 +57,13 @@ def forget_last_commits(target):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_crash_in_mid_stream_changes_nothing(awkward_data, feed, start, tmp_path, name):
     job, output = JOBS[name]
@@ -191,6 +199,37 @@ def test_a_dropped_copy_renews_the_memory_of_its_message(feed, start):
         assert rows(job.read("passed"), "record_id") == [(1,), (4,)]
 
 
+def test_messages_without_a_copy_pass_without_their_text_being_shuffled(spark, feed, start):
+    # Made up for the test: random text, which a shuffle cannot compress away.
+    texts = [random.Random(n).randbytes(1_000).hex() for n in range(1_000)]
+    feed.send(*(delivery(0, text) for text in texts + texts[:10]))
+    before = shuffled_bytes(spark)
+    job = start(dedupe.dedupe_records).finish()
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts)) / 10
+    assert rows(job.read("passed"), "record_id", "fixlog_message") == list(enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_only_true_copies_are_dropped_however_crowded_the_bitmap(feed, start, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(dedupe, "_BITMAP_WORDS", 1)
+    draw, texts = random.Random(0), [None, "", *map(str, range(300))]
+    times = sorted(300_000 * draw.randrange(9) - draw.randrange(2) for _ in range(900))
+    deliveries, expected, last_seen = [], [], {}
+    for record_id, ms in enumerate(times, 1):
+        text = draw.choice(texts)
+        deliveries.append(delivery(0, text, lag=ms))
+        if text not in last_seen or ms - last_seen[text] > 600_000:
+            expected.append((record_id, text))
+        last_seen[text] = ms
+    history = envelope_table(deliveries)
+    for first in (0, 300, 600):
+        read_twice = range(first, first + 20)
+        feed.send_table(history.take([*range(first, first + 300), *read_twice]))
+    job = start(dedupe.dedupe_records).finish()
+    assert rows(job.read("passed"), "record_id", "fixlog_message") == expected
+
+
 def test_a_timeout_waits_until_no_reply_can_come(feed, start):
     feed.send(delivery(0, order(order_id=1)), delivery(0, order(order_id=2)))
     feed.send(delivery(5_000, reply(order_id=1), lag=10_000))
